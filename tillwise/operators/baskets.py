@@ -78,13 +78,10 @@ class Baskets:
             .withColumn("prefix", F.slice("rest", 1, 0))
         )
         while True:
-            holders = materialize(_extend_prefixes(holders, levels[-1]))
+            holders = materialize(_narrow(_extend(holders), levels[-1]))
             if holders.isEmpty():
                 return stack(levels)
-            grown = holders.withColumn("item", F.explode("rest"))
-            counts = grown.groupBy(F.array_append("prefix", F.col("item")).alias("members")).agg(
-                F.count("*").alias("baskets")
-            )
+            counts = _extend(_extend(holders)).groupBy("prefix").count().toDF("members", "baskets")
             levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
 
     def _smallest_pairs(self, count: int) -> DataFrame:
@@ -94,20 +91,22 @@ class Baskets:
         return count_pairs(leading.withColumn("need", F.lit(1)))
 
 
-def _extend_prefixes(holders: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move one item from ``rest`` to ``prefix``, and keep the rows that can still form a larger set."""
-    members = F.col("members")
-    endings = (
-        frequent.groupBy(F.slice(members, 1, F.size(members) - 1).alias("prefix"))
-        .agg(F.collect_list(F.element_at(members, -1)).alias("endings"))
-        .where(F.size("endings") > 1)
-    )
-    moved = holders.where(F.size("rest") > 2).select("*", F.posexplode("rest").alias("place", "item"))
-    extended = moved.select(
+def _extend(holders: DataFrame) -> DataFrame:
+    """One row per item of ``rest``, with that item added to ``prefix`` and only the later ones left."""
+    return holders.select("*", F.posexplode("rest").alias("place", "item")).select(
         "basket",
         F.array_append("prefix", F.col("item")).alias("prefix"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
     )
-    matched = lookup(extended, endings, "prefix", spread_by="basket", how="inner")
-    narrowed = matched.select("basket", "prefix", F.sort_array(F.array_intersect("rest", "endings")).alias("rest"))
-    return narrowed.where(F.size("rest") > 1)
+
+
+def _narrow(holders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep in ``rest`` the items that end a frequent set after ``prefix``, and the rows with two of them."""
+    members = F.col("members")
+    endings = frequent.groupBy(F.slice(members, 1, F.size(members) - 1).alias("prefix")).agg(
+        F.collect_list(F.element_at(members, -1)).alias("endings")
+    )
+    can_grow = F.size("rest") > 1
+    matched = lookup(holders.where(can_grow), endings, "prefix", spread_by="basket", how="inner")
+    narrowed = matched.withColumn("rest", F.sort_array(F.array_intersect("rest", "endings")))
+    return narrowed.where(can_grow).drop("endings")
