@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tillwise.functions.columns import total
 from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio
 from tillwise.operators.reshape import fill_grid
-from tillwise.period import Period
+from tillwise.period import Period, parse_month
 from tillwise.plans.funnel import reached
 from tillwise.plans.timeline import customer_months
 from tillwise.shop import Shop, ShopData
@@ -50,7 +49,7 @@ def monthly_marketing_metrics(spark: SparkSession, data: ShopData, month: str |
     ``month`` (``yyyy-MM``) picks one month of the period; its row is the same as in a run of all.
     """
     shop = Shop.of(spark, data)
-    span = Period.of_month(date.fromisoformat(f"{month}-01")) if month else shop.period
+    span = Period.of_month(parse_month(month)) if month else shop.period
     if span.start not in shop.period.months:
         raise ValueError(f"{month} lies outside the reporting period")
     return _sales_metrics(shop, span).join(_funnel_rates(shop, span), "month", "left")

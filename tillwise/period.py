@@ -4,6 +4,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 
+def parse_month(text: str) -> date:
+    """First day of a month written ``yyyy-MM``."""
+    return date.fromisoformat(f"{text}-01")
+
+
 def add_months(month: date, count: int) -> date:
     """First day of the month that lies ``count`` months after the month of ``month``."""
     year, index = divmod(month.year * 12 + month.month - 1 + count, 12)
