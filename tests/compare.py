@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from tillwise.definitions import sql_definitions, with_cleaned_sources
 from tillwise.sources.schemas import SOURCES
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -35,7 +37,7 @@ def assert_matches_definition(result: DataFrame, name: str, folder: Path | str)
     assert_same_rows(result, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal in any order; floats to nine significant digits."""
     found, wanted = _sorted(actual), _sorted(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]}, {wanted[:5]}"
@@ -43,7 +45,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert all(_equal(*pair) for pair in zip(row, wanted_row, strict=True)), f"{row} is not {wanted_row}"
 
 
-def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted(rows: Rows) -> list[tuple]:
     rows = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
     def exact_values_first(row: tuple) -> tuple[str, list[float]]:

@@ -67,11 +67,17 @@ class ShopBuilder:
     ) -> int:
         return self._add(WEB_LOGS, customer, datetime.fromisoformat(time), kind, product, session)
 
-    def customer(self, gender: str | None = "F", born: str | None = "1990-01-01", city: str | None = "가") -> int:
+    def customer(
+        self, gender: str | None = "F", born: str | None = "1990-01-01", city: str | None = "가"
+    ) -> int:
         return self._add(CUSTOMERS, "아무개", gender, born, "2023-01-01", city, "someone@example.invalid")
 
     def product(
-        self, category: str | None = "tools", price: str | None = "1000", cost: float = 600, name: str | None = "망치"
+        self,
+        category: str | None = "tools",
+        price: str | None = "1000",
+        cost: float = 600,
+        name: str | None = "망치",
     ) -> int:
         return self._add(PRODUCTS, name, category, price, cost)
 
@@ -110,7 +116,10 @@ _ODD_TIMES = [
     "2024-06-30 23:59:59",
     "2024-07-01 00:00:00",
 ]
-_ODD_BIRTH_DATES = [None, "", "1900-01-01", "1923-05-05", "1924-05-05", "1990-02-30", "1990-1-1", "2024-03-01"]
+_BIRTH_DATES = [
+    *[None, "", "1900-01-01", "1923-05-05", "1924-05-05", "1990-02-30", "1990-1-1", "2024-03-01"],
+    *[f"{year}-12-31" for year in (1964, 1965, 1974, 1975, 1994, 1995, 2005)] * 3,
+]
 _CATEGORIES = ["공구", " 공구\t", "　원예 ", "Home Care", "home care", "total", "😀", "￦", " ", None]
 _PRICES = ["8200", "8200.0", " 8,200 원", "0", "-0", "-500", "1e3", "+5", ".5", "문의", "", None]
 
@@ -118,10 +127,9 @@ _PRICES = ["8200", "8200.0", " 8,200 원", "0", "-0", "-500", "1e3", "+5", ".5",
 def awkward_shop(folder: Path, seed: int, orders: int = 400) -> ShopBuilder:
     """A shop full of ties, edge values, nulls, copies, unknown ids, bulk orders and broken deliveries."""
     shop, rng = ShopBuilder(folder), random.Random(seed)
-    birth_dates = _ODD_BIRTH_DATES + [f"{year}-12-31" for year in (1964, 1965, 1974, 1975, 1994, 1995, 2005)] * 3
     for _ in range(60):
         gender = rng.choice(["F", "M", "여", "남", "f", None])
-        shop.customer(gender, rng.choice(birth_dates), rng.choice(["가", "나", "나 ", None]))
+        shop.customer(gender, rng.choice(_BIRTH_DATES), rng.choice(["가", "나", "나 ", None]))
         name = rng.choice(["망치", ' a, "b" ', None])
         shop.product(rng.choice(_CATEGORIES), rng.choice(_PRICES), rng.choice([0.1, 500, 25_000]), name)
     buyers = [None, None, *[5] * 20, *range(3, 75)]
@@ -148,8 +156,10 @@ def _add_orders(shop: ShopBuilder, rng: random.Random, buyers: list[int | None],
         return line(price, product, rng.choice([0, 1, 1, 2, 4]), discount)
 
     for number in range(count):
-        is_bulk = number % 70 == 69
-        held = rng.sample(range(1, 200), 60) if is_bulk else rng.choices([1, 2, 3] * 9 + [*range(4, 66)], k=rng.randrange(5))
+        if number % 70 == 69:
+            held = rng.sample(range(1, 200), 60)
+        else:
+            held = rng.choices([1, 2, 3] * 9 + [*range(4, 66)], k=rng.randrange(5))
         shop.order(
             rng.choice(buyers),
             rng.choice(_ODD_TIMES) if rng.random() < 0.15 else str(_some_time(rng)),
@@ -162,8 +172,8 @@ def _add_orders(shop: ShopBuilder, rng: random.Random, buyers: list[int | None],
 
 def _add_events(shop: ShopBuilder, rng: random.Random, buyers: list[int | None], sessions: int) -> None:
     pauses = [0, 0, 0.5, 60, 1800, 1801, 86_400, 86_401, -3600, -3600.5]
-    starts = sorted([datetime(2023, 6, 30), datetime(2024, 3, 10, 2), *(_some_time(rng) for _ in range(sessions))])
-    for session, time in enumerate(starts):
+    starts = [datetime(2023, 6, 30), datetime(2024, 3, 10, 2), *(_some_time(rng) for _ in range(sessions))]
+    for session, time in enumerate(sorted(starts)):
         visitor = rng.choice(buyers)
         kinds = rng.choices(["view", "cart", "cart", "purchase", "search", "View"], k=rng.randrange(6))
         for kind in rng.sample(["view", *kinds], len(kinds) + 1):
@@ -186,5 +196,6 @@ def _add_deliveries(shop: ShopBuilder, rng: random.Random, source: Source) -> No
             records.append(csv_line(rng.choice([values] * 8 + [values[:-1], [*values, None]])))
         shop.deliver(source, *records, header=mark + header)
     if source is CUSTOMERS:
-        shop.deliver(source, '#1,"a ""b"", c",8.0,d', ',"",9,', "x,y,,z", header='note,"city",customer_id,city')
+        reordered = ['#1,"a ""b"", c",8.0,d', ',"",9,', "x,y,,z"]
+        shop.deliver(source, *reordered, header='note,"city",customer_id,city')
         shop.deliver(source, "아무개,F", header="name,gender")

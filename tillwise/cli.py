@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a report or job")
     run.add_argument("name")
     run.add_argument("data", help="folder with the shop's raw tables")
-    run.add_argument("options", nargs="*", type=_option, metavar="KEY=VALUE", help="the report's own arguments")
+    run.add_argument("options", nargs="*", type=_option, metavar="KEY=VALUE", help="the report's arguments")
     run.add_argument("--first-month", type=parse_month, default=FIRST_HALF_2024.start, metavar="YYYY-MM")
     run.add_argument("--last-month", type=parse_month, default=FIRST_HALF_2024.last_month, metavar="YYYY-MM")
     run.add_argument("--master", help="Spark master, if not given by spark-submit")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import total
 from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.ledger import orders_in
+from tillwise.operators.joins import having_key, lacking_key
 from tillwise.operators.reshape import as_rows
 from tillwise.operators.stacking import stack_tagged
 from tillwise.plans.revenue import reconcile_months
@@ -56,9 +57,10 @@ def revenue_restatement(spark: SparkSession, data: ShopData, out_dir: str | None
         .groupBy("state", "month", "order_id")
         .agg(F.sum("line_amount").alias("amount"))
     )
+    slices = {state: F.col("state") == state for state in states}
     return net_orders.groupBy("month").agg(
-        *[total("amount", F.col("state") == state).cast("double").alias(f"revenue_{state}") for state in states],
-        *[F.count_if(F.col("state") == state).alias(f"orders_{state}") for state in states],
+        *[total("amount", chosen).cast("double").alias(f"revenue_{name}") for name, chosen in slices.items()],
+        *[F.count_if(chosen).alias(f"orders_{name}") for name, chosen in slices.items()],
     )
 
 
@@ -68,21 +70,12 @@ def restate_ledger(shop: Shop, ledger: DataFrame, orders: DataFrame, items: Data
     Only the lines that these records touch are cleaned again. They are taken from the raw tables, since
     a corrected header can bring in lines that the ledger had left out.
     """
-    untouched = ledger.join(orders, "order_id", "left_anti").join(items, "order_item_id", "left_anti")
-    touched_items = materialize(
-        shop.raw(ORDER_ITEMS)
-        .join(orders, "order_id", "left_semi")
-        .join(items, "order_item_id", "left_anti")
-        .unionByName(items)
-    )
-    their_orders = (
-        shop.raw(ORDERS)
-        .join(touched_items, "order_id", "left_semi")
-        .join(orders, "order_id", "left_anti")
-        .unionByName(orders)
-    )
-    touched = replace(shop, tables={ORDERS.name: their_orders, ORDER_ITEMS.name: touched_items})
-    return touched.lines(net=False).unionByName(untouched)
+    under_new_header = having_key(shop.raw(ORDER_ITEMS), orders, "order_id")
+    touched_items = materialize(lacking_key(under_new_header, items, "order_item_id").unionByName(items))
+    booked_headers = having_key(shop.raw(ORDERS), touched_items, "order_id")
+    headers = lacking_key(booked_headers, orders, "order_id").unionByName(orders)
+    touched = replace(shop, tables={ORDERS.name: headers, ORDER_ITEMS.name: touched_items}).lines(net=False)
+    return touched.unionByName(lacking_key(lacking_key(ledger, orders, "order_id"), items, "order_item_id"))
 
 
 def _sales_deliveries(shop: Shop, out_dir: str) -> list[Delivery]:

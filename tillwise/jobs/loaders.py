@@ -28,7 +28,8 @@ def customer_export_union(spark: SparkSession, data: ShopData) -> DataFrame:
     export_lines = Shop.of(spark, data).raw(EXPORT_LINES)
     delivery = read_feed_by_header(export_lines, CUSTOMERS)
     stacked = delivery.accepted()
-    expected, found = record_lines(export_lines, CUSTOMERS).count() - delivery.rejected().count(), stacked.count()
+    expected = record_lines(export_lines, CUSTOMERS).count() - delivery.rejected().count()
+    found = stacked.count()
     check(found == expected, f"the customer files hold {expected} sound records, but {found} were stacked")
     return stacked
 
@@ -47,9 +48,9 @@ def order_delivery_overlap(spark: SparkSession, data: ShopData) -> DataFrame:
     CSV cannot tell empty text from null, so the stored rows are compared as if they were the same.
     """
     shop = Shop.of(spark, data)
-    optional_text = ("order_datetime", "status")
+    empty_as_null = {name: F.nullif(F.col(name), F.lit("")) for name in ("order_datetime", "status")}
     rows = occurrences(
-        stored=shop.raw(ORDERS).withColumns({name: F.nullif(F.col(name), F.lit("")) for name in optional_text}),
+        stored=shop.raw(ORDERS).withColumns(empty_as_null),
         delivered=read_feed(shop.raw(EXPORT_LINES), ORDERS).accepted().select(ORDERS.columns),
     )
     stored, delivered = F.col("stored"), F.col("delivered")

@@ -1,13 +1,13 @@
 """The customer profile table that campaigns are targeted from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.clock import elapsed_days, shop_time
 from tillwise.operators.aggregates import earliest, most_frequent
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.stored import StoredTable
-from tillwise.sources.workspace import materialize, scratch_path
+from tillwise.sources.workspace import scratch_path
 
 
 def customer_profile_mart(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
@@ -22,20 +22,27 @@ def customer_profile_mart(spark: SparkSession, data: ShopData, out_dir: str | No
 
 
 def _purchase_history(shop: Shop) -> DataFrame:
-    parts = materialize(
-        without_guests(shop.order_categories(net=True)).select(
-            "customer_id", "order_id", "order_time", "channel", "category", "lines", "amount", "margin"
+    """Summed per customer and category first. Each order is counted in one of its categories only."""
+    parts = without_guests(shop.order_categories(net=True))
+    counts_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    categories = (
+        parts.withColumn("counts_order", counts_order)
+        .groupBy("customer_id", "category")
+        .agg(
+            F.count_if("counts_order").alias("orders"),
+            *[F.sum(name).alias(name) for name in ("lines", "amount", "margin")],
+            earliest("order_time", "order_id", "channel").alias("first_order"),
+            F.max("order_time").alias("last_time"),
         )
     )
-    totals = parts.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+    return categories.groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"),
         F.sum("amount").cast("double").alias("revenue"),
         F.sum("margin").cast("double").alias("margin"),
-        earliest("order_time", "order_id", "channel")["channel"].alias("first_channel"),
-        elapsed_days(F.max("order_time"), shop_time(shop.period.end)).alias("recency"),
+        F.min("first_order")["channel"].alias("first_channel"),
+        elapsed_days(F.max("last_time"), shop_time(shop.period.end)).alias("recency"),
+        most_frequent("category", "lines").alias("top_category"),
     )
-    favourites = most_frequent(parts, "customer_id", "category", "lines")
-    return totals.join(favourites.withColumnRenamed("category", "top_category"), "customer_id", "left")
 
 
 def _site_activity(shop: Shop) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.checks import LOG
 from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.jobs.monthly_report import monthly_marketing_metrics
-from tillwise.ledger import HEADER_COLUMNS, orders_in
+from tillwise.ledger import orders_in
 from tillwise.operators.reshape import as_rows, grid
 from tillwise.plans import (
     channels,
@@ -164,7 +164,9 @@ class Review:
         lines = ledger.lines.read() if ledger.lines.exists() else ledger.build(shop)
         totals = StoredTable(shop.spark, f"{self.out_dir}/order_totals")
         orders = totals.read() if totals.exists() else totals.write(orders_in(shop.with_margin(lines)))
-        return _ShopWithLedger(shop.spark, shop.data_dir, shop.tables, shop.period, ledger=lines, totals=orders)
+        return _ShopWithLedger(
+            shop.spark, shop.data_dir, shop.tables, shop.period, ledger=lines, totals=orders
+        )
 
     def _save(self, shop: Shop, topic: str, report: Report) -> dict[str, object]:
         table = self.table(topic, report.__name__)
@@ -186,8 +188,11 @@ class _ShopWithLedger(Shop):
     def orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
         return self.totals.where("is_net") if net else self.totals
 
+    def ledger_headers(self, *, net: bool) -> DataFrame:
+        return self.orders(net=net)
+
     def order_categories(self, *, net: bool) -> DataFrame:
         return orders_in(self.with_margin(self.lines(net=net), "category"), "category")
 
-    def order_products(self) -> DataFrame:
-        return self.lines(net=True).select("product_id", *HEADER_COLUMNS).dropDuplicates(["order_id", "product_id"])
+    def order_products(self, *, net: bool) -> DataFrame:
+        return orders_in(self.lines(net=net), "product_id")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import having_key, lacking_key
 from tillwise.shop import Shop, ShopData, clean_products
 from tillwise.sources.deliveries import read_feed
 from tillwise.sources.schemas import EXPORT_LINES, ORDERS, PRODUCTS, Source
@@ -42,17 +43,16 @@ def merge_records(stored: DataFrame, records: DataFrame, source: Source) -> Data
     """Let each record replace the whole stored row of its key, unless that came from a later line.
 
     A row of the starting table is kept as ``original`` when it is first replaced. Rows without a record
-    pass through unshuffled whenever Spark finds the delivered keys small enough to broadcast.
+    pass through unshuffled whenever the delivered keys are few enough to broadcast.
     """
-    keys = records.select(source.key).distinct()
-    versions = stored.join(keys, source.key, "left_semi").unionByName(records, allowMissingColumns=True)
+    versions = having_key(stored, records, source.key).unionByName(records, allowMissingColumns=True)
     original = F.when(F.isnull("line_id"), F.struct(*source.columns)).otherwise(F.col("original"))
     merged = (
         versions.groupBy(source.key)
         .agg(F.max(F.struct("line_id", *source.columns)).alias("winner"), F.max(original).alias("original"))
         .select("winner.*", "original")
     )
-    return merged.unionByName(stored.join(keys, source.key, "left_anti").select(merged.columns))
+    return merged.unionByName(lacking_key(stored, records, source.key).select(merged.columns))
 
 
 def _upsert(shop: Shop, source: Source, derive: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def _upsert(shop: Shop, source: Source, derive: Callable[[DataFrame], DataFrame]
 def _with_change(orders: DataFrame) -> DataFrame:
     def comparable(prefix: str) -> Column:
         """The row's values as text, with null and empty alike, since CSV cannot tell them apart."""
-        return F.array(*[F.coalesce(F.col(prefix + name).cast("string"), F.lit("")) for name in ORDERS.columns])
+        texts = [F.col(prefix + name).cast("string") for name in ORDERS.columns]
+        return F.array(*[F.coalesce(text, F.lit("")) for text in texts])
 
     change = (
         F.when(F.isnull("line_id"), "unchanged")
@@ -78,4 +79,5 @@ def _with_change(orders: DataFrame) -> DataFrame:
 
 
 def _as_master(products: DataFrame) -> DataFrame:
-    return clean_products(products).withColumn("source", F.when(F.isnull("line_id"), "master").otherwise("export"))
+    source = F.when(F.isnull("line_id"), "master").otherwise("export")
+    return clean_products(products).withColumn("source", source)

@@ -40,6 +40,10 @@ def has_net_status() -> Column:
     return F.col("status").isNull() | ~F.col("status").isin(*REVERSED_STATUSES)
 
 
+def has_price() -> Column:
+    return F.col("unit_price").isNotNull()
+
+
 def dated_headers(raw_orders: DataFrame, period: Period) -> DataFrame:
     """The headers with a valid time within the period. Copies are still there."""
     timed = raw_orders.where(_dated_within(period)).withColumn("order_time", parse_time("order_datetime"))
@@ -50,71 +54,50 @@ def dated_headers(raw_orders: DataFrame, period: Period) -> DataFrame:
 
 def priced_lines(raw_items: DataFrame) -> DataFrame:
     """The distinct lines that have a price, with their exact ``line_amount``."""
-    # order_id follows from the line's id. As a key, it lets the optimizer skip this whole step for
-    # reports that only ask which orders have a line.
-    distinct = raw_items.dropna(subset=["unit_price"]).dropDuplicates(["order_item_id", "order_id"])
+    # order_id follows from the line's id. As a key, it lets a partitioning by order serve this step too.
+    distinct = raw_items.where(has_price()).dropDuplicates(["order_id", "order_item_id"])
     return distinct.withColumn("line_amount", amount("quantity", "unit_price", "discount"))
 
 
-def sales_ledger(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per priced line with the columns of its dated header."""
-    return lines.join(headers_for_lines(headers), "order_id").select(*LEDGER_TYPES)
-
-
-def headers_for_lines(headers: DataFrame) -> DataFrame:
-    """The distinct headers, prepared for a join with rows of which one order may own a great many.
-
-    The second key follows from the first. It gives that join an exchange of its own on both sides,
-    which adaptive execution needs in order to split a giant order over several tasks.
-    """
-    return headers.dropDuplicates(["order_id", "order_time"])
-
-
-def order_totals(headers: DataFrame, lines: DataFrame, *split_by: str) -> DataFrame:
-    """One row per dated order that has priced lines. Lines are summed before they meet their header."""
-    totals = lines.groupBy("order_id", *split_by).agg(*order_measures(lines))
-    return headers.dropDuplicates(["order_id"]).join(totals, "order_id")
+def order_totals(lines: DataFrame, *split_by: str) -> DataFrame:
+    """The lines summed per order, or per order and value of ``split_by``."""
+    return lines.groupBy("order_id", *split_by).agg(*_order_measures(lines))
 
 
 def orders_in(ledger: DataFrame, *split_by: str) -> DataFrame:
     """:func:`order_totals` from a finished ledger, whose lines already carry their header."""
-    return ledger.groupBy(*HEADER_COLUMNS, *split_by).agg(*order_measures(ledger))
-
-
-def order_measures(lines: DataFrame) -> list[Column]:
-    """Aggregates that describe an order by its lines, with ``margin`` if the lines carry one.
-
-    ``discount_percent`` is weighted by units, or a plain mean where the units do not add up to any.
-    """
-    percent, units = hundredths("discount"), F.sum("quantity")
-    weighted_percent = ratio(F.sum(percent * F.col("quantity")), units)
-    measures = [
-        F.count("*").alias("lines"),
-        F.sum("line_amount").alias("amount"),
-        F.bool_or(F.col("discount") > 0).alias("discounted"),
-        F.when(units > 0, weighted_percent).otherwise(F.avg(percent)).alias("discount_percent"),
-    ]
-    if "margin" in lines.columns:
-        measures += [F.sum("margin").alias("margin"), F.count_if(F.isnull("cost")).alias("uncosted_lines")]
-    return measures
+    return order_totals(ledger, *HEADER_COLUMNS[1:], *split_by)
 
 
-def cleaning_losses(raw_orders: DataFrame, raw_items: DataFrame, period: Period) -> DataFrame:
-    """The rows that each cleaning step looks at and loses, from one scan of each table.
+def order_census(
+    raw_orders: DataFrame, raw_items: DataFrame, period: Period, **line_faults: Column
+) -> DataFrame:
+    """What the raw tables hold for each order id in either of them, from one scan of each.
 
-    ``outside_period`` looks at all distinct orders again, so it includes those lost to ``bad_datetime``.
+    The header gives ``header_rows``, ``customer_id`` and whether it is ``undated`` or ``kept``. The lines
+    give ``line_rows``, distinct ``lines``, and how many of those are ``unpriced`` or have each named fault.
     """
     headers = raw_orders.groupBy("order_id").agg(
         F.count("*").alias("header_rows"),
-        F.bool_or(parse_time("order_datetime").isNull()).alias("undated"),
-        F.bool_or(is_true(_dated_within(period))).alias("kept"),
+        F.first("customer_id").alias("customer_id"),
+        F.first(parse_time("order_datetime").isNull()).alias("undated"),
+        F.first(is_true(_dated_within(period))).alias("kept"),
     )
-    items = raw_items.groupBy("order_item_id", "order_id", F.isnull("unit_price").alias("unpriced")).count()
+    faults = {"unpriced": ~has_price(), **line_faults}
+    items = raw_items.withColumns(faults).groupBy("order_item_id", "order_id", *faults).count()
     lines = items.groupBy("order_id").agg(
         F.sum("count").alias("line_rows"),
         F.count("*").alias("lines"),
-        F.count_if("unpriced").alias("unpriced"),
+        *[F.count_if(fault).alias(fault) for fault in faults],
     )
+    return headers.join(lines, "order_id", "full")
+
+
+def cleaning_losses(raw_orders: DataFrame, raw_items: DataFrame, period: Period) -> DataFrame:
+    """The rows that each cleaning step looks at and loses.
+
+    ``outside_period`` looks at all distinct orders again, so it includes those lost to ``bad_datetime``.
+    """
     kept, orders = is_true("kept"), F.count("header_rows")
     steps = {
         "order_repeats": (total("header_rows"), total("header_rows") - orders),
@@ -128,7 +111,25 @@ def cleaning_losses(raw_orders: DataFrame, raw_items: DataFrame, period: Period)
         {"step_no": number, "step": step, "rows_before": before, "rows_lost": lost}
         for number, (step, (before, lost)) in enumerate(steps.items(), start=1)
     ]
-    return headers.join(lines, "order_id", "full").select(as_rows(*rows))
+    return order_census(raw_orders, raw_items, period).select(as_rows(*rows))
+
+
+def _order_measures(lines: DataFrame) -> list[Column]:
+    """Aggregates that describe an order by its lines, with ``margin`` if the lines carry one.
+
+    ``discount_percent`` is weighted by units, or a plain mean where the units do not add up to any.
+    """
+    percent, units = hundredths("discount"), F.sum("quantity")
+    weighted_percent = ratio(F.sum(percent * F.col("quantity")), units)
+    measures = [
+        F.count("*").alias("lines"),
+        F.sum("line_amount").alias("amount"),
+        F.bool_or(F.col("discount") > 0).alias("discounted"),
+        F.when(units > 0, weighted_percent).otherwise(F.avg(percent)).alias("discount_percent"),
+    ]
+    if "margin" in lines.columns:
+        measures += [F.sum("margin").alias("margin"), F.count_if(F.isnull("cost")).alias("uncosted_lines")]
+    return measures
 
 
 def _dated_within(period: Period) -> Column:

@@ -54,7 +54,9 @@ def _scored_customers(shop: Shop) -> DataFrame:
     else:
         customers = LogisticRegression(regParam=REGULARIZATION).fit(training).transform(customers)
         probability = vector_to_array("probability")[1]
-    return customers.select("customer_id", "recency", "churned", "is_test", probability.alias("churn_probability"))
+    return customers.select(
+        "customer_id", "recency", "churned", "is_test", probability.alias("churn_probability")
+    )
 
 
 def _order_history(shop: Shop, cutoff: date) -> DataFrame:
@@ -89,7 +91,8 @@ def _site_history(shop: Shop, cutoff: date) -> DataFrame:
 def _test_measures(scored: DataFrame) -> DataFrame:
     """One row. The ROC areas are null unless the held-out customers show both outcomes."""
     is_test, outcome = F.col("is_test"), F.col("churned").cast("double")
-    training_rate, test_rate = scored.agg(F.avg(F.when(~is_test, outcome)), F.avg(F.when(is_test, outcome))).first()
+    rates = scored.agg(F.avg(F.when(~is_test, outcome)), F.avg(F.when(is_test, outcome)))
+    training_rate, test_rate = rates.first()
     test = scored.where(is_test)
     areas = {
         name: None if test_rate in (None, 0, 1) else area_under_roc(test, score, "churned")

@@ -62,4 +62,5 @@ def _balance(customers: DataFrame) -> DataFrame:
         sizes[f"{prefix}discounted_share"] = total(weight, F.col("discounted"))
         sizes[f"{prefix}full_price_share"] = total(weight, ~F.col("discounted"))
     values = described.groupBy("trait", "value").agg(*[size.alias(name) for name, size in sizes.items()])
-    return values.select("trait", "value", *[ratio(name, report_total(name, "trait")).alias(name) for name in sizes])
+    shares = [ratio(name, report_total(name, "trait")).alias(name) for name in sizes]
+    return values.select("trait", "value", *shares)

@@ -43,7 +43,7 @@ def product_recommendation_quality(spark: SparkSession, data: ShopData, offers:
 def _ranked_offers(shop: Shop, offers: int) -> tuple[DataFrame, DataFrame]:
     """The offers by model (``position``) or popularity (``baseline_position``), and the purchases to hit."""
     purchases = materialize(
-        without_guests(shop.order_products()).select("customer_id", "order_id", "product_id", "month")
+        without_guests(shop.order_products(net=True)).select("customer_id", "order_id", "product_id", "month")
     )
     is_history = F.col("month") < shop.period.last_month
     candidates = _scored_candidates(purchases.where(is_history), offers)
@@ -74,18 +74,18 @@ def _scored_candidates(history: DataFrame, offers: int) -> DataFrame:
         )
     )
 
-    partners = lookup(owned, _partners(orders), "product_id", spread_by="customer_id", how="inner")
+    partners = lookup(owned, _partners(orders), "product_id", how="inner")
     boosted = partners.select("customer_id", "owns", F.inline("partners"))
     ranks = owned.select("customer_id", "owns").distinct()
     ranks = ranks.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owns") + offers)))
-    popular = lookup(ranks, popularity.drop("share"), "rank", spread_by="customer_id", how="inner")
+    popular = lookup(ranks, popularity.drop("share"), "rank", how="inner")
     candidates = (
         stack([boosted, popular, owned.withColumn("owned", F.lit(True))])
         .groupBy("customer_id", "product_id")
         .agg(ratio(F.sum("boost"), F.max("owns")).alias("boost"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    scored = lookup(candidates, popularity, "product_id", spread_by="customer_id")
+    scored = lookup(candidates, popularity, "product_id")
     return scored.withColumn("score", F.col("share") + F.coalesce("boost", F.lit(0)))
 
 
@@ -113,11 +113,12 @@ def _partners(orders: Baskets) -> DataFrame:
 
 def _hit_rates(ranked: DataFrame, outcome: DataFrame, offers: int) -> DataFrame:
     bought = outcome.select("customer_id", "product_id").distinct()
-    returning = bought.join(ranked, "customer_id", "left_semi").join(ranked, ["customer_id", "product_id"], "left")
-    rates = {"hit_rate": "position", "baseline_hit_rate": "baseline_position"}
-    hits = returning.groupBy("customer_id").agg(
-        *[is_true(F.min(position) <= offers).alias(name) for name, position in rates.items()]
-    )
-    return hits.agg(
-        F.count("*").alias("returning_customers"), *[F.avg(F.col(name).cast("int")).alias(name) for name in rates]
+    returning = bought.join(ranked.select("customer_id").distinct(), "customer_id")
+    positions = {"hit_rate": "position", "baseline_hit_rate": "baseline_position"}
+    hits = (
+        returning.join(ranked, ["customer_id", "product_id"], "left")
+        .groupBy("customer_id")
+        .agg(*[is_true(F.min(position) <= offers).alias(name) for name, position in positions.items()])
     )
+    rates = [F.avg(F.col(name).cast("int")).alias(name) for name in positions]
+    return hits.agg(F.count("*").alias("returning_customers"), *rates)

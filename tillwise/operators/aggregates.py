@@ -12,10 +12,9 @@ def earliest(*fields: ColumnOrName, where: Column | None = None) -> Column:
     return F.min(candidate if where is None else F.when(where, candidate))
 
 
-def most_frequent(rows: DataFrame, key: str, value: str, count: str) -> DataFrame:
-    """Each key's non-null value with the greatest summed ``count``; ties go to the smallest value."""
-    counted = rows.dropna(subset=[value]).groupBy(key, value).agg(F.sum(count).alias(count))
-    return counted.groupBy(key).agg(earliest(-F.col(count), value)[value].alias(value))
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate over one row per value: the non-null value with the greatest count, ties to the smallest."""
+    return earliest(-F.col(count), value, where=F.col(value).isNotNull())[value]
 
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:

@@ -71,7 +71,8 @@ def balancing_propensity(cells: DataFrame, traits: Sequence[str], treated: str,
     odds = np.ones_like(yes)
     for trait in list(traits) * _BALANCING_PASSES:
         surplus = table.level_totals(trait, yes - no)
-        added_to_yes, added_to_no = table.level_totals(trait, yes / odds), table.level_totals(trait, no * odds)
+        added_to_yes = table.level_totals(trait, yes / odds)
+        added_to_no = table.level_totals(trait, no * odds)
         odds *= (surplus + np.sqrt(surplus**2 + 4 * added_to_yes * added_to_no)) / (2 * added_to_no)
     return table.with_column("propensity", np.clip(odds / (1 + odds), _MIN_PROPENSITY, 1 - _MIN_PROPENSITY))
 

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import having_key, lookup
 from tillwise.operators.pairs import count_pairs
 from tillwise.operators.ranking import top_rows
 from tillwise.operators.stacking import stack
@@ -37,7 +37,7 @@ class Baskets:
         """
         need = F.greatest(F.lit(min_baskets), F.ceil(F.col("baskets") * min_percent / 100))
         needs = self.items.where(F.col("baskets") >= min_baskets).select("item", need.alias("need"))
-        return count_pairs(lookup(self.holdings, needs, "item", spread_by="basket", how="inner"))
+        return count_pairs(lookup(self.holdings, needs, "item", how="inner"))
 
     def with_item_counts(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their items' own counts, ``baskets_a`` and ``baskets_b``."""
@@ -72,7 +72,7 @@ class Baskets:
         paired = levels[0].select(F.explode("members").alias("item"))
         # Only frequent items are collected: at most (holdings / min_baskets) of them exist at all.
         holders = (
-            lookup(self.holdings, paired, "item", spread_by="basket", how="left_semi")
+            having_key(self.holdings, paired, "item")
             .groupBy("basket")
             .agg(F.sort_array(F.collect_list("item")).alias("rest"))
             .withColumn("prefix", F.slice("rest", 1, 0))
@@ -107,6 +107,6 @@ def _narrow(holders: DataFrame, frequent: DataFrame) -> DataFrame:
         F.collect_list(F.element_at(members, -1)).alias("endings")
     )
     can_grow = F.size("rest") > 1
-    matched = lookup(holders.where(can_grow), endings, "prefix", spread_by="basket", how="inner")
+    matched = lookup(holders.where(can_grow), endings, "prefix", how="inner")
     narrowed = matched.withColumn("rest", F.sort_array(F.array_intersect("rest", "endings")))
     return narrowed.where(can_grow).drop("endings")

@@ -8,7 +8,7 @@ the nodes whatever the graph's shape, so even a long chain takes a logarithmic n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import skew_join
 from tillwise.sources.workspace import materialize
 
 
@@ -29,12 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, components, "leader", spread_by="node").drop("leader")
+    return skew_join(roots, components, ["leader"]).drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("leader"))
-    return candidates.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+    lot = F.xxhash64("leader", F.lit(seed))
+    return candidates.groupBy("node").agg(F.min_by("leader", lot).alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ therefore listed only in small baskets, which is linear in the input. Large bask
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import having_key
 from tillwise.operators.stacking import stack
 from tillwise.sources.workspace import materialize
 
@@ -41,22 +41,21 @@ def count_pairs(holdings: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(small_counts: DataFrame, large: DataFrame) -> DataFrame:
-    presence = materialize(
-        large.groupBy("item").agg(F.count("*").alias("in_large"), (F.count("*") >= F.max("need")).alias("bulk"))
-    )
+    is_bulk = F.count("*") >= F.max("need")
+    presence = materialize(large.groupBy("item").agg(F.count("*").alias("in_large"), is_bulk.alias("bulk")))
     parts = [small_counts, _looked_up(small_counts, large, presence)]
     bulk_items = presence.where("bulk").select("item")
     if not bulk_items.isEmpty():
-        parts.append(_tiled_pairs(lookup(large, bulk_items, "item", spread_by="basket", how="left_semi")))
+        parts.append(_tiled_pairs(having_key(large, bulk_items, "item")))
     return stack(parts).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
 def _looked_up(small_counts: DataFrame, large: DataFrame, presence: DataFrame) -> DataFrame:
     """Large-basket counts of the promising pairs, probing from the item that is in fewer of them."""
     candidates = small_counts
+    described = presence.select("item", F.struct("in_large", "item", "bulk"))
     for end in ("a", "b"):
-        described = presence.select(F.col("item").alias(f"item_{end}"), F.struct("in_large", "item", "bulk").alias(end))
-        candidates = candidates.join(described, f"item_{end}")
+        candidates = candidates.join(described.toDF(f"item_{end}", end), f"item_{end}")
     rarer, commoner = F.least("a", "b"), F.greatest("a", "b")
     within_reach = F.col("baskets") + rarer["in_large"] >= F.col("need")
     probes = candidates.where(within_reach & ~(F.col("a.bulk") & F.col("b.bulk"))).select(
@@ -68,9 +67,10 @@ def _looked_up(small_counts: DataFrame, large: DataFrame, presence: DataFrame) -
 
 
 def _tiled_pairs(holdings: DataFrame) -> DataFrame:
-    """Pair counts of baskets cut into runs of sorted items, with every two runs as a separate unit of work."""
+    """Pair counts of baskets cut into runs of sorted items, where every two runs form a tile."""
     place = F.row_number().over(Window.partitionBy("basket").orderBy("item")) - 1
-    runs = holdings.withColumn("run", F.floor(place / TILE_ITEMS)).groupBy("basket", "run").agg(_sorted_items())
+    numbered = holdings.withColumn("run", F.floor(place / TILE_ITEMS))
+    runs = numbered.groupBy("basket", "run").agg(_sorted_items())
     later_runs = runs.withColumnsRenamed({"run": "later_run", "items": "later_items"})
     tiles = runs.join(later_runs, "basket").where(F.col("run") <= F.col("later_run"))
     # A tile is small until it is expanded, so a fixed number of tasks keeps Spark from merging them.

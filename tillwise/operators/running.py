@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` up to and including each row, in the order of a unique numeric column.
+def distinct_with_running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFrame:
+    """The distinct rows, each with the greatest ``value`` up to it in the order of their numeric key.
 
     The rows are cut into one block per shuffle partition at fixed quantiles. Each block runs on its own,
     starting from the maximum of the blocks before it, a broadcast table of one row per block. ``rows``
@@ -22,6 +22,6 @@ def with_running_max(rows: DataFrame, value: str, order_by: str, name: str) -> D
     peaks = blocked.groupBy("_block").agg(F.max(value).alias("_peak"))
     carried = peaks.select("_block", F.max("_peak").over(earlier_blocks).alias("_carried"))
     within_block = F.max(value).over(Window.partitionBy("_block").orderBy(order_by))
-    return blocked.join(F.broadcast(carried), "_block").select(
+    return blocked.distinct().join(F.broadcast(carried), "_block").select(
         *rows.columns, F.greatest("_carried", within_block).alias(name)
     )

@@ -16,7 +16,9 @@ def stack(tables: Iterable[DataFrame], *, common_columns_only: bool = False) ->
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def stack_tagged(tables: Mapping[str, DataFrame], tag: str, *, common_columns_only: bool = False) -> DataFrame:
+def stack_tagged(
+    tables: Mapping[str, DataFrame], tag: str, *, common_columns_only: bool = False
+) -> DataFrame:
     """:func:`stack`, with the name of each row's table in the column ``tag``."""
     tagged = [table.select(F.lit(name).alias(tag), "*") for name, table in tables.items()]
     return stack(tagged, common_columns_only=common_columns_only)

@@ -35,7 +35,7 @@ def churn_threshold_sensitivity(
     """
     shop = Shop.of(spark, data)
     recency = elapsed_days("last_time", shop_time(shop.period.end))
-    silences = materialize(_silences(shop.customer_orders(net=True), recency))
+    silences = materialize(_silences(without_guests(shop.ledger_headers(net=True)), recency))
     log_figures("churn", single_order_customers=silences.agg(total("single_order_customers")).first()[0])
     p75, p90 = (None if gap is None else math.floor(gap) for gap in _gap_percentiles(silences, 75, 90))
     rows = [
@@ -76,7 +76,7 @@ def churn_warning_lines(spark: SparkSession, data: ShopData) -> DataFrame:
     """A warning line and a churn line drawn from the gaps between orders, and who is past each.
 
     The warning line is the 75th percentile rounded to tens of days and the churn line is the 90th.
-    Customers who ordered in the last 30 days are censored: it is too early to judge them.
+    Customers who ordered in the last 30 days are censored: it is too early to tell for them.
     """
     silences = materialize(_header_silences(Shop.of(spark, data)))
     p75, p90 = _gap_percentiles(silences, 75, 90)

@@ -111,4 +111,4 @@ def product_affinity_groups(
 
 
 def _product_baskets(shop: Shop) -> Baskets:
-    return Baskets(shop.order_products(), "order_id", "product_id")
+    return Baskets(shop.order_products(net=True), "order_id", "product_id")

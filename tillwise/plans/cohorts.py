@@ -29,7 +29,7 @@ def cohort_retention_matrix(spark: SparkSession, data: ShopData) -> DataFrame:
     A cell is null where nobody bought; ``observed`` tells that apart from a month still to come.
     """
     shop = Shop.of(spark, data)
-    months = customer_months(shop.customer_orders(net=True))
+    months = customer_months(without_guests(shop.ledger_headers(net=True)))
     active = months.groupBy("cohort", "months_since").agg(F.count("*").alias("active_customers"))
     cells = fill_axis(active, ["cohort"], "months_since", F.lit(list(range(len(shop.period.months)))))
     return with_cohort_size(cells).select(
@@ -56,7 +56,13 @@ def second_purchase_conversion(spark: SparkSession, data: ShopData) -> DataFrame
     number and the weakest channel are logged.
     """
     shop = Shop.of(spark, data)
-    firsts = materialize(first_orders(shop.customer_orders(net=True), "channel", "discounted"))
+    parts = without_guests(shop.order_categories(net=True))
+    orders = parts.groupBy("order_id", "customer_id", "order_time", "channel").agg(
+        most_frequent("category", "lines").alias("category"),
+        F.bool_or("discounted").cast("string").alias("discounted"),
+    )
+    traits = ["channel", "category", "discounted"]
+    firsts = materialize(first_orders(orders, *traits))
     observed = F.col("order_time") < shop_time(shop.period.last_month)
     converted = is_true(F.col("days_to_second") <= FIRST_MONTH_DAYS)
     judged = firsts.where(observed).withColumn("converted", converted)
@@ -68,12 +74,8 @@ def second_purchase_conversion(spark: SparkSession, data: ShopData) -> DataFrame
         too_recent_customers=firsts.where(~observed).count(),
         weakest_channel=weakest and weakest.channel,
     )
-
-    categories = shop.order_categories(net=True).join(judged, "order_id", "left_semi")
-    described = judged.join(most_frequent(categories, "order_id", "category", "lines"), "order_id", "left")
-    traits = ["channel", "category", F.col("discounted").cast("string").alias("discounted")]
     return (
-        described.unpivot("converted", traits, "dimension", "value")
+        judged.unpivot("converted", traits, "dimension", "value")
         .dropna(subset=["value"])
         .groupBy("dimension", "value")
         .agg(F.count("*").alias("customers"), F.count_if("converted").alias("converted"))

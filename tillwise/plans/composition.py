@@ -40,9 +40,8 @@ def channel_adjusted_aov(spark: SparkSession, data: ShopData) -> DataFrame:
         .alias("adjusted_aov"),
     )
     web_aov = _of_channel("web", "aov")
-    ahead_before, ahead_after = (
-        _of_channel("app", name) - web_aov > AOV_TOLERANCE * F.abs(web_aov) for name in ("aov", "adjusted_aov")
-    )
+    clearly_more = web_aov + AOV_TOLERANCE * F.abs(web_aov)
+    ahead_before, ahead_after = (_of_channel("app", name) > clearly_more for name in ("aov", "adjusted_aov"))
     return channels.withColumn("reversal", ahead_before != ahead_after)
 
 

@@ -37,7 +37,7 @@ def weekly_revenue_trend(spark: SparkSession, data: ShopData, weeks: int = 4) ->
 
 def hourly_demand_profile(spark: SparkSession, data: ShopData) -> DataFrame:
     """Net orders per hour of an average weekday and weekend day, marking the peak hours, for staffing."""
-    orders = Shop.of(spark, data).orders(net=True)
+    orders = Shop.of(spark, data).ledger_headers(net=True)
     day, hour = F.col("order_time").cast("date").alias("day"), F.hour("order_time").alias("hour")
     slots = orders.groupBy(day, hour).count().withColumn("weekend", F.weekday("day") >= SATURDAY)
     days_of_kind = F.size(F.collect_set("day").over(Window.partitionBy("weekend")))
@@ -55,7 +55,7 @@ def hourly_demand_profile(spark: SparkSession, data: ShopData) -> DataFrame:
 
 def channel_peak_hours(spark: SparkSession, data: ShopData, top: int = 3) -> DataFrame:
     """Each channel's ``top`` busiest hours among those in which any channel has net orders."""
-    orders = Shop.of(spark, data).orders(net=True)
+    orders = Shop.of(spark, data).ledger_headers(net=True)
     counted = orders.groupBy("channel", F.hour("order_time").alias("hour")).agg(F.count("*").alias("orders"))
     hours = fill_combinations(counted, ["channel"], "hour").fillna(0, ["orders"])
     position = F.row_number().over(Window.partitionBy("channel").orderBy(F.desc("orders"), "hour"))

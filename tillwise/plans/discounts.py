@@ -54,7 +54,7 @@ def discount_dependent_products(
 ) -> DataFrame:
     """Products that sold ``min_units`` or more, at least ``min_share`` of them at a discount.
 
-    ``comparable`` tells whether enough was sold at full price to judge what the discount achieves.
+    ``comparable`` tells whether enough was sold at full price to see what the discount achieves.
     """
     shop = Shop.of(spark, data)
     lines = shop.lines(net=True)

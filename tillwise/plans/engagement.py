@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import total
 from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import skew_join
 from tillwise.operators.ranking import rank_measures, top_rows
 from tillwise.shop import Shop, ShopData, without_guests
 
@@ -94,6 +94,6 @@ def product_interest_vs_revenue(spark: SparkSession, data: ShopData) -> DataFram
 
 def _with_average_rank(ranked: DataFrame) -> DataFrame:
     """Add the ``rank`` from the top, shared by ties. Very many products can tie at zero."""
-    tie = ["measure", "value"]
+    tie = ["value", "measure"]
     from_top = F.max("population") + 1 - (F.min("position") + F.max("position")) / 2
-    return salted_join(ranked, ranked.groupBy(tie).agg(from_top.alias("rank")), tie, spread_by="product_id")
+    return skew_join(ranked, ranked.groupBy(tie).agg(from_top.alias("rank")), tie)

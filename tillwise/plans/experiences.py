@@ -9,7 +9,7 @@ from tillwise.functions.ratios import ratio
 from tillwise.operators.aggregates import earliest
 from tillwise.operators.ranking import with_position
 from tillwise.plans.timeline import anchor_orders, orders_since_first
-from tillwise.shop import Shop, ShopData
+from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import materialize
 
 RETURN_FOLLOW_UP_MONTHS, RETURN_FOLLOW_UP_DAYS = 2, 60
@@ -27,9 +27,8 @@ def return_experience_effect(spark: SparkSession, data: ShopData, seed: int = 42
     compared within thirds of earlier activity; stratum 0 is the whole group.
     """
     shop = Shop.of(spark, data)
-    orders = materialize(
-        shop.customer_orders(net=False).select("customer_id", "order_id", "order_time", "status")
-    )
+    headers = without_guests(shop.ledger_headers(net=False))
+    orders = materialize(headers.select("customer_id", "order_id", "order_time", "status"))
     cutoff = shop_time(shop.period.months_before_end(RETURN_FOLLOW_UP_MONTHS))
     anchored = anchor_orders(orders, _study_anchors(orders.where(F.col("order_time") < cutoff), seed))
     customers = anchored.groupBy("customer_id", "study_group").agg(
@@ -37,8 +36,8 @@ def return_experience_effect(spark: SparkSession, data: ShopData, seed: int = 42
         repurchased_within(RETURN_FOLLOW_UP_DAYS).alias("repurchased"),
     )
     ranked = with_position(customers, ["earlier_orders", "customer_id"])
-    strata = F.array(F.lit(0), quantile_band("position", "population", ACTIVITY_STRATA))
-    return ranked.withColumn("stratum", F.explode(strata)).groupBy("study_group", "stratum").agg(*_repurchase())
+    stratum = F.explode(F.array(F.lit(0), quantile_band("position", "population", ACTIVITY_STRATA)))
+    return ranked.withColumn("stratum", stratum).groupBy("study_group", "stratum").agg(*_repurchase())
 
 
 def discount_first_purchase_effect(

@@ -92,7 +92,8 @@ def category_revenue_forecast(spark: SparkSession, data: ShopData) -> DataFrame:
 
 def _growth_estimates(evidence: DataFrame) -> DataFrame:
     """Per target: the last month times the mean recent growth, null if any of that is undefined."""
-    monthly = evidence.groupBy("target", month_of("day").alias("month")).agg(F.sum("revenue").alias("revenue"))
+    month = month_of("day").alias("month")
+    monthly = evidence.groupBy("target", month).agg(F.sum("revenue").alias("revenue"))
     newest_first = Window.partitionBy("target").orderBy(F.desc("month"))
     steps = monthly.withColumns(
         {"age": F.row_number().over(newest_first), "previous": F.lead("revenue").over(newest_first)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.clock import elapsed_seconds, month_of
 from tillwise.functions.ratios import ratio
 from tillwise.operators.aggregates import earliest
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import skew_join
 from tillwise.operators.percentiles import percentile
 from tillwise.operators.ranking import with_position
 from tillwise.operators.reshape import fill_grid, report_total
@@ -102,7 +102,7 @@ def ordered_session_funnel(spark: SparkSession, data: ShopData) -> DataFrame:
 def _advance(sessions: DataFrame, events: DataFrame, stage: str) -> DataFrame:
     """The sessions with an event of the stage after their ``step``, which moves to the first of those."""
     of_stage = events.where(F.col("event_type") == stage).select("session_id", "event_time", "log_id")
-    candidates = salted_join(of_stage.distinct(), sessions, "session_id", spread_by="log_id")
+    candidates = skew_join(of_stage, sessions, ["session_id"])
     later = candidates.where(F.struct("event_time", "log_id") > F.col("step"))
     return later.groupBy("session_id", "month", "view_time").agg(
         earliest("event_time", "log_id").alias("step")

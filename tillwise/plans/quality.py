@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwise.checks import guarded, log_figures
 from tillwise.functions.columns import total
-from tillwise.functions.text import parse_date, parse_time, trimmed
+from tillwise.functions.text import parse_date, trimmed
+from tillwise.ledger import order_census
+from tillwise.operators.joins import lookup
 from tillwise.operators.reshape import as_rows
-from tillwise.operators.stacking import occurrences, stack, stack_tagged
-from tillwise.shop import Shop, ShopData
+from tillwise.operators.stacking import occurrences, stack
+from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_LOGS, Source
 from tillwise.sources.workspace import materialize
 
@@ -19,22 +21,12 @@ def source_quality_checks(spark: SparkSession, data: ShopData) -> DataFrame:
     ``repeated_row`` looks at all rows of a table, every other rule at its distinct rows.
     """
     shop = Shop.of(spark, data)
-    findings = {
-        ORDERS: [
-            _row_faults(shop, ORDERS, "bad_datetime", parse_time("order_datetime").isNull()),
-            _dangling_ids(shop, ORDERS, "no_lines", "order_id", ORDER_ITEMS),
-            _dangling_ids(shop, ORDERS, "unknown_customer", "customer_id", CUSTOMERS),
-        ],
-        ORDER_ITEMS: [
-            _row_faults(shop, ORDER_ITEMS, "null_unit_price", F.isnull("unit_price")),
-            _dangling_ids(shop, ORDER_ITEMS, "unknown_order", "order_id", ORDERS),
-            _dangling_ids(shop, ORDER_ITEMS, "unknown_product", "product_id", PRODUCTS),
-        ],
-        WEB_LOGS: [_row_faults(shop, WEB_LOGS, "anonymous", F.isnull("customer_id"))],
-        CUSTOMERS: [_row_faults(shop, CUSTOMERS, "bad_birth_date", parse_date("birth_date").isNull())],
-        PRODUCTS: [_row_faults(shop, PRODUCTS, "padded_category", trimmed("category") != F.col("category"))],
-    }
-    return stack_tagged({source.name: stack(rules) for source, rules in findings.items()}, "source")
+    row_rules = [
+        (WEB_LOGS, "anonymous", F.isnull("customer_id")),
+        (CUSTOMERS, "bad_birth_date", parse_date("birth_date").isNull()),
+        (PRODUCTS, "padded_category", trimmed("category") != F.col("category")),
+    ]
+    return stack([_sales_findings(shop), *[_row_findings(shop, *rule) for rule in row_rules]])
 
 
 def customer_master_coverage(spark: SparkSession, data: ShopData) -> DataFrame:
@@ -43,7 +35,7 @@ def customer_master_coverage(spark: SparkSession, data: ShopData) -> DataFrame:
     The sizes of both sets and of both differences are logged.
     """
     shop = Shop.of(spark, data)
-    buyers, master = shop.customer_orders(net=True), shop.raw(CUSTOMERS)
+    buyers, master = without_guests(shop.ledger_headers(net=True)), shop.raw(CUSTOMERS)
     ids = materialize(occurrences(buyer=buyers.select("customer_id"), master=master.select("customer_id")))
     bought, registered = F.col("buyer") > 0, F.col("master") > 0
     sizes = ids.agg(
@@ -66,10 +58,8 @@ def customer_join_audit(spark: SparkSession, data: ShopData) -> DataFrame:
     shop = Shop.of(spark, data)
     masters = {"raw": shop.raw(CUSTOMERS), "deduplicated": shop.customers()}
     copies = occurrences(**{name: master.select("customer_id") for name, master in masters.items()})
-    orders = _distinct_rows_per(shop, ORDER_ITEMS, "order_id").join(
-        shop.raw(ORDERS).dropDuplicates(["order_id"]), "order_id"
-    )
-    lines = orders.groupBy("customer_id").agg(F.sum("rows").alias("lines"))
+    orders = order_census(shop.raw(ORDERS), shop.raw(ORDER_ITEMS), shop.period)
+    lines = orders.dropna(subset=["header_rows"]).groupBy("customer_id").agg(F.sum("lines").alias("lines"))
     rows = [
         {
             "master": name,
@@ -91,25 +81,44 @@ def customer_join_audit(spark: SparkSession, data: ShopData) -> DataFrame:
     return guarded(audit, keeps_row_count, "the deduplicated customer master still multiplies rows")
 
 
-def _row_faults(shop: Shop, source: Source, rule: str, broken: Column) -> DataFrame:
-    """The findings for a table's repeats and for one rule about single rows."""
-    rows = shop.raw(source)
-    keys = rows.groupBy(source.key).agg(F.count("*").alias("copies"), F.bool_or(broken).alias("broken"))
-    repeats = _finding("repeated_row", total("copies"), total("copies") - F.count("*"))
-    return keys.select(as_rows(repeats, _finding(rule, F.count("*"), F.count_if("broken"))))
-
-
-def _dangling_ids(shop: Shop, source: Source, rule: str, column: str, target: Source) -> DataFrame:
-    """The finding for rows whose non-null id in ``column`` does not occur in the target table."""
-    known = shop.raw(target).select(column).distinct().withColumn("known", F.lit(True))
-    ids = _distinct_rows_per(shop, source, column).join(known, column, "left")
-    dangling = F.col(column).isNotNull() & F.isnull("known")
-    return ids.select(as_rows(_finding(rule, total("rows"), total("rows", dangling))))
+def _sales_findings(shop: Shop) -> DataFrame:
+    """The findings for order headers and lines. Counts are rolled up to orders, then to customers."""
+    listed = shop.raw(PRODUCTS).select("product_id", F.lit(True).alias("listed"))
+    items = lookup(shop.raw(ORDER_ITEMS), listed, "product_id")
+    census = order_census(shop.raw(ORDERS), items, shop.period, unlisted=F.isnull("listed"))
+    buyers = census.groupBy("customer_id").agg(
+        *[F.sum(name).alias(name) for name in ("header_rows", "line_rows", "lines", "unpriced", "unlisted")],
+        F.count("header_rows").alias("orders"),
+        F.count_if("undated").alias("undated"),
+        F.count_if(F.isnull("lines")).alias("lineless"),
+        total("lines", F.isnull("header_rows")).alias("headless"),
+    )
+    registered = shop.customers().select("customer_id", F.lit(True).alias("registered"))
+    is_unknown = F.col("customer_id").isNotNull() & F.isnull("registered")
+    orders, lines = total("orders"), total("lines")
+    findings = as_rows(
+        _finding(ORDERS, "repeated_row", total("header_rows"), total("header_rows") - orders),
+        _finding(ORDERS, "bad_datetime", orders, total("undated")),
+        _finding(ORDERS, "no_lines", orders, total("lineless")),
+        _finding(ORDERS, "unknown_customer", orders, total("orders", is_unknown)),
+        _finding(ORDER_ITEMS, "repeated_row", total("line_rows"), total("line_rows") - lines),
+        _finding(ORDER_ITEMS, "null_unit_price", lines, total("unpriced")),
+        _finding(ORDER_ITEMS, "unknown_order", lines, total("headless")),
+        _finding(ORDER_ITEMS, "unknown_product", lines, total("unlisted")),
+    )
+    return buyers.join(registered, "customer_id", "left").select(findings)
 
 
-def _distinct_rows_per(shop: Shop, source: Source, column: str) -> DataFrame:
-    return shop.raw(source).groupBy(column).agg(F.count_distinct(source.key).alias("rows"))
+def _row_findings(shop: Shop, source: Source, rule: str, broken: Column) -> DataFrame:
+    """The findings for a table's repeats and for one rule about its single rows."""
+    rows = shop.raw(source)
+    keys = rows.groupBy(source.key).agg(F.count("*").alias("copies"), F.bool_or(broken).alias("broken"))
+    findings = as_rows(
+        _finding(source, "repeated_row", total("copies"), total("copies") - F.count("*")),
+        _finding(source, rule, F.count("*"), F.count_if("broken")),
+    )
+    return keys.select(findings)
 
 
-def _finding(rule: str, rows_checked: Column, violations: Column) -> dict[str, object]:
-    return {"rule": rule, "rows_checked": rows_checked, "violations": violations}
+def _finding(source: Source, rule: str, rows_checked: Column, violations: Column) -> dict[str, object]:
+    return {"source": source.name, "rule": rule, "rows_checked": rows_checked, "violations": violations}

@@ -1,7 +1,7 @@
 """Each customer's orders in time, without sorting all of one customer's orders in one task.
 
 A purchasing account can place a large part of all orders. So sequences are taken over a customer's
-*days* with orders, of which a period has few, and look-ups by customer are salted.
+*days* with orders, of which a period has few, and joins by customer set such accounts apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.clock import elapsed_days, elapsed_months
 from tillwise.operators.aggregates import earliest
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import skew_join
 from tillwise.sources.workspace import materialize
 
 
@@ -47,7 +47,7 @@ def first_orders(orders: DataFrame, *columns: str) -> DataFrame:
 
 def anchor_orders(orders: DataFrame, anchors: DataFrame) -> DataFrame:
     """The orders of customers who have an ``anchor_time``, with the whole ``days_since`` it."""
-    anchored = salted_join(orders, anchors, "customer_id", spread_by="order_id")
+    anchored = skew_join(orders, anchors, ["customer_id"])
     return anchored.withColumn("days_since", elapsed_days("anchor_time", "order_time"))
 
 

@@ -60,7 +60,7 @@ def log_order_customer_day_match(spark: SparkSession, data: ShopData) -> DataFra
 
 
 def _web_orders(shop: Shop) -> DataFrame:
-    orders = shop.orders(net=True).where(F.col("channel") == "web")
+    orders = shop.ledger_headers(net=True).where(F.col("channel") == "web")
     return orders.select("customer_id", F.col("order_time").cast("date").alias("day"))
 
 

@@ -1,7 +1,7 @@
 """One shop's data for one reporting period: the raw tables and the cleaned views that reports share."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tillwise.functions.demographics import age_in, standard_gender
 from tillwise.functions.money import margin
 from tillwise.functions.text import parse_price, trimmed
 from tillwise.operators.aggregates import earliest
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, skew_join
 from tillwise.period import FIRST_HALF_2024, Period
 from tillwise.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_LOGS, Source
 from tillwise.sources.tables import locate, read_source
@@ -21,7 +21,7 @@ from tillwise.sources.tables import locate, read_source
 
 @dataclass(frozen=True, eq=False)
 class Shop:
-    """Where the raw tables are and which period to report on. Every view is a lazy DataFrame.
+    """Where the raw tables are and which period to report on.
 
     A table is taken from ``tables``, by name, as a path or a DataFrame; otherwise from ``data_dir``.
     """
@@ -65,7 +65,7 @@ class Shop:
     def with_product(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Order lines with the named columns of their product, null for unlisted products."""
         master = clean_products(self.raw(PRODUCTS)).select("product_id", *columns)
-        return lookup(lines, master, "product_id", spread_by="order_item_id")
+        return lookup(lines, master, "product_id")
 
     def with_margin(self, lines: DataFrame, *columns: str) -> DataFrame:
         """:meth:`with_product`, and also the product's ``cost`` and the line's ``margin``."""
@@ -74,26 +74,42 @@ class Shop:
 
     def headers(self, *, net: bool) -> DataFrame:
         """One row per order header of the period, with or without lines; net orders only, or all."""
-        return self._dated_headers(net).dropDuplicates(["order_id"])
+        dated = ledger.dated_headers(self.raw(ORDERS), self.period)
+        return (dated.where("is_net") if net else dated).dropDuplicates(["order_id"])
+
+    def ledger_headers(self, *, net: bool) -> DataFrame:
+        """The :meth:`headers` that have a priced line: :meth:`orders` without the cost of their totals."""
+        with_lines = self.raw(ORDER_ITEMS).where(ledger.has_price()).select("order_id").distinct()
+        return self.headers(net=net).join(with_lines, "order_id")
 
     def lines(self, *, net: bool) -> DataFrame:
         """The sales ledger: one row per priced line of the period; net lines only, or all."""
-        return ledger.sales_ledger(self._dated_headers(net), ledger.priced_lines(self.raw(ORDER_ITEMS)))
+        return self._with_headers(net, ledger.priced_lines).select(*ledger.LEDGER_TYPES)
 
     def orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
         """One row per order in the ledger: its header and the totals of its lines."""
-        lines = ledger.priced_lines(self.raw(ORDER_ITEMS))
-        return ledger.order_totals(self._dated_headers(net), self.with_margin(lines) if with_margin else lines)
+
+        def totals(items: DataFrame) -> DataFrame:
+            lines = ledger.priced_lines(items)
+            return ledger.order_totals(self.with_margin(lines) if with_margin else lines)
+
+        return self._with_headers(net, totals)
 
     def order_categories(self, *, net: bool) -> DataFrame:
         """:meth:`orders` with margins, split into one row per ``category``, which may be null."""
-        lines = self.with_margin(ledger.priced_lines(self.raw(ORDER_ITEMS)), "category")
-        return ledger.order_totals(self._dated_headers(net), lines, "category")
 
-    def order_products(self) -> DataFrame:
-        """One row per net order and product that it holds, with the columns of the order's header."""
-        priced = self.raw(ORDER_ITEMS).dropna(subset=["unit_price"])
-        return priced.select("order_id", "product_id").distinct().join(self.headers(net=True), "order_id")
+        def totals(items: DataFrame) -> DataFrame:
+            return ledger.order_totals(self.with_margin(ledger.priced_lines(items), "category"), "category")
+
+        return self._with_headers(net, totals)
+
+    def order_products(self, *, net: bool) -> DataFrame:
+        """:meth:`orders`, split into one row per product that they hold."""
+
+        def totals(items: DataFrame) -> DataFrame:
+            return ledger.order_totals(ledger.priced_lines(items), "product_id")
+
+        return self._with_headers(net, totals)
 
     def customer_orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
         """:meth:`orders` without those of guests."""
@@ -115,9 +131,9 @@ class Shop:
             *[F.sum(name).alias(name) for name in ("margin", "uncosted_lines") if with_margin],
         )
 
-    def _dated_headers(self, net: bool) -> DataFrame:
-        headers = ledger.dated_headers(self.raw(ORDERS), self.period)
-        return headers.where("is_net") if net else headers
+    def _with_headers(self, net: bool, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Clean the raw lines within their orders and join the headers, shuffling each table once."""
+        return skew_join(self.raw(ORDER_ITEMS), self.headers(net=net), ["order_id"], prepare=prepare)
 
 
 ShopData = Shop | str | os.PathLike

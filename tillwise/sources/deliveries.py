@@ -37,7 +37,8 @@ class Delivery:
         return latest_versions(self.accepted(), self.source.key, "line_id").select(self.source.columns)
 
     def rejected(self) -> DataFrame:
-        return self.lines.dropna(subset=["fault"]).select("line_id", "file_name", "line_no", "line_text", "fault")
+        faulty = self.lines.dropna(subset=["fault"])
+        return faulty.select("line_id", "file_name", "line_no", "line_text", "fault")
 
     def quarantine(self, out_dir: str) -> DataFrame:
         """Add the rejected lines to the feed's quarantine table, each once however often this runs."""
@@ -55,7 +56,7 @@ def read_feed(export_lines: DataFrame, source: Source) -> Delivery:
 def read_feed_by_header(export_lines: DataFrame, source: Source) -> Delivery:
     """Parse a feed in which each file's own header says which columns it has, and in what order."""
     layouts = materialize(file_layouts(export_lines, source))
-    lines = lookup(record_lines(export_lines, source), layouts, "file_name", spread_by="line_id")
+    lines = lookup(record_lines(export_lines, source), layouts, "file_name")
     return _parse(lines, source, F.col("width"), {name: F.col(name) for name in source.columns})
 
 
@@ -64,8 +65,8 @@ def file_layouts(export_lines: DataFrame, source: Source) -> DataFrame:
     first_lines = export_lines.where((F.col("feed") == source.feed) & (F.col("line_no") == 1))
     text = F.regexp_replace(F.min_by("line_text", "line_id"), f"^{BYTE_ORDER_MARK}", "")
     headers = first_lines.groupBy("file_name").agg(F.transform(_split(text), _unquoted).alias("names"))
-    places = [F.nullif(F.array_position("names", name), F.lit(0)).cast("int").alias(name) for name in source.columns]
-    return headers.select("file_name", F.size("names").alias("width"), *places)
+    places = {name: F.nullifzero(F.array_position("names", name)).cast("int") for name in source.columns}
+    return headers.withColumns({"width": F.size("names"), **places}).drop("names")
 
 
 def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -85,7 +86,7 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     ]
     lines = with_position(materialize(stack(files)), ["file_name", "block", "place_in_block"], ["feed"])
     starts = lines.groupBy("file_name").agg(F.min("position").alias("start"))
-    return lookup(lines, starts, "file_name", spread_by="position").select(
+    return lookup(lines, starts, "file_name").select(
         F.col("position").alias("line_id"),
         "feed",
         "file_name",

@@ -10,7 +10,7 @@ from tillwise.shop import Shop, ShopData, with_event_date, without_guests
 from tillwise.sources.schemas import FUNNEL_STAGES
 from tillwise.streaming.backfill import backfill
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.sinks import add_to_totals, append_unseen, replace_rows
+from tillwise.streaming.sinks import DatedTable, add_to_totals, replace_rows
 
 
 def stream_daily_active_customers(
@@ -35,14 +35,15 @@ class DailyActiveCustomers(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.customer_days = self.table("customer_days", "customer_id bigint, event_date date", "event_date")
+        seen = self.table("customer_days", "customer_id bigint, event_date date")
+        self.customer_days = DatedTable(seen, "event_date")
         self.counts = self.table("counts", "event_date date, active_customers bigint")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return with_event_date(without_guests(logs)).select("customer_id", "event_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        first_seen = append_unseen(self.customer_days, batch, batch.columns, batch_id)
+        first_seen = self.customer_days.append_unseen(batch, batch.columns, batch_id)
         gains = first_seen.groupBy("event_date").agg(F.count("*").alias("active_customers"))
         add_to_totals(self.counts, gains, "event_date", batch_id)
 

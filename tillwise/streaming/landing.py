@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.clock import elapsed_seconds, shop_time
-from tillwise.operators.running import with_running_max
+from tillwise.operators.running import distinct_with_running_max
 from tillwise.shop import Shop, ShopData, with_event_date
 from tillwise.sources.schemas import WEB_LOGS
 from tillwise.sources.workspace import cached
 from tillwise.streaming.backfill import backfill
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.sinks import append_unseen
+from tillwise.streaming.sinks import DatedTable
 
 ALLOWED_LAG_SECONDS = 3600
 
+_EVENT_SCHEMA = f"{WEB_LOGS.ddl}, event_date date"
+
 
 def stream_log_landing(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """Land the web log in a table split by event date, each event once, and summarise it by day."""
@@ -30,16 +32,16 @@ class LogLanding(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.events = self.table("events", f"{WEB_LOGS.ddl}, event_date date", "event_date")
+        self.events = DatedTable(self.table("events", _EVENT_SCHEMA, "event_date"), "event_date")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return with_event_date(logs)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.events, batch, ["log_id"], batch_id)
+        self.events.append_unseen(batch, ["log_id"], batch_id)
 
     def result(self) -> DataFrame:
-        events = self.events.read_all()
+        events = self.events.read()
         return events.groupBy("event_date").agg(
             F.count("*").alias("events"),
             F.count_if(F.isnull("customer_id")).alias("anonymous_events"),
@@ -57,13 +59,13 @@ class LateLogAudit(StreamJob):
     """
 
     needs_arrival_order = True
-    _COUNTS = ("on_time_events", "late_events", "late_purchases")
-    _PEAKS = ("max_lag_seconds", "last_log_id", "latest_time")
 
-    def __init__(self, shop: Shop, out_dir: str | None = None, allowed_lag: int = ALLOWED_LAG_SECONDS) -> None:
+    def __init__(
+        self, shop: Shop, out_dir: str | None = None, allowed_lag: int = ALLOWED_LAG_SECONDS
+    ) -> None:
         super().__init__(shop, out_dir)
         self.allowed_lag = allowed_lag
-        self.late_events = self.table("late_events", f"{WEB_LOGS.ddl}, event_date date, lag decimal(18,6)")
+        self.late_events = self.table("late_events", f"{_EVENT_SCHEMA}, lag decimal(18,6)")
         self.days = self.table(
             "days",
             """event_date date, on_time_events bigint, late_events bigint, late_purchases bigint,
@@ -78,21 +80,27 @@ class LateLogAudit(StreamJob):
         last_log_id, latest_time = earlier_days.agg(F.max("last_log_id"), F.max("latest_time")).first()
         latest = F.col("latest")
         if last_log_id is not None:
-            batch, latest = batch.where(F.col("log_id") > last_log_id), F.greatest(latest, shop_time(latest_time))
-        with cached(batch.distinct()) as events:
-            if events.isEmpty():
-                return
-            running = with_running_max(events, "event_time", order_by="log_id", name="latest")
-            with cached(running.withColumn("lag", elapsed_seconds("event_time", latest)).drop("latest")) as lagged:
-                self.late_events.write(lagged.where(F.col("lag") > self.allowed_lag), batch_id)
-                self.days.write(self._updated_days(earlier_days, lagged), batch_id)
+            batch = batch.where(F.col("log_id") > last_log_id)
+            latest = F.greatest(latest, shop_time(latest_time))
+        if batch.isEmpty():
+            return
+        events = distinct_with_running_max(batch, "event_time", order_by="log_id", name="latest")
+        lagged = events.withColumn("lag", elapsed_seconds("event_time", latest)).drop("latest")
+        with cached(self._tally(lagged)) as tally:
+            self.late_events.write(tally.dropna(subset=["late_event"]).select("late_event.*"), batch_id)
+            days = tally.drop("late_event").unionByName(earlier_days).groupBy("event_date")
+            sums = [F.sum(name).alias(name) for name in ("on_time_events", "late_events", "late_purchases")]
+            peaks = [F.max(name).alias(name) for name in ("max_lag_seconds", "last_log_id", "latest_time")]
+            self.days.write(days.agg(*sums, *peaks), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().drop("last_log_id", "latest_time")
 
-    def _updated_days(self, earlier_days: DataFrame, lagged: DataFrame) -> DataFrame:
+    def _tally(self, lagged: DataFrame) -> DataFrame:
+        """Each late event on a row of its own, and all other events of a day summed into one."""
         is_late = F.col("lag") > self.allowed_lag
-        new_days = lagged.groupBy("event_date").agg(
+        late_event = F.when(is_late, F.struct(*lagged.columns))
+        return lagged.groupBy("event_date", late_event.alias("late_event")).agg(
             F.count_if(~is_late).alias("on_time_events"),
             F.count_if(is_late).alias("late_events"),
             F.count_if(is_late & (F.col("event_type") == "purchase")).alias("late_purchases"),
@@ -100,7 +108,3 @@ class LateLogAudit(StreamJob):
             F.max("log_id").alias("last_log_id"),
             F.max("event_time").alias("latest_time"),
         )
-        both = new_days.unionByName(earlier_days).groupBy("event_date")
-        return both.agg(
-            *[F.sum(name).alias(name) for name in self._COUNTS], *[F.max(name).alias(name) for name in self._PEAKS]
-        )

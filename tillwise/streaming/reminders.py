@@ -5,15 +5,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.clock import month_of, shop_time
+from tillwise.functions.clock import shop_time
 from tillwise.functions.columns import is_true
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import skew_join
 from tillwise.shop import Shop, ShopData, with_event_date, without_guests
 from tillwise.streaming.backfill import backfill
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.sinks import append_changes, append_unseen, dates_in, standing_rows
+from tillwise.streaming.sinks import DatedTable, dates_in, standing_rows
 
 _DAY = timedelta(days=1)
+_IDS = "log_id bigint, customer_id bigint, product_id bigint"
+_EVENT_SCHEMA = f"{_IDS}, event_time timestamp_ntz, event_type string, event_date date"
+_NOTICE_SCHEMA = f"{_IDS}, cart_time timestamp_ntz, remind_at timestamp_ntz, event_date date, change bigint"
 
 
 def stream_cart_reminders(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
@@ -30,16 +33,9 @@ class CartReminders(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        cart = "log_id bigint, customer_id bigint, product_id bigint"
         self.clock = self.table("clock", "event_time timestamp_ntz")
-        self.events = self.table(
-            "events", f"{cart}, event_time timestamp_ntz, event_type string, event_date date", "event_date"
-        )
-        self.notices = self.table(
-            "notices",
-            f"{cart}, cart_time timestamp_ntz, remind_at timestamp_ntz, change bigint, cart_month date",
-            "cart_month",
-        )
+        self.events = DatedTable(self.table("events", _EVENT_SCHEMA), "event_date")
+        self.notices = DatedTable(self.table("notices", _NOTICE_SCHEMA), "event_date")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return with_event_date(logs).drop("session_id")
@@ -49,21 +45,16 @@ class CartReminders(StreamJob):
         times = batch.select("event_time").unionByName(earlier_clock)
         now = _time_on(self.clock.write(times.agg(F.max("event_time").alias("event_time")), batch_id))
         relevant = without_guests(batch).where(F.col("event_type").isin("cart", "purchase"))
-        touched = dates_in(append_unseen(self.events, relevant, ["log_id"], batch_id), "event_date")
+        touched = dates_in(self.events.append_unseen(relevant, ["log_id"], batch_id), "event_date")
         if earlier := _time_on(earlier_clock):
-            touched.append(earlier.date())
-        if not touched:
-            return
-        days = {*touched, *(day - _DAY for day in touched)}
-        on_those_days = self.notices.read_all(before=batch_id).where(
-            F.col("cart_month").isin({day.replace(day=1) for day in days})
-            & F.col("cart_time").cast("date").isin(days)
-        )
-        due = _due_reminders(self.events.read_all(before=batch_id + 1), days, now)
-        append_changes(self.notices, standing_rows(on_those_days), due, batch_id)
+            touched.add(earlier.date())
+        if days := touched | {day - _DAY for day in touched}:
+            events = self.events.on(days | {day + _DAY for day in days}, before=batch_id + 1)
+            standing = standing_rows(self.notices.on(days, before=batch_id))
+            self.notices.append_changes(standing, _due_reminders(events, days, now), batch_id)
 
     def result(self) -> DataFrame:
-        return standing_rows(self.notices.read_all()).drop("cart_month")
+        return standing_rows(self.notices.read()).drop("event_date")
 
 
 def _time_on(clock: DataFrame) -> datetime | None:
@@ -80,7 +71,7 @@ def _due_reminders(events: DataFrame, days: set[date], now: datetime) -> DataFra
     time, kind, day = F.col("event_time"), F.col("event_type"), F.col("event_date")
     remind_at = time + _DAY
     carts = events.where((kind == "cart") & day.isin(days) & (remind_at < shop_time(now)))
-    purchases = events.where((kind == "purchase") & day.isin(days | {each + _DAY for each in days}))
+    purchases = events.where(kind == "purchase")
     nearest = (
         purchases.withColumn("days_ahead", F.explode(F.lit([0, 1])))
         .groupBy("customer_id", F.date_sub(day, "days_ahead").alias("event_date"))
@@ -90,12 +81,7 @@ def _due_reminders(events: DataFrame, days: set[date], now: datetime) -> DataFra
         )
     )
     bought = is_true((F.col("last_that_day") >= time) | (F.col("first_next_day") <= remind_at))
-    abandoned = salted_join(carts, nearest, ["customer_id", "event_date"], "log_id", "left").where(~bought)
+    abandoned = skew_join(carts, nearest, ["customer_id", "event_date"], "left").where(~bought)
     return abandoned.select(
-        "log_id",
-        "customer_id",
-        "product_id",
-        time.alias("cart_time"),
-        remind_at.alias("remind_at"),
-        month_of(time).alias("cart_month"),
+        "log_id", "customer_id", "product_id", time.alias("cart_time"), remind_at.alias("remind_at"), day
     )

@@ -1,5 +1,7 @@
 """Sales kept current: sliding four-week revenue, and web orders matched against logged purchases."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from tillwise.functions.clock import week_of
 from tillwise.functions.columns import total
 from tillwise.functions.money import MONEY, doubles
 from tillwise.functions.ratios import ratio
-from tillwise.ledger import dated_headers, priced_lines, sales_ledger
+from tillwise.ledger import dated_headers, has_price
+from tillwise.operators.joins import having_key
 from tillwise.operators.stacking import stack
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS, WEB_LOGS
+from tillwise.sources.workspace import cached
 from tillwise.streaming.backfill import backfill
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.sinks import add_to_totals, append_unseen, dates_in, replace_rows
+from tillwise.streaming.sinks import DatedTable, add_to_totals, dates_in, replace_rows
 
 WINDOW_WEEKS = 4
 
@@ -35,19 +39,23 @@ class FourWeekRevenue(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.lines = self.table("lines", f"order_item_id bigint, line_amount {MONEY}, week date", "week")
+        lines = self.table("lines", f"order_item_id bigint, line_amount {MONEY}, day date")
+        self.lines = DatedTable(lines, "day")
         self.windows = self.table("windows", f"window_start date, lines bigint, net_revenue {MONEY}")
 
     def prepare(self, items: DataFrame) -> DataFrame:
-        return items.dropna(subset=["unit_price"])
+        return items.where(has_price())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Only the batch's own headers are cleaned, so the order table is scanned but not deduplicated.
-        raw_headers = self.shop.raw(ORDERS).join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        lines = sales_ledger(dated_headers(raw_headers, self.shop.period).where("is_net"), priced_lines(batch))
-        dated = lines.select("order_item_id", "line_amount", week_of("order_time").alias("week"))
-        unseen = append_unseen(self.lines, dated, ["order_item_id"], batch_id)
-        weeks = unseen.groupBy("week").agg(F.count("*").alias("lines"), F.sum("line_amount").alias("net_revenue"))
+        headers = having_key(self.shop.raw(ORDERS), batch, "order_id")
+        lines = replace(self.shop, tables={ORDERS.name: headers, ORDER_ITEMS.name: batch}).lines(net=True)
+        dated = lines.select("order_item_id", "line_amount", F.to_date("order_time").alias("day"))
+        with cached(dated):
+            unseen = self.lines.append_unseen(dated, ["order_item_id"], batch_id)
+        weeks = unseen.groupBy(week_of("day").alias("week")).agg(
+            F.count("*").alias("lines"), F.sum("line_amount").alias("net_revenue")
+        )
         starts = F.array(*[F.date_sub("week", 7 * weeks_back) for weeks_back in range(WINDOW_WEEKS)])
         gains = weeks.select(F.explode(starts).alias("window_start"), "lines", "net_revenue")
         add_to_totals(self.windows, gains, "window_start", batch_id)
@@ -72,24 +80,22 @@ class OrderLogMatch(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.sightings = self.table(
-            "sightings", "customer_id bigint, order_id bigint, order_date date", "order_date"
-        )
+        sightings = self.table("sightings", "customer_id bigint, order_id bigint, order_date date")
+        self.sightings = DatedTable(sightings, "order_date")
         self.days = self.table("days", "order_date date, orders bigint, matched_orders bigint")
 
     def prepare(self, orders: DataFrame, logs: DataFrame) -> DataFrame:
         """One stream of both sides, in which a logged purchase is a row without an ``order_id``."""
-        web_orders = dated_headers(orders, self.shop.period).where(F.col("is_net") & (F.col("channel") == "web"))
-        purchases = logs.where(F.col("event_type") == "purchase").withColumnRenamed("event_time", "order_time")
-        return without_guests(stack([web_orders, purchases])).select(
-            "customer_id", "order_id", F.col("order_time").cast("date").alias("order_date")
-        )
+        headers = dated_headers(orders, self.shop.period)
+        web_orders = headers.where(F.col("is_net") & (F.col("channel") == "web"))
+        both = without_guests(stack([web_orders, logs.where(F.col("event_type") == "purchase")]))
+        day = F.to_date(F.coalesce("order_time", "event_time"))
+        return both.select("customer_id", "order_id", day.alias("order_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = dates_in(append_unseen(self.sightings, batch, batch.columns, batch_id), "order_date")
+        touched = dates_in(self.sightings.append_unseen(batch, batch.columns, batch_id), "order_date")
         days = (
-            self.sightings.read_all(before=batch_id + 1)
-            .where(F.col("order_date").isin(touched))
+            self.sightings.on(touched, before=batch_id + 1)
             .groupBy("order_date", "customer_id")
             .agg(F.count("order_id").alias("orders"), F.bool_or(F.isnull("order_id")).alias("logged"))
             .groupBy("order_date")

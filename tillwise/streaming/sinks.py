@@ -1,36 +1,77 @@
 """Ways for a batch to update a stored table exactly once.
 
 Rows can arrive arbitrarily late, so no watermark may ever expire what a job remembers. Memory that grows
-with the data is therefore kept in tables split by date instead of in the state store, and a batch reads
+with the data is therefore kept in tables filed by date instead of in the state store, and a batch reads
 only the dates that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.clock import month_of
 from tillwise.operators.aggregates import latest_versions
 from tillwise.sources.stored import StoredTable
-from tillwise.sources.workspace import cached
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    return rows.agg(F.collect_set(column)).first()[0]
+class DatedTable:
+    """An append-only table in monthly folders, sorted by the date column ``day``.
 
+    Reading some dates skips the other months' folders and the other dates' row groups.
+    """
 
-def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Append the rows whose keys the table has not seen yet, once each, and return them.
+    def __init__(self, table: StoredTable, day: str) -> None:
+        self.stored = replace(
+            table, schema=f"{table.schema}, month date", partition_by=("month", *table.partition_by)
+        )
+        self.day = day
 
-    The table is split by one date column, which all copies of a row share. Null keys are equal.
-    """
-    (day,) = table.partition_by
-    with cached(rows.distinct()) as distinct:
-        seen = table.read_all(before=batch_id).where(F.col(day).isin(dates_in(distinct, day)))
-        unseen = distinct.join(seen, [distinct[key].eqNullSafe(seen[key]) for key in keys], "left_anti")
+    def read(self) -> DataFrame:
+        return self.stored.read_all().drop("month")
+
+    def on(self, days: Collection[date], before: int) -> DataFrame:
+        """What the batches below ``before`` added on the given days."""
+        months = {day.replace(day=1) for day in days}
+        rows = self.stored.read_all(before).where(F.col("month").isin(months))
+        return rows.where(F.col(self.day).isin(set(days))).drop("month")
+
+    def since(self, day: date, before: int) -> DataFrame:
+        """What the batches below ``before`` added on or after the day."""
+        rows = self.stored.read_all(before).where(F.col("month") >= day.replace(day=1))
+        return rows.where(F.col(self.day) >= day).drop("month")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         # Few files per date; unlike repartition, the hint spreads a very large date over many tasks.
-        return table.write(unseen.hint("rebalance", day), batch_id)
+        filed = rows.hint("rebalance", self.day).withColumn("month", month_of(self.day))
+        return self.stored.write(filed.sortWithinPartitions("month", self.day), batch_id).drop("month")
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Append the rows whose keys are new, once each, and return them.
+
+        Rows with equal keys must be copies, so that they share a date. Null keys are equal.
+        """
+        unseen = rows.distinct()
+        if batch_id > 0:
+            seen = self.on(dates_in(rows, self.day), before=batch_id)
+            unseen = unseen.join(seen, [unseen[key].eqNullSafe(seen[key]) for key in keys], "left_anti")
+        return self.append(unseen, batch_id)
+
+    def append_changes(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        """Log what turns ``before`` into ``after``: ``change`` 1 adds a row and -1 retracts one."""
+        signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+        self.append(_net_changes(signed), batch_id)
+
+
+def standing_rows(changes: DataFrame) -> DataFrame:
+    """The rows of a change log that were added and not retracted since."""
+    return _net_changes(changes).drop("change")
+
+
+def dates_in(rows: DataFrame, column: str) -> set[date]:
+    return set(rows.agg(F.collect_set(column)).first()[0])
 
 
 def add_to_totals(table: StoredTable, amounts: DataFrame, key: str, batch_id: int) -> None:
@@ -47,17 +88,6 @@ def replace_rows(table: StoredTable, changed: DataFrame, key: str, batch_id: int
     table.write(latest_versions(versions, key, "_is_new").drop("_is_new"), batch_id)
 
 
-def append_changes(table: StoredTable, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-    """Append to a change log what turns ``before`` into ``after``: ``change`` 1 adds a row, -1 retracts it."""
-    signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-    table.write(_net_changes(signed).hint("rebalance", *table.partition_by), batch_id)
-
-
-def standing_rows(changes: DataFrame) -> DataFrame:
-    """The rows of a change log that were added and not retracted since."""
-    return _net_changes(changes).drop("change")
-
-
 def _net_changes(changes: DataFrame) -> DataFrame:
     net = changes.groupBy(changes.drop("change").columns).agg(F.sum("change").alias("change"))
     return net.where(F.col("change") != 0)

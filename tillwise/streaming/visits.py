@@ -5,17 +5,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.clock import month_of, shop_time
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import cached
 from tillwise.streaming.backfill import backfill
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.sinks import append_changes, standing_rows
+from tillwise.streaming.sinks import DatedTable, standing_rows
 
 MAX_SILENCE_MINUTES = 30
 STAGE_FLAGS = {"viewed": "view", "carted": "cart", "purchased": "purchase"}
 
 _MAX_SILENCE = timedelta(minutes=MAX_SILENCE_MINUTES)
+_CHANGE_SCHEMA = """customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint,
+    viewed boolean, carted boolean, purchased boolean, end_date date, change bigint"""
 
 
 def stream_visit_funnel(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
@@ -33,12 +34,7 @@ class VisitFunnel(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.changes = self.table(
-            "visit_changes",
-            """customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint,
-            viewed boolean, carted boolean, purchased boolean, change bigint, end_month date""",
-            "end_month",
-        )
+        self.changes = DatedTable(self.table("visit_changes", _CHANGE_SCHEMA), "end_date")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return without_guests(logs).select(
@@ -54,16 +50,14 @@ class VisitFunnel(StreamJob):
             first_start = spans.agg(F.min("visit_start")).first()[0]
             if first_start is None:
                 return
-            reach = shop_time(first_start) - _MAX_SILENCE
-            recent = self.changes.read_all(before=batch_id).where(
-                (F.col("end_month") >= month_of(reach)) & (F.col("visit_end") >= reach)
-            )
-            with cached(standing_rows(recent.join(spans, "customer_id", "left_semi"))) as before:
-                after = _join_spans(spans.unionByName(before.drop("end_month")))
-                append_changes(self.changes, before, after.withColumn("end_month", month_of("visit_end")), batch_id)
+            in_reach = self.changes.since((first_start - _MAX_SILENCE).date(), before=batch_id)
+            before = standing_rows(in_reach.join(spans, "customer_id", "left_semi"))
+            joined = _join_spans(spans.unionByName(before.drop("end_date")))
+            after = joined.withColumn("end_date", F.to_date("visit_end"))
+            self.changes.append_changes(before, after, batch_id)
 
     def result(self) -> DataFrame:
-        visits = standing_rows(self.changes.read_all()).drop("end_month")
+        visits = standing_rows(self.changes.read()).drop("end_date")
         return visits.withColumn("direct_purchase", F.col("purchased") & ~F.col("carted"))
 
 
