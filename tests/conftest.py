@@ -1,15 +1,18 @@
 """Fixtures shared by all tests."""
 
+import itertools
 import logging
 import os
 from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.shops import ShopBuilder, awkward_shop
 from tillwise import build_session
+from tillwise.operators import joins
+from tillwise.sources.stored import StoredTable
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -53,6 +56,33 @@ def shop(tmp_path_factory: pytest.TempPathFactory) -> ShopBuilder:
     return ShopBuilder(tmp_path_factory.mktemp("shop"))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small tables take the paths of large ones: no master is broadcast, and frequent keys are hot."""
+    monkeypatch.setattr(joins, "TINY_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 10)
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Call it with a table's name to make one write to that table fail, after ``skip`` successful ones."""
+    write = StoredTable.write
+
+    def arm(name: str, skip: int = 0) -> None:
+        attempts = itertools.count()
+
+        def write_or_stop(table: StoredTable, *args: object) -> DataFrame:
+            if table.path.endswith(f"/{name}") and next(attempts) == skip:
+                raise InterruptedError("stopped by the test")
+            return write(table, *args)
+
+        monkeypatch.setattr(StoredTable, "write", write_or_stop)
+
+    return arm
+
+
 @pytest.fixture
 def logged_figures(caplog: pytest.LogCaptureFixture) -> Callable[[], list[dict]]:
     """Call it to get the figures that jobs have logged during the test."""

@@ -16,6 +16,30 @@ def test_report_matches_its_definition(spark, request, dataset, name):
     assert_matches_definition(REPORTS[name](spark, folder), name, folder)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_portfolio_matrix",
+        "cohort_quality_comparison",
+        "customer_profile_mart",
+        "customer_sales_lines",
+        "frequent_product_bundles",
+        "order_export_upsert",
+        "ordered_session_funnel",
+        "product_affinity_groups",
+        "product_interest_vs_revenue",
+        "return_experience_effect",
+        "revenue_restatement",
+        "second_purchase_conversion",
+        "source_quality_checks",
+        "stream_cart_reminders",
+        "stream_four_week_revenue",
+    ],
+)
+def test_hot_key_handling_changes_no_result(spark, awkward_dir, as_if_large, name):
+    assert_matches_definition(REPORTS[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - sql_definitions().keys()))
 def test_report_without_a_definition_runs_on_no_rows(spark, empty_dir, name):
     REPORTS[name](spark, empty_dir).collect()

@@ -1,67 +1,93 @@
-"""The command line: list the reports and jobs, or run one."""
+"""The command line: list the reports and jobs, run one, or stage delivered files for the loaders."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tillwise.catalog import catalog
 from tillwise.checks import LOG
 from tillwise.period import FIRST_HALF_2024, Period, add_months, parse_month
 from tillwise.session import build_session
 from tillwise.shop import Shop
+from tillwise.sources.deliveries import read_export_lines
 from tillwise.sources.tables import write_csv
 
-SHOWN_ROWS = 50
+SHOWN_ROWS = 60
+SHOWN_CHARACTERS = 40
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    reports = catalog()
-    if args.command == "list":
-        for name, report in reports.items():
-            print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
-        return
+    logging.basicConfig(format="%(message)s")
+    LOG.setLevel(logging.INFO)
+    try:
+        args.handler(args)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, report in catalog().items():
+        print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
 
-    if args.name not in reports:
-        parser.error(f"there is no report {args.name}; see 'tillwise list'")
+
+def _run(args: argparse.Namespace) -> None:
+    options = dict(args.options)
     try:
         period = Period(args.first_month, add_months(args.last_month, 1))
-        inspect.signature(reports[args.name]).bind(None, None, **dict(args.options))
+        inspect.signature(args.report).bind(None, None, **options)
     except (TypeError, ValueError) as error:
-        parser.error(str(error))
-
-    logging.basicConfig(format="%(message)s")
-    LOG.setLevel(logging.INFO)
+        raise argparse.ArgumentTypeError(str(error)) from error
     spark = build_session(args.master)
-    result = reports[args.name](spark, Shop(spark, args.data, period=period), **dict(args.options))
+    result = args.report(spark, Shop(spark, args.data, period=period), **options)
     if args.parquet:
         result.write.parquet(args.parquet)
     elif args.csv:
         write_csv(result, args.csv)
     else:
-        result.orderBy(result.columns).show(SHOWN_ROWS)
+        result.orderBy(result.columns).show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
+
+
+def _stage(args: argparse.Namespace) -> None:
+    read_export_lines(build_session(args.master), dict(args.feeds)).write.parquet(args.target)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail and marketing analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the reports and jobs")
+    parser.add_argument("--master", help="Spark master, if not given by spark-submit")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the reports and jobs").set_defaults(handler=_list)
+
+    stage = commands.add_parser("stage", help="turn delivered CSV files into an export_lines table")
+    stage.set_defaults(handler=_stage)
+    stage.add_argument("target", help="new folder for the table")
+    stage.add_argument("feeds", nargs="+", type=_option, metavar="FEED=PATH", help="each feed's files")
+
     run = commands.add_parser("run", help="run a report or job")
-    run.add_argument("name")
+    run.set_defaults(handler=_run)
+    run.add_argument("report", type=_report)
     run.add_argument("data", help="folder with the shop's raw tables")
     run.add_argument("options", nargs="*", type=_option, metavar="KEY=VALUE", help="the report's arguments")
     run.add_argument("--first-month", type=parse_month, default=FIRST_HALF_2024.start, metavar="YYYY-MM")
     run.add_argument("--last-month", type=parse_month, default=FIRST_HALF_2024.last_month, metavar="YYYY-MM")
-    run.add_argument("--master", help="Spark master, if not given by spark-submit")
     output = run.add_mutually_exclusive_group()
     output.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder")
     output.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
     return parser
 
 
+def _report(name: str) -> Callable[..., DataFrame]:
+    reports = catalog()
+    if name not in reports:
+        raise argparse.ArgumentTypeError(f"there is no {name}; see 'tillwise list'")
+    return reports[name]
+
+
 def _option(text: str) -> tuple[str, object]:
     """``key=value``, where the value is JSON or else plain text."""
     key, value = text.split("=", 1)

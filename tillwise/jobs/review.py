@@ -1,6 +1,6 @@
 """The review of a whole period: every report by topic, from one shared ledger, resumable after a stop."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.checks import LOG
+from tillwise.checks import LOG, check
 from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.jobs.monthly_report import monthly_marketing_metrics
 from tillwise.ledger import orders_in
@@ -20,6 +20,7 @@ from tillwise.plans import (
     co_purchase,
     cohorts,
     composition,
+    consistency,
     demand,
     demographics,
     discounts,
@@ -34,15 +35,14 @@ from tillwise.plans import (
     segments,
     tracking,
 )
-from tillwise.shop import Shop, ShopData
+from tillwise.shop import Report, Shop, ShopData
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import scratch_path
 
-Report = Callable[[SparkSession, ShopData], DataFrame]
-
 CONCURRENT_REPORTS = 6
 TOPICS: dict[str, tuple[Report, ...]] = {
     "data_quality": (
+        revenue.ledger_loss_report,
         quality.source_quality_checks,
         quality.customer_join_audit,
         quality.customer_master_coverage,
@@ -140,8 +140,9 @@ class Review:
         self.shop = shop
         self.out_dir = out_dir
 
-    def table(self, topic: str, report: str) -> StoredTable:
-        return StoredTable(self.shop.spark, f"{self.out_dir}/reports/{topic}/{report}")
+    def table(self, report: Report) -> StoredTable:
+        topic = next(topic for topic, reports in TOPICS.items() if report in reports)
+        return StoredTable(self.shop.spark, f"{self.out_dir}/reports/{topic}/{report.__name__}")
 
     def run(self, *topics: str) -> DataFrame:
         """Make the missing reports of the topics, several at a time, since each ends in small stages."""
@@ -155,22 +156,30 @@ class Review:
                 for topic in dict.fromkeys(topics)
                 for report in TOPICS[topic]
             ]
-        return grid(spark).select(as_rows(*[task.result() for task in running]))
+        saved = [task.result() for task in running]
+        if set(topics) == set(TOPICS):
+            self._check_consistency()
+        return grid(spark).select(as_rows(*saved))
+
+    def _check_consistency(self) -> None:
+        """Reports saved by different runs disagree if the raw tables changed in between."""
+        figures = consistency.compare_reports(lambda report: self.table(report).read())
+        odd_one = figures.where(~F.col("agrees")).first()
+        check(odd_one is None, f"the review's reports disagree: {odd_one}")
 
     @cached_property
     def _shop_with_ledger(self) -> Shop:
         shop = self.shop
-        ledger = StoredLedger(shop.spark, self.out_dir)
-        lines = ledger.lines.read() if ledger.lines.exists() else ledger.build(shop)
+        lines = StoredLedger(shop.spark, self.out_dir).lines.read_or_write(lambda: shop.lines(net=False))
         totals = StoredTable(shop.spark, f"{self.out_dir}/order_totals")
-        orders = totals.read() if totals.exists() else totals.write(orders_in(shop.with_margin(lines)))
+        orders = totals.read_or_write(lambda: orders_in(shop.with_margin(lines)))
         return _ShopWithLedger(
             shop.spark, shop.data_dir, shop.tables, shop.period, ledger=lines, totals=orders
         )
 
     def _save(self, shop: Shop, topic: str, report: Report) -> dict[str, object]:
-        table = self.table(topic, report.__name__)
-        saved = table.read() if table.exists() else table.write(report(shop.spark, shop))
+        table = self.table(report)
+        saved = table.read_or_write(lambda: report(shop.spark, shop))
         LOG.info("review: %s is complete", table.path)
         return {"topic": topic, "report": report.__name__, "row_count": F.lit(saved.count()).cast("long")}
 

@@ -57,7 +57,7 @@ def merge_records(stored: DataFrame, records: DataFrame, source: Source) -> Data
 
 def _upsert(shop: Shop, source: Source, derive: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
     table = StoredTable(shop.spark, f"{out_dir}/{source.name}")
-    stored = table.read() if table.exists() else table.write(derive(start_table(shop.raw(source), source)))
+    stored = table.read_or_write(lambda: derive(start_table(shop.raw(source), source)))
     delivery = read_feed(shop.raw(EXPORT_LINES), source)
     delivery.quarantine(out_dir)
     return table.write(derive(merge_records(stored, delivery.accepted(), source)))

@@ -46,7 +46,8 @@ def _ranked_offers(shop: Shop, offers: int) -> tuple[DataFrame, DataFrame]:
         without_guests(shop.order_products(net=True)).select("customer_id", "order_id", "product_id", "month")
     )
     is_history = F.col("month") < shop.period.last_month
-    candidates = _scored_candidates(purchases.where(is_history), offers)
+    history = purchases.where(is_history)
+    candidates = _scored_candidates(history, offers)
     customer = Window.partitionBy("customer_id")
     ranked = candidates.select(
         "customer_id",
@@ -55,7 +56,8 @@ def _ranked_offers(shop: Shop, offers: int) -> tuple[DataFrame, DataFrame]:
         F.row_number().over(customer.orderBy("rank")).alias("baseline_position"),
     )
     offered = materialize(ranked.where(F.least("position", "baseline_position") <= offers))
-    return offered, purchases.where(~is_history)
+    bought = purchases.where(~is_history).select("customer_id", "product_id").distinct()
+    return offered, bought.join(history.select("customer_id").distinct(), "customer_id")
 
 
 def _scored_candidates(history: DataFrame, offers: int) -> DataFrame:
@@ -112,11 +114,9 @@ def _partners(orders: Baskets) -> DataFrame:
 
 
 def _hit_rates(ranked: DataFrame, outcome: DataFrame, offers: int) -> DataFrame:
-    bought = outcome.select("customer_id", "product_id").distinct()
-    returning = bought.join(ranked.select("customer_id").distinct(), "customer_id")
     positions = {"hit_rate": "position", "baseline_hit_rate": "baseline_position"}
     hits = (
-        returning.join(ranked, ["customer_id", "product_id"], "left")
+        outcome.join(ranked, ["customer_id", "product_id"], "left")
         .groupBy("customer_id")
         .agg(*[is_true(F.min(position) <= offers).alias(name) for name, position in positions.items()])
     )

@@ -12,7 +12,7 @@ from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio
 from tillwise.operators.aggregates import most_frequent
 from tillwise.operators.reshape import fill_axis, report_total
-from tillwise.period import add_months
+from tillwise.period import Period, add_months
 from tillwise.plans.timeline import customer_months, first_orders, orders_since_first
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.schemas import CHANNELS
@@ -42,6 +42,19 @@ def cohort_retention_matrix(spark: SparkSession, data: ShopData) -> DataFrame:
     )
 
 
+def cohort_retention_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
+    """Retention as a triangle, with one row per cohort and one column per month since joining."""
+    shop = Shop.of(spark, data)
+    return cohort_triangle(cohort_retention_matrix(spark, shop), "retention", shop.period)
+
+
+def cohort_triangle(cells: DataFrame, measure: str, period: Period) -> DataFrame:
+    """Lay out a measure of cohort-by-month cells in the columns ``month_0``, ``month_1`` and so on."""
+    headings = [f"month_{offset}" for offset in range(len(period.months))]
+    headed = cells.withColumn("heading", F.concat(F.lit("month_"), "months_since"))
+    return headed.groupBy("cohort", "cohort_size").pivot("heading", headings).agg(F.max(measure))
+
+
 def with_cohort_size(cells: DataFrame) -> DataFrame:
     """Add ``cohort_size`` to cohort-by-month cells: everyone is active in their cohort's own month."""
     founders = F.when(F.col("months_since") == 0, F.col("active_customers"))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tillwise.checks import guarded
 from tillwise.functions.columns import total
 from tillwise.functions.demographics import AGE_GROUPS, GENDERS
+from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio, rounded_ratio
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_position
 from tillwise.operators.reshape import ensure_row, fill_axis, fill_combinations, fill_grid, report_total
 from tillwise.shop import Shop, ShopData
+from tillwise.sources.workspace import materialize
 
 SHARE_TOLERANCE = 1e-9
 
@@ -41,6 +44,20 @@ def customer_age_listing(spark: SparkSession, data: ShopData) -> DataFrame:
     return with_position(customers, order).select("position", *customers.columns)
 
 
+def customer_sales_lines(spark: SparkSession, data: ShopData) -> DataFrame:
+    """Every ledger line with its category and its buyer's traits, for analyses that no report covers.
+
+    Lines of guests, unregistered buyers and unlisted products stay, with nulls.
+    """
+    shop = Shop.of(spark, data)
+    traits = ["gender", "age", "age_group", "city"]
+    lines = shop.with_product(shop.lines(net=False), "category").select(
+        "order_item_id", "customer_id", "month", "channel", "is_net", "category", *doubles("line_amount")
+    )
+    buyers = _with_age_group(shop).select("customer_id", *traits)
+    return lookup(materialize(lines), buyers, "customer_id").select(*lines.columns, *traits)
+
+
 def category_age_mix(spark: SparkSession, data: ShopData) -> DataFrame:
     """Which age groups buy each category, by share of its order lines of any status."""
     shop = Shop.of(spark, data)

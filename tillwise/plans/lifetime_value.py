@@ -14,7 +14,7 @@ from tillwise.operators.percentiles import percentile
 from tillwise.operators.ranking import rank_measures, with_position
 from tillwise.operators.reshape import as_rows, fill_grid
 from tillwise.period import Period
-from tillwise.plans.cohorts import with_cohort_size
+from tillwise.plans.cohorts import cohort_triangle, with_cohort_size
 from tillwise.plans.timeline import customer_months, orders_since_first
 from tillwise.shop import Shop, ShopData
 
@@ -105,9 +105,7 @@ def cohort_ltv_curve(spark: SparkSession, data: ShopData) -> DataFrame:
 def cohort_margin_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
     """Cumulative margin per customer with one row per cohort and one column per month since joining."""
     shop = Shop.of(spark, data)
-    columns = [f"month_{offset}" for offset in range(len(shop.period.months))]
-    curve = cohort_ltv_curve(spark, shop).withColumn("age", F.concat(F.lit("month_"), "months_since"))
-    return curve.groupBy("cohort", "cohort_size").pivot("age", columns).agg(F.max("cumulative_margin"))
+    return cohort_triangle(cohort_ltv_curve(spark, shop), "cumulative_margin", shop.period)
 
 
 def acquisition_cost_ceiling(spark: SparkSession, data: ShopData, days: int = PAYBACK_DAYS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillwise.checks import guarded, log_figures
 from tillwise.functions.columns import total
@@ -14,6 +15,10 @@ from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_LOGS, Source
 from tillwise.sources.workspace import materialize
 
+INTEGER_BITS = {"int": 32, "smallint": 16, "tinyint": 8}
+DISTINCT_ERROR = 0.05
+DICTIONARY_SHARE = 0.1
+
 
 def source_quality_checks(spark: SparkSession, data: ShopData) -> DataFrame:
     """Repeats, bad dates, missing values and ids that lead nowhere, counted in all five raw tables.
@@ -29,6 +34,32 @@ def source_quality_checks(spark: SparkSession, data: ShopData) -> DataFrame:
     return stack([_sales_findings(shop), *[_row_findings(shop, *rule) for rule in row_rules]])
 
 
+def web_log_column_profile(spark: SparkSession, data: ShopData) -> DataFrame:
+    """Each log column's nulls, estimated distinct values and narrowest safe type, from one scan.
+
+    For choosing how to store or extract the log. ``suits_dictionary`` marks columns with so few distinct
+    values that codes take less room than the values do.
+    """
+    rows = []
+    for field in WEB_LOGS.schema:
+        distinct = F.approx_count_distinct(field.name, DISTINCT_ERROR)
+        narrowest = F.lit(field.dataType.simpleString())
+        if isinstance(field.dataType, LongType):
+            for name, bits in INTEGER_BITS.items():
+                fits = (F.min(field.name) >= -(2 ** (bits - 1))) & (F.max(field.name) < 2 ** (bits - 1))
+                narrowest = F.when(fits, name).otherwise(narrowest)
+        rows.append(
+            {
+                "column_name": field.name,
+                "null_rows": F.count("*") - F.count(field.name),
+                "distinct_values": distinct,
+                "narrowest_type": narrowest,
+                "suits_dictionary": distinct < F.count(field.name) * DICTIONARY_SHARE,
+            }
+        )
+    return Shop.of(spark, data).raw(WEB_LOGS).select(as_rows(*rows))
+
+
 def customer_master_coverage(spark: SparkSession, data: ShopData) -> DataFrame:
     """Buyers missing from the customer master, and registered customers who never bought.
 

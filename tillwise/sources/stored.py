@@ -1,7 +1,7 @@
 """Parquet output that can be rerun and interrupted safely."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -55,6 +55,10 @@ class StoredTable:
         """The newest version, or the newest below ``before``: for tables that are replaced as a whole."""
         return self._scan(self._folders(before)[-1:], self.schema)
 
+    def read_or_write(self, make_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The newest version, which is made first if the table has none."""
+        return self.read() if self.exists() else self.write(make_rows())
+
     def read_all(self, before: int | None = None) -> DataFrame:
         """All versions together, or all below ``before``: for tables that each version adds to."""
         return self._scan(self._folders(before), self.schema)

@@ -31,9 +31,11 @@ def write_csv(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     Spreadsheets need the mark to show Korean text. Spark has no option for it, so it is made the first
     character of the first column's name.
     """
+    # A cast writes times as the readers expect them, and keeps a fraction of a second if there is one.
+    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     first = next(name for name in rows.columns if name not in partition_by)
-    writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.partitionBy(*partition_by)
-    writer.csv(
+    marked = rows.withColumns(times).withColumnRenamed(first, BYTE_ORDER_MARK + first)
+    marked.write.partitionBy(*partition_by).csv(
         folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT
     )
 

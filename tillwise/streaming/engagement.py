@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.checks import check
+from tillwise.functions.clock import SECONDS_PER_DAY
 from tillwise.operators.stacking import occurrences
 from tillwise.plans.engagement import InterestScore, daily_active_customers
 from tillwise.shop import Shop, ShopData, with_event_date, without_guests
@@ -12,6 +13,8 @@ from tillwise.streaming.backfill import backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, add_to_totals, replace_rows
 
+GRACE_DAYS = 7
+
 
 def stream_daily_active_customers(
     spark: SparkSession, data: ShopData, out_dir: str | None = None
@@ -25,6 +28,13 @@ def stream_daily_active_customers(
     return streamed
 
 
+def stream_settled_active_customers(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """Daily active customers, published once per day when its ``grace_days`` for late events are over."""
+    return backfill(SettledActiveCustomers(Shop.of(spark, data), out_dir, grace_days))
+
+
 def stream_interest_scores(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """A stored table of event counts and interest scores per product, updated batch by batch."""
     return backfill(InterestScores(Shop.of(spark, data), out_dir))
@@ -51,10 +61,44 @@ class DailyActiveCustomers(StreamJob):
         return self.counts.read()
 
 
+class SettledActiveCustomers(StreamJob):
+    """For consumers that need a day's count to be final, where :class:`DailyActiveCustomers` revises it.
+
+    A watermark bounds the state to the customers of the open days. The price is that the last days are
+    not out yet, and that an event arriving after its day was published no longer counts.
+    """
+
+    uses_state_store = True
+    needs_arrival_order = True
+
+    def __init__(self, shop: Shop, out_dir: str | None = None, grace_days: int = GRACE_DAYS) -> None:
+        super().__init__(shop, out_dir)
+        self.grace_days = grace_days
+        self.counts = self.table("counts", "event_date date, active_customers bigint")
+
+    def prepare(self, logs: DataFrame) -> DataFrame:
+        # Watermarks need an instant, so a shop-clock day is stood in for by the same day in UTC.
+        midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * SECONDS_PER_DAY)
+        events = with_event_date(without_guests(logs)).withColumn("midnight", midnight)
+        customer_days = (
+            events.withWatermark("midnight", f"{self.grace_days} days")
+            .groupBy(F.window("midnight", "1 day"), "event_date", "customer_id")
+            .count()
+        )
+        return customer_days.groupBy("window", "event_date").agg(F.count("*").alias("active_customers"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.write(batch.drop("window"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.counts.read_all()
+
+
 class InterestScores(StreamJob):
     """A streaming aggregation. Its state is one row per product, so it needs no watermark."""
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)

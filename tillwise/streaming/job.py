@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.shop import Shop
 from tillwise.sources.schemas import WEB_LOGS, Source
 from tillwise.sources.stored import StoredTable
-from tillwise.sources.workspace import scratch_path
+from tillwise.sources.workspace import cached, scratch_path
 
 
 def read_stream(
@@ -29,6 +29,7 @@ class StreamJob(ABC):
 
     sources: tuple[Source, ...] = (WEB_LOGS,)
     output_mode = "append"
+    uses_state_store = False
     needs_arrival_order = False
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
@@ -49,7 +50,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.out_dir}/checkpoint").start()
@@ -60,3 +61,12 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, *partition_by: str) -> StoredTable:
         return StoredTable(self.shop.spark, f"{self.out_dir}/{name}", schema, partition_by)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.uses_state_store:
+            self.store(batch, batch_id)
+            return
+        # Spark advances its state only by computing the batch, which a repeated write would skip.
+        with cached(batch):
+            batch.count()
+            self.store(batch, batch_id)
