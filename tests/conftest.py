@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.shops import ShopBuilder, awkward_shop
 from tillwise import build_session
-from tillwise.operators import joins
+from tillwise.operators import sizes, skew
 from tillwise.sources.stored import StoredTable
 
 
@@ -59,10 +59,10 @@ def shop(tmp_path_factory: pytest.TempPathFactory) -> ShopBuilder:
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths of large ones: no master is broadcast, and frequent keys are hot."""
-    monkeypatch.setattr(joins, "TINY_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(sizes, "TINY_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_KEY_ROWS", 10)
 
 
 @pytest.fixture

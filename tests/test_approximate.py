@@ -44,6 +44,14 @@ def test_rolling_active_customers_are_close_to_the_true_counts(spark, folder):
         assert found[2:] == pytest.approx(true[2:], rel=0.05)
 
 
+def test_a_daily_run_sketches_only_the_days_since_the_one_named(spark, shop, tmp_path):
+    for customer in (1, 2):
+        shop.event(customer, "2024-03-01 23:59:59")
+        shop.event(customer + 10, "2024-03-02 00:00:00")
+        days = approx_active_customers(spark, shop.write(), str(tmp_path), since="2024-03-02")
+    assert_same_rows(days, [(date(2024, 3, 1), 1, 1, 1, 1), (date(2024, 3, 2), 2, 2, 3, 3)])
+
+
 def test_a_sketch_of_many_customers_stays_small_and_ignores_repeats(spark):
     events = spark.range(300_000).toDF("customer_id").withColumn("event_date", F.lit(date(2024, 1, 1)))
     once, twice = daily_sketches(events), daily_sketches(events.union(events).repartition(5))

@@ -9,14 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillwise.operators import pairs
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import Baskets, pack_baskets
 from tillwise.operators.components import connected_components
+from tillwise.operators.skew import split_by_key
+from tillwise.sources.workspace import materialize
+
+
+def packed(lines):
+    return materialize(pack_baskets(split_by_key(lines.toDF("basket", "item"), "basket"), "item").rows())
 
 
 def as_baskets(spark, contents: list[set[int]]) -> Baskets:
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items or [None]]
-    return Baskets(spark.createDataFrame(rows, "basket long, item long"), "basket", "item")
+    return Baskets(packed(spark.createDataFrame(rows + rows[::3], "basket long, item long")), "basket")
 
 
 def count_sets(contents: list[set[int]], size: int) -> Counter:
@@ -26,8 +31,8 @@ def count_sets(contents: list[set[int]], size: int) -> Counter:
 @pytest.fixture
 def mixed_sizes(monkeypatch) -> list[set[int]]:
     """Baskets on both sides of the size limit, where the large ones span several tiles."""
-    monkeypatch.setattr(pairs, "SMALL_BASKET", 5)
-    monkeypatch.setattr(pairs, "TILE_ITEMS", 4)
+    monkeypatch.setattr("tillwise.operators.baskets.SMALL_BASKET", 5)
+    monkeypatch.setattr("tillwise.operators.pairs.TILE_ITEMS", 4)
     rng = random.Random(3)
     weights = [1 / (item + 1) for item in range(40)]
     small = [set(rng.choices(range(40), weights, k=rng.randrange(7))) for _ in range(300)]
@@ -38,7 +43,7 @@ def mixed_sizes(monkeypatch) -> list[set[int]]:
 def test_frequent_pairs_count_large_baskets_in_full(spark, mixed_sizes, min_baskets, min_percent):
     singles = count_sets(mixed_sizes, 1)
     expected = [
-        (a, b, count)
+        (a, b, count, singles[a,], singles[b,])
         for (a, b), count in count_sets(mixed_sizes, 2).items()
         if count >= max(min_baskets, math.ceil(max(singles[a,], singles[b,]) * min_percent / 100))
     ]
@@ -55,16 +60,29 @@ def test_frequent_sets_of_every_size_are_found(spark, mixed_sizes):
     assert_same_rows(as_baskets(spark, contents).frequent_sets(6), expected)
 
 
+@pytest.mark.parametrize("pilot_items", [2, 6])
+def test_top_pairs_are_found_outside_the_bestsellers(spark, mixed_sizes, monkeypatch, pilot_items):
+    monkeypatch.setattr("tillwise.operators.baskets.PILOT_ITEMS", pilot_items)
+    contents = mixed_sizes + [{50, 51}] * 14
+    best = sorted(count_sets(contents, 2).items(), key=lambda entry: (-entry[1], entry[0]))[:8]
+    expected = [(position, *pair, count) for position, (pair, count) in enumerate(best, start=1)]
+    assert ((50, 51), 23) in best and (50,) not in dict(count_sets(contents, 1).most_common(pilot_items))
+    assert_same_rows(as_baskets(spark, contents).top_pairs(8), expected)
+
+
 def test_top_pairs_fall_back_to_pairs_seen_once(spark):
     baskets = as_baskets(spark, [{8, 9}, {8, 9}, {1, 30}, {2, 3, 4, 5, 6}, {7}])
     assert_same_rows(baskets.top_pairs(3), [(1, 8, 9, 2), (2, 1, 30, 1), (3, 2, 3, 1)])
 
 
-def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
+def test_a_basket_with_billions_of_pairs_is_neither_gathered_nor_expanded(spark):
     giant = spark.range(100_000).select(F.lit(-1).alias("basket"), "id")
     singles = spark.range(100_000).select(F.col("id").alias("basket"), "id")
     small = spark.createDataFrame([(-2, 70), (-2, 99_999)], "basket long, id long")
-    baskets = Baskets(giant.union(singles).union(small), "basket", "id")
+    rows = packed(giant.union(singles).union(small))
+    assert rows.agg(F.max(F.size("items"))).first()[0] == 2
+    baskets = Baskets(rows, "basket")
+    assert baskets.count == 100_002
     assert_same_rows(baskets.top_pairs(3), [(1, 70, 99_999, 2), (2, 0, 1, 1), (3, 0, 2, 1)])
 
 

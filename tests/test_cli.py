@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_definition, assert_same_rows
 from tillwise import cli
-from tillwise.catalog import catalog
+from tillwise.catalog import catalog, stream_jobs
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
 
 
@@ -19,6 +19,26 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     assert listed.keys() == catalog().keys() and all(listed.values())
 
 
+def test_a_report_is_described_with_its_options(capsys):
+    cli.main(["describe", "channel_peak_hours"])
+    described = capsys.readouterr().out
+    assert "busiest hours" in described and "top=3" in described
+
+
+def test_every_stream_can_be_followed_under_the_name_that_it_is_listed_by():
+    assert stream_jobs().keys() == {name for name in catalog() if name.startswith("stream_")}
+
+
+def test_a_report_takes_its_sales_from_a_stored_ledger(spark, awkward_dir, empty_dir, tmp_path, capsys):
+    cli.main(["run", "revenue_ledger_build", awkward_dir, f"out_dir={tmp_path / 'books'}"])
+    command = ["run", "month_channel_pivot", empty_dir, "--ledger", str(tmp_path / "books")]
+    cli.main([*command, "--parquet", str(tmp_path / "pivot")])
+    assert_matches_definition(spark.read.parquet(str(tmp_path / "pivot")), "month_channel_pivot", awkward_dir)
+    with pytest.raises(SystemExit, match="1"):
+        cli.main([*command, "--last-month", "2024-12"])
+    assert "not 2024-01 to 2024-12" in capsys.readouterr().err
+
+
 def test_a_report_is_written_as_parquet(spark, awkward_dir, tmp_path):
     cli.main(["run", "session_funnel", awkward_dir, "--parquet", str(tmp_path / "funnel")])
     assert_matches_definition(spark.read.parquet(str(tmp_path / "funnel")), "session_funnel", awkward_dir)

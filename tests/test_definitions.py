@@ -19,14 +19,18 @@ def test_report_matches_its_definition(spark, request, dataset, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "category_pair_lift",
         "category_portfolio_matrix",
         "cohort_quality_comparison",
         "customer_profile_mart",
         "customer_sales_lines",
+        "discount_band_profit",
         "frequent_product_bundles",
+        "ledger_loss_report",
         "order_export_upsert",
         "ordered_session_funnel",
         "product_affinity_groups",
+        "product_bundle_candidates",
         "product_interest_vs_revenue",
         "return_experience_effect",
         "revenue_restatement",

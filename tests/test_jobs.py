@@ -1,22 +1,26 @@
 """What the stored jobs leave behind, also after reruns and stops."""
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_definition, assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows, plan_of
 from tests.shops import line
-from tillwise import Shop
+from tillwise import Period, Shop
 from tillwise.checks import CheckFailed
 from tillwise.definitions import sql_definitions
 from tillwise.jobs import closing, loaders, review, upserts
 from tillwise.jobs.ledger_build import StoredLedger, build_ledger
 from tillwise.jobs.monthly_report import monthly_marketing_report
 from tillwise.jobs.profiles import customer_profile_mart
-from tillwise.sources.schemas import CUSTOMERS, EXPORT_LINES, ORDER_ITEMS, ORDERS
+from tillwise.plans.co_purchase import category_pair_lift
+from tillwise.plans.cohorts import cohort_retention_matrix
+from tillwise.plans.lifetime_value import cohort_ltv_curve
+from tillwise.sources.schemas import CUSTOMERS, EXPORT_LINES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwise.sources.stored import StoredTable
 
 
@@ -36,6 +40,28 @@ def test_a_rerun_after_a_stop_stores_each_line_once(spark, awkward_dir, tmp_path
     assert_matches_definition(ledger.losses.read(), "ledger_loss_report", awkward_dir)
 
 
+def test_a_stored_ledger_serves_any_months_within_it_without_the_raw_sales(spark, awkward_dir, tmp_path):
+    ledger = StoredLedger(spark, str(tmp_path))
+    ledger.build(Shop(spark, awkward_dir))
+    spring = Period(date(2024, 3, 1), date(2024, 6, 1))
+    from_raw = Shop(spark, awkward_dir, period=spring)
+    served = ledger.serve(Shop(spark, tables={PRODUCTS.name: from_raw.location(PRODUCTS)}, period=spring))
+    for report in (cohort_ltv_curve, cohort_retention_matrix, category_pair_lift):
+        assert_same_rows(report(spark, served), report(spark, from_raw))
+    assert re.search(r"PartitionFilters: .*>= 2024-03-01", plan_of(served.lines(net=True)))
+
+
+def test_a_ledger_refuses_months_that_it_was_not_built_for(spark, empty_dir, tmp_path):
+    ledger, half_year = StoredLedger(spark, str(tmp_path)), Shop(spark, empty_dir)
+    with pytest.raises(CheckFailed, match="no complete ledger"):
+        ledger.serve(half_year)
+    ledger.build(half_year)
+    summer = Shop(spark, empty_dir, period=Period(date(2024, 6, 1), date(2024, 9, 1)))
+    for use in (ledger.serve, ledger.build, ledger.build_once):
+        with pytest.raises(CheckFailed, match="holds 2024-01 to 2024-06, not 2024-06 to 2024-08"):
+            use(summer)
+
+
 def test_the_close_accounts_for_every_delivered_line(spark, shop, tmp_path):
     shop.deliver(ORDERS, "1,7,2024-01-05 10:00:00,web,pending", "1,7,2024-01-05 10:00:00,web,returned", "2,")
     shop.deliver(ORDER_ITEMS, "1,1,1,2,500,0.1", "2,1,1,1,,0")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
-from tillwise.operators import joins
+from tillwise.operators import joins, sizes, skew
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -26,20 +26,31 @@ def a_third_on_one_key(spark):
 
 
 def test_only_the_hot_key_is_found(a_third_on_one_key):
-    assert joins.hot_keys(a_third_on_one_key, "key") == [-1]
+    assert skew.hot_keys(a_third_on_one_key, "key") == [-1]
 
 
 def test_no_task_gets_all_rows_of_the_hot_key(a_third_on_one_key):
-    sizes = a_third_on_one_key.groupBy("key").agg(F.count("*").alias("size"))
-    joined = joins.skew_join(a_third_on_one_key, sizes, ["key"])
+    counts = a_third_on_one_key.groupBy("key").agg(F.count("*").alias("size"))
+    joined = joins.skew_join(a_third_on_one_key, counts, ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("size") == 300_000))
     hot_rows = [row[1] for row in per_task.collect()]
     assert sum(hot_rows) == 300_000
     assert max(hot_rows) <= 300_000 / 12
 
 
+def test_work_within_keys_covers_ordinary_hot_and_null_keys(a_third_on_one_key):
+    rows = a_third_on_one_key.withColumn("key", F.nullif("key", F.lit(7)))
+
+    def distinct_digits(part):
+        return part.groupBy("key").agg(F.count_distinct(F.col("id") % 10).alias("digits"))
+
+    split = skew.split_by_key(rows, "key")
+    assert {row.key for row in split.hot.select("key").distinct().collect()} == {-1, None}
+    assert_same_rows(split.transform(distinct_digits).rows(), distinct_digits(rows))
+
+
 def test_a_master_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 10_000)
     rows = spark.createDataFrame([(1,), (2,)], "key int")
     short, long = (spark.createDataFrame([(1, "x" * size)], "key int, note string") for size in (10, 20_000))
     assert "Broadcast" in plan_of(joins.lookup(rows, short, "key"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillwise.operators.percentiles import histogram, percentile
+from tillwise.operators.percentiles import histogram, percentile, percentile_per_group
 from tillwise.operators.ranking import average_rank, top_rows, with_position
 from tillwise.operators.running import distinct_with_running_max
 
@@ -46,6 +46,18 @@ def test_percentiles_interpolate_linearly(spark, size):
         assert list(found) == pytest.approx(np.percentile(values, PERCENTS))
 
 
+@pytest.mark.parametrize("percent", [0, 50, 90, 100])
+def test_a_percentile_per_group_can_lie_within_or_between_blocks(spark, percent):
+    rng = random.Random(percent)
+    groups = [[7], [-1, 0], [3, 3, 3, 2**40]]
+    for spread in (50, 200_000, 10**9):
+        groups += [[rng.randrange(-spread, spread) for _ in range(size)] for size in (2, 11, 300)]
+    rows = [(group, value) for group, values in enumerate(groups) for value in values]
+    found = percentile_per_group(spark.createDataFrame(rows, "key int, value long"), "key", "value", percent)
+    expected = [(group, float(np.percentile(values, percent))) for group, values in enumerate(groups)]
+    assert_same_rows(found.select("key", F.col("percentile").cast("double")), expected)
+
+
 def test_ties_share_their_average_rank_but_not_a_top_position(spark):
     table = spark.createDataFrame([("a", 5), ("b", 9), ("c", 9), ("d", 1)], "key string, value int")
     ranks = table.select("key", average_rank(F.desc("value")))

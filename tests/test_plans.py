@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import plan_of
 from tillwise import Shop
-from tillwise.plans import churn, engagement
+from tillwise.plans import churn, engagement, revenue
 
 
 @pytest.fixture
@@ -22,13 +22,19 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.usefixtures("without_automatic_broadcast")
 @pytest.mark.parametrize(
-    ("view", "tables"),
-    [("lines", 2), ("orders", 2), ("order_products", 2), ("ledger_headers", 2), ("order_categories", 3)],
+    ("view", "tables"), [("lines", 2), ("orders", 2), ("ledger_headers", 2), ("order_categories", 3)]
 )
 def test_cleaning_and_joining_shuffles_each_table_once(spark, sample_dir, view, tables):
     assert shuffles(plan_of(getattr(Shop(spark, sample_dir), view)(net=True))) == tables
 
 
+@pytest.mark.usefixtures("without_automatic_broadcast")
+def test_packing_baskets_and_counting_losses_shuffle_each_table_once(spark, sample_dir):
+    assert shuffles(plan_of(Shop(spark, sample_dir).baskets())) == 2
+    before_the_final_sum = shuffles(plan_of(revenue.ledger_loss_report(spark, sample_dir))) - 1
+    assert before_the_final_sum == 2
+
+
 def test_period_status_and_price_filters_reach_the_files(spark, sample_dir):
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(Shop(spark, sample_dir).lines(net=True))))
     for condition in ("LessThan(order_datetime,2024-07-01)", "In(status", "IsNotNull(unit_price)"):

@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_definition, assert_same_rows, select
 from tests.shops import ShopBuilder, awkward_shop, write_rows
 from tillwise import Shop
+from tillwise.checks import CheckFailed
 from tillwise.sources.schemas import WEB_LOGS, Source
 from tillwise.streaming import engagement, landing, reminders, sales, visits
+from tillwise.streaming.backfill import backfill, follow
 from tillwise.streaming.job import StreamJob, read_stream
 
 
@@ -90,6 +92,35 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert list(out_dir.glob("events/**/event_date=2024-03-10"))
 
 
+def test_a_growing_folder_is_counted_once_by_backfills_and_by_following(spark, shop, tmp_path):
+    logs = tmp_path / "logs"
+    job = engagement.InterestScores(Shop(spark, tables={WEB_LOGS.name: str(logs)}), str(tmp_path / "out"))
+
+    def add_file() -> None:
+        log_id = shop.event(7, "2024-03-01 10:00:00")
+        write_rows(logs / f"{log_id}.parquet", WEB_LOGS, shop.rows[WEB_LOGS][-1:])
+
+    for views in (1, 2):
+        add_file()
+        assert backfill(job).first().views == views
+    add_file()
+    query = follow(job, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert job.result().first().views == 3
+
+
+def test_a_job_filled_from_a_copy_does_not_go_on_with_the_original_files(spark, shop, tmp_path):
+    shop.event(7, "2024-03-01 10:00:00")
+    single_file, out_dir = Shop(spark, shop.write()), str(tmp_path / "out")
+    backfill(engagement.InterestScores(single_file, out_dir), batches=1)
+    with pytest.raises(CheckFailed, match="only folders"):
+        follow(engagement.InterestScores(single_file, out_dir), "1 second")
+    write_rows(tmp_path / "web_logs.parquet" / "0.parquet", WEB_LOGS, shop.rows[WEB_LOGS])
+    with pytest.raises(CheckFailed, match="count twice"):
+        backfill(engagement.InterestScores(Shop(spark, str(tmp_path)), out_dir))
+
+
 def test_a_late_event_joins_two_visits(spark, shop, tmp_path):
     job = visits.VisitFunnel(Shop(spark), str(tmp_path))
     deliver_events(job, shop, (7, "2024-01-31 23:30:00"), (7, "2024-02-01 00:30:00", "purchase"))

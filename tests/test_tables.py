@@ -73,4 +73,12 @@ def test_raking_reaches_the_target_mix_of_every_trait(cells):
 def test_too_many_cells_stop_the_fit_instead_of_being_cut_off(cells, monkeypatch):
     monkeypatch.setattr(balancing, "MAX_CELLS", 3)
     with pytest.raises(CheckFailed):
-        balancing.rake(cells, ["age", "city"], "sample", "target", passes=1)
+        balancing.balancing_propensity(cells, ["age", "city"], "sample", "target")
+
+
+def test_raking_gives_the_same_weights_when_the_cells_stay_in_spark(spark, cells, monkeypatch):
+    unmatched = [("young", "east", 4, 0), ("old", "west", 0, 9), ("child", "north", 3, 0)]
+    cells = cells.union(spark.createDataFrame(unmatched, cells.schema))
+    expected = balancing.rake(cells, ["age", "city"], "sample", "target", passes=3)
+    monkeypatch.setattr(balancing, "MAX_CELLS", 3)
+    assert_same_rows(balancing.rake(cells, ["age", "city"], "sample", "target", passes=3), expected)

@@ -3,21 +3,38 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tillwise import jobs, models, plans, streaming
+from tillwise.streaming.job import StreamJob
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes ``(spark, data)``, in the order of packages and modules."""
-    found = {}
-    for package in (plans, jobs, streaming, models):
+    return {
+        name: member
+        for name, member in _public_members(plans, jobs, streaming, models)
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data"]
+    }
+
+
+def stream_jobs() -> dict[str, type[StreamJob]]:
+    """Every streaming job, named like its function: ``CartReminders`` is ``stream_cart_reminders``."""
+    return {
+        "stream" + re.sub("[A-Z]", r"_\g<0>", name).lower(): member
+        for name, member in _public_members(streaming)
+        if inspect.isclass(member) and issubclass(member, StreamJob) and not inspect.isabstract(member)
+    }
+
+
+def _public_members(*packages: ModuleType) -> Iterator[tuple[str, object]]:
+    for package in packages:
         for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(module_info.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]:
-                    found[name] = function
-    return found
+            for name, member in inspect.getmembers(module):
+                if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_"):
+                    yield name, member

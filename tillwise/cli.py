@@ -1,26 +1,30 @@
-"""The command line: list the reports and jobs, run one, or stage delivered files for the loaders."""
+"""The command line: find a report or job, run it, keep a stream running, or stage delivered files."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillwise.catalog import catalog
-from tillwise.checks import LOG
+from tillwise.catalog import catalog, stream_jobs
+from tillwise.checks import LOG, CheckFailed
+from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.period import FIRST_HALF_2024, Period, add_months, parse_month
 from tillwise.session import build_session
 from tillwise.shop import Shop
 from tillwise.sources.deliveries import read_export_lines
 from tillwise.sources.tables import write_csv
+from tillwise.streaming.backfill import follow
 
 SHOWN_ROWS = 60
 SHOWN_CHARACTERS = 40
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. Exits with status 2 for a mistake in it, and 1 if the data fails a job's check."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
@@ -29,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.handler(args)
     except argparse.ArgumentTypeError as error:
         parser.error(str(error))
+    except CheckFailed as error:
+        parser.exit(1, f"{parser.prog}: stopped: {error}\n")
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -36,15 +42,21 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(args.report))
+    _, _, *options = inspect.signature(args.report).parameters.values()
+    if options:
+        print("\nOptions and their defaults:")
+    for option in options:
+        print(f"  {option.name}={option.default}")
+
+
 def _run(args: argparse.Namespace) -> None:
-    options = dict(args.options)
-    try:
-        period = Period(args.first_month, add_months(args.last_month, 1))
-        inspect.signature(args.report).bind(None, None, **options)
-    except (TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-    spark = build_session(args.master)
-    result = args.report(spark, Shop(spark, args.data, period=period), **options)
+    options = _accepted_options(args.report, args)
+    shop = _shop(args)
+    if args.ledger:
+        shop = StoredLedger(shop.spark, args.ledger).serve(shop)
+    result = args.report(shop.spark, shop, **options)
     if args.parquet:
         result.write.parquet(args.parquet)
     elif args.csv:
@@ -53,34 +65,74 @@ def _run(args: argparse.Namespace) -> None:
         result.orderBy(result.columns).show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
 
 
+def _follow(args: argparse.Namespace) -> None:
+    job_type = stream_jobs()[args.job]
+    options = _accepted_options(job_type, args)
+    follow(job_type(_shop(args), args.out_dir, **options), args.every).awaitTermination()
+
+
 def _stage(args: argparse.Namespace) -> None:
     read_export_lines(build_session(args.master), dict(args.feeds)).write.parquet(args.target)
 
 
+def _shop(args: argparse.Namespace) -> Shop:
+    if args.first_month > args.last_month:
+        raise argparse.ArgumentTypeError("the first month lies after the last")
+    period = Period(args.first_month, add_months(args.last_month, 1))
+    return Shop(build_session(args.master), args.data, period=period)
+
+
+def _accepted_options(target: Callable[..., object], args: argparse.Namespace) -> dict[str, object]:
+    """The options, once it is certain that ``target`` takes them after its first two arguments."""
+    options = dict(args.options)
+    try:
+        inspect.signature(target).bind(None, None, **options)
+    except TypeError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail and marketing analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if not given by spark-submit")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the reports and jobs").set_defaults(handler=_list)
 
-    stage = commands.add_parser("stage", help="turn delivered CSV files into an export_lines table")
-    stage.set_defaults(handler=_stage)
-    stage.add_argument("target", help="new folder for the table")
-    stage.add_argument("feeds", nargs="+", type=_option, metavar="FEED=PATH", help="each feed's files")
+    describe = commands.add_parser("describe", help="explain a report or job and its options")
+    describe.set_defaults(handler=_describe)
+    describe.add_argument("report", type=_report)
 
     run = commands.add_parser("run", help="run a report or job")
     run.set_defaults(handler=_run)
     run.add_argument("report", type=_report)
-    run.add_argument("data", help="folder with the shop's raw tables")
-    run.add_argument("options", nargs="*", type=_option, metavar="KEY=VALUE", help="the report's arguments")
-    run.add_argument("--first-month", type=parse_month, default=FIRST_HALF_2024.start, metavar="YYYY-MM")
-    run.add_argument("--last-month", type=parse_month, default=FIRST_HALF_2024.last_month, metavar="YYYY-MM")
+    _add_shop_arguments(run)
+    run.add_argument("--ledger", metavar="FOLDER", help="take sales from the ledger that was built here")
     output = run.add_mutually_exclusive_group()
     output.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder")
     output.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
+
+    stream = commands.add_parser("follow", help="keep a streaming job running on arriving files")
+    stream.set_defaults(handler=_follow)
+    stream.add_argument("job", choices=stream_jobs(), metavar="job")
+    _add_shop_arguments(stream)
+    stream.add_argument("--out-dir", required=True, metavar="FOLDER", help="the job's tables and checkpoint")
+    stream.add_argument("--every", default="5 minutes", help="time between batches (default: %(default)s)")
+
+    stage = commands.add_parser("stage", help="turn delivered CSV files into an export_lines table")
+    stage.set_defaults(handler=_stage)
+    stage.add_argument("target", help="new folder for the table")
+    stage.add_argument("feeds", nargs="+", type=_option, metavar="FEED=PATH", help="each feed's files")
     return parser
 
 
+def _add_shop_arguments(command: argparse.ArgumentParser) -> None:
+    month = {"type": parse_month, "metavar": "YYYY-MM"}
+    command.add_argument("data", help="folder with the shop's raw tables")
+    command.add_argument("options", nargs="*", type=_option, metavar="KEY=VALUE", help="see 'describe'")
+    command.add_argument("--first-month", default=FIRST_HALF_2024.start, **month)
+    command.add_argument("--last-month", default=FIRST_HALF_2024.last_month, **month)
+
+
 def _report(name: str) -> Callable[..., DataFrame]:
     reports = catalog()
     if name not in reports:
@@ -89,9 +141,9 @@ def _report(name: str) -> Callable[..., DataFrame]:
 
 
 def _option(text: str) -> tuple[str, object]:
-    """``key=value``, where the value is JSON or else plain text."""
+    """``key=value``, where the value is JSON, with exact decimals, or else plain text."""
     key, value = text.split("=", 1)
     try:
-        return key, json.loads(value)
+        return key, json.loads(value, parse_float=Decimal)
     except json.JSONDecodeError:
         return key, value

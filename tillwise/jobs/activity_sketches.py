@@ -1,10 +1,12 @@
 """Active customers over rolling ranges, from small stored daily summaries instead of the log."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.clock import shop_time
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import scratch_path
@@ -15,10 +17,24 @@ RANGES_IN_DAYS = (1, 7, 30)
 SKETCH_BITS = 14
 
 
-def approx_active_customers(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
-    """Store one sketch of customers per day, and estimate 1-, 7- and 30-day active customers from them."""
+def approx_active_customers(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Store one sketch of customers per day, and estimate 1-, 7- and 30-day active customers from them.
+
+    One row per day with a known visitor. Exact rolling counts would read each day's log thirty times.
+    With ``since`` (``yyyy-MM-dd``), stored sketches of earlier days are kept and only the log from that day
+    on is read: for a daily run, name the earliest day that can still have gained late events.
+    """
     table = StoredTable(spark, f"{out_dir or scratch_path(spark, 'activity')}/daily_customer_sketches")
-    return rolling_active_customers(table.write(daily_sketches(Shop.of(spark, data).events())))
+    events = Shop.of(spark, data).events()
+    if since and table.exists():
+        first_day = date.fromisoformat(since)
+        kept = table.read().where(F.col("event_date") < first_day)
+        sketches = kept.unionByName(daily_sketches(events.where(F.col("event_time") >= shop_time(first_day))))
+    else:
+        sketches = daily_sketches(events)
+    return rolling_active_customers(table.write(sketches))
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def revenue_restatement(spark: SparkSession, data: ShopData, out_dir: str | None
     shop = Shop.of(spark, data)
     out_dir = out_dir or scratch_path(spark, "restatement")
     ledger = StoredLedger(spark, out_dir)
-    booked = ledger.lines.read(before=1) if ledger.lines.exists() else ledger.build(shop)
+    ledger.build_once(shop)
+    booked = ledger.lines.read(before=1)
     orders, items = (materialize(delivery.latest()) for delivery in _sales_deliveries(shop, out_dir))
     restated = ledger.lines.write(restate_ledger(shop, booked, orders, items))
 

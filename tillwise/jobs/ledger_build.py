@@ -1,31 +1,30 @@
-"""Building the stored sales ledger that other jobs share."""
+"""Building the stored sales ledger, and running reports on it instead of on the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.checks import check
 from tillwise.ledger import LEDGER_SCHEMA
+from tillwise.operators.reshape import grid
 from tillwise.period import FIRST_HALF_2024, Period
 from tillwise.plans.revenue import ledger_loss_report
-from tillwise.shop import Shop, ShopData
+from tillwise.shop import LedgerShop, Shop, ShopData
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import scratch_path
 
 
-class StoredLedger:
-    """The ledger under a folder, split by month, beside the account of the rows that cleaning lost."""
-
-    def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self.lines = StoredTable(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, partition_by=["month"])
-        self.losses = StoredTable(spark, f"{out_dir}/cleaning_losses")
-
-    def build(self, shop: Shop) -> DataFrame:
-        """Replace the ledger. It is written last, so a stored ledger always has its losses recorded."""
-        self.losses.write(ledger_loss_report(shop.spark, shop))
-        return self.lines.write(shop.lines(net=False))
+def revenue_ledger_build(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+    """Build and store the cleaned sales ledger, and return its lines as stored.
 
-    def net_lines(self) -> DataFrame:
-        return self.lines.read().where("is_net")
+    One row per distinct priced line whose order is validly dated within the period, of any status.
+    Cleaning is the costliest part of most reports, so build the ledger once and let them share it through
+    :meth:`StoredLedger.serve`. The rows lost at each cleaning step are stored beside it.
+    """
+    shop = Shop.of(spark, data)
+    out_dir = out_dir or scratch_path(spark, "ledger")
+    ledger = build_ledger(spark, shop.location(ORDERS), shop.location(ORDER_ITEMS), out_dir, shop.period)
+    return ledger.lines.read().withColumn("line_amount", F.col("line_amount").cast("double"))
 
 
 def build_ledger(
@@ -34,16 +33,52 @@ def build_ledger(
     items: str | DataFrame,
     out_dir: str,
     period: Period = FIRST_HALF_2024,
-) -> StoredLedger:
+) -> "StoredLedger":
     """Clean the order headers and lines at the two locations into a ledger stored under ``out_dir``."""
     ledger = StoredLedger(spark, out_dir)
     ledger.build(Shop(spark, tables={ORDERS.name: orders, ORDER_ITEMS.name: items}, period=period))
     return ledger
 
 
-def revenue_ledger_build(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
-    """Build and store the cleaned sales ledger, and return its lines as stored."""
-    shop = Shop.of(spark, data)
-    out_dir = out_dir or scratch_path(spark, "ledger")
-    ledger = build_ledger(spark, shop.location(ORDERS), shop.location(ORDER_ITEMS), out_dir, shop.period)
-    return ledger.lines.read().withColumn("line_amount", F.col("line_amount").cast("double"))
+class StoredLedger:
+    """One period's ledger under a folder, split by month, beside the account of what cleaning lost."""
+
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
+        self.lines = StoredTable(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, partition_by=["month"])
+        self.losses = StoredTable(spark, f"{out_dir}/cleaning_losses")
+        self._period = StoredTable(spark, f"{out_dir}/ledger_period", "start date, end date")
+
+    def period(self) -> Period | None:
+        """The months that the ledger is kept for; None before its first build."""
+        return Period(*self._period.read().first()) if self._period.exists() else None
+
+    def build(self, shop: Shop) -> DataFrame:
+        """Replace the ledger. It is written last, so a stored ledger always has its losses recorded."""
+        self._keep_for(shop)
+        self.losses.write(ledger_loss_report(shop.spark, shop))
+        return self.lines.write(shop.lines(net=False))
+
+    def build_once(self, shop: Shop) -> None:
+        """Build the ledger unless an earlier run completed it."""
+        if self.lines.exists():
+            self._keep_for(shop)
+        else:
+            self.build(shop)
+
+    def net_lines(self) -> DataFrame:
+        """The stored lines without those of canceled and returned orders."""
+        return self.lines.read().where("is_net")
+
+    def serve(self, shop: Shop) -> LedgerShop:
+        """The shop with its sales read from this ledger, which must cover the shop's period."""
+        check(self.lines.exists(), f"{self.lines.path} holds no complete ledger")
+        period = self.period()
+        check(period.covers(shop.period), f"{self.lines.path} holds {period}, not {shop.period}")
+        return shop.with_ledger(self.lines.read())
+
+    def _keep_for(self, shop: Shop) -> None:
+        """Record the shop's period, or stop if the folder is in use for another one."""
+        period = self.period()
+        check(period in (None, shop.period), f"{self.lines.path} holds {period}, not {shop.period}")
+        if period is None:
+            self._period.write(grid(shop.spark, start=[shop.period.start], end=[shop.period.end]))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillwise.checks import LOG, check
 from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.jobs.monthly_report import monthly_marketing_metrics
-from tillwise.ledger import orders_in
 from tillwise.operators.reshape import as_rows, grid
 from tillwise.plans import (
     channels,
@@ -169,39 +168,15 @@ class Review:
 
     @cached_property
     def _shop_with_ledger(self) -> Shop:
-        shop = self.shop
-        lines = StoredLedger(shop.spark, self.out_dir).lines.read_or_write(lambda: shop.lines(net=False))
+        """The shop served from the review's own ledger and order totals, which are made on first use."""
+        ledger = StoredLedger(self.shop.spark, self.out_dir)
+        ledger.build_once(self.shop)
+        shop = ledger.serve(self.shop)
         totals = StoredTable(shop.spark, f"{self.out_dir}/order_totals")
-        orders = totals.read_or_write(lambda: orders_in(shop.with_margin(lines)))
-        return _ShopWithLedger(
-            shop.spark, shop.data_dir, shop.tables, shop.period, ledger=lines, totals=orders
-        )
+        return replace(shop, totals=totals.read_or_write(lambda: shop.orders(net=False, with_margin=True)))
 
     def _save(self, shop: Shop, topic: str, report: Report) -> dict[str, object]:
         table = self.table(report)
         saved = table.read_or_write(lambda: report(shop.spark, shop))
         LOG.info("review: %s is complete", table.path)
         return {"topic": topic, "report": report.__name__, "row_count": F.lit(saved.count()).cast("long")}
-
-
-@dataclass(frozen=True, eq=False, kw_only=True)
-class _ShopWithLedger(Shop):
-    """A shop whose sales views read a stored ledger instead of cleaning the raw tables again."""
-
-    ledger: DataFrame
-    totals: DataFrame
-
-    def lines(self, *, net: bool) -> DataFrame:
-        return self.ledger.where("is_net") if net else self.ledger
-
-    def orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
-        return self.totals.where("is_net") if net else self.totals
-
-    def ledger_headers(self, *, net: bool) -> DataFrame:
-        return self.orders(net=net)
-
-    def order_categories(self, *, net: bool) -> DataFrame:
-        return orders_in(self.with_margin(self.lines(net=net), "category"), "category")
-
-    def order_products(self, *, net: bool) -> DataFrame:
-        return orders_in(self.lines(net=net), "product_id")

@@ -13,6 +13,7 @@ from tillwise.functions.money import MONEY, amount, hundredths
 from tillwise.functions.ratios import ratio
 from tillwise.functions.text import parse_time
 from tillwise.operators.reshape import as_rows
+from tillwise.operators.skew import split_by_key
 from tillwise.period import Period
 from tillwise.sources.schemas import REVERSED_STATUSES
 
@@ -41,6 +42,7 @@ def has_net_status() -> Column:
 
 
 def has_price() -> Column:
+    """Whether a line can be valued. One without a price stays out of the ledger."""
     return F.col("unit_price").isNotNull()
 
 
@@ -72,7 +74,7 @@ def orders_in(ledger: DataFrame, *split_by: str) -> DataFrame:
 def order_census(
     raw_orders: DataFrame, raw_items: DataFrame, period: Period, **line_faults: Column
 ) -> DataFrame:
-    """What the raw tables hold for each order id in either of them, from one scan of each.
+    """What the raw tables hold for each order id in either of them, from one shuffle of each.
 
     The header gives ``header_rows``, ``customer_id`` and whether it is ``undated`` or ``kept``. The lines
     give ``line_rows``, distinct ``lines``, and how many of those are ``unpriced`` or have each named fault.
@@ -84,13 +86,17 @@ def order_census(
         F.first(is_true(_dated_within(period))).alias("kept"),
     )
     faults = {"unpriced": ~has_price(), **line_faults}
-    items = raw_items.withColumns(faults).groupBy("order_item_id", "order_id", *faults).count()
-    lines = items.groupBy("order_id").agg(
-        F.sum("count").alias("line_rows"),
-        F.count("*").alias("lines"),
-        *[F.count_if(fault).alias(fault) for fault in faults],
-    )
-    return headers.join(lines, "order_id", "full")
+
+    def count_lines(items: DataFrame) -> DataFrame:
+        copies = items.groupBy("order_id", "order_item_id", *faults).count()
+        return copies.groupBy("order_id").agg(
+            F.sum("count").alias("line_rows"),
+            F.count("*").alias("lines"),
+            *[F.count_if(fault).alias(fault) for fault in faults],
+        )
+
+    lines = split_by_key(raw_items.withColumns(faults), "order_id").transform(count_lines)
+    return headers.join(lines.rows(), "order_id", "full")
 
 
 def cleaning_losses(raw_orders: DataFrame, raw_items: DataFrame, period: Period) -> DataFrame:

@@ -2,9 +2,12 @@
 
 A product's score estimates its chance of being in the customer's next order: its general popularity, plus
 the mean over the customer's own products of how much more often it is bought along with them.
+
+However much a customer orders, they are reduced to their distinct products before any step takes them as
+a group, so the product range bounds that group.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.checks import log_figures
@@ -14,7 +17,6 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_position
 from tillwise.operators.reshape import as_rows
-from tillwise.operators.stacking import stack
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import materialize
 
@@ -24,101 +26,129 @@ MIN_CONFIDENCE = 0.03
 # Imaginary orders added to each product's own, so that chance pairings of rare products weigh little.
 SMOOTHING_ORDERS = 20
 
+# Boosts are decimals, so that their sums, and with them the order of offers, do not depend on partitioning.
+_BOOST = "decimal(8,7)"
+
 
 def product_recommendations(spark: SparkSession, data: ShopData, offers: int = OFFERS) -> DataFrame:
     """The best ``offers`` new products for each customer, learned from before the period's last month.
 
-    The hit rate on that month's purchases is logged beside that of offering the most popular products.
+    One row per customer and ``position``, 1 being the best. The last month is held out: the hit rate on
+    its purchases is logged beside that of offering the most popular products.
     """
-    ranked, outcome = _ranked_offers(Shop.of(spark, data), offers)
-    log_figures("product recommendations", **_hit_rates(ranked, outcome, offers).first().asDict())
-    return ranked.where(F.col("position") <= offers).select("customer_id", "position", "product_id")
+    recommender = Recommender(Shop.of(spark, data), offers)
+    log_figures("product recommendations", **recommender.hit_rates().first().asDict())
+    return recommender.offered
 
 
 def product_recommendation_quality(spark: SparkSession, data: ShopData, offers: int = OFFERS) -> DataFrame:
-    """The share of returning customers who bought an offered product, against offers by popularity alone."""
-    return _hit_rates(*_ranked_offers(Shop.of(spark, data), offers), offers)
-
-
-def _ranked_offers(shop: Shop, offers: int) -> tuple[DataFrame, DataFrame]:
-    """The offers by model (``position``) or popularity (``baseline_position``), and the purchases to hit."""
-    purchases = materialize(
-        without_guests(shop.order_products(net=True)).select("customer_id", "order_id", "product_id", "month")
-    )
-    is_history = F.col("month") < shop.period.last_month
-    history = purchases.where(is_history)
-    candidates = _scored_candidates(history, offers)
-    customer = Window.partitionBy("customer_id")
-    ranked = candidates.select(
-        "customer_id",
-        "product_id",
-        F.row_number().over(customer.orderBy(F.desc("score"), "rank")).alias("position"),
-        F.row_number().over(customer.orderBy("rank")).alias("baseline_position"),
-    )
-    offered = materialize(ranked.where(F.least("position", "baseline_position") <= offers))
-    bought = purchases.where(~is_history).select("customer_id", "product_id").distinct()
-    return offered, bought.join(history.select("customer_id").distinct(), "customer_id")
-
-
-def _scored_candidates(history: DataFrame, offers: int) -> DataFrame:
-    """Every new product that could be among a customer's best, with its ``score`` and popularity ``rank``.
-
-    Those are the partners of their own products and their ``offers`` most popular new ones: any other
-    product has no boost and is less popular, so leaving it out changes nothing.
+    """The share of returning customers who bought an offered product, against offers by popularity alone.
+
+    One row. It tells whether personal offers are worth running instead of a bestseller list.
     """
-    orders = Baskets(history, "order_id", "product_id")
-    owned = history.select("customer_id", "product_id").distinct()
-    owned = materialize(owned.withColumn("owns", F.count("*").over(Window.partitionBy("customer_id"))))
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popularity = materialize(
-        with_position(buyers, [F.desc("buyers"), "product_id"]).select(
-            "product_id", F.col("position").alias("rank"), ratio("buyers", F.lit(orders.count)).alias("share")
+    return Recommender(Shop.of(spark, data), offers).hit_rates()
+
+
+class Recommender:
+    """The products ``offered`` on the evidence of all months but the last, and how they fared in it."""
+
+    def __init__(self, shop: Shop, offers: int = OFFERS) -> None:
+        orders = materialize(without_guests(shop.baskets()))
+        is_history = F.col("month") < shop.period.last_month
+        bought = orders.withColumn("product_id", F.explode("items")).groupBy("customer_id", "product_id")
+        self._offers = offers
+        self._purchases = materialize(
+            bought.agg(F.bool_or(is_history).alias("owned"), F.bool_or(~is_history).alias("held_out"))
         )
-    )
-
-    partners = lookup(owned, _partners(orders), "product_id", how="inner")
-    boosted = partners.select("customer_id", "owns", F.inline("partners"))
-    ranks = owned.select("customer_id", "owns").distinct()
-    ranks = ranks.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owns") + offers)))
-    popular = lookup(ranks, popularity.drop("share"), "rank", how="inner")
-    candidates = (
-        stack([boosted, popular, owned.withColumn("owned", F.lit(True))])
-        .groupBy("customer_id", "product_id")
-        .agg(ratio(F.sum("boost"), F.max("owns")).alias("boost"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    scored = lookup(candidates, popularity, "product_id")
-    return scored.withColumn("score", F.col("share") + F.coalesce("boost", F.lit(0)))
-
-
-def _partners(orders: Baskets) -> DataFrame:
-    """Per product, the ``partners`` found in its orders more often than in others, each with that ``boost``.
-
-    A product has at most (mean size of its orders / ``MIN_CONFIDENCE``) partners. Boosts are decimals, so
-    that their sums, and with them the order of offers, do not depend on partitioning.
-    """
-    pairs = orders.with_item_counts(orders.frequent_pairs(MIN_SHARED_ORDERS))
-    directions = [
-        {
-            "product_id": F.col(f"item_{own}"),
-            "partner": F.col(f"item_{other}"),
-            "confidence": ratio("baskets", F.col(f"baskets_{own}") + SMOOTHING_ORDERS),
-            "usual": ratio(f"baskets_{other}", F.lit(orders.count)),
-        }
-        for own, other in ("ab", "ba")
-    ]
-    boost = (F.col("confidence") - F.col("usual")).cast("decimal(8,7)")
-    rules = pairs.select(as_rows(*directions)).where((F.col("confidence") >= MIN_CONFIDENCE) & (boost > 0))
-    partner = F.struct(F.col("partner").alias("product_id"), boost.alias("boost"))
-    return materialize(rules.groupBy("product_id").agg(F.collect_list(partner).alias("partners")))
-
-
-def _hit_rates(ranked: DataFrame, outcome: DataFrame, offers: int) -> DataFrame:
-    positions = {"hit_rate": "position", "baseline_hit_rate": "baseline_position"}
-    hits = (
-        outcome.join(ranked, ["customer_id", "product_id"], "left")
-        .groupBy("customer_id")
-        .agg(*[is_true(F.min(position) <= offers).alias(name) for name, position in positions.items()])
-    )
-    rates = [F.avg(F.col(name).cast("int")).alias(name) for name in positions]
-    return hits.agg(F.count("*").alias("returning_customers"), *rates)
+        history = Baskets(orders.where(is_history), "order_id")
+        self._popularity = materialize(self._rank_by_buyers(history.count))
+        self.offered = materialize(self._best(self._candidates(self._partners(history))))
+
+    def hit_rates(self) -> DataFrame:
+        """Among customers who came back in the last month, the share who bought a product on each list."""
+        owned_so_far = F.count_if("owned").over(Window.partitionBy("customer_id").orderBy("rank"))
+        purchases = (
+            lookup(self._purchases, self._popularity, "product_id")
+            .join(self.offered, ["customer_id", "product_id"], "left")
+            .withColumn("baseline_position", F.when(~F.col("owned"), F.col("rank") - owned_so_far))
+        )
+        positions = {"hit_rate": "position", "baseline_hit_rate": "baseline_position"}
+        customers = purchases.groupBy("customer_id").agg(
+            (F.bool_or("owned") & F.bool_or("held_out")).alias("returned"),
+            *[is_true(F.min(position) <= self._offers).alias(name) for name, position in positions.items()],
+        )
+        rates = [F.avg(F.col(name).cast("int")).alias(name) for name in positions]
+        return customers.where("returned").agg(F.count("*").alias("returning_customers"), *rates)
+
+    def _rank_by_buyers(self, orders: int) -> DataFrame:
+        """Each product's popularity, as a ``rank`` from 1 and as its buyers' ``share`` of the orders."""
+        buyers = self._purchases.where("owned").groupBy("product_id").agg(F.count("*").alias("buyers"))
+        return with_position(buyers, [F.desc("buyers"), "product_id"]).select(
+            "product_id", F.col("position").alias("rank"), ratio("buyers", F.lit(orders)).alias("share")
+        )
+
+    def _partners(self, orders: Baskets) -> DataFrame:
+        """Per product, the ``partners`` found in its orders more often than in others, with that ``boost``.
+
+        A product has at most (mean size of its orders / ``MIN_CONFIDENCE``) partners.
+        """
+        directions = [
+            {
+                "anchor": F.col(f"item_{own}"),
+                "product_id": F.col(f"item_{other}"),
+                "confidence": ratio("baskets", F.col(f"baskets_{own}") + SMOOTHING_ORDERS),
+                "usual": ratio(f"baskets_{other}", F.lit(orders.count)),
+            }
+            for own, other in ("ab", "ba")
+        ]
+        boost = (F.col("confidence") - F.col("usual")).cast(_BOOST)
+        rules = orders.frequent_pairs(MIN_SHARED_ORDERS).select(as_rows(*directions))
+        strong = rules.where((F.col("confidence") >= MIN_CONFIDENCE) & (boost > 0))
+        anchors = strong.join(self._popularity, "product_id").groupBy(F.col("anchor").alias("product_id"))
+        return materialize(anchors.agg(F.collect_list(_nominee(F.col("rank"), boost)).alias("partners")))
+
+    def _candidates(self, partners: DataFrame) -> DataFrame:
+        """Per customer, the ``rank`` and mean ``boost`` of each new product that could be among their best.
+
+        Those are the partners of their own products, and the most popular products down to ``last_rank``,
+        which leaves enough new ones to fill the list. Any other product has no boost and is less popular.
+        Only the purchases are shuffled; their nominees are listed and summed where they land.
+        """
+        customer = Window.partitionBy("customer_id")
+        owned = lookup(self._purchases.where("owned"), self._popularity, "product_id").select(
+            "customer_id",
+            "product_id",
+            "rank",
+            F.row_number().over(customer.orderBy("rank")).cast("long").alias("place"),
+            F.count("*").over(customer).alias("owns"),
+        )
+        reach = F.col("place") + self._offers
+        popular = F.sequence(F.when(F.col("place") == 1, 1).otherwise(reach), reach)
+        nominees = F.concat(
+            F.array(_nominee(F.col("rank"), owned=True)),
+            F.transform(popular, lambda rank: _nominee(rank)),
+            F.coalesce("partners", F.array()),
+        )
+        totals = (
+            lookup(owned, partners, "product_id")
+            .select("customer_id", "owns", F.inline(nominees))
+            .groupBy("customer_id", "owns", "rank")
+            .agg(F.sum("boost").alias("boost"), F.bool_or("owned").alias("owned"))
+        )
+        return totals.where(~F.col("owned")).withColumns(
+            {"boost": ratio("boost", "owns"), "last_rank": F.col("owns") + self._offers}
+        )
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        """Each customer's list. What scores below the share at their ``last_rank`` need not be sorted."""
+        floors = self._popularity.select("rank", "share").toDF("last_rank", "floor")
+        score = F.col("share") + F.col("boost")
+        scored = lookup(lookup(candidates, self._popularity, "rank", how="inner"), floors, "last_rank")
+        position = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "rank"))
+        contenders = scored.where(~is_true(score < F.col("floor")))
+        listed = contenders.select("customer_id", position.alias("position"), "product_id")
+        return listed.where(F.col("position") <= self._offers)
+
+
+def _nominee(rank: Column, boost: Column | int = 0, owned: bool = False) -> Column:
+    return F.struct(rank.alias("rank"), F.lit(boost).cast(_BOOST).alias("boost"), F.lit(owned).alias("owned"))

@@ -1,16 +1,20 @@
 """Weights that balance a table of counts on several traits at once.
 
-Spark reduces the rows to one count per combination of traits. The weights are fitted on those counts,
-whose number depends on the traits' levels and not on the rows, and is checked.
+Spark reduces the rows to one count per combination of traits, a *cell*. The weights are fitted on the
+cells, whose number depends on the traits' levels and not on the rows.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwise.checks import check
+from tillwise.checks import CheckFailed
+from tillwise.functions.columns import total, translate
+from tillwise.functions.ratios import ratio
+from tillwise.sources.workspace import materialize
 
 MAX_CELLS = 200_000
 
@@ -20,13 +24,18 @@ _PSEUDO_COUNT = 1e-3
 _MIN_PROPENSITY = 1e-9
 
 
+class TooManyCells(CheckFailed):
+    """The traits have more than ``MAX_CELLS`` combinations."""
+
+
 class CountTable:
-    """One row per combination of ``traits``, with its counts as NumPy arrays."""
+    """At most ``MAX_CELLS`` cells, with their counts as NumPy arrays."""
 
     def __init__(self, cells: DataFrame, traits: Sequence[str]) -> None:
         self._spark = cells.sparkSession
         self._cells = cells.orderBy(*traits).limit(MAX_CELLS + 1).toArrow()
-        check(len(self._cells) <= MAX_CELLS, f"more than {MAX_CELLS} combinations of {', '.join(traits)}")
+        if len(self._cells) > MAX_CELLS:
+            raise TooManyCells(f"more than {MAX_CELLS} combinations of {', '.join(traits)}")
         self._levels = {trait: np.unique(self._cells[trait], return_inverse=True)[1] for trait in traits}
 
     def counts(self, name: str) -> np.ndarray:
@@ -43,12 +52,15 @@ class CountTable:
 
 
 def rake(cells: DataFrame, traits: Sequence[str], sample: str, target: str, passes: int) -> DataFrame:
-    """Add the ``weight`` per row that gives the ``sample`` counts the ``target`` counts' mix of each trait.
+    """Add the ``weight`` per row that gives the ``sample`` counts the ``target`` counts' mix of two traits.
 
     Iterative proportional fitting: every pass rescales the levels of one trait after the other. A level
-    that cannot be matched gets weight 0.
+    that cannot be matched gets weight 0. The first trait must have few levels; the second may be free text.
     """
-    table = CountTable(cells, traits)
+    try:
+        table = CountTable(cells, traits)
+    except TooManyCells:
+        return _rake_in_spark(cells, *traits, sample, target, passes)
     rows, wanted = table.counts(sample), table.counts(target)
     weights = np.ones_like(rows)
     for trait in list(traits) * passes:
@@ -60,7 +72,7 @@ def rake(cells: DataFrame, traits: Sequence[str], sample: str, target: str, pass
 
 
 def balancing_propensity(cells: DataFrame, traits: Sequence[str], treated: str, untreated: str) -> DataFrame:
-    """Add each cell's ``propensity`` to be treated, strictly between 0 and 1.
+    """Add each cell's ``propensity`` to be treated, strictly between 0 and 1, for traits with few levels.
 
     The odds are a product of one factor per trait level, as in logistic regression. But the factors are
     chosen so that inverse-propensity weights give both sides the same total on every level (Imai and
@@ -77,5 +89,31 @@ def balancing_propensity(cells: DataFrame, traits: Sequence[str], treated: str,
     return table.with_column("propensity", np.clip(odds / (1 + odds), _MIN_PROPENSITY, 1 - _MIN_PROPENSITY))
 
 
+def _rake_in_spark(cells: DataFrame, few: str, many: str, sample: str, target: str, passes: int) -> DataFrame:
+    """:func:`rake` for any number of cells, at one scan of them per pass.
+
+    Given one factor per level of the trait ``few``, the factor of a level of ``many`` follows from that
+    level's own counts. So only those few factors pass from one scan to the next.
+    """
+    siblings = Window.partitionBy(many)
+    counts = F.map_from_entries(F.collect_list(F.struct(few, sample)).over(siblings))
+    stored = materialize(cells.withColumns({"_counts": counts, "_wanted": F.sum(target).over(siblings)}))
+    levels = [row[few] for row in stored.select(few).distinct().collect()]
+
+    def level_totals(value: Column) -> np.ndarray:
+        return np.array(stored.agg(*[total(value, F.col(few) == level) for level in levels]).first(), float)
+
+    wanted, factors, weight = level_totals(F.col(target)), np.ones(len(levels)), F.lit(1.0)
+    for _ in range(passes):
+        current = level_totals(weight * F.col(sample))
+        step = _quotient(_quotient(wanted, wanted.sum()), _quotient(current, current.sum()))
+        factors = factors * step
+        by_level = dict(zip(levels, factors.tolist()))
+        held = sum(F.zeroifnull(F.col("_counts")[level]) * factor for level, factor in by_level.items())
+        due = ratio("_wanted", F.lit(float(wanted.sum()))) * float(current @ step)
+        weight = translate(few, by_level) * F.zeroifnull(ratio(due, held))
+    return stored.select(*cells.columns, weight.alias("weight"))
+
+
 def _quotient(numerator: np.ndarray, denominator: np.ndarray | float) -> np.ndarray:
     return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator != 0)

@@ -1,4 +1,8 @@
-"""Market-basket mining: frequent items, pairs and larger sets, all with exact counts."""
+"""Market-basket mining: frequent items, pairs and larger sets, all with exact counts.
+
+Baskets are stored once as arrays of their items. Every later count is then a scan of that table which
+shuffles only partial sums, never the baskets themselves.
+"""
 
 from functools import cached_property
 
@@ -6,60 +10,89 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import having_key, lookup
-from tillwise.operators.pairs import count_pairs
+from tillwise.operators.pairs import PAIR, is_bulk, listed_pairs, looked_up_pairs, tiled_pairs
 from tillwise.operators.ranking import top_rows
+from tillwise.operators.skew import KeySplit
 from tillwise.operators.stacking import stack
 from tillwise.sources.workspace import materialize
 
-_THRESHOLD_STEP = 8
+SMALL_BASKET = 32
+# The best pairs among this many bestsellers show how frequent the best pairs of all must at least be.
+PILOT_ITEMS = 100
+
+
+def pack_baskets(lines: KeySplit, item: str, *carried: str) -> KeySplit:
+    """Turn lines keyed by basket into rows with the sorted distinct ``items``, nulls left out.
+
+    A hot basket is never gathered: it is ``scattered`` over one row per item. ``carried`` names columns
+    that are constant within a basket.
+    """
+    basket = [*lines.keys, *carried]
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        items = F.sort_array(F.collect_set(item))
+        return rows.groupBy(basket).agg(items.alias("items"), F.lit(False).alias("scattered"))
+
+    def scattered(rows: DataFrame) -> DataFrame:
+        items = F.slice(F.array(item), 1, F.col(item).isNotNull().cast("int"))
+        holdings = rows.select(*basket, item).distinct()
+        return holdings.select(*basket, items.alias("items"), F.lit(True).alias("scattered"))
+
+    return lines.transform(gathered, scattered)
 
 
 class Baskets:
-    """Baskets of items, given as distinct rows. A null item only makes its basket count."""
+    """Counts over the rows of :func:`pack_baskets`. They are read several times, so pass a stored table."""
 
-    def __init__(self, rows: DataFrame, basket: str, item: str) -> None:
-        self.holdings = materialize(rows.select(basket, item).toDF("basket", "item"))
+    def __init__(self, packed: DataFrame, basket: str) -> None:
+        is_large = F.col("scattered") | (F.size("items") > SMALL_BASKET)
+        self._rows = packed.select(F.col(basket).alias("basket"), "items", is_large.alias("large"))
+        self._small = self._rows.where(~F.col("large") & (F.size("items") > 1))
 
     @cached_property
     def count(self) -> int:
-        """The number of baskets."""
-        return self.holdings.select("basket").distinct().count()
+        """The number of baskets, empty ones included."""
+        small, large = F.count_if(~F.col("large")), F.count_distinct(F.when(F.col("large"), F.col("basket")))
+        return self._rows.agg(small + large).first()[0]
 
     @cached_property
     def items(self) -> DataFrame:
-        """Each ``item`` with the number of ``baskets`` that hold it."""
-        return materialize(self.holdings.dropna().groupBy("item").agg(F.count("*").alias("baskets")))
+        """Each ``item`` with the number of ``baskets`` that hold it, and of large ones, ``in_large``."""
+        holdings = self._rows.select(F.explode("items").alias("item"), "large")
+        return materialize(
+            holdings.groupBy("item").agg(F.count("*").alias("baskets"), F.count_if("large").alias("in_large"))
+        )
 
     def frequent_pairs(self, min_baskets: int, min_percent: int = 0) -> DataFrame:
         """The pairs in at least ``min_baskets`` baskets and ``min_percent`` of each item's own.
 
-        A pair is never more frequent than its items, so rarer items are dropped before any pairing.
+        Gives ``item_a < item_b``, their ``baskets``, and the items' own ``baskets_a`` and ``baskets_b``.
+        A pair is never more frequent than its items, so pairs of rarer items are not counted at all.
         """
         need = F.greatest(F.lit(min_baskets), F.ceil(F.col("baskets") * min_percent / 100))
-        needs = self.items.where(F.col("baskets") >= min_baskets).select("item", need.alias("need"))
-        return count_pairs(lookup(self.holdings, needs, "item", how="inner"))
-
-    def with_item_counts(self, pairs: DataFrame) -> DataFrame:
-        """The pairs with their items' own counts, ``baskets_a`` and ``baskets_b``."""
+        items = self.items.where(F.col("baskets") >= min_baskets).withColumn("need", need)
+        pairs = self._pair_counts(items)
         for end in ("a", "b"):
-            pairs = pairs.join(self.items.toDF(f"item_{end}", f"baskets_{end}"), f"item_{end}")
-        return pairs
+            own = items.select(*[F.col(name).alias(f"{name}_{end}") for name in ("item", "baskets", "need")])
+            pairs = pairs.join(own, f"item_{end}")
+        frequent = pairs.where(F.col("baskets") >= F.greatest("need_a", "need_b"))
+        return frequent.select(*PAIR, "baskets", "baskets_a", "baskets_b")
 
     def top_pairs(self, count: int) -> DataFrame:
         """The ``count`` most frequent pairs with their ``position``; ties go to the smaller items.
 
-        The threshold starts near the most frequent item and falls until enough pairs reach it.
+        A pilot count among the bestsellers gives a threshold that ``count`` pairs are known to reach, so
+        only the pairs that reach it need counting.
         """
-        order = [F.desc("baskets"), "item_a", "item_b"]
-        threshold = self.items.agg(F.max("baskets")).first()[0] or 0
-        while True:
-            threshold = max(2, threshold // _THRESHOLD_STEP)
-            best = materialize(top_rows(self.frequent_pairs(threshold), order, count))
-            if best.count() == count:
-                return best
-            if threshold == 2:
-                seen_once = self._smallest_pairs(count).join(best, ["item_a", "item_b"], "left_anti")
-                return top_rows(best.drop("position").unionByName(seen_once), order, count)
+        bestsellers = self.items.orderBy(F.desc("baskets"), "item").limit(PILOT_ITEMS)
+        pilot = listed_pairs(self._small, bestsellers).orderBy(F.desc("baskets")).limit(count)
+        found, threshold = pilot.agg(F.count("*"), F.min("baskets")).first()
+        if found == count and threshold > 1:
+            pairs = self.frequent_pairs(threshold).select(*PAIR, "baskets")
+        else:
+            seen = stack([self.frequent_pairs(2), self._smallest_pairs(count)])
+            pairs = seen.groupBy(PAIR).agg(F.max("baskets").alias("baskets"))
+        return top_rows(pairs, [F.desc("baskets"), *PAIR], count)
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """Every set of two or more items, as sorted ``members``, that ``min_baskets`` baskets hold.
@@ -68,33 +101,55 @@ class Baskets:
         with the ``rest`` of its later items that are each frequent together with that prefix.
         """
         pairs = self.frequent_pairs(min_baskets)
-        levels = [materialize(pairs.select(F.array("item_a", "item_b").alias("members"), "baskets"))]
-        paired = levels[0].select(F.explode("members").alias("item"))
-        # Only frequent items are collected: at most (holdings / min_baskets) of them exist at all.
-        holders = (
-            having_key(self.holdings, paired, "item")
-            .groupBy("basket")
-            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-            .withColumn("prefix", F.slice("rest", 1, 0))
-        )
-        while True:
+        levels = [materialize(pairs.select(F.array(*PAIR).alias("members"), "baskets"))]
+        holders = self._holders(levels[0].select(F.explode("members").alias("item")))
+        # A set of n members can be frequent only if all its n subsets on the level below are.
+        while levels[-1].count() >= len(levels) + 2:
             holders = materialize(_narrow(_extend(holders), levels[-1]))
-            if holders.isEmpty():
-                return stack(levels)
             counts = _extend(_extend(holders)).groupBy("prefix").count().toDF("members", "baskets")
             levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+        return stack(levels)
+
+    @cached_property
+    def _large_holdings(self) -> DataFrame:
+        return materialize(self._rows.where("large").select("basket", F.explode("items").alias("item")))
+
+    def _pair_counts(self, items: DataFrame) -> DataFrame:
+        """Counts that are exact for every pair that reaches the ``need`` of both its items."""
+        small_counts = listed_pairs(self._small, items)
+        any_large, any_bulk = items.agg(F.bool_or(F.col("in_large") > 0), F.bool_or(is_bulk())).first()
+        if not any_large:
+            return small_counts
+        small_counts = materialize(small_counts)
+        parts = [small_counts, looked_up_pairs(small_counts, self._large_holdings, items)]
+        if any_bulk:
+            parts.append(tiled_pairs(having_key(self._large_holdings, items.where(is_bulk()), "item")))
+        return stack(parts).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
 
     def _smallest_pairs(self, count: int) -> DataFrame:
         """Pairs that include the ``count`` smallest: those lie among a basket's first ``count + 1`` items."""
+        holdings = self._rows.select("basket", F.explode(F.slice("items", 1, count + 1)).alias("item"))
         place = F.row_number().over(Window.partitionBy("basket").orderBy("item"))
-        leading = self.holdings.dropna().withColumn("place", place).where(F.col("place") <= count + 1)
-        return count_pairs(leading.withColumn("need", F.lit(1)))
+        leading = holdings.withColumn("place", place).where(F.col("place") <= count + 1)
+        shortened = leading.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        return listed_pairs(shortened, self.items)
+
+    def _holders(self, paired: DataFrame) -> DataFrame:
+        """The baskets that could hold three items together, with an empty ``prefix``.
+
+        Of a large basket only the ``paired`` items are gathered. They are frequent, so there are at most
+        (all holdings / threshold) of them, however large the basket.
+        """
+        large = having_key(self._large_holdings, paired, "item").groupBy("basket")
+        baskets = stack([self._small, large.agg(F.sort_array(F.collect_list("item")).alias("items"))])
+        return baskets.where(F.size("items") > 2).select(
+            F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest")
+        )
 
 
 def _extend(holders: DataFrame) -> DataFrame:
     """One row per item of ``rest``, with that item added to ``prefix`` and only the later ones left."""
     return holders.select("*", F.posexplode("rest").alias("place", "item")).select(
-        "basket",
         F.array_append("prefix", F.col("item")).alias("prefix"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
     )
@@ -108,5 +163,5 @@ def _narrow(holders: DataFrame, frequent: DataFrame) -> DataFrame:
     )
     can_grow = F.size("rest") > 1
     matched = lookup(holders.where(can_grow), endings, "prefix", how="inner")
-    narrowed = matched.withColumn("rest", F.sort_array(F.array_intersect("rest", "endings")))
+    narrowed = matched.withColumn("rest", F.sort_array(F.array_intersect("endings", "rest")))
     return narrowed.where(can_grow).drop("endings")

@@ -1,27 +1,18 @@
-"""Many-to-one joins that hold up when a single key owns a large part of the rows."""
+"""Many-to-one joins that hold up whatever the size of the master and however uneven the keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from tillwise.functions.columns import total
-
-# Inputs whose files are smaller than this can neither skew a stage nor strain a broadcast.
-TINY_INPUT_BYTES = 4 * 1024 * 1024
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-MIN_HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 10_000
-PROBED_SHARE = 0.001
-
-_BYTES_PER_FIELD = 16
+from tillwise.operators.sizes import fits_broadcast
+from tillwise.operators.skew import split_by_key
 
 
 def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a master table to the rows. Repeated master rows do not multiply them.
 
-    The master is broadcast if it is small enough, and joined by :func:`skew_join` otherwise.
+    The master is broadcast if it measures small enough, and joined by :func:`skew_join` otherwise.
     """
     unique = master.dropDuplicates([key])
     if fits_broadcast(master):
@@ -39,61 +30,9 @@ def lacking_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return lookup(rows, other.select(key), key, "left_anti")
 
 
-def skew_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """``prepare(rows).join(other, on, how)``, without ever moving all rows of a hot key to one task.
-
-    Rows of ordinary keys are shuffled once, and that partitioning serves both the join and any
-    deduplication or aggregation within keys that ``prepare`` does. Rows of hot keys stay spread out and
-    meet their part of ``other`` by broadcast. Adaptive execution cannot do this for a side that was just
-    aggregated by the key.
+def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(other, on, how)``, without ever moving all rows of a hot key to one task.
 
-    The first column of ``on`` decides what is hot, and ``other`` must have only a few rows for each of
-    its values, which bounds the broadcast. ``rows`` is read up to three times, so it should be a scan.
-    ``how`` is inner, left, left_semi or left_anti.
+    ``rows`` should be a scan, and ``other`` must have only a few rows per value of the first key.
     """
-    on, hot = list(on), hot_keys(rows, on[0])
-    if not hot:
-        return prepare(rows.repartition(*on)).join(other, on, how)
-    is_hot = F.col(on[0]).isNull() | F.col(on[0]).isin([key for key in hot if key is not None])
-    ordinary = prepare(rows.where(~is_hot).repartition(*on)).join(other, on, how)
-    return ordinary.unionByName(prepare(rows.where(is_hot)).join(F.broadcast(other.where(is_hot)), on, how))
-
-
-def hot_keys(rows: DataFrame, key: str) -> list[object]:
-    """The keys with over ``MIN_HOT_KEY_ROWS`` rows and over one in ``MAX_HOT_KEYS`` of all rows.
-
-    They are estimated from a probe of the rows. The estimate picks a join strategy and never a result.
-    """
-    if _is_tiny(rows):
-        return []
-    probed = rows.select(key).sample(PROBED_SHARE, seed=0)
-    counts = probed.rollup(key).agg(F.grouping(key).alias("_is_total"), F.count("*").alias("_rows"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(MAX_HOT_KEYS + 1)
-    if not largest:
-        return []
-    threshold = max(MIN_HOT_KEY_ROWS * PROBED_SHARE, largest[0]["_rows"] / MAX_HOT_KEYS)
-    return [row[key] for row in largest[1:] if row["_rows"] > threshold]
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is tiny on disk, or else measures at most ``MAX_BROADCAST_BYTES`` uncompressed."""
-    if _is_tiny(table):
-        return True
-    parts = [F.count("*") * (_BYTES_PER_FIELD * len(table.columns))]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            parts.append(total(F.octet_length(field.name)))
-        elif isinstance(field.dataType, ArrayType):
-            parts.append(total(F.array_size(field.name)) * _BYTES_PER_FIELD)
-    return sum(table.agg(*parts).first()) <= MAX_BROADCAST_BYTES
-
-
-def _is_tiny(rows: DataFrame) -> bool:
-    """Judged by the size that Spark derives from the input files for its own broadcast decisions."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < TINY_INPUT_BYTES
+    return split_by_key(rows, *on).join(other, how)

@@ -6,96 +6,71 @@ therefore listed only in small baskets, which is linear in the input. Large bask
 * A pair seen in small baskets is looked up in the large ones, if they could lift it to its threshold.
 * A pair never seen there can only qualify if each of its items is in enough large baskets alone. Just
   those *bulk* items are paired within large baskets, in tiles that are spread over the cluster.
+
+Counts are rows of ``item_a < item_b`` with their number of ``baskets``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import having_key
-from tillwise.operators.stacking import stack
-from tillwise.sources.workspace import materialize
 
-SMALL_BASKET = 32
 TILE_ITEMS = 128
+PAIR = ["item_a", "item_b"]
 
-_PAIR = ["item_a", "item_b", "need"]
 
+def is_bulk() -> Column:
+    """Whether the large baskets alone hold an item as often as its pairs ``need``."""
+    return F.col("in_large") >= F.col("need")
 
-def count_pairs(holdings: DataFrame) -> DataFrame:
-    """The pairs ``item_a < item_b`` whose number of ``baskets`` reaches the ``need`` of both items.
 
-    ``holdings`` has one row per ``basket`` and ``item``, with that item's ``need``.
-    """
-    sized = holdings.withColumn("size", F.count("*").over(Window.partitionBy("basket")))
-    is_large = F.col("size") > SMALL_BASKET
-    packed = materialize(
-        sized.where(F.col("size") > 1)
-        .groupBy("basket", is_large.alias("large"), F.when(is_large, F.col("item")).alias("kept_apart"))
-        .agg(_sorted_items())
+def listed_pairs(small_baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Counts of the pairs of the given items within rows that hold a short, sorted array ``items``."""
+    firsts = small_baskets.select("items", F.posexplode("items").alias("place", "item"))
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = having_key(firsts, items, "item").select(
+        F.col("item").alias("item_a"), F.explode(later_items).alias("item")
     )
-    counts = _pairs_within_rows(packed.where(~F.col("large")))
-    large = packed.where("large").select("basket", F.inline("items"))
-    if not large.isEmpty():
-        counts = _add_large_baskets(materialize(counts), large)
-    return counts.where(F.col("baskets") >= F.col("need")).drop("need")
-
+    return _counted(having_key(pairs, items, "item").withColumnRenamed("item", "item_b"))
 
-def _add_large_baskets(small_counts: DataFrame, large: DataFrame) -> DataFrame:
-    is_bulk = F.count("*") >= F.max("need")
-    presence = materialize(large.groupBy("item").agg(F.count("*").alias("in_large"), is_bulk.alias("bulk")))
-    parts = [small_counts, _looked_up(small_counts, large, presence)]
-    bulk_items = presence.where("bulk").select("item")
-    if not bulk_items.isEmpty():
-        parts.append(_tiled_pairs(having_key(large, bulk_items, "item")))
-    return stack(parts).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
 
+def looked_up_pairs(small_counts: DataFrame, holdings: DataFrame, items: DataFrame) -> DataFrame:
+    """Large-basket counts of the promising pairs in ``small_counts``, except those of two bulk items.
 
-def _looked_up(small_counts: DataFrame, large: DataFrame, presence: DataFrame) -> DataFrame:
-    """Large-basket counts of the promising pairs, probing from the item that is in fewer of them."""
+    ``holdings`` has a row per large ``basket`` and ``item``. ``items`` gives each item's ``need`` and how
+    often it is ``in_large`` baskets. A pair is probed from the item that is in fewer of them.
+    """
+    described = items.where(F.col("in_large") > 0).select(
+        "item", F.struct("in_large", "item", "need", is_bulk().alias("bulk"))
+    )
     candidates = small_counts
-    described = presence.select("item", F.struct("in_large", "item", "bulk"))
     for end in ("a", "b"):
         candidates = candidates.join(described.toDF(f"item_{end}", end), f"item_{end}")
     rarer, commoner = F.least("a", "b"), F.greatest("a", "b")
-    within_reach = F.col("baskets") + rarer["in_large"] >= F.col("need")
+    within_reach = F.col("baskets") + rarer["in_large"] >= F.greatest("a.need", "b.need")
     probes = candidates.where(within_reach & ~(F.col("a.bulk") & F.col("b.bulk"))).select(
-        *_PAIR, rarer["item"].alias("item"), commoner["item"].alias("partner")
+        *PAIR, rarer["item"].alias("item"), commoner["item"].alias("partner")
     )
-    held = large.select("basket", "item")
-    with_partner = held.withColumnRenamed("item", "partner")
-    return _counted(probes.join(held, "item").join(with_partner, ["basket", "partner"], "left_semi"))
+    with_partner = holdings.withColumnRenamed("item", "partner")
+    return _counted(probes.join(holdings, "item").join(with_partner, ["basket", "partner"], "left_semi"))
 
 
-def _tiled_pairs(holdings: DataFrame) -> DataFrame:
+def tiled_pairs(holdings: DataFrame) -> DataFrame:
     """Pair counts of baskets cut into runs of sorted items, where every two runs form a tile."""
     place = F.row_number().over(Window.partitionBy("basket").orderBy("item")) - 1
     numbered = holdings.withColumn("run", F.floor(place / TILE_ITEMS))
-    runs = numbered.groupBy("basket", "run").agg(_sorted_items())
+    runs = numbered.groupBy("basket", "run").agg(F.collect_list("item").alias("items"))
     later_runs = runs.withColumnsRenamed({"run": "later_run", "items": "later_items"})
     tiles = runs.join(later_runs, "basket").where(F.col("run") <= F.col("later_run"))
     # A tile is small until it is expanded, so a fixed number of tasks keeps Spark from merging them.
     tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.repartition(tasks, "basket", "run", "later_run")
-    pairs = spread.select(F.explode("items").alias("a"), "later_items").select(
-        "a", F.explode("later_items").alias("b")
+    pairs = (
+        tiles.repartition(tasks, "basket", "run", "later_run")
+        .withColumn("item_a", F.explode("items"))
+        .withColumn("item_b", F.explode("later_items"))
     )
-    return _count_ordered(pairs)
-
-
-def _pairs_within_rows(baskets: DataFrame) -> DataFrame:
-    firsts = baskets.select("items", F.posexplode("items").alias("place", "a"))
-    later_items = F.slice("items", F.col("place") + 2, SMALL_BASKET)
-    return _count_ordered(firsts.select("a", F.explode(later_items).alias("b")))
-
-
-def _count_ordered(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.where(F.col("a.item") < F.col("b.item"))
-    return _counted(ordered.select("a.item", "b.item", F.greatest("a.need", "b.need")).toDF(*_PAIR))
+    return _counted(pairs.where(F.col("item_a") < F.col("item_b")))
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(_PAIR).agg(F.count("*").alias("baskets"))
-
-
-def _sorted_items() -> Column:
-    return F.sort_array(F.collect_list(F.struct("item", "need"))).alias("items")
+    return pairs.groupBy(PAIR).agg(F.count("*").alias("baskets"))

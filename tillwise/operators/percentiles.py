@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, column
 from tillwise.functions.ratios import whole_quotient
+from tillwise.sources.workspace import materialize
+
+BLOCK_BITS = 16
 
 
 def percentile(value: ColumnOrName, percent: int) -> Column:
@@ -21,8 +24,7 @@ def percentile(value: ColumnOrName, percent: int) -> Column:
     The rows need ascending ``position`` and ``population`` columns, from ``with_position``,
     ``rank_measures`` or :func:`histogram`.
     """
-    hundredfold_place = (F.col("population") - 1) * percent + 100
-    place = whole_quotient(hundredfold_place, F.lit(100))
+    hundredfold_place, place = _hundredfold_place(percent), _place(percent)
     lower = F.max(F.when(F.col("position") <= place, column(value)))
     upper = F.max(F.when(F.col("position") <= place + 1, column(value)))
     fraction = F.max(hundredfold_place % 100).cast("decimal(2,0)") * F.lit(Decimal("0.01"))
@@ -48,3 +50,29 @@ def percentile_edges(ranked: DataFrame, percents: Sequence[int]) -> dict[str, li
     """The percentiles of each measure in the output of ``rank_measures``; empty if it has no rows."""
     edges = ranked.groupBy("measure").agg(F.array(*[percentile("value", percent) for percent in percents]))
     return dict(edges.collect())
+
+
+def percentile_per_group(rows: DataFrame, group: str, value: str, percent: int) -> DataFrame:
+    """The ``percentile`` of a whole-numbered value in each of any number of groups.
+
+    One group can hold a large part of all distinct values. So a histogram of blocks of neighbouring values
+    first finds the one or two blocks in which the percentile lies, and only those are put in order.
+    """
+    counted = materialize(rows.groupBy(group, value).count())
+    blocked = counted.withColumn("block", F.shiftright(value, BLOCK_BITS))
+    first, place = F.col("position"), _place(percent)
+    blocks = histogram(blocked, "block", "count", [group])
+    decisive = blocks.where((first <= place + 1) & (first + F.col("observations") > place))
+    up_to_value = F.sum("count").over(Window.partitionBy(group, "block").orderBy(value))
+    position = first + up_to_value - F.col("count")
+    placed = blocked.join(decisive, [group, "block"]).withColumn("position", position)
+    return placed.groupBy(group).agg(percentile(value, percent).alias("percentile"))
+
+
+def _hundredfold_place(percent: int) -> Column:
+    return (F.col("population") - 1) * percent + 100
+
+
+def _place(percent: int) -> Column:
+    """The position of the last value at or before the percentile."""
+    return whole_quotient(_hundredfold_place(percent), F.lit(100))

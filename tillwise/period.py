@@ -26,6 +26,9 @@ class Period:
         if self.start.day != 1 or self.end.day != 1 or self.start >= self.end:
             raise ValueError(f"a period spans one or more whole months, not {self.start} to {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start:%Y-%m} to {self.last_month:%Y-%m}"
+
     @classmethod
     def of_month(cls, month: date) -> "Period":
         return cls(add_months(month, 0), add_months(month, 1))
@@ -43,6 +46,9 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    def covers(self, other: "Period") -> bool:
+        return self.start <= other.start and other.end <= self.end
+
     def months_before_end(self, count: int) -> date:
         """The first day of a month that still leaves ``count`` whole months to observe."""
         return add_months(self.end, -count)

@@ -17,10 +17,10 @@ from tillwise.sources.workspace import materialize
 
 def category_pair_lift(spark: SparkSession, data: ShopData, top: int = 10) -> DataFrame:
     """The ``top`` category pairs by lift: how much more often they share a net order than by chance."""
-    orders = Baskets(Shop.of(spark, data).order_categories(net=True), "order_id", "category")
+    orders = _net_baskets(Shop.of(spark, data), "category")
     all_orders = F.lit(orders.count).cast("decimal(18,0)")
     by_chance = F.col("baskets_a").cast("decimal(18,0)") * F.col("baskets_b")
-    pairs = orders.with_item_counts(orders.frequent_pairs(min_baskets=1)).select(
+    pairs = orders.frequent_pairs(min_baskets=1).select(
         F.col("item_a").alias("category_a"),
         F.col("item_b").alias("category_b"),
         F.col("baskets").alias("pair_orders"),
@@ -35,7 +35,7 @@ def product_bundle_candidates(spark: SparkSession, data: ShopData, top: int = 3)
     """The ``top`` product pairs by the net orders they share, with their names, as bundle proposals."""
     shop = Shop.of(spark, data)
     columns = ["position", "product_a", "product_b", "pair_orders"]
-    bundles = _product_baskets(shop).top_pairs(top).toDF(*columns)
+    bundles = _net_baskets(shop).top_pairs(top).toDF(*columns)
     for end in ("a", "b"):
         names = shop.products().select("product_id", "product_name").toDF(f"product_{end}", f"name_{end}")
         bundles = bundles.join(names, f"product_{end}", "left")
@@ -43,29 +43,32 @@ def product_bundle_candidates(spark: SparkSession, data: ShopData, top: int = 3)
 
 
 def approx_frequent_product_pairs(
-    spark: SparkSession, data: ShopData, min_support: Fraction = Fraction(2, 1000)
+    spark: SparkSession, data: ShopData, min_support: float = 0.002
 ) -> DataFrame:
     """The product pairs in at least ``min_support`` of the net orders.
 
     Counts are kept only for pairs of products that reach the support on their own. Their number does not
     grow with the data, which makes it affordable to give each estimate without any error.
     """
-    orders = _product_baskets(Shop.of(spark, data))
-    pairs = orders.frequent_pairs(math.ceil(min_support * orders.count))
-    return pairs.toDF("product_a", "product_b", "estimated_orders").withColumn(
-        "total_orders", F.lit(orders.count).cast("long")
+    orders = _net_baskets(Shop.of(spark, data))
+    pairs = orders.frequent_pairs(_orders_for(min_support, orders))
+    return pairs.select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        F.col("baskets").alias("estimated_orders"),
+        F.lit(orders.count).cast("long").alias("total_orders"),
     )
 
 
 def frequent_product_bundles(
-    spark: SparkSession, data: ShopData, min_support: Fraction = Fraction(1, 1000), min_orders: int = 5
+    spark: SparkSession, data: ShopData, min_support: float = 0.001, min_orders: int = 5
 ) -> DataFrame:
     """Every set of products, of any size, in at least ``min_support`` and ``min_orders`` of the net orders.
 
     ``lift`` compares its support with what it would be if its members sold independently.
     """
-    orders = _product_baskets(Shop.of(spark, data))
-    bundles = orders.frequent_sets(max(min_orders, math.ceil(min_support * orders.count)))
+    orders = _net_baskets(Shop.of(spark, data))
+    bundles = orders.frequent_sets(max(min_orders, _orders_for(min_support, orders)))
     all_orders = F.lit(orders.count)
     shares = orders.items.select("item", ratio("baskets", all_orders).alias("share"))
     expected = (
@@ -91,8 +94,8 @@ def product_affinity_groups(
     Two products are linked if at least ``min_orders`` net orders hold both, and these are at least
     ``min_percent`` of the orders that hold either. A family is named after its smallest product id.
     """
-    orders = _product_baskets(Shop.of(spark, data))
-    pairs = orders.with_item_counts(orders.frequent_pairs(min_orders, min_percent))
+    orders = _net_baskets(Shop.of(spark, data))
+    pairs = orders.frequent_pairs(min_orders, min_percent)
     holding_either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
     a, b = F.col("item_a"), F.col("item_b")
     edges = materialize(
@@ -110,5 +113,10 @@ def product_affinity_groups(
     )
 
 
-def _product_baskets(shop: Shop) -> Baskets:
-    return Baskets(shop.order_products(net=True), "order_id", "product_id")
+def _net_baskets(shop: Shop, item: str = "product_id") -> Baskets:
+    return Baskets(materialize(shop.baskets(item)), "order_id")
+
+
+def _orders_for(support: float, orders: Baskets) -> int:
+    """The fewest orders that make up the share, which is read as the decimal that it was written as."""
+    return math.ceil(Fraction(str(support)) * orders.count)

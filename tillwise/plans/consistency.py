@@ -9,15 +9,19 @@ from tillwise.functions.columns import total
 from tillwise.operators.reshape import as_rows
 from tillwise.operators.stacking import stack_tagged
 from tillwise.plans import channels, demand, discounts, quality, revenue
-from tillwise.shop import Report, ShopData
+from tillwise.shop import LedgerShop, Report, Shop, ShopData
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
+from tillwise.sources.workspace import materialize
 
 RELATIVE_TOLERANCE = 1e-9
 
 
 def report_consistency_checks(spark: SparkSession, data: ShopData) -> DataFrame:
     """Net revenue, net orders and repeated rows as each report totals them, and whether they agree."""
-    return compare_reports(lambda report: report(spark, data))
+    shop = Shop.of(spark, data)
+    if not isinstance(shop, LedgerShop):
+        shop = shop.with_ledger(materialize(shop.lines(net=False)))
+    return compare_reports(lambda report: report(spark, shop))
 
 
 def compare_reports(result_of: Callable[[Report], DataFrame]) -> DataFrame:

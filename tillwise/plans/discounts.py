@@ -20,17 +20,16 @@ DISCOUNT_BANDS = Bands({"none": 0, "low": 10, "mid": 20, "high": 100}, lowest=0)
 
 def discount_band_profit(spark: SparkSession, data: ShopData, bands: Bands = DISCOUNT_BANDS) -> DataFrame:
     """Units, revenue and margin by depth of discount, marking the band with the lowest margin rate."""
-    shop = Shop.of(spark, data)
-    lines = shop.with_margin(shop.lines(net=True)).withColumn("band", bands.label(hundredths("discount")))
+    sales = _sales_by_price(Shop.of(spark, data)).withColumn("band", bands.label(hundredths("discount")))
     profit = (
-        lines.dropna(subset=["band"])
+        sales.dropna(subset=["band"])
         .groupBy("band")
         .agg(
             F.min("discount").alias("depth"),
-            F.sum("quantity").alias("units"),
-            F.sum("line_amount").alias("net_revenue"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").alias("net_revenue"),
             F.sum("margin").alias("margin"),
-            ratio(F.sum(amount(F.lit(1), "unit_price", "discount")), F.count("*")).alias("mean_sale_price"),
+            ratio(F.sum(amount("lines", "unit_price", "discount")), F.sum("lines")).alias("mean_sale_price"),
         )
         .withColumn("margin_rate", comparable_ratio("margin", "net_revenue"))
     )
@@ -80,29 +79,26 @@ def discount_erosion_scenarios(
     ``breakeven_ratio`` is the share of the discounted units that would have to sell at full price to
     earn the same margin.
     """
-    shop = Shop.of(spark, data)
-    lines = shop.with_margin(shop.lines(net=True)).withColumn("full_amount", amount("quantity", "unit_price"))
-    discounted, full_margin = F.col("discount") > 0, margin("full_amount", "quantity", "cost")
+    sales = _sales_by_price(Shop.of(spark, data)).withColumn("full_revenue", amount("units", "unit_price"))
+    discounted, full_margin = F.col("discount") > 0, margin("full_revenue", "units", "cost")
     scenarios = {
-        "actual": (total("line_amount"), total("margin")),
-        "no_discount": (total("full_amount"), total(full_margin)),
+        "actual": (total("revenue"), total("margin")),
+        "no_discount": (total("full_revenue"), total(full_margin)),
     }
     for percent in kept_percents:
         lost = Decimal(100 - percent) / 100
         scenarios[f"keep_{percent}"] = tuple(
-            total(name) - total(name, discounted) * lost for name in ("line_amount", "margin")
+            total(name) - total(name, discounted) * lost for name in ("revenue", "margin")
         )
+    overall = {
+        "forgone_revenue": (total("full_revenue") - total("revenue")).cast("double"),
+        "breakeven_ratio": ratio(total("margin", discounted), total(full_margin, discounted)),
+    }
     rows = [
-        {
-            "scenario": scenario,
-            "revenue": revenue.cast("double"),
-            "margin": earned.cast("double"),
-            "forgone_revenue": (total("full_amount") - total("line_amount")).cast("double"),
-            "breakeven_ratio": ratio(total("margin", discounted), total(full_margin, discounted)),
-        }
+        {"scenario": scenario, "revenue": revenue.cast("double"), "margin": earned.cast("double"), **overall}
         for scenario, (revenue, earned) in scenarios.items()
     ]
-    return lines.select(as_rows(*rows))
+    return sales.select(as_rows(*rows))
 
 
 def discount_response_fit(spark: SparkSession, data: ShopData, min_lines: int = 30) -> DataFrame:
@@ -120,3 +116,13 @@ def discount_response_fit(spark: SparkSession, data: ShopData, min_lines: int =
         (F.min("discount") < F.max("discount")).alias("discount_varies"),
     )
     return fits.where((F.col("lines") >= min_lines) & F.col("discount_varies")).drop("discount_varies")
+
+
+def _sales_by_price(shop: Shop) -> DataFrame:
+    """Net lines counted per product, price and discount, so that costs and amounts are worked out once."""
+    sold = shop.lines(net=True).groupBy("product_id", "unit_price", "discount")
+    counted = sold.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    revenue = amount("units", "unit_price", "discount")
+    return shop.with_product(counted, "cost").withColumns(
+        {"revenue": revenue, "margin": margin(revenue, "units", "cost")}
+    )

@@ -10,7 +10,7 @@ from tillwise.functions.bands import quantile_band
 from tillwise.functions.columns import is_true, total
 from tillwise.functions.money import amount, doubles, exact, hundredths
 from tillwise.functions.ratios import comparable_ratio, ratio
-from tillwise.operators.percentiles import histogram, percentile
+from tillwise.operators.percentiles import percentile_per_group
 from tillwise.operators.ranking import average_rank, top_rows
 from tillwise.operators.reshape import ensure_row
 from tillwise.shop import Shop, ShopData
@@ -60,8 +60,7 @@ def price_anomaly_diagnosis(spark: SparkSession, data: ShopData, fix_first: int
     shop = Shop.of(spark, data)
     products = _classified_products(shop)
     traded = shop.lines(net=False).select("product_id", hundredths("unit_price").alias("cents"))
-    price_points = histogram(traded, "cents", F.lit(1), within=["product_id"])
-    medians = price_points.groupBy("product_id").agg(percentile("cents", 50).alias("median_cents"))
+    medians = percentile_per_group(traded, "product_id", "cents", 50).toDF("product_id", "median_cents")
     faulty = products.where(F.col("anomaly") != "normal")
     priorities = top_rows(faulty, [F.desc("cost"), "product_id"], fix_first).select("product_id", "position")
     diagnosed = products.join(medians, "product_id", "left").join(priorities, "product_id", "left")

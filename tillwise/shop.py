@@ -13,17 +13,22 @@ from tillwise.functions.demographics import age_in, standard_gender
 from tillwise.functions.money import margin
 from tillwise.functions.text import parse_price, trimmed
 from tillwise.operators.aggregates import earliest
-from tillwise.operators.joins import lookup, skew_join
+from tillwise.operators.baskets import pack_baskets
+from tillwise.operators.joins import lookup
+from tillwise.operators.skew import KeySplit, split_by_key
 from tillwise.period import FIRST_HALF_2024, Period
 from tillwise.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_LOGS, Source
 from tillwise.sources.tables import locate, read_source
 
+BASKET_TRAITS = ("customer_id", "month")
+
 
 @dataclass(frozen=True, eq=False)
 class Shop:
     """Where the raw tables are and which period to report on.
 
     A table is taken from ``tables``, by name, as a path or a DataFrame; otherwise from ``data_dir``.
+    The sales views clean the raw tables each time. To run many reports, see :meth:`with_ledger`.
     """
 
     spark: SparkSession
@@ -36,7 +41,15 @@ class Shop:
         """The shop itself, or the shop whose tables lie in the folder ``data``."""
         return data if isinstance(data, Shop) else Shop(spark, os.fspath(data))
 
+    def with_ledger(self, lines: DataFrame, totals: DataFrame | None = None) -> "LedgerShop":
+        """The same shop with its sales views served from a finished ledger, which spares the cleaning.
+
+        ``totals`` are that ledger's :meth:`orders` with margins, if they are stored as well.
+        """
+        return LedgerShop(self.spark, self.data_dir, self.tables, self.period, ledger=lines, totals=totals)
+
     def location(self, source: Source) -> str | DataFrame:
+        """The path of a raw table, or the DataFrame that stands for it."""
         if source.name in self.tables:
             return self.tables[source.name]
         if self.data_dir is None:
@@ -84,16 +97,15 @@ class Shop:
 
     def lines(self, *, net: bool) -> DataFrame:
         """The sales ledger: one row per priced line of the period; net lines only, or all."""
-        return self._with_headers(net, ledger.priced_lines).select(*ledger.LEDGER_TYPES)
+        lines = self._lines_by_order().transform(ledger.priced_lines)
+        return lines.join(self.headers(net=net)).select(*ledger.LEDGER_TYPES)
 
     def orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
         """One row per order in the ledger: its header and the totals of its lines."""
-
-        def totals(items: DataFrame) -> DataFrame:
-            lines = ledger.priced_lines(items)
-            return ledger.order_totals(self.with_margin(lines) if with_margin else lines)
-
-        return self._with_headers(net, totals)
+        lines = self._lines_by_order().transform(ledger.priced_lines)
+        if with_margin:
+            lines = lines.transform(self.with_margin)
+        return lines.transform(ledger.order_totals).join(self.headers(net=net))
 
     def order_categories(self, *, net: bool) -> DataFrame:
         """:meth:`orders` with margins, split into one row per ``category``, which may be null."""
@@ -101,15 +113,15 @@ class Shop:
         def totals(items: DataFrame) -> DataFrame:
             return ledger.order_totals(self.with_margin(ledger.priced_lines(items), "category"), "category")
 
-        return self._with_headers(net, totals)
-
-    def order_products(self, *, net: bool) -> DataFrame:
-        """:meth:`orders`, split into one row per product that they hold."""
+        return self._lines_by_order().transform(totals).join(self.headers(net=net))
 
-        def totals(items: DataFrame) -> DataFrame:
-            return ledger.order_totals(ledger.priced_lines(items), "product_id")
+    def baskets(self, item: str = "product_id") -> DataFrame:
+        """Net orders with the distinct ``items`` that they hold, in the layout of ``pack_baskets``.
 
-        return self._with_headers(net, totals)
+        ``item`` is ``product_id`` or another column of the product master, such as ``category``.
+        """
+        headers = self.headers(net=True).select("order_id", *BASKET_TRAITS)
+        return pack_baskets(self._with_item(self._lines_by_order(), item), item).join(headers)
 
     def customer_orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
         """:meth:`orders` without those of guests."""
@@ -131,9 +143,43 @@ class Shop:
             *[F.sum(name).alias(name) for name in ("margin", "uncosted_lines") if with_margin],
         )
 
-    def _with_headers(self, net: bool, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Clean the raw lines within their orders and join the headers, shuffling each table once."""
-        return skew_join(self.raw(ORDER_ITEMS), self.headers(net=net), ["order_id"], prepare=prepare)
+    def _lines_by_order(self) -> KeySplit:
+        """The raw priced lines, laid out so that cleaning them and joining the headers is one shuffle."""
+        return split_by_key(self.raw(ORDER_ITEMS).where(ledger.has_price()), "order_id")
+
+    def _with_item(self, lines: KeySplit, item: str) -> KeySplit:
+        return lines if item == "product_id" else lines.transform(lambda rows: self.with_product(rows, item))
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class LedgerShop(Shop):
+    """A shop whose sales views read the months of its period from a finished ledger."""
+
+    ledger: DataFrame
+    totals: DataFrame | None = None
+
+    def lines(self, *, net: bool) -> DataFrame:
+        return self._of_period(self.ledger, net)
+
+    def orders(self, *, net: bool, with_margin: bool = False) -> DataFrame:
+        if self.totals is not None:
+            return self._of_period(self.totals, net)
+        lines = self.lines(net=net)
+        return ledger.orders_in(self.with_margin(lines) if with_margin else lines)
+
+    def ledger_headers(self, *, net: bool) -> DataFrame:
+        return self.orders(net=net).select(ledger.HEADER_COLUMNS)
+
+    def order_categories(self, *, net: bool) -> DataFrame:
+        return ledger.orders_in(self.with_margin(self.lines(net=net), "category"), "category")
+
+    def baskets(self, item: str = "product_id") -> DataFrame:
+        lines = self._with_item(split_by_key(self.lines(net=True), "order_id"), item)
+        return pack_baskets(lines, item, *BASKET_TRAITS).rows()
+
+    def _of_period(self, sales: DataFrame, net: bool) -> DataFrame:
+        dated = sales.where(F.col("month").between(self.period.start, self.period.last_month))
+        return dated.where("is_net") if net else dated
 
 
 ShopData = Shop | str | os.PathLike

@@ -11,6 +11,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_path(spark, path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path).isDirectory(_path(spark, path))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

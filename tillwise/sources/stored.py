@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillwise.sources import files
 
 _COMMITTED_VERSION = re.compile(r"(?P<folder>.*/version=v(?P<number>\d+)_\w+)/_SUCCESS")
+_ALWAYS_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class StoredTable:
         if number in versions:
             return self._scan([versions[number]], self.schema or rows.schema)
         folder = f"{self.path}/version=v{number:08d}_{uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.options(**_ALWAYS_MARK_SUCCESS).partitionBy(*self.partition_by).parquet(folder)
         return self._scan([folder], self.schema or rows.schema)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -18,9 +18,13 @@ def locate(spark: SparkSession, data_dir: str, source: Source) -> str:
     return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
 
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(".csv")
+
+
 def read_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """A raw table from a file or a folder of files; CSV if the path ends in ``.csv``, else Parquet."""
-    if path.rstrip("/").endswith(".csv"):
+    if is_csv(path):
         return _read_csv(spark, path, source)
     return spark.read.schema(source.schema).parquet(path)
 

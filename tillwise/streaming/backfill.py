@@ -1,14 +1,17 @@
-"""Running a streaming job over the history in the shop's stored tables."""
+"""Feeding a streaming job from the shop's tables: with their history, and then with whatever arrives."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.checks import check
 from tillwise.functions.bands import edges_below
 from tillwise.sources import files
 from tillwise.sources.schemas import Source
 from tillwise.sources.stored import StoredTable
+from tillwise.sources.tables import is_csv
 from tillwise.streaming.job import StreamJob, read_stream
 
 BATCHES = 3
@@ -17,35 +20,56 @@ BATCHES = 3
 def backfill(job: StreamJob, batches: int = BATCHES) -> DataFrame:
     """Feed the job its whole source tables in about ``batches`` batches and return its result.
 
-    Tables of many files are streamed where they lie. A table in a single file, or one that the job needs
-    in arrival order, is first cut into ranges of its key. Run again on the same ``out_dir``, a backfill
-    carries on where it stopped.
+    Folders of Parquet files are streamed where they lie, so a later run on the same ``out_dir`` takes just
+    the new files. Any other table, or one that the job needs in arrival order, is copied once into ranges
+    of its key and replayed from there. Either way, a stopped backfill carries on where it was.
     """
-    streams = [_stream_in_place(job, source, batches) for source in job.sources]
-    if job.needs_arrival_order or any(stream is None for stream in streams):
+    if job.needs_arrival_order or not _reads_folders(job):
         _replay_in_key_order(job, batches)
     else:
-        job.catch_up(*streams)
+        job.catch_up(*_streams_in_place(job, batches))
     return job.result()
 
 
-def _stream_in_place(job: StreamJob, source: Source, batches: int) -> DataFrame | None:
-    location = job.shop.location(source)
-    if isinstance(location, DataFrame):
-        return None
-    count = sum(path.endswith(".parquet") for path in job.shop.raw(source).inputFiles())
-    return read_stream(job.shop.spark, location, source, math.ceil(count / batches)) if count > 1 else None
+def follow(job: StreamJob, every: str) -> StreamingQuery:
+    """Keep the job running on the folders of the shop's tables, with a batch ``every`` "5 minutes" or so."""
+    check(_reads_folders(job), "only folders of Parquet files can be followed")
+    return job.start(*_streams_in_place(job), processingTime=every)
+
+
+def _reads_folders(job: StreamJob) -> bool:
+    locations = [job.shop.location(source) for source in job.sources]
+    return all(
+        isinstance(path, str) and not is_csv(path) and files.is_folder(job.shop.spark, path)
+        for path in locations
+    )
+
+
+def _streams_in_place(job: StreamJob, batches: int | None = None) -> list[DataFrame]:
+    shop = job.shop
+    was_replayed = files.exists(shop.spark, f"{job.out_dir}/waiting")
+    check(not was_replayed, f"{job.out_dir} was filled from a copy; the original files would count twice")
+    streams = []
+    for source in job.sources:
+        files_per_batch = batches and math.ceil(len(shop.raw(source).inputFiles()) / batches)
+        streams.append(read_stream(shop.spark, shop.location(source), source, files_per_batch))
+    return streams
 
 
 def _replay_in_key_order(job: StreamJob, batches: int) -> None:
+    """Move the pieces into the job's inboxes one at a time, each once the one before it is stored."""
     spark = job.shop.spark
     inboxes = {source: f"{job.out_dir}/inbox/{source.name}" for source in job.sources}
     waiting = {source: _cut_into_pieces(job, source, batches) for source in job.sources}
-    for piece in range(batches):
-        for source, inbox in inboxes.items():
-            for folder in files.find(spark, waiting[source], f"piece={piece}"):
-                files.publish(spark, folder, f"{inbox}/{piece}")
-        job.catch_up(*[read_stream(spark, f"{inbox}/*", source) for source, inbox in inboxes.items()])
+    query = job.start(*[read_stream(spark, f"{inbox}/*", source) for source, inbox in inboxes.items()])
+    try:
+        for piece in range(batches):
+            for source, inbox in inboxes.items():
+                for folder in files.find(spark, waiting[source], f"piece={piece}"):
+                    files.publish(spark, folder, f"{inbox}/{piece}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def _cut_into_pieces(job: StreamJob, source: Source, count: int) -> str:

@@ -9,7 +9,7 @@ from tillwise.operators.stacking import occurrences
 from tillwise.plans.engagement import InterestScore, daily_active_customers
 from tillwise.shop import Shop, ShopData, with_event_date, without_guests
 from tillwise.sources.schemas import FUNNEL_STAGES
-from tillwise.streaming.backfill import backfill
+from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, add_to_totals, replace_rows
 
@@ -17,11 +17,11 @@ GRACE_DAYS = 7
 
 
 def stream_daily_active_customers(
-    spark: SparkSession, data: ShopData, out_dir: str | None = None
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Exact daily active customers, built up batch by batch and checked against the whole log."""
     shop = Shop.of(spark, data)
-    streamed = backfill(DailyActiveCustomers(shop, out_dir))
+    streamed = backfill(DailyActiveCustomers(shop, out_dir), batches)
     compared = occurrences(streamed=streamed, whole_log=daily_active_customers(spark, shop))
     differences = compared.where(F.col("streamed") != F.col("whole_log"))
     check(differences.isEmpty(), "the streamed active customers differ from a count over the whole log")
@@ -29,15 +29,21 @@ def stream_daily_active_customers(
 
 
 def stream_settled_active_customers(
-    spark: SparkSession, data: ShopData, out_dir: str | None = None, grace_days: int = GRACE_DAYS
+    spark: SparkSession,
+    data: ShopData,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Daily active customers, published once per day when its ``grace_days`` for late events are over."""
-    return backfill(SettledActiveCustomers(Shop.of(spark, data), out_dir, grace_days))
+    return backfill(SettledActiveCustomers(Shop.of(spark, data), out_dir, grace_days), batches)
 
 
-def stream_interest_scores(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+def stream_interest_scores(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """A stored table of event counts and interest scores per product, updated batch by batch."""
-    return backfill(InterestScores(Shop.of(spark, data), out_dir))
+    return backfill(InterestScores(Shop.of(spark, data), out_dir), batches)
 
 
 class DailyActiveCustomers(StreamJob):

@@ -8,7 +8,7 @@ from tillwise.operators.running import distinct_with_running_max
 from tillwise.shop import Shop, ShopData, with_event_date
 from tillwise.sources.schemas import WEB_LOGS
 from tillwise.sources.workspace import cached
-from tillwise.streaming.backfill import backfill
+from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable
 
@@ -17,14 +17,22 @@ ALLOWED_LAG_SECONDS = 3600
 _EVENT_SCHEMA = f"{WEB_LOGS.ddl}, event_date date"
 
 
-def stream_log_landing(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+def stream_log_landing(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Land the web log in a table split by event date, each event once, and summarise it by day."""
-    return backfill(LogLanding(Shop.of(spark, data), out_dir))
+    return backfill(LogLanding(Shop.of(spark, data), out_dir), batches)
 
 
-def stream_late_log_audit(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+def stream_late_log_audit(
+    spark: SparkSession,
+    data: ShopData,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    allowed_lag: int = ALLOWED_LAG_SECONDS,
+) -> DataFrame:
     """Set aside events that arrive over an hour late, and show what each day's figures lose by it."""
-    return backfill(LateLogAudit(Shop.of(spark, data), out_dir))
+    return backfill(LateLogAudit(Shop.of(spark, data), out_dir, allowed_lag), batches)
 
 
 class LogLanding(StreamJob):

@@ -9,7 +9,7 @@ from tillwise.functions.clock import shop_time
 from tillwise.functions.columns import is_true
 from tillwise.operators.joins import skew_join
 from tillwise.shop import Shop, ShopData, with_event_date, without_guests
-from tillwise.streaming.backfill import backfill
+from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, dates_in, standing_rows
 
@@ -19,9 +19,11 @@ _EVENT_SCHEMA = f"{_IDS}, event_time timestamp_ntz, event_type string, event_dat
 _NOTICE_SCHEMA = f"{_IDS}, cart_time timestamp_ntz, remind_at timestamp_ntz, event_date date, change bigint"
 
 
-def stream_cart_reminders(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+def stream_cart_reminders(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """A reminder for each cart event whose customer buys nothing in the following 24 hours."""
-    return backfill(CartReminders(Shop.of(spark, data), out_dir))
+    return backfill(CartReminders(Shop.of(spark, data), out_dir), batches)
 
 
 class CartReminders(StreamJob):

@@ -15,21 +15,27 @@ from tillwise.operators.stacking import stack
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS, WEB_LOGS
 from tillwise.sources.workspace import cached
-from tillwise.streaming.backfill import backfill
+from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, add_to_totals, dates_in, replace_rows
 
 WINDOW_WEEKS = 4
 
+_SIGHTING_SCHEMA = "customer_id bigint, order_date date, logged boolean, order_id bigint"
 
-def stream_four_week_revenue(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+
+def stream_four_week_revenue(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Net revenue over four-week windows that start every Monday, updated as order lines arrive."""
-    return backfill(FourWeekRevenue(Shop.of(spark, data), out_dir))
+    return backfill(FourWeekRevenue(Shop.of(spark, data), out_dir), batches)
 
 
-def stream_order_log_match(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+def stream_order_log_match(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Per day, how many net web orders have a logged purchase by the same customer on that day."""
-    return backfill(OrderLogMatch(Shop.of(spark, data), out_dir))
+    return backfill(OrderLogMatch(Shop.of(spark, data), out_dir), batches)
 
 
 class FourWeekRevenue(StreamJob):
@@ -80,24 +86,28 @@ class OrderLogMatch(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        sightings = self.table("sightings", "customer_id bigint, order_id bigint, order_date date")
-        self.sightings = DatedTable(sightings, "order_date")
+        self.sightings = DatedTable(self.table("sightings", _SIGHTING_SCHEMA), "order_date")
         self.days = self.table("days", "order_date date, orders bigint, matched_orders bigint")
 
     def prepare(self, orders: DataFrame, logs: DataFrame) -> DataFrame:
-        """One stream of both sides, in which a logged purchase is a row without an ``order_id``."""
+        """One stream of both sides, in which a logged purchase is a ``logged`` row with order 0."""
         headers = dated_headers(orders, self.shop.period)
         web_orders = headers.where(F.col("is_net") & (F.col("channel") == "web"))
         both = without_guests(stack([web_orders, logs.where(F.col("event_type") == "purchase")]))
         day = F.to_date(F.coalesce("order_time", "event_time"))
-        return both.select("customer_id", "order_id", day.alias("order_date"))
+        return both.select(
+            "customer_id",
+            day.alias("order_date"),
+            F.isnull("order_id").alias("logged"),
+            F.zeroifnull("order_id").alias("order_id"),
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         touched = dates_in(self.sightings.append_unseen(batch, batch.columns, batch_id), "order_date")
         days = (
             self.sightings.on(touched, before=batch_id + 1)
             .groupBy("order_date", "customer_id")
-            .agg(F.count("order_id").alias("orders"), F.bool_or(F.isnull("order_id")).alias("logged"))
+            .agg(F.count_if(~F.col("logged")).alias("orders"), F.bool_or("logged").alias("logged"))
             .groupBy("order_date")
             .agg(total("orders").alias("orders"), total("orders", F.col("logged")).alias("matched_orders"))
         )

@@ -51,12 +51,15 @@ class DatedTable:
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Append the rows whose keys are new, once each, and return them.
 
-        Rows with equal keys must be copies, so that they share a date. Null keys are equal.
+        Keys must not be null, and rows with equal keys must be copies, so that they share a date. Earlier
+        rows are read only on the batch's dates and within the range of its first key.
         """
-        unseen = rows.distinct()
+        unseen = rows.dropDuplicates(list(keys))
         if batch_id > 0:
-            seen = self.on(dates_in(rows, self.day), before=batch_id)
-            unseen = unseen.join(seen, [unseen[key].eqNullSafe(seen[key]) for key in keys], "left_anti")
+            spans = rows.groupBy(self.day).agg(F.min(keys[0]).alias("low"), F.max(keys[0]).alias("high"))
+            days, low, high = spans.agg(F.collect_list(self.day), F.min("low"), F.max("high")).first()
+            seen = self.on(days, before=batch_id).where(F.col(keys[0]).between(low, high))
+            unseen = unseen.join(seen, list(keys), "left_anti").select(rows.columns)
         return self.append(unseen, batch_id)
 
     def append_changes(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
@@ -71,7 +74,8 @@ def standing_rows(changes: DataFrame) -> DataFrame:
 
 
 def dates_in(rows: DataFrame, column: str) -> set[date]:
-    return set(rows.agg(F.collect_set(column)).first()[0])
+    """The distinct values of a date column, whose number the calendar bounds."""
+    return {row[column] for row in rows.select(column).distinct().collect()}
 
 
 def add_to_totals(table: StoredTable, amounts: DataFrame, key: str, batch_id: int) -> None:

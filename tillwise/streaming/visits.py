@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import cached
-from tillwise.streaming.backfill import backfill
+from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, standing_rows
 
@@ -19,9 +19,11 @@ _CHANGE_SCHEMA = """customer_id bigint, visit_start timestamp_ntz, visit_end tim
     viewed boolean, carted boolean, purchased boolean, end_date date, change bigint"""
 
 
-def stream_visit_funnel(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
+def stream_visit_funnel(
+    spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Every customer's visits, open ones included, with the funnel stages that each reaches."""
-    return backfill(VisitFunnel(Shop.of(spark, data), out_dir))
+    return backfill(VisitFunnel(Shop.of(spark, data), out_dir), batches)
 
 
 class VisitFunnel(StreamJob):
