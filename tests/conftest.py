@@ -17,8 +17,10 @@ from tillwise.sources.stored import StoredTable
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
-    # A zone with daylight saving time, to show that no result depends on the session's zone.
     settings = {
+        # A join that lost its condition fails the test instead of passing on these few rows.
+        "spark.sql.crossJoin.enabled": "false",
+        # A zone with daylight saving time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",

@@ -16,7 +16,7 @@ from tillwise import Period
 from tillwise.functions import clock, text
 from tillwise.functions.bands import Bands, quantile_band
 from tillwise.functions.demographics import AGE_GROUPS, standard_gender
-from tillwise.functions.money import MONEY, amount, margin
+from tillwise.functions.money import MONEY, amount, margin, total_value, unit_value
 from tillwise.functions.ratios import comparable_ratio, ratio, rounded_ratio
 
 QUANTITIES, CENTS, PERCENTS = st.integers(-5, 2**31 - 1), st.integers(0, 10**14), st.integers(-5, 110)
@@ -70,6 +70,14 @@ def test_line_amounts_are_exact(spark, lines):
     assert [Fraction(value) for value in found] == [Fraction(q * c * (100 - d), 10_000) for q, c, d in lines]
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(QUANTITIES, st.integers(-500, 10**9), PERCENTS), min_size=50, max_size=200))
+def test_summed_amounts_are_exact(spark, lines):
+    rows = [(quantity, cents / 100, percent / 100) for quantity, cents, percent in lines] + [(1, None, 0.0)]
+    [found] = evaluate(spark, total_value("q", unit_value("p", "d")), "q int, p double, d double", rows)
+    assert Fraction(found) == sum(Fraction(q * c * (100 - d), 10_000) for q, c, d in lines)
+
+
 def test_no_margin_is_claimed_without_a_cost(spark):
     cases = {0.1: Decimal("0.6"), 0.5: Decimal("-0.6"), None: 0}
     assert_maps(spark, margin(amount(F.lit(3), F.lit(0.3)), F.lit(3), "cost"), "cost double", cases)

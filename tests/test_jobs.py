@@ -171,7 +171,7 @@ def test_a_month_outside_the_period_is_refused(spark, empty_dir):
 
 
 def test_a_stopped_review_makes_only_what_is_missing(spark, awkward_dir, tmp_path, stop_before_writing):
-    assert review.half_year_review_run(spark, awkward_dir, str(tmp_path), ["segments"]).count() == 3
+    assert review.half_year_review_run(spark, awkward_dir, str(tmp_path), "segments").count() == 3
     stop_before_writing("ltv_distribution")
     with pytest.raises(InterruptedError):
         review.half_year_review_run(spark, awkward_dir, str(tmp_path))

@@ -1,7 +1,7 @@
 """Exact money arithmetic.
 
 Prices, costs and discounts arrive as doubles that stand for decimals with at most two places. They are
-turned into decimals before anything is summed, so totals, ties and band edges do not depend on how
+turned into exact numbers before anything is summed, so totals, ties and band edges do not depend on how
 Spark happens to partition the rows. Reports cast to double once, at the end.
 """
 
@@ -10,21 +10,39 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import ColumnOrName, column
+from tillwise.functions.columns import ColumnOrName, column, total
 
 MONEY = "decimal(38,4)"
 
+_PARTS_PER_WON = 10_000
+_PART = 1 / Decimal(_PARTS_PER_WON)
+
 
 def hundredths(value: ColumnOrName) -> Column:
     """A two-place double as a whole number of hundredths; much cheaper than a cast to decimal."""
     return F.rint(column(value) * 100).cast("long")
 
 
+def unit_value(price: ColumnOrName, discount: ColumnOrName | None = None) -> Column:
+    """``price * (1 - discount)`` as a whole number of ten-thousandths."""
+    return hundredths(price) * (100 if discount is None else 100 - hundredths(discount))
+
+
 def amount(quantity: ColumnOrName, price: ColumnOrName, discount: ColumnOrName | None = None) -> Column:
     """``quantity * price * (1 - discount)`` as exact money."""
-    percent_paid = F.lit(100) if discount is None else 100 - hundredths(discount)
-    paid_units = (column(quantity).cast("long") * percent_paid).cast("decimal(16,0)")
-    return (hundredths(price).cast("decimal(17,0)") * paid_units * F.lit(Decimal("0.0001"))).cast(MONEY)
+    parts = unit_value(price, discount).cast("decimal(19,0)") * column(quantity).cast("decimal(16,0)")
+    return (parts * _PART).cast(MONEY)
+
+
+def total_value(quantity: ColumnOrName, unit: Column) -> Column:
+    """Aggregate: the sum of ``quantity`` times a :func:`unit_value`, as exact money; 0 if there is none.
+
+    Whole won and their fractions are summed apart. That keeps the work per row in 64-bit integers, which
+    are much faster than decimals and still hold 9 * 10^18 won.
+    """
+    won = total(F.call_function("div", unit, F.lit(_PARTS_PER_WON)) * column(quantity))
+    parts = total(unit % _PARTS_PER_WON * column(quantity))
+    return (won + parts * _PART).cast(MONEY)
 
 
 def exact(price: ColumnOrName) -> Column:

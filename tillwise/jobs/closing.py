@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total
 from tillwise.jobs.ledger_build import StoredLedger
-from tillwise.ledger import orders_in
+from tillwise.ledger import orders_in, summed_amount
 from tillwise.operators.joins import having_key, lacking_key
 from tillwise.operators.reshape import as_rows
 from tillwise.operators.stacking import stack_tagged
@@ -22,8 +22,9 @@ from tillwise.sources.workspace import materialize, scratch_path
 def csv_revenue_close(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """From delivered order and line files to a stored ledger and its monthly reconciliation.
 
-    Broken lines go to quarantine, and of several versions of a record the last one counts. The rows
-    lost on intake and in cleaning are stored beside the ledger.
+    One row per month with sales, for closing the books when the files are all there is. Broken lines go to
+    quarantine, and of several versions of a record the last one counts. The rows lost on intake and in
+    cleaning are stored beside the ledger.
     """
     shop = Shop.of(spark, data)
     out_dir = out_dir or scratch_path(spark, "close")
@@ -40,8 +41,9 @@ def csv_revenue_close(spark: SparkSession, data: ShopData, out_dir: str | None =
 def revenue_restatement(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """Apply late orders, late lines and corrections to a stored ledger, and show how net revenue moves.
 
-    The ledger's first version stays as booked. Every run derives the next version from that one and all
-    deliveries so far, so no change can be applied twice.
+    One row per month, with net revenue and orders as booked and as restated. The ledger's first version
+    stays as booked. Every run derives the next version from that one and all deliveries so far, so no
+    change can be applied twice.
     """
     shop = Shop.of(spark, data)
     out_dir = out_dir or scratch_path(spark, "restatement")
@@ -56,7 +58,7 @@ def revenue_restatement(spark: SparkSession, data: ShopData, out_dir: str | None
         stack_tagged(states, "state")
         .where("is_net")
         .groupBy("state", "month", "order_id")
-        .agg(F.sum("line_amount").alias("amount"))
+        .agg(summed_amount().alias("amount"))
     )
     slices = {state: F.col("state") == state for state in states}
     return net_orders.groupBy("month").agg(

@@ -13,7 +13,11 @@ from tillwise.sources.workspace import scratch_path
 
 
 def web_log_csv_load(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
-    """Store the delivered web log files as a typed table, repeats included, and quarantine broken lines."""
+    """Store the delivered web log files as a typed table, repeats included, and quarantine broken lines.
+
+    One row per accepted line, with the file that it came from. The quarantine gives each rejected line's
+    place, text and fault, so that its sender can correct it.
+    """
     out_dir = out_dir or scratch_path(spark, "web-logs")
     delivery = read_feed(Shop.of(spark, data).raw(EXPORT_LINES), WEB_LOGS)
     delivery.quarantine(out_dir)
@@ -35,7 +39,10 @@ def customer_export_union(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def customer_export_common_columns(spark: SparkSession, data: ShopData) -> DataFrame:
-    """:func:`customer_export_union` with only the columns that every file has."""
+    """:func:`customer_export_union` with only the columns that every file has.
+
+    For uses in which a null must mean an empty field, and never a column that a file left out.
+    """
     shop = Shop.of(spark, data)
     layouts = file_layouts(shop.raw(EXPORT_LINES), CUSTOMERS)
     lacking = layouts.agg(*[F.count_if(F.isnull(name)).alias(name) for name in CUSTOMERS.columns]).first()

@@ -33,7 +33,8 @@ def monthly_marketing_report(
 ) -> DataFrame:
     """Run :func:`monthly_marketing_metrics` and save one CSV file per month.
 
-    Saving checks the figures first, then puts each month's file in place whole, replacing only that one.
+    One row per month, or only that of ``month`` (``yyyy-MM``). Saving checks the figures first, then puts
+    each month's file in place whole, replacing only that one.
     """
     report = monthly_marketing_metrics(spark, data, month)
     if save:

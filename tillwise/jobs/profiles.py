@@ -11,7 +11,11 @@ from tillwise.sources.workspace import scratch_path
 
 
 def customer_profile_mart(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
-    """Store one row per customer known from the master, net orders or the site, replacing the last run's."""
+    """Store one row per customer known from the master, net orders or the site, replacing the last run's.
+
+    For targeting without further joins: age, net orders, revenue and margin, first channel, recency, the
+    category on most of their lines, and their sessions and last visit.
+    """
     shop = Shop.of(spark, data)
     master = shop.customers().select("customer_id", F.lit(True).alias("registered"), "age")
     profiles = master.join(_purchase_history(shop), "customer_id", "full").join(

@@ -123,12 +123,17 @@ TOPICS: dict[str, tuple[Report, ...]] = {
 
 
 def half_year_review_run(
-    spark: SparkSession, data: ShopData, out_dir: str | None = None, topics: Iterable[str] = tuple(TOPICS)
+    spark: SparkSession,
+    data: ShopData,
+    out_dir: str | None = None,
+    topics: str | Iterable[str] = tuple(TOPICS),
 ) -> DataFrame:
     """Save every report of the given topics under ``out_dir``, and list them with their row counts.
 
-    A folder holds one review. Run on it again, the job keeps what is complete and makes only the rest.
+    The sales are cleaned once, into a ledger that all reports share. A folder holds one review: run on it
+    again, the job keeps what is complete and makes only the rest, so topics can also be run one by one.
     """
+    topics = [topics] if isinstance(topics, str) else topics
     return Review(Shop.of(spark, data), out_dir or scratch_path(spark, "review")).run(*topics)
 
 

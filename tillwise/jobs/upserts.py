@@ -20,6 +20,7 @@ from tillwise.sources.workspace import scratch_path
 def order_export_upsert(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """Merge delivered order files into the stored order table, which starts from the distinct orders.
 
+    One row per order. The last delivered version replaces the whole row, and broken lines go to quarantine.
     ``change`` tells whether an order is inserted, updated or unchanged compared with that start.
     """
     stored = _upsert(Shop.of(spark, data), ORDERS, _with_change, out_dir or scratch_path(spark, "orders"))
@@ -27,7 +28,11 @@ def order_export_upsert(spark: SparkSession, data: ShopData, out_dir: str | None
 
 
 def product_export_upsert(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
-    """Merge delivered product files into a stored master with trimmed categories and numeric prices."""
+    """Merge delivered product files into a stored master with trimmed categories and numeric prices.
+
+    One row per product; ``source`` tells whether it comes from the master or from a delivery. The last
+    delivered version replaces the whole row, and broken lines go to quarantine.
+    """
     stored = _upsert(Shop.of(spark, data), PRODUCTS, _as_master, out_dir or scratch_path(spark, "products"))
     return stored.select("product_id", "product_name", "category", "list_price", "cost", "source")
 

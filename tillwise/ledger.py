@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.clock import month_of
 from tillwise.functions.columns import is_true, total
-from tillwise.functions.money import MONEY, amount, hundredths
+from tillwise.functions.money import MONEY, amount, hundredths, total_value, unit_value
 from tillwise.functions.ratios import ratio
 from tillwise.functions.text import parse_time
 from tillwise.operators.reshape import as_rows
@@ -46,12 +46,21 @@ def has_price() -> Column:
     return F.col("unit_price").isNotNull()
 
 
+def summed_amount() -> Column:
+    """Aggregate over lines: the sum of their ``line_amount``, without working it out for each of them."""
+    return total_value("quantity", unit_value("unit_price", "discount"))
+
+
+def summed_margin() -> Column:
+    """Aggregate over lines with a ``cost``: amount less cost. A line of unknown cost claims no margin."""
+    return total_value("quantity", unit_value("unit_price", "discount") - unit_value("cost"))
+
+
 def dated_headers(raw_orders: DataFrame, period: Period) -> DataFrame:
     """The headers with a valid time within the period. Copies are still there."""
-    timed = raw_orders.where(_dated_within(period)).withColumn("order_time", parse_time("order_datetime"))
-    return timed.withColumns({"month": month_of("order_time"), "is_net": has_net_status()}).select(
-        HEADER_COLUMNS
-    )
+    order_time = F.col("order_datetime").try_cast("timestamp_ntz")
+    derived = {"order_time": order_time, "month": month_of(order_time), "is_net": has_net_status()}
+    return raw_orders.where(_dated_within(period)).withColumns(derived).select(HEADER_COLUMNS)
 
 
 def priced_lines(raw_items: DataFrame) -> DataFrame:
@@ -121,7 +130,7 @@ def cleaning_losses(raw_orders: DataFrame, raw_items: DataFrame, period: Period)
 
 
 def _order_measures(lines: DataFrame) -> list[Column]:
-    """Aggregates that describe an order by its lines, with ``margin`` if the lines carry one.
+    """Aggregates that describe an order by its lines, with ``margin`` if the lines carry a ``cost``.
 
     ``discount_percent`` is weighted by units, or a plain mean where the units do not add up to any.
     """
@@ -129,12 +138,12 @@ def _order_measures(lines: DataFrame) -> list[Column]:
     weighted_percent = ratio(F.sum(percent * F.col("quantity")), units)
     measures = [
         F.count("*").alias("lines"),
-        F.sum("line_amount").alias("amount"),
+        summed_amount().alias("amount"),
         F.bool_or(F.col("discount") > 0).alias("discounted"),
         F.when(units > 0, weighted_percent).otherwise(F.avg(percent)).alias("discount_percent"),
     ]
-    if "margin" in lines.columns:
-        measures += [F.sum("margin").alias("margin"), F.count_if(F.isnull("cost")).alias("uncosted_lines")]
+    if "cost" in lines.columns:
+        measures += [summed_margin().alias("margin"), F.count_if(F.isnull("cost")).alias("uncosted_lines")]
     return measures
 
 

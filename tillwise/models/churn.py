@@ -23,8 +23,9 @@ SITE_FEATURES = ("days_unseen", "active_days", "recent_active_days", "cart_days"
 def churn_prediction(spark: SparkSession, data: ShopData) -> DataFrame:
     """Each customer's chance of not ordering in the period's last two months, judged from before them.
 
-    A logistic regression on orders and site visits. Held-out customers are scored but not learned from;
-    the model's test measures are logged beside their baselines.
+    One row per customer with an earlier order, beside what really happened. A logistic regression on orders
+    and site visits. Held-out customers are scored but not learned from; the model's test measures are
+    logged beside their baselines.
     """
     scored = _scored_customers(Shop.of(spark, data))
     log_figures("churn prediction", **_test_measures(scored).first().asDict())
@@ -32,7 +33,10 @@ def churn_prediction(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def churn_prediction_quality(spark: SparkSession, data: ShopData) -> DataFrame:
-    """On held-out customers: the model's ROC area against recency's, and its error against a flat rate's."""
+    """On held-out customers: the model's ROC area against recency's, and its error against a flat rate's.
+
+    One row. It tells whether the model is worth more than sorting customers by their last order.
+    """
     return _test_measures(_scored_customers(Shop.of(spark, data)))
 
 

@@ -31,7 +31,10 @@ def early_ltv_prediction(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def early_ltv_prediction_quality(spark: SparkSession, data: ShopData) -> DataFrame:
-    """On held-out customers: the model's mean absolute error against that of adding the mean later margin."""
+    """On held-out customers: the model's mean absolute error against that of adding the mean later margin.
+
+    One row. It tells how far a limit set after 30 days can be trusted.
+    """
     return _test_measures(_scored_customers(Shop.of(spark, data)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import total
 from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio, rounded_ratio
+from tillwise.ledger import summed_amount
 from tillwise.operators.ranking import is_first
 from tillwise.operators.reshape import ensure_row, report_total
 from tillwise.shop import Shop, ShopData
@@ -13,7 +14,11 @@ from tillwise.sources.schemas import CHANNELS, ORDERS, STATUSES
 
 
 def channel_status_rates(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Orders by channel and status, of any date, marking the channel with the highest cancel rate."""
+    """Orders by channel and status, of any date, marking the channel with the highest cancel rate.
+
+    One row per channel, to find where orders fall through. Only headers are read, so orders without lines
+    count too. Orders without a status are left out; an unknown status counts in ``orders`` alone.
+    """
     orders = Shop.of(spark, data).raw(ORDERS).where(F.col("status").isNotNull())
     distinct = orders.select("order_id", "channel", "status").distinct()
     counts = distinct.groupBy("channel").agg(
@@ -27,7 +32,11 @@ def channel_status_rates(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def channel_status_revenue(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Lines, revenue and mean line amount, in whole won, for each channel and order status."""
+    """Lines, revenue and mean line amount, in whole won, for each channel and order status.
+
+    Shows how much money sits in pending, canceled and returned orders. Orders without a status are left
+    out, and amounts are rounded once, half to even.
+    """
     orders = Shop.of(spark, data).orders(net=False).where(F.col("status").isNotNull())
     return orders.groupBy("channel", "status").agg(
         F.sum("lines").alias("lines"),
@@ -37,7 +46,11 @@ def channel_status_revenue(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def channel_summary_report(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Orders, buyers, net revenue, order value and revenue share per channel, marking the best one."""
+    """Orders, buyers, net revenue, order value and revenue share per channel, marking the best one.
+
+    One row per channel: the overview to start a channel review with. A customer counts in every channel
+    that they use, and guests add orders but no customers. Money is in whole won.
+    """
     orders = Shop.of(spark, data).orders(net=True)
     channels = orders.groupBy("channel").agg(
         F.count("*").alias("orders"),
@@ -57,7 +70,11 @@ def channel_summary_report(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def first_channel_repeat_rate(spark: SparkSession, data: ShopData) -> DataFrame:
-    """How many of the customers that each channel wins go on to order again, in any channel."""
+    """How many of the customers that each channel wins go on to order again, in any channel.
+
+    One row per channel of the first net order. A channel with few sales can still be worth its cost if the
+    customers that it brings in stay.
+    """
     buyers = Shop.of(spark, data).buyers()
     channels = buyers.groupBy("first_channel").agg(
         F.count("*").alias("customers"), F.count_if(F.col("frequency") > 1).alias("repeat_customers")
@@ -66,7 +83,11 @@ def first_channel_repeat_rate(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def month_channel_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Net revenue by month with one column per channel; unknown channels share the column ``other``."""
+    """Net revenue by month with one column per channel; unknown channels share the column ``other``.
+
+    One row per month with sales, ready for a stacked chart: empty cells are 0, and a row adds up to the
+    month's net revenue.
+    """
     orders = Shop.of(spark, data).orders(net=True)
     heading = F.when(F.col("channel").isin(*CHANNELS), F.col("channel")).otherwise("other")
     by_heading = orders.withColumn("heading", heading).groupBy("month").pivot("heading", [*CHANNELS, "other"])
@@ -74,10 +95,14 @@ def month_channel_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def category_channel_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Gross revenue by category and channel, with totals and each row's strongest channel."""
+    """Gross revenue by category and channel, with totals and each row's strongest channel.
+
+    One row per category and one marked ``is_total``, to decide what to promote where. Lines without a
+    category are left out. The ``total`` column also includes channels that have no column of their own.
+    """
     shop = Shop.of(spark, data)
     lines = shop.with_product(shop.lines(net=False), "category").dropna(subset=["category"])
-    cells = lines.groupBy("category", "channel").agg(F.sum("line_amount").alias("revenue"))
+    cells = lines.groupBy("category", "channel").agg(summed_amount().alias("revenue"))
     table = cells.rollup("category").agg(
         (F.grouping("category") == 1).alias("is_total"),
         *[total("revenue", F.col("channel") == channel).alias(channel) for channel in CHANNELS],

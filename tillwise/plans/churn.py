@@ -30,8 +30,9 @@ def churn_threshold_sensitivity(
 ) -> DataFrame:
     """The churn rate under several definitions of churn as days of silence.
 
-    To the given thresholds come the 75th and 90th percentile of the gaps between orders. Customers with
-    a single order add no gap but can churn; their number is logged.
+    One row per threshold. A shop has no cancellation that marks churn, so this shows how much the rate
+    depends on the number chosen. To the given thresholds come the 75th and 90th percentile of the gaps
+    between orders. Customers with a single order add no gap but can churn; their number is logged.
     """
     shop = Shop.of(spark, data)
     recency = elapsed_days("last_time", shop_time(shop.period.end))
@@ -52,7 +53,12 @@ def churn_threshold_sensitivity(
 
 
 def repurchase_gap_profile(spark: SparkSession, data: ShopData) -> DataFrame:
-    """The distributions of gaps between orders and of days since the last one, from headers alone."""
+    """The distributions of gaps between orders and of days since the last one, from headers alone.
+
+    Two rows, ``gap_days`` and ``recency_days``, with exact quartiles. The gaps show how long a normal pause
+    lasts, which is what a customer's present silence has to be judged against. Gaps are whole 24-hour
+    periods; recency is in calendar days, so an order on the period's last day gives 1.
+    """
     measures = {"gaps": "gap_days", "customers": "recency_days"}
     counts = _header_silences(Shop.of(spark, data)).withColumnsRenamed(measures)
     values = histogram(
@@ -75,8 +81,9 @@ def repurchase_gap_profile(spark: SparkSession, data: ShopData) -> DataFrame:
 def churn_warning_lines(spark: SparkSession, data: ShopData) -> DataFrame:
     """A warning line and a churn line drawn from the gaps between orders, and who is past each.
 
-    The warning line is the 75th percentile rounded to tens of days and the churn line is the 90th.
-    Customers who ordered in the last 30 days are censored: it is too early to tell for them.
+    One row, which says when to send a reminder and when to write a customer off. The warning line is the
+    75th percentile rounded to tens of days and the churn line is the 90th. Customers who ordered in the
+    last 30 days are censored: it is too early to tell for them.
     """
     silences = materialize(_header_silences(Shop.of(spark, data)))
     p75, p90 = _gap_percentiles(silences, 75, 90)
@@ -102,8 +109,9 @@ def churn_risk_scorecard(
 ) -> DataFrame:
     """Each buyer's churn risk from 0 to 6, flagging valuable customers at high risk as priority.
 
-    Risk falls by up to two points each for a recent order, frequent orders and a visit to the site
-    since the start of the last month. High value is spend of at least the median.
+    One row per customer with net orders: the list that a retention campaign is drawn from. Risk falls by up
+    to two points each for a recent order, frequent orders and a visit to the site since the start of the
+    last month. High value is spend of at least the median.
     """
     scorecard = _scorecard(Shop.of(spark, data), recency_cutoff)
     return scorecard.withColumn("spend", F.col("spend").cast("double"))
@@ -112,7 +120,11 @@ def churn_risk_scorecard(
 def churn_priority_loss(
     spark: SparkSession, data: ShopData, recency_cutoff: int = RECENCY_CUTOFF_DAYS
 ) -> DataFrame:
-    """Customers and spend by risk and value, with a year's revenue lost if the priority group leaves."""
+    """Customers and spend by risk and value, with a year's revenue lost if the priority group leaves.
+
+    Four rows, from :func:`churn_risk_scorecard`. ``annual_loss`` scales the spend of valuable customers at
+    high risk up to twelve months, which is the most that keeping them can be worth.
+    """
     shop = Shop.of(spark, data)
     scorecard = _scorecard(shop, recency_cutoff)
     groups = scorecard.groupBy("high_risk", "high_value").agg(

@@ -16,7 +16,11 @@ from tillwise.sources.workspace import materialize
 
 
 def category_pair_lift(spark: SparkSession, data: ShopData, top: int = 10) -> DataFrame:
-    """The ``top`` category pairs by lift: how much more often they share a net order than by chance."""
+    """The ``top`` category pairs by lift: how much more often they share a net order than by chance.
+
+    Raw counts only repeat which categories are large; a ``lift`` above 1 points to real cross-selling.
+    ``support`` is the pair's share of all net orders.
+    """
     orders = _net_baskets(Shop.of(spark, data), "category")
     all_orders = F.lit(orders.count).cast("decimal(18,0)")
     by_chance = F.col("baskets_a").cast("decimal(18,0)") * F.col("baskets_b")
@@ -32,7 +36,10 @@ def category_pair_lift(spark: SparkSession, data: ShopData, top: int = 10) -> Da
 
 
 def product_bundle_candidates(spark: SparkSession, data: ShopData, top: int = 3) -> DataFrame:
-    """The ``top`` product pairs by the net orders they share, with their names, as bundle proposals."""
+    """The ``top`` product pairs by the net orders they share, with their names, as bundle proposals.
+
+    Counts are exact. Ties go to the smaller product ids, and unlisted products have no name.
+    """
     shop = Shop.of(spark, data)
     columns = ["position", "product_a", "product_b", "pair_orders"]
     bundles = _net_baskets(shop).top_pairs(top).toDF(*columns)

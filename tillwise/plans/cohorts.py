@@ -26,7 +26,8 @@ QUALITY_TOLERANCE = Decimal("0.1")
 def cohort_retention_matrix(spark: SparkSession, data: ShopData) -> DataFrame:
     """The share of each first-purchase cohort that buys in each later month.
 
-    A cell is null where nobody bought; ``observed`` tells that apart from a month still to come.
+    One row per cohort and number of months since joining, to see whether newer customers stay longer. A
+    cell is null where nobody bought; ``observed`` tells that apart from a month still to come.
     """
     shop = Shop.of(spark, data)
     months = customer_months(without_guests(shop.ledger_headers(net=True)))
@@ -43,7 +44,10 @@ def cohort_retention_matrix(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def cohort_retention_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Retention as a triangle, with one row per cohort and one column per month since joining."""
+    """Retention as a triangle, with one row per cohort and one column per month since joining.
+
+    The figures of :func:`cohort_retention_matrix`, laid out for a heat map.
+    """
     shop = Shop.of(spark, data)
     return cohort_triangle(cohort_retention_matrix(spark, shop), "retention", shop.period)
 
@@ -64,9 +68,10 @@ def with_cohort_size(cells: DataFrame) -> DataFrame:
 def second_purchase_conversion(spark: SparkSession, data: ShopData) -> DataFrame:
     """How many new customers order again within 30 days, by traits of their first order.
 
-    The traits are its channel, the category on most of its lines, and whether it had a discount.
-    Customers who first ordered in the last month have not had their 30 days and are left out. Their
-    number and the weakest channel are logged.
+    One row per ``dimension`` and ``value``, to find the kind of first order that wins regular customers.
+    The traits are its channel, the category on most of its lines, and whether it had a discount. Customers
+    who first ordered in the last month have not had their 30 days and are left out. Their number and the
+    weakest channel are logged.
     """
     shop = Shop.of(spark, data)
     parts = without_guests(shop.order_categories(net=True))

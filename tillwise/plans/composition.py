@@ -17,7 +17,11 @@ AOV_TOLERANCE = 1e-12
 
 
 def channel_age_strata(spark: SparkSession, data: ShopData) -> DataFrame:
-    """App and web orders within age bands: each channel's age mix and order value."""
+    """App and web orders within age bands: each channel's age mix and order value.
+
+    One row per channel and band. Compared band by band, the channels no longer differ by who uses them. Net
+    orders of buyers without a known age are left out.
+    """
     strata = _strata(Shop.of(spark, data)).dropna(subset=["age_band"])
     return strata.select("channel", "age_band", "orders", "order_share", "aov")
 
@@ -25,6 +29,7 @@ def channel_age_strata(spark: SparkSession, data: ShopData) -> DataFrame:
 def channel_adjusted_aov(spark: SparkSession, data: ShopData) -> DataFrame:
     """Whether the gap in order value between app and web survives giving the app the web's age mix.
 
+    One row per channel, with the order value as it is (``aov``) and at that mix (``adjusted_aov``).
     ``reversal`` marks Simpson's paradox: the adjustment changes which channel is ahead.
     """
     strata = _strata(Shop.of(spark, data))
@@ -46,7 +51,12 @@ def channel_adjusted_aov(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def channel_raked_aov(spark: SparkSession, data: ShopData, passes: int = RAKING_PASSES) -> DataFrame:
-    """App orders reweighted to the web's mix of age group and city together, and their order value."""
+    """App orders reweighted to the web's mix of age group and city together, and their order value.
+
+    One row per age group and city with app orders, giving the ``weight`` of each; ``raked_aov`` is the
+    overall result. Raking matches the two mixes separately, so it works even where single cells are too
+    thin to compare.
+    """
     traits = ["age_group", "city"]
     buyers = _channel_buyers(Shop.of(spark, data), AGE_GROUPS).withColumnRenamed("age_band", "age_group")
     in_app = F.col("channel") == "app"

@@ -17,7 +17,11 @@ RELATIVE_TOLERANCE = 1e-9
 
 
 def report_consistency_checks(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Net revenue, net orders and repeated rows as each report totals them, and whether they agree."""
+    """Net revenue, net orders and repeated rows as each report totals them, and whether they agree.
+
+    One row per figure and report. Run it after changing a cleaning rule or a source: a row that does not
+    agree points to the report that has drifted from the others.
+    """
     shop = Shop.of(spark, data)
     if not isinstance(shop, LedgerShop):
         shop = shop.with_ledger(materialize(shop.lines(net=False)))

@@ -16,7 +16,8 @@ PEAK_QUANTILE = 0.75
 def weekly_revenue_trend(spark: SparkSession, data: ShopData, weeks: int = 4) -> DataFrame:
     """Net revenue per Monday-to-Sunday week with a moving average over ``weeks`` weeks.
 
-    Growth is judged from the first to the last full average, because single weeks are noisy.
+    One row per week from the first sale to the last, named by its Sunday; a week without sales is 0. Growth
+    is judged from the first to the last full average, because single weeks are noisy.
     """
     orders = Shop.of(spark, data).orders(net=True)
     weekly = orders.groupBy(F.date_add(week_of("order_time"), 6).alias("week_end")).agg(
@@ -36,7 +37,11 @@ def weekly_revenue_trend(spark: SparkSession, data: ShopData, weeks: int = 4) ->
 
 
 def hourly_demand_profile(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Net orders per hour of an average weekday and weekend day, marking the peak hours, for staffing."""
+    """Net orders per hour of an average weekday and weekend day, marking the peak hours, for staffing.
+
+    One row per hour with orders. Averages are over the days that had any order, so closing days do not
+    lower them. An hour is a peak if its orders reach the upper quartile of the hours.
+    """
     orders = Shop.of(spark, data).ledger_headers(net=True)
     day, hour = F.col("order_time").cast("date").alias("day"), F.hour("order_time").alias("hour")
     slots = orders.groupBy(day, hour).count().withColumn("weekend", F.weekday("day") >= SATURDAY)
@@ -54,7 +59,11 @@ def hourly_demand_profile(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def channel_peak_hours(spark: SparkSession, data: ShopData, top: int = 3) -> DataFrame:
-    """Each channel's ``top`` busiest hours among those in which any channel has net orders."""
+    """Each channel's ``top`` busiest hours among those in which any channel has net orders.
+
+    One row per channel and ``position``, to time that channel's staff and campaigns. Ties go to the earlier
+    hour.
+    """
     orders = Shop.of(spark, data).ledger_headers(net=True)
     counted = orders.groupBy("channel", F.hour("order_time").alias("hour")).agg(F.count("*").alias("orders"))
     hours = fill_combinations(counted, ["channel"], "hour").fillna(0, ["orders"])

@@ -20,7 +20,9 @@ SHARE_TOLERANCE = 1e-9
 def age_gender_mix(spark: SparkSession, data: ShopData) -> DataFrame:
     """Registered customers by age group and gender, with their shares in both directions.
 
-    Reading the result fails if the unrounded shares do not add up to 1 in either direction.
+    One row per age group and gender. The two shares answer different questions: how old are the women, and
+    how many of the young are women. Reading the result fails if the unrounded shares do not add up to 1 in
+    either direction.
     """
     customers = _with_age_group(Shop.of(spark, data))
     counts = customers.groupBy("age_group").agg(
@@ -38,7 +40,11 @@ def age_gender_mix(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def customer_age_listing(spark: SparkSession, data: ShopData) -> DataFrame:
-    """All registered customers in one order: age groups from young to old, the oldest first in each."""
+    """All registered customers in one order: age groups from young to old, the oldest first in each.
+
+    ``position`` runs from 1 without gaps, so the list can be paged or cut into mailings. Customers without
+    an age group come last, and ties go to the smaller id.
+    """
     customers = _with_age_group(Shop.of(spark, data)).select("customer_id", "age", "age_group", "gender")
     order = [AGE_GROUPS.number("age").asc_nulls_last(), F.desc_nulls_last("age"), "customer_id"]
     return with_position(customers, order).select("position", *customers.columns)
@@ -59,7 +65,11 @@ def customer_sales_lines(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def category_age_mix(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Which age groups buy each category, by share of its order lines of any status."""
+    """Which age groups buy each category, by share of its order lines of any status.
+
+    One row per category and age group, to aim each category's advertising. Lines count once whatever their
+    quantity; those of buyers without a known age are left out.
+    """
     shop = Shop.of(spark, data)
     lines = shop.with_product(shop.lines(net=False), "category").dropna(subset=["category"])
     purchases = lines.groupBy("customer_id", "category").count()
@@ -73,7 +83,11 @@ def category_age_mix(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def gender_channel_totals(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Gross revenue by gender and channel, with both sets of subtotals and the grand total."""
+    """Gross revenue by gender and channel, with both sets of subtotals and the grand total.
+
+    A subtotal has ``total`` in place of the gender or channel, and ``all_channels`` tells it from a channel
+    of that name. Sales to buyers of unknown gender are left out of every figure.
+    """
     shop = Shop.of(spark, data)
     orders = shop.orders(net=False)
     spend = orders.groupBy("customer_id", "channel").agg(F.sum("amount").alias("revenue"))

@@ -19,7 +19,10 @@ DISCOUNT_BANDS = Bands({"none": 0, "low": 10, "mid": 20, "high": 100}, lowest=0)
 
 
 def discount_band_profit(spark: SparkSession, data: ShopData, bands: Bands = DISCOUNT_BANDS) -> DataFrame:
-    """Units, revenue and margin by depth of discount, marking the band with the lowest margin rate."""
+    """Units, revenue and margin by depth of discount, marking the band with the lowest margin rate.
+
+    One row per band with net sales. It shows at what depth the extra units stop paying for the discount.
+    """
     sales = _sales_by_price(Shop.of(spark, data)).withColumn("band", bands.label(hundredths("discount")))
     profit = (
         sales.dropna(subset=["band"])
@@ -53,7 +56,8 @@ def discount_dependent_products(
 ) -> DataFrame:
     """Products that sold ``min_units`` or more, at least ``min_share`` of them at a discount.
 
-    ``comparable`` tells whether enough was sold at full price to see what the discount achieves.
+    One row per such product: the candidates for a lower list price or for leaving the range. ``comparable``
+    tells whether enough was sold at full price to see what the discount achieves.
     """
     shop = Shop.of(spark, data)
     lines = shop.lines(net=True)
@@ -76,8 +80,9 @@ def discount_erosion_scenarios(
 ) -> DataFrame:
     """Revenue and margin as they were, without discounts, and with fewer discounted units sold.
 
-    ``breakeven_ratio`` is the share of the discounted units that would have to sell at full price to
-    earn the same margin.
+    One row per scenario. Nobody knows how much would have sold at full price, so the rows bracket what the
+    discounts cost: ``keep_80``, for one, assumes 80% of the discounted units. ``breakeven_ratio`` is the
+    share of the discounted units that would have to sell at full price to earn the same margin.
     """
     sales = _sales_by_price(Shop.of(spark, data)).withColumn("full_revenue", amount("units", "unit_price"))
     discounted, full_margin = F.col("discount") > 0, margin("full_revenue", "units", "cost")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import total
 from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio
+from tillwise.ledger import summed_amount
 from tillwise.operators.joins import skew_join
 from tillwise.operators.ranking import rank_measures, top_rows
 from tillwise.shop import Shop, ShopData, without_guests
@@ -43,7 +44,11 @@ class InterestScore:
 
 
 def daily_active_customers(spark: SparkSession, data: ShopData) -> DataFrame:
-    """The exact number of distinct known customers on the site each day."""
+    """The exact number of distinct known customers on the site each day.
+
+    One row per day with a known visitor, over the whole log. Anonymous events cannot be told apart and are
+    left out.
+    """
     events = without_guests(Shop.of(spark, data).events())
     return events.groupBy("event_date").agg(F.count_distinct("customer_id").alias("active_customers"))
 
@@ -55,7 +60,11 @@ def product_interest_ranking(
     recent_factor: float = RECENT_FACTOR,
     top: int = 20,
 ) -> DataFrame:
-    """The ``top`` products by weighted views, carts and purchases, favouring the period's last month."""
+    """The ``top`` products by weighted views, carts and purchases, favouring the period's last month.
+
+    For choosing what to feature. ``weights`` maps event types to points, and events in that calendar month
+    count ``recent_factor`` times. Every log row counts, anonymous and repeated ones too.
+    """
     shop = Shop.of(spark, data)
     scores = InterestScore(shop.period.last_month.month, weights, recent_factor).by_product(shop.events())
     best = top_rows(scores, [F.desc("score"), "product_id"], top)
@@ -67,12 +76,13 @@ def product_interest_ranking(
 def product_interest_vs_revenue(spark: SparkSession, data: ShopData) -> DataFrame:
     """Each product's share of site interest against its share of web revenue.
 
-    A low ``revenue_per_interest`` marks a product that is much viewed but little bought.
+    One row per product that was seen or sold on the web, with both its ranks; ties share their mean rank. A
+    low ``revenue_per_interest`` marks a product that is much viewed but little bought.
     """
     shop = Shop.of(spark, data)
     scores = InterestScore(shop.period.last_month.month).by_product(shop.events())
     web_lines = shop.lines(net=True).where(F.col("channel") == "web")
-    revenue = web_lines.groupBy("product_id").agg(F.sum("line_amount").alias("revenue"))
+    revenue = web_lines.groupBy("product_id").agg(summed_amount().alias("revenue"))
     products = scores.withColumnRenamed("score", "interest").join(revenue, "product_id", "full").fillna(0)
 
     measures = ["interest", "revenue"]

@@ -22,9 +22,10 @@ FIRST_DISCOUNT_BANDS = Bands({"none": 0, "low": 10, "high": 100}, lowest=0)
 def return_experience_effect(spark: SparkSession, data: ShopData, seed: int = 42) -> DataFrame:
     """60-day repurchase after a return, against customers who returned nothing.
 
-    Returners are followed from their first return, the control group from a delivered order picked by a
-    hash of its id and ``seed``. Frequent buyers both return and repurchase more, so the groups are also
-    compared within thirds of earlier activity; stratum 0 is the whole group.
+    One row per ``study_group`` and ``stratum``, to see whether a return drives customers away. Returners
+    are followed from their first return, the control group from a delivered order picked by a hash of its
+    id and ``seed``. Frequent buyers both return and repurchase more, so the groups are also compared within
+    thirds of earlier activity; stratum 0 is the whole group.
     """
     shop = Shop.of(spark, data)
     headers = without_guests(shop.ledger_headers(net=False))
@@ -45,6 +46,7 @@ def discount_first_purchase_effect(
 ) -> DataFrame:
     """90-day repurchase by the depth of the first order's discount.
 
+    One row per band of discount, to see whether a welcome offer wins customers or only bargain hunters.
     ``discount_use`` is the mean share of a repurchaser's later orders that had a discount again.
     """
     orders = followed_new_customers(Shop.of(spark, data), "discount_percent", "discounted")

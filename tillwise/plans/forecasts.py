@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.clock import month_of
 from tillwise.functions.columns import is_true, total
 from tillwise.functions.ratios import comparable_ratio, ratio
+from tillwise.ledger import summed_amount
 from tillwise.operators.reshape import fill_axis, fill_grid, report_total
 from tillwise.operators.stacking import stack_tagged
 from tillwise.shop import Shop, ShopData
@@ -20,9 +21,9 @@ ERROR_TOLERANCE = 1e-12
 def revenue_forecast_backtest(spark: SparkSession, data: ShopData) -> DataFrame:
     """Next month's net revenue by two simple methods, each backtested on the period's last month.
 
-    ``growth`` extends the mean monthly growth of the last three months. ``weekday`` gives every day the
-    mean revenue of its weekday. The one with the smaller backtest error is chosen, ``weekday`` on a
-    tie, and the range spans both forecasts with a tenth to spare.
+    One row per method. ``growth`` extends the mean monthly growth of the last three months. ``weekday``
+    gives every day the mean revenue of its weekday. The one with the smaller backtest error is chosen,
+    ``weekday`` on a tie, and the range spans both forecasts with a tenth to spare.
     """
     shop = Shop.of(spark, data)
     next_month, held_out = shop.period.end, shop.period.last_month
@@ -63,13 +64,13 @@ def revenue_forecast_backtest(spark: SparkSession, data: ShopData) -> DataFrame:
 def category_revenue_forecast(spark: SparkSession, data: ShopData) -> DataFrame:
     """Each category's revenue on every day of next month, from a linear trend and a weekday pattern.
 
-    The least-squares fit has a closed form: the trend pools the covariances within each weekday, and
-    each weekday's line then passes through its own means.
+    One row per category and day, for planning stock. The least-squares fit has a closed form: the trend
+    pools the covariances within each weekday, and each weekday's line then passes through its own means.
     """
     shop = Shop.of(spark, data)
     period = shop.period
     lines = shop.with_product(shop.lines(net=True), "category").dropna(subset=["category"])
-    daily = lines.groupBy("category", _order_day()).agg(F.sum("line_amount").cast("double").alias("revenue"))
+    daily = lines.groupBy("category", _order_day()).agg(summed_amount().cast("double").alias("revenue"))
     calendar = F.sequence(F.lit(period.start), F.lit(period.last_day))
     series = fill_axis(daily, ["category"], "day", calendar).fillna(0, ["revenue"])
 

@@ -25,7 +25,8 @@ def reached(stage: str) -> Column:
 def session_funnel(spark: SparkSession, data: ShopData) -> DataFrame:
     """Sessions that reach view, cart and purchase in any order, and those that buy without a cart.
 
-    A stage does not require the earlier ones, so a rate can exceed 1.
+    One row over the whole log. The lowest rate shows whether product pages or checkout need work. A stage
+    does not require the earlier ones, so a rate can exceed 1.
     """
     events = Shop.of(spark, data).events()
     sessions = events.groupBy("session_id").agg(*[reached(stage).alias(stage) for stage in FUNNEL_STAGES])
@@ -43,7 +44,8 @@ def weekday_hour_conversion(
 ) -> DataFrame:
     """When sessions start and convert, by weekday (0 is Monday) and hour, to time advertising.
 
-    A cell with fewer than ``min_sessions`` shows no rate, because it would be mostly noise.
+    168 rows. The busiest hour and the best-converting hour are both marked, since they often differ. A cell
+    with fewer than ``min_sessions`` shows no rate, because it would be mostly noise.
     """
     events = Shop.of(spark, data).events()
     sessions = events.groupBy("session_id").agg(

@@ -24,6 +24,7 @@ PAYBACK_DAYS = 90
 def customer_ltv_ranking(spark: SparkSession, data: ShopData) -> DataFrame:
     """Each buyer's realised revenue and margin, ranked by revenue, marking the top tenth.
 
+    One row per customer with net orders, registered or not, for picking whom to look after personally.
     Lines of unlisted products have no cost and add no margin; their number is logged.
     """
     buyers = Shop.of(spark, data).buyers(with_margin=True)
@@ -43,7 +44,11 @@ def customer_ltv_ranking(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def ltv_distribution(spark: SparkSession, data: ShopData) -> DataFrame:
-    """How revenue and margin per customer are distributed, and how much the top tenth holds."""
+    """How revenue and margin per customer are distributed, and how much the top tenth holds.
+
+    One row per measure, with exact percentiles. A mean far above the median warns that a few large accounts
+    carry it, and that it is no guide to what a typical new customer is worth.
+    """
     measures = ["revenue", "margin"]
     buyers = Shop.of(spark, data).buyers(with_margin=True).withColumnRenamed("monetary", "revenue")
     ranked = rank_measures(buyers, "customer_id", measures)
@@ -68,7 +73,8 @@ def approx_ltv_percentiles(
 ) -> DataFrame:
     """Sketched percentiles of revenue per customer, by cohort and for ``all``, without a sort.
 
-    An estimate's rank is off by at most ``1 / accuracy`` of its cohort.
+    One row per first-purchase month and percentile, for when :func:`ltv_distribution` costs too much. An
+    estimate's rank is off by at most ``1 / accuracy`` of its cohort.
     """
     buyers = Shop.of(spark, data).buyers()
     members = buyers.withColumn("cohort", F.explode(F.array(month_label("first_time"), F.lit("all"))))
@@ -85,7 +91,11 @@ def approx_ltv_percentiles(
 
 
 def cohort_ltv_curve(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Monthly and cumulative revenue and margin per member of each first-purchase cohort."""
+    """Monthly and cumulative revenue and margin per member of each first-purchase cohort.
+
+    One row per cohort and month with sales. Sums are divided by all who ever joined the cohort, so the
+    cumulative margin shows when the cost of winning a customer is earned back.
+    """
     orders = Shop.of(spark, data).customer_orders(net=True, with_margin=True)
     months = customer_months(orders, F.sum("amount").alias("revenue"), F.sum("margin").alias("margin"))
     measures = ["revenue", "margin"]
@@ -103,7 +113,10 @@ def cohort_ltv_curve(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def cohort_margin_pivot(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Cumulative margin per customer with one row per cohort and one column per month since joining."""
+    """Cumulative margin per customer with one row per cohort and one column per month since joining.
+
+    The figures of :func:`cohort_ltv_curve`, laid out so that cohorts can be compared at the same age.
+    """
     shop = Shop.of(spark, data)
     return cohort_triangle(cohort_ltv_curve(spark, shop), "cumulative_margin", shop.period)
 

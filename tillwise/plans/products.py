@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.bands import quantile_band
 from tillwise.functions.columns import is_true, total
-from tillwise.functions.money import amount, doubles, exact, hundredths
+from tillwise.functions.money import amount, doubles, exact, hundredths, total_value, unit_value
 from tillwise.functions.ratios import comparable_ratio, ratio
 from tillwise.operators.percentiles import percentile_per_group
 from tillwise.operators.ranking import average_rank, top_rows
@@ -25,8 +25,9 @@ def category_portfolio_matrix(
 ) -> DataFrame:
     """Grade categories as expand, keep or reduce from their revenue, margin rate and return rate.
 
-    ``grade_changed`` shows where grading by revenue alone would mislead. The return rate is returned
-    orders over all orders that were not canceled.
+    One row per category with net revenue. Its ranks on the three measures are weighted into a ``score``,
+    and the scores are cut into thirds. ``grade_changed`` shows where grading by revenue alone would
+    mislead. The return rate is returned orders over all orders that were not canceled.
     """
     orders = Shop.of(spark, data).order_categories(net=False).dropna(subset=["category"])
     is_net, status = F.col("is_net"), F.col("status")
@@ -54,8 +55,9 @@ def category_portfolio_matrix(
 def price_anomaly_diagnosis(spark: SparkSession, data: ShopData, fix_first: int = 10) -> DataFrame:
     """Classify every list price, and tell products really sold at a loss from typing errors.
 
-    A loss is real if the median traded price is below cost. ``fix_priority`` numbers the ``fix_first``
-    costliest products whose list price is faulty.
+    One row per listed product, as a work list for whoever keeps the master. A loss is real if the median
+    traded price is below cost. ``fix_priority`` numbers the ``fix_first`` costliest products whose list
+    price is faulty.
     """
     shop = Shop.of(spark, data)
     products = _classified_products(shop)
@@ -80,12 +82,13 @@ def price_anomaly_diagnosis(spark: SparkSession, data: ShopData, fix_first: int
 def price_anomaly_margin_impact(spark: SparkSession, data: ShopData) -> DataFrame:
     """Products by kind of price fault, with their margin at traded prices and at master prices.
 
-    Traded margin is over all lines, before discount. Master margin counts each product once.
+    One row per kind and a ``total``, to show how far a margin read off the master can be trusted. Traded
+    margin is over all lines, before discount. Master margin counts each product once.
     """
     shop = Shop.of(spark, data)
     lines = shop.lines(net=False)
     sales = lines.groupBy("product_id").agg(
-        F.sum(amount("quantity", "unit_price")).alias("sales"), F.sum("quantity").alias("units")
+        total_value("quantity", unit_value("unit_price")).alias("sales"), F.sum("quantity").alias("units")
     )
     products = _classified_products(shop).join(sales, "product_id", "left")
     kinds = products.rollup("anomaly").agg(

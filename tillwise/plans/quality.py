@@ -23,6 +23,7 @@ DICTIONARY_SHARE = 0.1
 def source_quality_checks(spark: SparkSession, data: ShopData) -> DataFrame:
     """Repeats, bad dates, missing values and ids that lead nowhere, counted in all five raw tables.
 
+    One row per table and rule. Run it before the reports: a jump in any count means that a feed broke.
     ``repeated_row`` looks at all rows of a table, every other rule at its distinct rows.
     """
     shop = Shop.of(spark, data)
@@ -63,7 +64,9 @@ def web_log_column_profile(spark: SparkSession, data: ShopData) -> DataFrame:
 def customer_master_coverage(spark: SparkSession, data: ShopData) -> DataFrame:
     """Buyers missing from the customer master, and registered customers who never bought.
 
-    The sizes of both sets and of both differences are logged.
+    One row per such customer. The first kind is missing from every report by age, gender or segment; the
+    second is the audience for a first-purchase offer. The sizes of both sets and of both differences are
+    logged.
     """
     shop = Shop.of(spark, data)
     buyers, master = without_guests(shop.ledger_headers(net=True)), shop.raw(CUSTOMERS)

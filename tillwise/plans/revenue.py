@@ -21,19 +21,29 @@ IDENTITY_TOLERANCE = 1e-9
 
 
 def ledger_loss_report(spark: SparkSession, data: ShopData) -> DataFrame:
-    """The rows looked at and lost in each of the six steps that clean the sales ledger."""
+    """The rows looked at and lost in each of the six steps that clean the sales ledger.
+
+    One row per step, so that the gap between the raw tables and reported revenue can be explained.
+    """
     shop = Shop.of(spark, data)
     return cleaning_losses(shop.raw(ORDERS), shop.raw(ORDER_ITEMS), shop.period)
 
 
 def net_sales_lines(spark: SparkSession, data: ShopData) -> DataFrame:
-    """The ledger's net lines on their own: the rows behind every marketing figure."""
+    """The ledger's net lines on their own: the rows behind every marketing figure.
+
+    One row per distinct priced line of an order that was neither canceled nor returned.
+    """
     lines = Shop.of(spark, data).lines(net=True)
     return lines.withColumn("line_amount", F.col("line_amount").cast("double")).drop("is_net")
 
 
 def monthly_revenue_reconciliation(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Gross and net revenue by month, so finance and marketing see where their figures differ."""
+    """Gross and net revenue by month, so finance and marketing see where their figures differ.
+
+    One row per month with sales. Gross revenue counts every order; ``excluded_revenue`` is the part that
+    was canceled or returned, and net revenue is the rest.
+    """
     return reconcile_months(Shop.of(spark, data).orders(net=False))
 
 
@@ -53,7 +63,8 @@ def reconcile_months(orders: DataFrame) -> DataFrame:
 def growth_decomposition(spark: SparkSession, data: ShopData) -> DataFrame:
     """Each month's net revenue as buying customers x orders per customer x average order value.
 
-    Reading the result fails if the three factors of a month do not multiply to its revenue.
+    One row per month with sales, to see whether a change came from reach, frequency or basket size. Reading
+    the result fails if the three factors of a month do not multiply to its revenue.
     """
     factors = _monthly_totals(Shop.of(spark, data)).select(
         "month",
@@ -71,8 +82,9 @@ def growth_decomposition(spark: SparkSession, data: ShopData) -> DataFrame:
 def growth_driver_contribution(spark: SparkSession, data: ShopData) -> DataFrame:
     """Which factor drove growth from the first to the last month, and each factor's share of it.
 
-    The factors multiply, so their logarithms add: a contribution is the factor's log growth over that
-    of revenue. Of equally grown factors, the one listed first is marked.
+    One row per factor of :func:`growth_decomposition`, and one for net revenue itself. The factors
+    multiply, so their logarithms add: a contribution is the factor's log growth over that of revenue. Of
+    equally grown factors, the one listed first is marked.
     """
     totals = F.struct("customers", "orders", "net_revenue", F.lit(1).alias("one"))
     ends = _monthly_totals(Shop.of(spark, data)).agg(
@@ -111,7 +123,11 @@ def growth_driver_contribution(spark: SparkSession, data: ShopData) -> DataFrame
 
 
 def order_amount_bands(spark: SparkSession, data: ShopData, bands: Bands = ORDER_VALUE_BANDS) -> DataFrame:
-    """How net orders with a positive total spread over bands of order value."""
+    """How net orders with a positive total spread over bands of order value.
+
+    One row per band, empty ones included, for setting thresholds such as free shipping. A total on an edge
+    belongs to the lower band.
+    """
     orders = Shop.of(spark, data).orders(net=True).where(F.col("amount") > 0)
     counted = orders.groupBy(bands.number("amount").alias("band_no")).agg(F.count("*").alias("orders"))
     labels = dict(enumerate(bands.labels, start=1))

@@ -14,7 +14,8 @@ from tillwise.shop import Shop, ShopData, without_guests
 def log_order_monthly_reconciliation(spark: SparkSession, data: ShopData) -> DataFrame:
     """Net web orders beside logged purchases of known customers, by month and in total.
 
-    Customers are distinct within the row's period; customer days add up daily distinct customers.
+    Shows how far the log can stand in for the books. Customers are distinct within the row's period;
+    customer days add up daily distinct customers.
     """
     shop = Shop.of(spark, data)
     days = occurrences(orders=_web_orders(shop), events=_logged_purchases(shop))
@@ -43,7 +44,9 @@ def log_order_monthly_reconciliation(spark: SparkSession, data: ShopData) -> Dat
 def log_order_customer_day_match(spark: SparkSession, data: ShopData) -> DataFrame:
     """On how many customer days a net web order, a logged purchase or both occur.
 
-    ``anonymous_log_rows`` shows how much of the log could not be matched to anyone in the first place.
+    One row. The log has no order ids, so customer and date are the only link; ``match_rate`` is the share
+    of ordering days that the tracking saw. ``anonymous_log_rows`` shows how much of the log could not be
+    matched to anyone in the first place.
     """
     shop = Shop.of(spark, data)
     is_known = F.col("customer_id").isNotNull()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillwise import ledger
 from tillwise.functions.clock import elapsed_days, shop_time
 from tillwise.functions.demographics import age_in, standard_gender
-from tillwise.functions.money import margin
 from tillwise.functions.text import parse_price, trimmed
 from tillwise.operators.aggregates import earliest
 from tillwise.operators.baskets import pack_baskets
@@ -80,11 +79,6 @@ class Shop:
         master = clean_products(self.raw(PRODUCTS)).select("product_id", *columns)
         return lookup(lines, master, "product_id")
 
-    def with_margin(self, lines: DataFrame, *columns: str) -> DataFrame:
-        """:meth:`with_product`, and also the product's ``cost`` and the line's ``margin``."""
-        costed = self.with_product(lines, "cost", *columns)
-        return costed.withColumn("margin", margin("line_amount", "quantity", "cost"))
-
     def headers(self, *, net: bool) -> DataFrame:
         """One row per order header of the period, with or without lines; net orders only, or all."""
         dated = ledger.dated_headers(self.raw(ORDERS), self.period)
@@ -104,14 +98,15 @@ class Shop:
         """One row per order in the ledger: its header and the totals of its lines."""
         lines = self._lines_by_order().transform(ledger.priced_lines)
         if with_margin:
-            lines = lines.transform(self.with_margin)
+            lines = lines.transform(lambda rows: self.with_product(rows, "cost"))
         return lines.transform(ledger.order_totals).join(self.headers(net=net))
 
     def order_categories(self, *, net: bool) -> DataFrame:
         """:meth:`orders` with margins, split into one row per ``category``, which may be null."""
 
         def totals(items: DataFrame) -> DataFrame:
-            return ledger.order_totals(self.with_margin(ledger.priced_lines(items), "category"), "category")
+            lines = self.with_product(ledger.priced_lines(items), "cost", "category")
+            return ledger.order_totals(lines, "category")
 
         return self._lines_by_order().transform(totals).join(self.headers(net=net))
 
@@ -165,13 +160,13 @@ class LedgerShop(Shop):
         if self.totals is not None:
             return self._of_period(self.totals, net)
         lines = self.lines(net=net)
-        return ledger.orders_in(self.with_margin(lines) if with_margin else lines)
+        return ledger.orders_in(self.with_product(lines, "cost") if with_margin else lines)
 
     def ledger_headers(self, *, net: bool) -> DataFrame:
         return self.orders(net=net).select(ledger.HEADER_COLUMNS)
 
     def order_categories(self, *, net: bool) -> DataFrame:
-        return ledger.orders_in(self.with_margin(self.lines(net=net), "category"), "category")
+        return ledger.orders_in(self.with_product(self.lines(net=net), "cost", "category"), "category")
 
     def baskets(self, item: str = "product_id") -> DataFrame:
         lines = self._with_item(split_by_key(self.lines(net=True), "order_id"), item)

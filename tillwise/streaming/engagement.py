@@ -19,7 +19,10 @@ GRACE_DAYS = 7
 def stream_daily_active_customers(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Exact daily active customers, built up batch by batch and checked against the whole log."""
+    """Exact daily active customers, built up batch by batch and checked against the whole log.
+
+    One row per day. A late event still raises the count of its own day; see :class:`DailyActiveCustomers`.
+    """
     shop = Shop.of(spark, data)
     streamed = backfill(DailyActiveCustomers(shop, out_dir), batches)
     compared = occurrences(streamed=streamed, whole_log=daily_active_customers(spark, shop))
@@ -35,14 +38,20 @@ def stream_settled_active_customers(
     batches: int = BATCHES,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
-    """Daily active customers, published once per day when its ``grace_days`` for late events are over."""
+    """Daily active customers, published once per day when its ``grace_days`` for late events are over.
+
+    One row per closed day, for figures that may not change once sent; see :class:`SettledActiveCustomers`.
+    """
     return backfill(SettledActiveCustomers(Shop.of(spark, data), out_dir, grace_days), batches)
 
 
 def stream_interest_scores(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """A stored table of event counts and interest scores per product, updated batch by batch."""
+    """A stored table of event counts and interest scores per product, updated batch by batch.
+
+    One row per product, so that a site can feature what draws interest now; see :class:`InterestScores`.
+    """
     return backfill(InterestScores(Shop.of(spark, data), out_dir), batches)
 
 

@@ -20,7 +20,10 @@ _EVENT_SCHEMA = f"{WEB_LOGS.ddl}, event_date date"
 def stream_log_landing(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Land the web log in a table split by event date, each event once, and summarise it by day."""
+    """Land the web log in a table split by event date, each event once, and summarise it by day.
+
+    The stored events are a clean log that other jobs can read by day; see :class:`LogLanding`.
+    """
     return backfill(LogLanding(Shop.of(spark, data), out_dir), batches)
 
 
@@ -31,7 +34,10 @@ def stream_late_log_audit(
     batches: int = BATCHES,
     allowed_lag: int = ALLOWED_LAG_SECONDS,
 ) -> DataFrame:
-    """Set aside events that arrive over an hour late, and show what each day's figures lose by it."""
+    """Set aside events that arrive over an hour late, and show what each day's figures lose by it.
+
+    One row per event date, to decide how long daily figures should wait; see :class:`LateLogAudit`.
+    """
     return backfill(LateLogAudit(Shop.of(spark, data), out_dir, allowed_lag), batches)
 
 

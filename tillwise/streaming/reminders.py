@@ -22,7 +22,10 @@ _NOTICE_SCHEMA = f"{_IDS}, cart_time timestamp_ntz, remind_at timestamp_ntz, eve
 def stream_cart_reminders(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """A reminder for each cart event whose customer buys nothing in the following 24 hours."""
+    """A reminder for each cart event whose customer buys nothing in the following 24 hours.
+
+    One row per reminder that stands. A purchase that arrives late withdraws it; see :class:`CartReminders`.
+    """
     return backfill(CartReminders(Shop.of(spark, data), out_dir), batches)
 
 

@@ -27,14 +27,20 @@ _SIGHTING_SCHEMA = "customer_id bigint, order_date date, logged boolean, order_i
 def stream_four_week_revenue(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Net revenue over four-week windows that start every Monday, updated as order lines arrive."""
+    """Net revenue over four-week windows that start every Monday, updated as order lines arrive.
+
+    One row per window. Four whole weeks even out weekdays and paydays; see :class:`FourWeekRevenue`.
+    """
     return backfill(FourWeekRevenue(Shop.of(spark, data), out_dir), batches)
 
 
 def stream_order_log_match(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Per day, how many net web orders have a logged purchase by the same customer on that day."""
+    """Per day, how many net web orders have a logged purchase by the same customer on that day.
+
+    A falling ``match_rate`` shows that tracking has broken; see :class:`OrderLogMatch`.
+    """
     return backfill(OrderLogMatch(Shop.of(spark, data), out_dir), batches)
 
 

@@ -22,7 +22,10 @@ _CHANGE_SCHEMA = """customer_id bigint, visit_start timestamp_ntz, visit_end tim
 def stream_visit_funnel(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Every customer's visits, open ones included, with the funnel stages that each reaches."""
+    """Every customer's visits, open ones included, with the funnel stages that each reaches.
+
+    Unlike a browser session, a visit ends after 30 minutes of silence; see :class:`VisitFunnel`.
+    """
     return backfill(VisitFunnel(Shop.of(spark, data), out_dir), batches)
 
 
