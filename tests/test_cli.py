@@ -6,6 +6,7 @@ from tests.compare import assert_matches_definition, assert_same_rows
 from tillwise import cli
 from tillwise.catalog import catalog, stream_jobs
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
+from tillwise.sources.stored import StoredTable
 
 
 @pytest.fixture(autouse=True)
@@ -58,7 +59,27 @@ def test_delivered_files_are_staged_and_closed_for_another_period(spark, tmp_pat
     assert (tmp_path / "books" / "ledger").is_dir()
 
 
-@pytest.mark.parametrize("arguments", [["no_such_report", "data"], ["session_funnel", "data", "top=3"]])
+def test_deliveries_staged_one_after_the_other_are_merged_in_that_order(spark, empty_dir, tmp_path):
+    follows = []
+    for status, padding in {"pending": "\n" * 5, "returned": ""}.items():
+        (tmp_path / f"{status}.txt").write_text(f"{','.join(ORDERS.columns)}\n{padding}1,7,,web,{status}\n")
+        cli.main(["stage", str(tmp_path / status), f"orders={tmp_path / status}.txt", *follows])
+        follows = ["--after", str(tmp_path / status)]
+    for status in ("returned", "pending"):
+        merge = ["run", "order_export_upsert", empty_dir, f"out_dir={tmp_path}"]
+        cli.main([*merge, "--table", f"export_lines={tmp_path / status}"])
+    assert_same_rows(StoredTable(spark, str(tmp_path / ORDERS.name)).read().select("status"), [("returned",)])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["no_such_report", "data"],
+        ["session_funnel", "data", "top=3"],
+        ["session_funnel", "data", "--table", "weblogs=/logs"],
+        ["session_funnel", "data", "--first-month", "2024-07"],
+    ],
+)
 def test_mistakes_are_explained_before_anything_runs(capsys, arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments])

@@ -1,6 +1,7 @@
 """Models on held-out data: they beat their baselines, and nothing from the future leaks into them."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, select
 from tests.shops import line
-from tillwise import Shop
-from tillwise.models.churn import churn_prediction
-from tillwise.models.early_value import early_ltv_prediction
+from tillwise import Period, Shop
+from tillwise.models.churn import churn_outlook, churn_prediction
+from tillwise.models.early_value import early_ltv_prediction, new_customer_ltv_forecast
 from tillwise.models.propensity import discount_propensity_balance, discount_propensity_effect
-from tillwise.models.recommendations import product_recommendations
+from tillwise.models.recommendations import next_product_offers, product_recommendations
 from tillwise.models.value_clusters import customer_cluster_profile, customer_value_clusters
 from tillwise.sources.schemas import ORDERS, WEB_LOGS
 
@@ -27,6 +28,11 @@ def by_customer(rows) -> pd.DataFrame:
     return rows.toPandas().set_index("customer_id").sort_index()
 
 
+def as_of(spark, folder: str, month: int) -> Shop:
+    """The shop as it looked at the start of a month, so that the later months can test a forecast."""
+    return Shop(spark, folder, period=Period(date(2024, 1, 1), date(2024, month, 1)))
+
+
 def test_churn_prediction_beats_its_baselines(spark, sample_dir, logged_figures):
     customers = by_customer(churn_prediction(spark, sample_dir))
     test, flat_rate = customers[customers.is_test], customers[~customers.is_test].churned.mean()
@@ -66,6 +72,18 @@ def test_churn_prediction_with_a_single_outcome_predicts_that_outcome(spark, sho
     assert_same_rows(churn_prediction(spark, shop.write()), [(1, 121, True, False, 1.0)])
 
 
+def test_the_churn_outlook_foresees_the_two_months_after_the_period(spark, sample_dir):
+    outlook = by_customer(churn_outlook(spark, as_of(spark, sample_dir, month=5)))
+    outcomes = select(
+        sample_dir,
+        """SELECT customer_id, max(month) < '2024-05-01' FROM customer_headers
+        GROUP BY customer_id HAVING bool_or(month(month) IN (3, 4)) ORDER BY customer_id""",
+    )
+    churned = pd.Series(dict(outcomes))
+    assert list(outlook.index) == list(churned.index)
+    assert roc_area(outlook.churn_probability, churned) > roc_area(outlook.recency, churned)
+
+
 def test_early_value_prediction_beats_its_baseline(spark, sample_dir, logged_figures):
     customers = by_customer(early_ltv_prediction(spark, sample_dir))
     later = customers.margin_90d - customers.margin_30d
@@ -92,6 +110,21 @@ def test_early_value_prediction_ignores_later_orders_of_test_customers(spark, aw
     assert hidden and np.allclose(again.predicted_margin_90d, by_customer(scored).predicted_margin_90d)
 
 
+def test_the_forecast_for_new_customers_beats_adding_the_mean_later_margin(spark, sample_dir):
+    forecast = by_customer(new_customer_ltv_forecast(spark, as_of(spark, sample_dir, month=5)))
+    margins = select(
+        sample_dir,
+        """SELECT customer_id, min(first_time) <= '2024-01-31', sum(margin) FILTER (days_since <= 30)::DOUBLE,
+            sum(margin) FILTER (days_since <= 90)::DOUBLE
+        FROM customer_orders WHERE first_time <= '2024-03-31' GROUP BY customer_id ORDER BY customer_id""",
+    )
+    actual = pd.DataFrame(margins, columns=["id", "mature", "early", "final"]).set_index("id")
+    known, new = actual[actual.mature], actual[~actual.mature]
+    assert list(forecast.index) == list(new.index) and np.allclose(forecast.margin_30d, new.early)
+    baseline = new.early + (known.final - known.early).mean()
+    assert (forecast.predicted_margin_90d - new.final).abs().mean() < (baseline - new.final).abs().mean()
+
+
 def test_clusters_are_compact_and_numbered_by_spend(spark, sample_dir):
     clustered = customer_value_clusters(spark, sample_dir)
     exact = select(sample_dir, "SELECT customer_id, recency, frequency, monetary::DOUBLE FROM buyers")
@@ -182,3 +215,16 @@ def test_offers_run_out_with_the_range_and_ignore_the_last_month(spark, shop, lo
         shop.order(customer, "2024-06-01 00:00:00", line(product=2), line(product=3))
     assert_same_rows(product_recommendations(spark, shop.write()), [(2, 1, 2)])
     assert logged_figures() == [{"returning_customers": 2, "hit_rate": 0.5, "baseline_hit_rate": 0.5}]
+
+
+def test_next_offers_are_the_tested_ones_of_a_period_that_is_a_month_longer(spark, awkward_dir):
+    offers = next_product_offers(spark, as_of(spark, awkward_dir, month=6), offers=3)
+    assert_same_rows(offers, product_recommendations(spark, awkward_dir).where("position <= 3"))
+
+
+def test_a_partner_of_an_owned_product_is_offered_before_a_bestseller(spark, shop):
+    bestsellers = [[product] for product in range(10, 20)] * 8
+    for customer, products in enumerate([[2], [4]] + [[2, 3]] * 6 + bestsellers):
+        shop.order(customer, "2024-06-30 10:00:00", *[line(product=product) for product in products])
+    offers = next_product_offers(spark, shop.write(), offers=1)
+    assert_same_rows(offers.where("customer_id < 2"), [(0, 1, 3), (1, 1, 10)])

@@ -36,6 +36,12 @@ def test_a_broken_record_in_a_csv_table_stops_the_job(spark, tmp_path):
         Shop(spark, str(tmp_path)).raw(ORDERS).collect()
 
 
+def test_a_csv_table_with_its_columns_in_another_order_is_not_misread(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("customer_id,order_id,order_datetime,channel,status\n7,1,,web,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Shop(spark, tables={ORDERS.name: tmp_path / "orders.csv"}).raw(ORDERS).collect()
+
+
 def test_each_rejected_line_names_its_fault(spark, shop):
     faults = {
         "": "wrong field count",

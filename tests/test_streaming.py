@@ -1,6 +1,8 @@
 """Streaming jobs under late rows, repeats across batches, stops and restarts."""
 
+import os
 import random
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -110,6 +112,19 @@ def test_a_growing_folder_is_counted_once_by_backfills_and_by_following(spark, s
     assert job.result().first().views == 3
 
 
+def test_a_file_written_long_ago_still_counts_in_a_partitioned_table(spark, shop, tmp_path):
+    logs = tmp_path / "logs"
+    partitioned = Shop(spark, tables={WEB_LOGS.name: logs})
+    for server, days_ago in enumerate([0, 0, 400]):
+        shop.event(7, "2024-03-01 10:00:00")
+        path, written = logs / f"server={server}" / "events.parquet", time.time() - days_ago * 86_400
+        write_rows(path, WEB_LOGS, shop.rows[WEB_LOGS][-1:])
+        os.utime(path, (written, written))
+        landed = landing.stream_log_landing(spark, partitioned, str(tmp_path / "out"))
+    assert_same_rows(landed, [(date(2024, 3, 1), 3, 0, 1, 3)])
+    assert partitioned.raw(WEB_LOGS).columns == WEB_LOGS.columns
+
+
 def test_a_job_filled_from_a_copy_does_not_go_on_with_the_original_files(spark, shop, tmp_path):
     shop.event(7, "2024-03-01 10:00:00")
     single_file, out_dir = Shop(spark, shop.write()), str(tmp_path / "out")

@@ -8,15 +8,17 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.catalog import catalog, stream_jobs
-from tillwise.checks import LOG, CheckFailed
+from tillwise.checks import LOG, CheckFailed, check
 from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.period import FIRST_HALF_2024, Period, add_months, parse_month
 from tillwise.session import build_session
 from tillwise.shop import Shop
 from tillwise.sources.deliveries import read_export_lines
-from tillwise.sources.tables import write_csv
+from tillwise.sources.schemas import EXPORT_LINES, SOURCES
+from tillwise.sources.tables import read_source, write_csv
 from tillwise.streaming.backfill import follow
 
 SHOWN_ROWS = 60
@@ -72,14 +74,17 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _stage(args: argparse.Namespace) -> None:
-    read_export_lines(build_session(args.master), dict(args.feeds)).write.parquet(args.target)
+    spark = build_session(args.master)
+    last_id = args.after and read_source(spark, args.after, EXPORT_LINES).agg(F.max("line_id")).first()[0]
+    check(not args.after or last_id is not None, f"{args.after} has no lines to number on from")
+    read_export_lines(spark, dict(args.feeds), last_id or 0).write.parquet(args.target)
 
 
 def _shop(args: argparse.Namespace) -> Shop:
     if args.first_month > args.last_month:
         raise argparse.ArgumentTypeError("the first month lies after the last")
     period = Period(args.first_month, add_months(args.last_month, 1))
-    return Shop(build_session(args.master), args.data, period=period)
+    return Shop(build_session(args.master), args.data, dict(args.table), period)
 
 
 def _accepted_options(target: Callable[..., object], args: argparse.Namespace) -> dict[str, object]:
@@ -121,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     stage = commands.add_parser("stage", help="turn delivered CSV files into an export_lines table")
     stage.set_defaults(handler=_stage)
     stage.add_argument("target", help="new folder for the table")
-    stage.add_argument("feeds", nargs="+", type=_option, metavar="FEED=PATH", help="each feed's files")
+    stage.add_argument("feeds", nargs="+", type=_path_for("feed"), metavar="FEED=PATH", help="a feed's files")
+    stage.add_argument("--after", metavar="TABLE", help="the staged delivery that this one follows")
     return parser
 
 
@@ -129,6 +135,14 @@ def _add_shop_arguments(command: argparse.ArgumentParser) -> None:
     month = {"type": parse_month, "metavar": "YYYY-MM"}
     command.add_argument("data", help="folder with the shop's raw tables")
     command.add_argument("options", nargs="*", type=_option, metavar="KEY=VALUE", help="see 'describe'")
+    command.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_path_for("name"),
+        metavar="NAME=PATH",
+        help="take this table from elsewhere",
+    )
     command.add_argument("--first-month", default=FIRST_HALF_2024.start, **month)
     command.add_argument("--last-month", default=FIRST_HALF_2024.last_month, **month)
 
@@ -140,6 +154,19 @@ def _report(name: str) -> Callable[..., DataFrame]:
     return reports[name]
 
 
+def _path_for(attribute: str) -> Callable[[str], tuple[str, str]]:
+    """A reader of ``key=path``, where the key must be a raw table's ``name`` or else its ``feed``."""
+    known = [getattr(source, attribute) for source in SOURCES]
+
+    def read(text: str) -> tuple[str, str]:
+        key, _, path = text.partition("=")
+        if key not in known or not path:
+            raise argparse.ArgumentTypeError(f"expected one of {', '.join(known)}, then = and a path")
+        return key, path
+
+    return read
+
+
 def _option(text: str) -> tuple[str, object]:
     """``key=value``, where the value is JSON, with exact decimals, or else plain text."""
     key, value = text.split("=", 1)

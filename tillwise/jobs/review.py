@@ -143,8 +143,10 @@ class Review:
     def __init__(self, shop: Shop, out_dir: str) -> None:
         self.shop = shop
         self.out_dir = out_dir
+        self.ledger = StoredLedger(shop.spark, out_dir)
 
     def table(self, report: Report) -> StoredTable:
+        """Where the review keeps a report."""
         topic = next(topic for topic, reports in TOPICS.items() if report in reports)
         return StoredTable(self.shop.spark, f"{self.out_dir}/reports/{topic}/{report.__name__}")
 
@@ -174,14 +176,17 @@ class Review:
     @cached_property
     def _shop_with_ledger(self) -> Shop:
         """The shop served from the review's own ledger and order totals, which are made on first use."""
-        ledger = StoredLedger(self.shop.spark, self.out_dir)
-        ledger.build_once(self.shop)
-        shop = ledger.serve(self.shop)
+        self.ledger.build_once(self.shop)
+        shop = self.ledger.serve(self.shop)
         totals = StoredTable(shop.spark, f"{self.out_dir}/order_totals")
         return replace(shop, totals=totals.read_or_write(lambda: shop.orders(net=False, with_margin=True)))
 
+    def _result(self, shop: Shop, report: Report) -> DataFrame:
+        """The report's rows. The cleaning losses were already counted when the ledger was built."""
+        return self.ledger.losses.read() if report is revenue.ledger_loss_report else report(shop.spark, shop)
+
     def _save(self, shop: Shop, topic: str, report: Report) -> dict[str, object]:
         table = self.table(report)
-        saved = table.read_or_write(lambda: report(shop.spark, shop))
+        saved = table.read_or_write(lambda: self._result(shop, report))
         LOG.info("review: %s is complete", table.path)
         return {"topic": topic, "report": report.__name__, "row_count": F.lit(saved.count()).cast("long")}

@@ -1 +1,5 @@
-"""Learned models. Each has a companion report that measures it, usually against a simple baseline."""
+"""Learned models.
+
+Each has a companion report that measures it, usually against a simple baseline on held-out data. The
+predictive ones have a third function that learns from everything and scores the time after the period.
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.checks import log_figures
 from tillwise.functions.clock import elapsed_days, shop_time
 from tillwise.models.holdout import area_under_roc, feature_vector, is_held_out
+from tillwise.period import add_months
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import materialize
 
@@ -40,34 +41,53 @@ def churn_prediction_quality(spark: SparkSession, data: ShopData) -> DataFrame:
     return _test_measures(_scored_customers(Shop.of(spark, data)))
 
 
+def churn_outlook(spark: SparkSession, data: ShopData) -> DataFrame:
+    """Each recent customer's chance of not ordering in the two months after the period.
+
+    The list for a retention campaign. The model of :func:`churn_prediction` learns from all customers and
+    is applied to evidence that is just as long but two months later. Customers without an order in those
+    months have left already and get no row.
+    """
+    shop = Shop.of(spark, data)
+    latest = _evidence(shop, add_months(shop.period.start, OUTCOME_MONTHS), shop.period.end)
+    scored = _with_probability(latest, training=_known_outcomes(shop))
+    return scored.select("customer_id", "recency", "churn_probability")
+
+
 def _scored_customers(shop: Shop) -> DataFrame:
-    cutoff = shop.period.months_before_end(OUTCOME_MONTHS)
-    never_seen = dict.fromkeys(SITE_FEATURES, 0) | {"days_unseen": (cutoff - shop.period.start).days}
-    evidence = _order_history(shop, cutoff).join(_site_history(shop, cutoff), "customer_id", "left")
-    customers = materialize(evidence.fillna(never_seen)).withColumns(
-        {
-            "is_test": is_held_out(),
-            "label": F.col("churned").cast("double"),
-            "features": feature_vector(*[F.log1p(name) for name in ORDER_FEATURES + SITE_FEATURES]),
-        }
-    )
-    training = customers.where(~F.col("is_test"))
-    churn_rate = training.agg(F.avg("label")).first()[0]
+    customers = _known_outcomes(shop).withColumn("is_test", is_held_out())
+    scored = _with_probability(customers, training=customers.where(~F.col("is_test")))
+    return scored.select("customer_id", "recency", "churned", "is_test", "churn_probability")
+
+
+def _with_probability(customers: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``churn_probability``. Unless training shows both outcomes, it is the same for everyone."""
+    features = feature_vector(*[F.log1p(name) for name in ORDER_FEATURES + SITE_FEATURES])
+    examples = training.select(features.alias("features"), F.col("churned").cast("double").alias("label"))
+    churn_rate = examples.agg(F.avg("label")).first()[0]
     if churn_rate in (None, 0, 1):
-        probability = F.lit(0.5 if churn_rate is None else churn_rate)
-    else:
-        customers = LogisticRegression(regParam=REGULARIZATION).fit(training).transform(customers)
-        probability = vector_to_array("probability")[1]
-    return customers.select(
-        "customer_id", "recency", "churned", "is_test", probability.alias("churn_probability")
-    )
+        return customers.withColumn("churn_probability", F.lit(0.5 if churn_rate is None else churn_rate))
+    model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
+    scored = model.transform(customers.withColumn("features", features))
+    return scored.withColumn("churn_probability", vector_to_array("probability")[1])
+
+
+def _known_outcomes(shop: Shop) -> DataFrame:
+    return materialize(_evidence(shop, shop.period.start, shop.period.months_before_end(OUTCOME_MONTHS)))
+
+
+def _evidence(shop: Shop, start: date, cutoff: date) -> DataFrame:
+    """Per customer with a net order from ``start`` up to ``cutoff``: features, and the outcome after."""
+    orders = without_guests(shop.headers(net=True)).where(F.col("month") >= start)
+    events = without_guests(shop.events()).where(F.col("event_time") >= shop_time(start))
+    never_seen = dict.fromkeys(SITE_FEATURES, 0) | {"days_unseen": (cutoff - start).days}
+    evidence = _order_history(orders, cutoff).join(_site_history(events, cutoff), "customer_id", "left")
+    return evidence.fillna(never_seen)
 
 
-def _order_history(shop: Shop, cutoff: date) -> DataFrame:
-    """Per customer with a net order before the cutoff: features from before it, and the outcome after."""
+def _order_history(orders: DataFrame, cutoff: date) -> DataFrame:
     is_evidence = F.col("order_time") < shop_time(cutoff)
     days_ago = F.when(is_evidence, elapsed_days("order_time", shop_time(cutoff)))
-    orders = without_guests(shop.headers(net=True))
     history = orders.groupBy("customer_id").agg(
         F.min(days_ago).alias("recency"),
         F.max(days_ago).alias("tenure"),
@@ -78,10 +98,10 @@ def _order_history(shop: Shop, cutoff: date) -> DataFrame:
     return history.where(F.col("orders") > 0)
 
 
-def _site_history(shop: Shop, cutoff: date) -> DataFrame:
+def _site_history(events: DataFrame, cutoff: date) -> DataFrame:
     """Features count days and not events, so redelivered log rows change nothing."""
-    events = without_guests(shop.events()).where(F.col("event_time") < shop_time(cutoff))
-    days = events.groupBy("customer_id", F.datediff(F.lit(cutoff), "event_date").alias("days_ago")).agg(
+    earlier = events.where(F.col("event_time") < shop_time(cutoff))
+    days = earlier.groupBy("customer_id", F.datediff(F.lit(cutoff), "event_date").alias("days_ago")).agg(
         F.bool_or(F.col("event_type") == "cart").alias("carted")
     )
     return days.groupBy("customer_id").agg(

@@ -38,32 +38,43 @@ def early_ltv_prediction_quality(spark: SparkSession, data: ShopData) -> DataFra
     return _test_measures(_scored_customers(Shop.of(spark, data)))
 
 
+def new_customer_ltv_forecast(spark: SparkSession, data: ShopData) -> DataFrame:
+    """The 90-day margin to expect from each customer who is past their first 30 days but not their first 90.
+
+    For judging a recent campaign two months before its result is in. The model of
+    :func:`early_ltv_prediction` learns from all customers who have had their 90 days. It predicts the
+    typical outcome, so the sum over many customers errs on the low side.
+    """
+    customers = materialize(_first_months(Shop.of(spark, data)))
+    predicted = _with_prediction(customers.where(~F.col("mature")), training=customers.where("mature"))
+    return predicted.select("customer_id", "margin_30d", "predicted_margin_90d")
+
+
 def _scored_customers(shop: Shop) -> DataFrame:
-    customers = materialize(_first_months(shop)).withColumns(
-        {
-            "is_test": is_held_out(),
-            "label": F.col("margin_90d") - F.col("margin_30d"),
-            "features": feature_vector(*FEATURES),
-        }
-    )
-    training = customers.where(~F.col("is_test"))
+    customers = materialize(_first_months(shop).where("mature")).withColumn("is_test", is_held_out())
+    predicted = _with_prediction(customers, training=customers.where(~F.col("is_test")))
+    return predicted.select("customer_id", "margin_30d", "margin_90d", "is_test", "predicted_margin_90d")
+
+
+def _with_prediction(customers: DataFrame, training: DataFrame) -> DataFrame:
+    features, later_margin = feature_vector(*FEATURES), F.col("margin_90d") - F.col("margin_30d")
     # The optimizer starts from an error scale of 1, so the label is given in units of its typical size.
-    unit = training.where(F.col("label") != 0).agg(F.exp(F.avg(F.ln(F.abs("label"))))).first()[0]
-    later_margin = F.lit(0.0)
-    if unit:
-        regression = LinearRegression(loss="huber", epsilon=HUBER_EPSILON)
-        customers = regression.fit(training.withColumn("label", F.col("label") / unit)).transform(customers)
-        later_margin = F.col("prediction") * unit
-    predicted = (F.col("margin_30d") + later_margin).alias("predicted_margin_90d")
-    return customers.select("customer_id", "margin_30d", "margin_90d", "is_test", predicted)
+    unit = training.where(later_margin != 0).agg(F.exp(F.avg(F.ln(F.abs(later_margin))))).first()[0]
+    if not unit:
+        return customers.withColumn("predicted_margin_90d", F.col("margin_30d"))
+    examples = training.select(features.alias("features"), (later_margin / unit).alias("label"))
+    model = LinearRegression(loss="huber", epsilon=HUBER_EPSILON).fit(examples)
+    scored = model.transform(customers.withColumn("features", features))
+    return scored.withColumn("predicted_margin_90d", F.col("margin_30d") + F.col("prediction") * unit)
 
 
 def _first_months(shop: Shop) -> DataFrame:
+    """The features of customers observed for 30 days. ``margin_90d`` is complete if they are ``mature``."""
     orders = orders_since_first(shop.customer_orders(net=True, with_margin=True), "margin")
     day = F.col("days_since")
     is_repeat = day.between(1, EVIDENCE_DAYS)
-    observed = orders.where(fully_observed(shop.period, PAYBACK_DAYS))
-    return observed.groupBy("customer_id").agg(
+    observed = orders.where(fully_observed(shop.period, EVIDENCE_DAYS))
+    return observed.groupBy("customer_id", fully_observed(shop.period, PAYBACK_DAYS).alias("mature")).agg(
         total("margin", day <= EVIDENCE_DAYS).cast("double").alias("margin_30d"),
         total("margin", day <= PAYBACK_DAYS).cast("double").alias("margin_90d"),
         total("margin", is_repeat).cast("double").alias("repeat_margin"),

@@ -7,6 +7,8 @@ However much a customer orders, they are reduced to their distinct products befo
 a group, so the product range bounds that group.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_position
 from tillwise.operators.reshape import as_rows
+from tillwise.operators.skew import spread
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import materialize
 
@@ -28,6 +31,7 @@ SMOOTHING_ORDERS = 20
 
 # Boosts are decimals, so that their sums, and with them the order of offers, do not depend on partitioning.
 _BOOST = "decimal(8,7)"
+_NOMINEE = f"struct<rank: bigint, boost: {_BOOST}, owned: boolean>"
 
 
 def product_recommendations(spark: SparkSession, data: ShopData, offers: int = OFFERS) -> DataFrame:
@@ -36,7 +40,8 @@ def product_recommendations(spark: SparkSession, data: ShopData, offers: int = O
     One row per customer and ``position``, 1 being the best. The last month is held out: the hit rate on
     its purchases is logged beside that of offering the most popular products.
     """
-    recommender = Recommender(Shop.of(spark, data), offers)
+    shop = Shop.of(spark, data)
+    recommender = Recommender(shop, shop.period.last_month, offers)
     log_figures("product recommendations", **recommender.hit_rates().first().asDict())
     return recommender.offered
 
@@ -46,15 +51,26 @@ def product_recommendation_quality(spark: SparkSession, data: ShopData, offers:
 
     One row. It tells whether personal offers are worth running instead of a bestseller list.
     """
-    return Recommender(Shop.of(spark, data), offers).hit_rates()
+    shop = Shop.of(spark, data)
+    return Recommender(shop, shop.period.last_month, offers).hit_rates()
+
+
+def next_product_offers(spark: SparkSession, data: ShopData, offers: int = OFFERS) -> DataFrame:
+    """The best ``offers`` new products to put before each customer now, learned from the whole period.
+
+    One row per customer and ``position``. This is the list to send: unlike :func:`product_recommendations`
+    it holds nothing out, so it never offers what the customer bought in the last month.
+    """
+    shop = Shop.of(spark, data)
+    return Recommender(shop, shop.period.end, offers).offered
 
 
 class Recommender:
-    """The products ``offered`` on the evidence of all months but the last, and how they fared in it."""
+    """The products ``offered`` on the evidence of the months before ``cutoff``, and how they fared after."""
 
-    def __init__(self, shop: Shop, offers: int = OFFERS) -> None:
+    def __init__(self, shop: Shop, cutoff: date, offers: int = OFFERS) -> None:
         orders = materialize(without_guests(shop.baskets()))
-        is_history = F.col("month") < shop.period.last_month
+        is_history = F.col("month") < cutoff
         bought = orders.withColumn("product_id", F.explode("items")).groupBy("customer_id", "product_id")
         self._offers = offers
         self._purchases = materialize(
@@ -65,7 +81,7 @@ class Recommender:
         self.offered = materialize(self._best(self._candidates(self._partners(history))))
 
     def hit_rates(self) -> DataFrame:
-        """Among customers who came back in the last month, the share who bought a product on each list."""
+        """Among customers who came back after the cutoff, the share who bought a product on each list."""
         owned_so_far = F.count_if("owned").over(Window.partitionBy("customer_id").orderBy("rank"))
         purchases = (
             lookup(self._purchases, self._popularity, "product_id")
@@ -115,18 +131,19 @@ class Recommender:
         Only the purchases are shuffled; their nominees are listed and summed where they land.
         """
         customer = Window.partitionBy("customer_id")
-        owned = lookup(self._purchases.where("owned"), self._popularity, "product_id").select(
+        purchases = spread(self._purchases.where("owned"), "customer_id")
+        owned = lookup(purchases, self._popularity, "product_id").select(
             "customer_id",
             "product_id",
             "rank",
-            F.row_number().over(customer.orderBy("rank")).cast("long").alias("place"),
+            F.row_number().over(customer.orderBy("rank")).alias("place"),
             F.count("*").over(customer).alias("owns"),
         )
-        reach = F.col("place") + self._offers
-        popular = F.sequence(F.when(F.col("place") == 1, 1).otherwise(reach), reach)
+        # A customer's first product nominates the bestsellers, and each product one more in its own stead.
+        bestsellers = F.array(*[_nominee(rank) for rank in range(1, self._offers + 1)])
         nominees = F.concat(
-            F.array(_nominee(F.col("rank"), owned=True)),
-            F.transform(popular, lambda rank: _nominee(rank)),
+            F.when(F.col("place") == 1, bestsellers).otherwise(F.array()),
+            F.array(_nominee(F.col("rank"), owned=True), _nominee(F.col("place") + self._offers)),
             F.coalesce("partners", F.array()),
         )
         totals = (
@@ -150,5 +167,5 @@ class Recommender:
         return listed.where(F.col("position") <= self._offers)
 
 
-def _nominee(rank: Column, boost: Column | int = 0, owned: bool = False) -> Column:
-    return F.struct(rank.alias("rank"), F.lit(boost).cast(_BOOST).alias("boost"), F.lit(owned).alias("owned"))
+def _nominee(rank: Column | int, boost: Column | int = 0, owned: bool = False) -> Column:
+    return F.struct(F.lit(rank), F.lit(boost), F.lit(owned)).cast(_NOMINEE)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import having_key
+from tillwise.operators.skew import spread
 
 TILE_ITEMS = 128
 PAIR = ["item_a", "item_b"]
@@ -62,10 +63,8 @@ def tiled_pairs(holdings: DataFrame) -> DataFrame:
     runs = numbered.groupBy("basket", "run").agg(F.collect_list("item").alias("items"))
     later_runs = runs.withColumnsRenamed({"run": "later_run", "items": "later_items"})
     tiles = runs.join(later_runs, "basket").where(F.col("run") <= F.col("later_run"))
-    # A tile is small until it is expanded, so a fixed number of tasks keeps Spark from merging them.
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        tiles.repartition(tasks, "basket", "run", "later_run")
+        spread(tiles, "basket", "run", "later_run")
         .withColumn("item_a", F.explode("items"))
         .withColumn("item_b", F.explode("later_items"))
     )

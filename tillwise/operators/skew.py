@@ -60,6 +60,14 @@ def split_by_key(rows: DataFrame, *keys: str) -> KeySplit:
     return KeySplit(list(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot), is_hot)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to be multiplied, over a fixed number of tasks.
+
+    Left to itself, Spark merges partitions by the size that they have before the rows are expanded.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[object]:
     """The keys with over ``MIN_HOT_KEY_ROWS`` rows and over one in ``MAX_HOT_KEYS`` of all rows.
 

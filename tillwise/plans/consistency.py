@@ -9,9 +9,8 @@ from tillwise.functions.columns import total
 from tillwise.operators.reshape import as_rows
 from tillwise.operators.stacking import stack_tagged
 from tillwise.plans import channels, demand, discounts, quality, revenue
-from tillwise.shop import LedgerShop, Report, Shop, ShopData
+from tillwise.shop import Report, Shop, ShopData
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
-from tillwise.sources.workspace import materialize
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -22,9 +21,7 @@ def report_consistency_checks(spark: SparkSession, data: ShopData) -> DataFrame:
     One row per figure and report. Run it after changing a cleaning rule or a source: a row that does not
     agree points to the report that has drifted from the others.
     """
-    shop = Shop.of(spark, data)
-    if not isinstance(shop, LedgerShop):
-        shop = shop.with_ledger(materialize(shop.lines(net=False)))
+    shop = Shop.of(spark, data).cleaned_once()
     return compare_reports(lambda report: report(spark, shop))
 
 

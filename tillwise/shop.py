@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tillwise.operators.skew import KeySplit, split_by_key
 from tillwise.period import FIRST_HALF_2024, Period
 from tillwise.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_LOGS, Source
 from tillwise.sources.tables import locate, read_source
+from tillwise.sources.workspace import materialize
 
 BASKET_TRAITS = ("customer_id", "month")
 
@@ -27,12 +28,12 @@ class Shop:
     """Where the raw tables are and which period to report on.
 
     A table is taken from ``tables``, by name, as a path or a DataFrame; otherwise from ``data_dir``.
-    The sales views clean the raw tables each time. To run many reports, see :meth:`with_ledger`.
+    The sales views clean the raw tables each time. To run many reports, see :meth:`cleaned_once`.
     """
 
     spark: SparkSession
     data_dir: str | None = None
-    tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    tables: Mapping[str, str | os.PathLike | DataFrame] = field(default_factory=dict)
     period: Period = FIRST_HALF_2024
 
     @staticmethod
@@ -40,17 +41,19 @@ class Shop:
         """The shop itself, or the shop whose tables lie in the folder ``data``."""
         return data if isinstance(data, Shop) else Shop(spark, os.fspath(data))
 
-    def with_ledger(self, lines: DataFrame, totals: DataFrame | None = None) -> "LedgerShop":
-        """The same shop with its sales views served from a finished ledger, which spares the cleaning.
+    def with_ledger(self, lines: DataFrame) -> "LedgerShop":
+        """The same shop with its sales views served from a finished ledger, which spares the cleaning."""
+        return LedgerShop(self.spark, self.data_dir, self.tables, self.period, ledger=lines)
 
-        ``totals`` are that ledger's :meth:`orders` with margins, if they are stored as well.
-        """
-        return LedgerShop(self.spark, self.data_dir, self.tables, self.period, ledger=lines, totals=totals)
+    def cleaned_once(self) -> "LedgerShop":
+        """The same shop with its ledger and order totals computed now, into scratch tables."""
+        return self.with_ledger(materialize(self.lines(net=False))).cleaned_once()
 
     def location(self, source: Source) -> str | DataFrame:
         """The path of a raw table, or the DataFrame that stands for it."""
         if source.name in self.tables:
-            return self.tables[source.name]
+            table = self.tables[source.name]
+            return table if isinstance(table, DataFrame) else os.fspath(table)
         if self.data_dir is None:
             raise ValueError(f"the shop has neither a table {source.name} nor a data folder")
         return locate(self.spark, self.data_dir, source)
@@ -148,11 +151,19 @@ class Shop:
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class LedgerShop(Shop):
-    """A shop whose sales views read the months of its period from a finished ledger."""
+    """A shop whose sales views read the months of its period from a finished ledger.
+
+    ``totals`` are that ledger's :meth:`orders` with margins, if they are stored as well.
+    """
 
     ledger: DataFrame
     totals: DataFrame | None = None
 
+    def cleaned_once(self) -> "LedgerShop":
+        if self.totals is not None:
+            return self
+        return replace(self, totals=materialize(self.orders(net=False, with_margin=True)))
+
     def lines(self, *, net: bool) -> DataFrame:
         return self._of_period(self.ledger, net)
 

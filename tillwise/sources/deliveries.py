@@ -10,7 +10,7 @@ from tillwise.operators.aggregates import latest_versions
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_position
 from tillwise.operators.stacking import stack
-from tillwise.sources.records import first_fault, typed_fields
+from tillwise.sources.records import with_declared_types
 from tillwise.sources.schemas import Source
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import BYTE_ORDER_MARK
@@ -37,6 +37,7 @@ class Delivery:
         return latest_versions(self.accepted(), self.source.key, "line_id").select(self.source.columns)
 
     def rejected(self) -> DataFrame:
+        """Every other record line, with its place, its text and its ``fault``."""
         faulty = self.lines.dropna(subset=["fault"])
         return faulty.select("line_id", "file_name", "line_no", "line_text", "fault")
 
@@ -69,10 +70,11 @@ def file_layouts(export_lines: DataFrame, source: Source) -> DataFrame:
     return headers.withColumns({"width": F.size("names"), **places}).drop("names")
 
 
-def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_export_lines(spark: SparkSession, paths: Mapping[str, str], after: int = 0) -> DataFrame:
     """Delivered CSV files as an ``export_lines`` table, given a file, folder or glob for each feed.
 
     Files count as delivered in the order of their names, so later files must sort after earlier ones.
+    Lines are numbered on from ``after``: the greatest ``line_id`` of the delivery before, if there was one.
     """
     files = [
         spark.read.text(path).select(
@@ -84,10 +86,10 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
         )
         for feed, path in paths.items()
     ]
-    lines = with_position(materialize(stack(files)), ["file_name", "block", "place_in_block"], ["feed"])
+    lines = with_position(materialize(stack(files)), ["feed", "file_name", "block", "place_in_block"])
     starts = lines.groupBy("file_name").agg(F.min("position").alias("start"))
     return lookup(lines, starts, "file_name").select(
-        F.col("position").alias("line_id"),
+        (F.col("position") + after).alias("line_id"),
         "feed",
         "file_name",
         (F.col("position") - F.col("start") + 1).cast("int").alias("line_no"),
@@ -96,6 +98,7 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
 
 
 def record_lines(export_lines: DataFrame, source: Source) -> DataFrame:
+    """The feed's lines without the header of each file."""
     return export_lines.where((F.col("feed") == source.feed) & (F.col("line_no") > 1))
 
 
@@ -105,12 +108,12 @@ def _parse(lines: DataFrame, source: Source, width: Column, places: Mapping[str,
     fields = lines.withColumn("fields", _split(F.col("line_text"))).select(
         *origin,
         "line_text",
-        shape_fault.alias("fault"),
+        shape_fault.alias("shape_fault"),
         *[_unquoted(F.get("fields", place - 1)).alias(name) for name, place in places.items()],
     )
-    judged = fields.withColumn("fault", F.coalesce("fault", first_fault(source)))
+    judged = with_declared_types(fields, source).withColumn("fault", F.coalesce("shape_fault", "fault"))
     kept_text = F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text")
-    return Delivery(source, materialize(judged.select(*origin, kept_text, "fault", *typed_fields(source))))
+    return Delivery(source, materialize(judged.select(*origin, kept_text, "fault", *source.columns)))
 
 
 def _split(line: Column) -> Column:

@@ -35,7 +35,7 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    folder = f"{str(parent).rstrip('/')}/{prefix}-{uuid4().hex}"
     file_system = _file_system(spark, folder)
     file_system.mkdirs(_path(spark, folder))
     file_system.deleteOnExit(_path(spark, folder))

@@ -1,6 +1,6 @@
 """Turning the text fields of a CSV record into the declared types of its table."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, TimestampNTZType
 
@@ -8,30 +8,31 @@ from tillwise.functions.text import parse_integer, parse_number, parse_time
 from tillwise.sources.schemas import Source
 
 
-def typed_fields(source: Source) -> list[Column]:
-    """The record's values in their declared types, from text columns of the same names."""
-    return [_parse(F.col(field.name), field).alias(field.name) for field in source.schema]
+def with_declared_types(records: DataFrame, source: Source) -> DataFrame:
+    """Read the table's columns, given as text, as their declared types.
 
-
-def first_fault(source: Source) -> Column:
-    """Why the record cannot be accepted, such as ``malformed order_id``; null if it can."""
+    Adds ``fault``: why the record cannot be accepted, such as ``malformed order_id``, or null if it can.
+    """
+    typed = {name: f"_typed_{name}" for name in source.columns}
     faults = []
     for field in source.schema:
-        text = F.col(field.name)
+        text, value = F.col(field.name), F.col(typed[field.name])
         if not field.nullable:
             faults.append(F.when(text.isNull(), f"missing {field.name}"))
         if not isinstance(field.dataType, StringType):
-            faults.append(F.when(text.isNotNull() & _parse(text, field).isNull(), f"malformed {field.name}"))
-    return F.coalesce(*faults)
+            faults.append(F.when(text.isNotNull() & value.isNull(), f"malformed {field.name}"))
+    parsed = records.withColumns({typed[field.name]: _parse(field) for field in source.schema})
+    values = {name: F.col(typed_name) for name, typed_name in typed.items()}
+    return parsed.withColumn("fault", F.coalesce(*faults)).withColumns(values).drop(*typed.values())
 
 
-def _parse(text: Column, field: StructField) -> Column:
+def _parse(field: StructField) -> Column:
     match field.dataType:
         case IntegralType():
-            return parse_integer(text, field.dataType.simpleString())
+            return parse_integer(field.name, field.dataType.simpleString())
         case DoubleType():
-            return parse_number(text)
+            return parse_number(field.name)
         case TimestampNTZType():
-            return parse_time(text)
+            return parse_time(field.name)
         case _:
-            return text
+            return F.col(field.name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources import files
-from tillwise.sources.records import first_fault, typed_fields
+from tillwise.sources.records import with_declared_types
 from tillwise.sources.schemas import Source
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -24,9 +24,8 @@ def is_csv(path: str) -> bool:
 
 def read_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """A raw table from a file or a folder of files; CSV if the path ends in ``.csv``, else Parquet."""
-    if is_csv(path):
-        return _read_csv(spark, path, source)
-    return spark.read.schema(source.schema).parquet(path)
+    rows = _read_csv(spark, path, source) if is_csv(path) else spark.read.schema(source.schema).parquet(path)
+    return rows.select(source.columns)
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -45,9 +44,11 @@ def write_csv(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
 
 
 def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """A CSV table with a header. A broken record stops the job; the delivery loaders set it aside instead."""
-    all_text = ", ".join(f"{name} string" for name in source.columns)
-    records = spark.read.csv(path, schema=all_text, header=True, mode="FAILFAST", **CSV_DIALECT)
-    fault = first_fault(source)
-    sound = F.assert_true(fault.isNull(), F.concat(F.lit(f"{path}: "), fault)).isNull()
-    return records.where(sound).select(typed_fields(source))
+    """A CSV table whose header names the declared columns in order.
+
+    Another header or a broken record stops the job; the delivery loaders set broken records aside instead.
+    """
+    reader = spark.read.schema(", ".join(f"{name} string" for name in source.columns))
+    records = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
+    sound = F.assert_true(F.isnull("fault"), F.concat(F.lit(f"{path}: "), "fault")).isNull()
+    return with_declared_types(records, source).where(sound)

@@ -95,15 +95,13 @@ class SettledActiveCustomers(StreamJob):
         # Watermarks need an instant, so a shop-clock day is stood in for by the same day in UTC.
         midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * SECONDS_PER_DAY)
         events = with_event_date(without_guests(logs)).withColumn("midnight", midnight)
-        customer_days = (
-            events.withWatermark("midnight", f"{self.grace_days} days")
-            .groupBy(F.window("midnight", "1 day"), "event_date", "customer_id")
-            .count()
-        )
-        return customer_days.groupBy("window", "event_date").agg(F.count("*").alias("active_customers"))
+        timed = events.withWatermark("midnight", f"{self.grace_days} days")
+        customer_days = timed.groupBy(F.window("midnight", "1 day"), "event_date", "customer_id").count()
+        return customer_days.select("event_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.write(batch.drop("window"), batch_id)
+        """All customers of a day leave the state together, in the batch that closes it."""
+        self.counts.write(batch.groupBy("event_date").agg(F.count("*").alias("active_customers")), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read_all()

@@ -10,13 +10,18 @@ from tillwise.sources.schemas import WEB_LOGS, Source
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import cached, scratch_path
 
+# By default Spark silently skips a file that was written over a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(source.schema).options(**options).parquet(folder)
+    reader = spark.readStream.schema(source.schema).option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(source.columns)
 
 
 class StreamJob(ABC):
