@@ -1,5 +1,7 @@
 """The skew-proof joins give what a plain join gives, and keep a hot key spread out."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,18 @@ def test_lookup_equals_a_join_to_the_distinct_master(spark, request, how, large)
     assert_same_rows(joins.lookup(rows, master, "key", how), rows.join(master.distinct(), "key", how))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("kind", "hot", "rare"),
+    [("array<bigint>", [1, 2**40], []), ("string", "가", ""), ("decimal(38,4)", Decimal(0), Decimal("0.5"))],
+)
+def test_a_hot_key_need_not_be_an_integer(spark, kind, hot, rare):
+    rows = spark.createDataFrame([(hot,)] * 30 + [(rare,)], f"key {kind}")
+    master = spark.createDataFrame([(hot, "a"), (rare, "b")], f"key {kind}, name string")
+    assert skew.hot_keys(rows, "key") == [hot]
+    assert_same_rows(joins.lookup(rows, master, "key"), [(hot, "a")] * 30 + [(rare, "b")])
+
+
 @pytest.fixture
 def a_third_on_one_key(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50_000)

@@ -56,7 +56,7 @@ def split_by_key(rows: DataFrame, *keys: str) -> KeySplit:
     hot = hot_keys(rows, keys[0])
     if not hot:
         return KeySplit(list(keys), rows.repartition(*keys))
-    is_hot = F.isnull(keys[0]) | F.col(keys[0]).isin([key for key in hot if key is not None])
+    is_hot = F.isnull(keys[0]) | F.col(keys[0]).isin([F.lit(key) for key in hot if key is not None])
     return KeySplit(list(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot), is_hot)
 
 
