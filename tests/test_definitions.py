@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_definition
+from tillwise import Shop
 from tillwise.catalog import catalog
 from tillwise.definitions import sql_definitions
 
@@ -44,6 +45,12 @@ def test_hot_key_handling_changes_no_result(spark, awkward_dir, as_if_large, nam
     assert_matches_definition(REPORTS[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["csv_revenue_close", "revenue_restatement", "stream_four_week_revenue"])
+def test_new_records_are_cleaned_even_if_a_ledger_serves_the_shop(spark, awkward_dir, name):
+    served = Shop(spark, awkward_dir).cleaned_once()
+    assert_matches_definition(REPORTS[name](spark, served), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - sql_definitions().keys()))
 def test_report_without_a_definition_runs_on_no_rows(spark, empty_dir, name):
     REPORTS[name](spark, empty_dir).collect()

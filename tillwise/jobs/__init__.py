@@ -1,5 +1,5 @@
-"""Batch jobs that store their results. All are safe to rerun and to restart after a stop.
+"""Batch jobs that load deliveries or store results. All are safe to rerun and to restart after a stop.
 
-Each takes ``(spark, data, out_dir=None)``. Without ``out_dir`` it writes to the application's scratch
-folder, which suits a trial run.
+Those that store take an ``out_dir``. Without it they write to the application's scratch folder, which
+suits a trial run.
 """

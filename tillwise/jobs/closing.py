@@ -1,7 +1,5 @@
 """Closing the books from delivered files, and restating them when late records arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,8 @@ def csv_revenue_close(spark: SparkSession, data: ShopData, out_dir: str | None =
     intake = stack_tagged({delivery.source.feed: _intake_losses(delivery) for delivery in deliveries}, "feed")
     StoredTable(spark, f"{out_dir}/intake_losses").write(intake)
 
-    delivered = replace(shop, tables={delivery.source.name: delivery.latest() for delivery in deliveries})
-    ledger = StoredLedger(spark, out_dir).build(delivered)
+    orders, items = (delivery.latest() for delivery in deliveries)
+    ledger = StoredLedger(spark, out_dir).build(shop.with_sales(orders, items))
     months = reconcile_months(orders_in(ledger)).drop("gross_orders", "mean_line_amount")
     return StoredTable(spark, f"{out_dir}/reconciliation").write(months)
 
@@ -77,7 +75,7 @@ def restate_ledger(shop: Shop, ledger: DataFrame, orders: DataFrame, items: Data
     touched_items = materialize(lacking_key(under_new_header, items, "order_item_id").unionByName(items))
     booked_headers = having_key(shop.raw(ORDERS), touched_items, "order_id")
     headers = lacking_key(booked_headers, orders, "order_id").unionByName(orders)
-    touched = replace(shop, tables={ORDERS.name: headers, ORDER_ITEMS.name: touched_items}).lines(net=False)
+    touched = shop.with_sales(headers, touched_items).lines(net=False)
     return touched.unionByName(lacking_key(lacking_key(ledger, orders, "order_id"), items, "order_item_id"))
 
 

@@ -1,4 +1,4 @@
-"""The review of a whole period: every report by topic, from one shared ledger, resumable after a stop."""
+"""The review of a period: the standard reports by topic, from one shared ledger, resumable after a stop."""
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor

@@ -41,6 +41,11 @@ class Shop:
         """The shop itself, or the shop whose tables lie in the folder ``data``."""
         return data if isinstance(data, Shop) else Shop(spark, os.fspath(data))
 
+    def with_sales(self, orders: DataFrame, items: DataFrame) -> "Shop":
+        """The same shop with other raw headers and lines. No ledger that served this one applies to them."""
+        tables = {**self.tables, ORDERS.name: orders, ORDER_ITEMS.name: items}
+        return Shop(self.spark, self.data_dir, tables, self.period)
+
     def with_ledger(self, lines: DataFrame) -> "LedgerShop":
         """The same shop with its sales views served from a finished ledger, which spares the cleaning."""
         return LedgerShop(self.spark, self.data_dir, self.tables, self.period, ledger=lines)

@@ -1,7 +1,5 @@
 """Sales kept current: sliding four-week revenue, and web orders matched against logged purchases."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +59,7 @@ class FourWeekRevenue(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Only the batch's own headers are cleaned, so the order table is scanned but not deduplicated.
         headers = having_key(self.shop.raw(ORDERS), batch, "order_id")
-        lines = replace(self.shop, tables={ORDERS.name: headers, ORDER_ITEMS.name: batch}).lines(net=True)
+        lines = self.shop.with_sales(headers, batch).lines(net=True)
         dated = lines.select("order_item_id", "line_amount", F.to_date("order_time").alias("day"))
         with cached(dated):
             unseen = self.lines.append_unseen(dated, ["order_item_id"], batch_id)

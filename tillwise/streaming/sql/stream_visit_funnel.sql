@@ -5,7 +5,8 @@ WITH marked AS (
     WHERE customer_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit FROM marked
+    SELECT *, sum((opens IS TRUE)::INT) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit
+    FROM marked
 )
 SELECT customer_id, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS events,
     bool_or(event_type = 'view') AS viewed, bool_or(event_type = 'cart') AS carted,
