@@ -2,7 +2,8 @@
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In every step each
 node merges into whichever of itself and its neighbours hashes lowest. That removes a constant share of
-the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps.
+the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps. The first
+step goes by the nodes' own order instead, which collapses a star around its smallest node at once.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     mergers = []
     while not mergers or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(mergers)))
+        leaders = materialize(_choose_leaders(edges, step=len(mergers)))
         edges = materialize(_contract(edges, leaders))
         mergers.append(leaders)
 
@@ -32,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return skew_join(roots, components, ["leader"]).drop("leader")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("leader"))
-    lot = F.xxhash64("leader", F.lit(seed))
+    lot = F.xxhash64("leader", F.lit(step)) if step else F.col("leader")
     return candidates.groupBy("node").agg(F.min_by("leader", lot).alias("leader"))
 
 

@@ -15,6 +15,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).isDirectory(_path(spark, path))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, for readers that do not know Hadoop's defaults."""
+    return _file_system(spark, path).makeQualified(_path(spark, path)).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
