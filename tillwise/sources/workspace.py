@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import files
@@ -44,9 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached for the block. For streaming batches, which must leave no scratch tables."""
-    rows.persist()
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep the rows cached for the block. For work that must leave no scratch table, such as a stream's."""
+    rows.persist(level)
     try:
         yield rows
     finally:
