@@ -4,17 +4,25 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (`
 ``toxic``) and ``pages`` (``page_id``, ``url``, ``html``), each as ``<table>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import is_true
+from tillwise.llm.chat import format_conversations, read_turns, text_messages, text_under_loss
 from tillwise.llm.exact_dedup import find_exact_copies
+from tillwise.llm.html_extraction import extract_main_text, fit_extractor, label_by_markup
+from tillwise.llm.language_model import score_texts
 from tillwise.llm.mixing import plan_mix, rotating_weights
 from tillwise.llm.pieces import Tokenizer, encode_texts
+from tillwise.llm.quality import judge_quality
 from tillwise.llm.simhash import find_near_copies
+from tillwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from tillwise.llm.warc import read_records, write_archive
 from tillwise.sources.workspace import scratch_path
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+TOXIC_FROM = 0.7
+SELF_LABELLED_PAGES = 500
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +35,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS)).drop("row_key")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, whether it fails the base rules, and whether it is kept."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex digits, and the smallest id in its group of near copies."""
     groups = find_near_copies(read_table(spark, data_dir, "documents"))
@@ -67,3 +82,53 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text."""
     return find_exact_copies(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
+def page_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The main text of every page, learned from ``labelled`` and from pages that mark their own article."""
+    examples = labelled.select("html", "main_text").union(label_by_markup(pages, SELF_LABELLED_PAGES))
+    extracted = extract_main_text(pages, fit_extractor(examples))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of nine tenths of the corpus."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=_in_fold(0, folds=10))
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and describe what reads back from that.
+
+    A digest cannot be computed in parts, so this report, unlike the formatter, joins up the segments of a
+    conversation.
+    """
+    segments = format_conversations(text_messages(conversations))
+    formatted = F.col("formatted")
+    loss = text_under_loss(formatted, F.col("loss_spans")).alias("loss")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", formatted, loss)))
+    whole = segments.groupBy("conv_id").agg(
+        *[F.array_join(in_order[name], "").alias(name) for name in ("formatted", "loss")]
+    )
+    line_end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end))
+    return whole.withColumn("turns", read_turns(formatted)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the row's id falls in the given fold. A null id is in none."""
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % folds == fold)
