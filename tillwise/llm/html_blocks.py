@@ -29,6 +29,8 @@ IMPLIED_ENDS = {
 }
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Far beyond Unicode, and possibly too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,7 +62,7 @@ class Page:
 
 def parse_page(html: str) -> Page:
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.page
 
@@ -113,6 +115,10 @@ class _BlockParser(HTMLParser):
             if self._open_count["a"]:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, whereas the base class gives up on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_block()
