@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ BLOCK_BYTES = 12 * 1024 * 1024
 
 _HASH_BITS = 61
 _BYTES_PER_ROW = 16
+_SLICES_PER_BLOCK = 16
+_TOKENS_PER_RESULT = 250_000
 _LONGS, _BLOBS = pa.list_(pa.int64()), pa.list_(pa.binary())
 _DOCUMENTS = {"doc_id": _LONGS, "held_out": pa.list_(pa.bool_()), "lengths": _LONGS}
 _BLOCKS = pa.schema({"sender": pa.int64(), **_DOCUMENTS, "vocabulary": pa.binary(), "tokens": pa.binary()})
@@ -93,57 +96,59 @@ def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    def full_tables() -> Iterator[pa.Table]:
-        parts, size = [], 0
-        for batch in batches:
-            for part in slices(batch, pc.binary_length(batch["text"]), math.ceil(block_bytes / 16)):
-                parts.append(part)
-                size += part.nbytes
-                if size >= block_bytes:
-                    yield pa.Table.from_batches(parts)
-                    parts, size = [], 0
-        if parts:
-            yield pa.Table.from_batches(parts)
-
-    for number, table in enumerate(full_tables()):
+    """Tokenise a small slice at a time, and pack the slices together until they make a block."""
+    limit = math.ceil(block_bytes / _SLICES_PER_BLOCK)
+    parts = (part for batch in batches for part in slices(batch, pc.binary_length(batch["text"]), limit))
+    for number, first in enumerate(parts):
+        tokenised, size = [], 0
+        for part in chain([first], parts):
+            tokenised.append(_tokenise(part))
+            size += part.nbytes
+            if size >= block_bytes:
+                break
         sender = xxhash.xxh3_64_intdigest(f"{TaskContext.get().partitionId()}/{number}".encode()) >> 1
-        yield pa.RecordBatch.from_pylist([{"sender": sender, **_tokenise(table)}], _BLOCKS)
+        yield pa.RecordBatch.from_pylist([{"sender": sender, **_pack_block(tokenised)}], _BLOCKS)
 
 
-def _tokenise(docs: pa.Table) -> dict:
-    """The hashes of the distinct tokens, frequent ones first, and each token's place among them."""
-    words, owners = split_words(pc.ascii_lower(docs["text"].combine_chunks()))
+def _tokenise(docs: pa.RecordBatch) -> dict:
+    """The documents with their ``lengths``, and the ``hashes`` of all their tokens."""
+    words, owners = split_words(pc.ascii_lower(docs["text"]))
     encoded = words.cast(pa.binary()).dictionary_encode()
     # No word is empty, so the empty one can stand for the end.
     entries = [*encoded.dictionary.to_numpy(zero_copy_only=False), b""]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
     sizes = np.bincount(owners, minlength=len(docs))
     tokens = np.insert(encoded.indices.to_numpy(), np.cumsum(sizes), len(entries) - 1)
-    ranking = np.lexsort((hashes, -np.bincount(tokens)))
+    return {**docs.drop_columns("text").to_pydict(), "lengths": sizes + 1, "hashes": hashes[tokens]}
+
+
+def _pack_block(parts: list[dict]) -> dict:
+    """The hashes of the distinct tokens, frequent ones first, and each token's place among them."""
+    tokens, vocabulary = pd.factorize(np.concatenate([part.pop("hashes") for part in parts]), size_hint=1)
+    ranking = np.lexsort((vocabulary, -np.bincount(tokens)))
     return {
-        **docs.select(["doc_id", "held_out"]).to_pydict(),
-        "lengths": sizes + 1,
-        "vocabulary": pack_gaps(hashes[ranking]),
+        **{name: list(chain.from_iterable(part[name] for part in parts)) for name in _DOCUMENTS},
+        "vocabulary": pack_gaps(vocabulary[ranking]),
         "tokens": pack(np.argsort(ranking)[tokens]),
     }
 
 
-def _ngram_keys(block: Block, order: int) -> Iterator[np.ndarray]:
-    """For n = 1 to ``order``, each token's n-gram key. Longer n-grams have larger keys."""
-    hashes = tokens = unpack_gaps(block.row["vocabulary"])[unpack(block.row["tokens"])]
-    for n in range(order):
-        if n:
-            before = np.roll(hashes, 1)
-            before[block.starts] = 1
-            hashes = pd.util.hash_array(before) + tokens
-        yield hashes >> np.uint64(64 - _HASH_BITS) | np.uint64(n << _HASH_BITS)
+def _ngram_keys(block: Block, n: int) -> np.ndarray:
+    """The key of the n-gram that ends in each token. Longer n-grams have larger keys."""
+    keys = tokens = unpack_gaps(block.row["vocabulary"])[unpack(block.row["tokens"])]
+    for _ in range(n - 1):
+        keys = np.roll(keys, 1)
+        keys[block.starts] = 1
+        keys = pd.util.hash_array(keys) + tokens
+    return keys >> np.uint64(64 - _HASH_BITS) | np.uint64(n - 1 << _HASH_BITS)
 
 
 def _distinct_keys(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
     """All keys of the block in order, with their occurrences in its training documents."""
     is_held_out = ~block.is_training
     all_keys, all_counts = [], []
-    for keys in _ngram_keys(block, order):
+    for n in range(1, order + 1):
+        keys = _ngram_keys(block, n)
         distinct, counts = np.unique(keys, return_counts=True)
         unlearned, unlearned_counts = np.unique(keys[is_held_out], return_counts=True)
         counts[np.searchsorted(distinct, unlearned)] -= unlearned_counts
@@ -153,21 +158,40 @@ def _distinct_keys(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spread_totals(blocks: pa.Table, answers: pa.Table, order: int) -> pa.Table:
-    """Carry the totals of a block's distinct keys back to its tokens."""
+    """Carry the totals of a block's distinct keys back to its tokens. After that it can be cut up again."""
     (block,) = blocks_in(blocks.to_batches())
-    totals = totals_in(answers)
+    firsts = np.unique(block.starts // _TOKENS_PER_RESULT, return_index=True)[1]
+    rows = [
+        {**{name: block.row[name][first:end] for name in _DOCUMENTS}, "in_training": [], "in_document": []}
+        for first, end in pairwise([*firsts, None])
+    ]
+    cuts, shorter_ngrams = block.starts[firsts[1:]], 0
+    for n in range(1, order + 1):
+        places, own_counts = _places_and_own_counts(block, n)
+        totals = totals_in(answers)[shorter_ngrams:][places]
+        for row, in_training, in_document in zip(rows, np.split(totals, cuts), np.split(own_counts, cuts)):
+            row["in_training"].append(pack(in_training))
+            row["in_document"].append(pack(in_document))
+        shorter_ngrams += places.max() + 1
+    return pa.Table.from_pylist(rows, _COUNTED)
+
+
+def _places_and_own_counts(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the place of its n-gram among the distinct ones, and how often its document has it."""
+    by_key, is_new_key = _sort_order(_ngram_keys(block, n))
     owners = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
-    in_training, in_document = [], []
-    for keys in _ngram_keys(block, order):
-        by_key = np.argsort(keys, kind="stable")
-        is_new_key = np.append(True, np.diff(keys[by_key]) != 0)
-        counts = np.empty(len(keys), np.int64)
-        counts[by_key] = totals[np.cumsum(is_new_key, dtype=np.int32) - 1]
-        in_training.append(pack(counts))
-        totals = totals[np.count_nonzero(is_new_key) :]
-
-        runs = np.cumsum(is_new_key | np.append(True, np.diff(owners[by_key]) != 0), dtype=np.int32)
-        counts[by_key] = np.bincount(runs)[runs]
-        in_document.append(pack(counts))
-    row = {**block.row, "in_training": in_training, "in_document": in_document}
-    return pa.Table.from_pylist([row], _COUNTED)
+    runs = np.cumsum(is_new_key | _changes(owners[by_key]), dtype=np.int32)
+    places, own_counts = np.empty((2, len(by_key)), np.int32)
+    places[by_key] = np.cumsum(is_new_key, dtype=np.int32) - 1
+    own_counts[by_key] = np.bincount(runs).astype(np.int32)[runs]
+    return places, own_counts
+
+
+def _sort_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions by key and then by position, and where in that order a new key begins."""
+    order = np.argsort(keys, kind="stable")
+    return order, _changes(keys[order])
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])

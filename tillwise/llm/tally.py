@@ -76,7 +76,7 @@ def totals_in(answers: pa.Table) -> np.ndarray:
 def pack(values: np.ndarray) -> bytes:
     """64-bit integers, compressed one byte position at a time so that small values take little room."""
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     blocks = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes]
     return b"".join([*blocks, stream.flush()])
