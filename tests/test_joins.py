@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tillwise.operators import joins, sizes, skew
+from tillwise.sources.workspace import materialize
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -69,3 +70,11 @@ def test_a_master_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
     short, long = (spark.createDataFrame([(1, "x" * size)], "key int, note string") for size in (10, 20_000))
     assert "Broadcast" in plan_of(joins.lookup(rows, short, "key"))
     assert "Broadcast" not in plan_of(joins.lookup(rows, long, "key"))
+
+
+def test_rows_that_compress_to_almost_nothing_are_still_probed_and_measured(spark):
+    copies = materialize(spark.range(1_200_000).select(F.lit(7).alias("key"), F.lit("x" * 100).alias("note")))
+    assert sizes.most_rows(copies) == 1_200_000
+    assert skew.hot_keys(copies, "key") == [7]
+    assert sizes.fits_broadcast(copies.drop("note")) and not sizes.fits_broadcast(copies)
+    assert not sizes.fits_broadcast(copies.select(F.explode(F.array_repeat("key", 4))))

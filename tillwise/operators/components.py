@@ -9,7 +9,7 @@ step goes by the nodes' own order instead, which collapses a star around its sma
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import skew_join
+from tillwise.operators.joins import lookup
 from tillwise.sources.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return skew_join(roots, components, ["leader"]).drop("leader")
+    return lookup(roots, materialize(components), "leader").drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

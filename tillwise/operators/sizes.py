@@ -1,31 +1,58 @@
-"""How large a table is, for choosing between ways to join it. No result depends on these answers."""
+"""How large a table is, for choosing between ways to join it. No result depends on these answers.
 
-from pyspark.sql import DataFrame
+Size on disk is never used: a million copies of a row compress to almost nothing.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillwise.functions.columns import total
+from tillwise.sources import files
 
-# A small part of what Spark gives a single task to read, so such an input cannot skew a stage.
-TINY_INPUT_BYTES = 4 * 1024 * 1024
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+# Beyond this many files, a Spark job is quicker than reading their footers one by one.
+_MAX_FOOTERS = 16
+_STEPS_THAT_ADD_NO_ROWS = ("Project", "Filter", "Deduplicate")
+
 
+def most_rows(rows: DataFrame) -> float:
+    """A bound on the number of rows that costs no job, from the footers of a few Parquet files.
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are tiny, by the estimate that Spark uses for its own broadcasts."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < TINY_INPUT_BYTES
+    It is infinite for anything but a plain scan of such files.
+    """
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in _STEPS_THAT_ADD_NO_ROWS:
+        step = step.child()
+    if step.nodeName() != "LogicalRelation" or step.relation().toString() != "parquet":
+        return math.inf
+    paths = step.relation().inputFiles()
+    if len(paths) > _MAX_FOOTERS:
+        return math.inf
+    return sum(files.parquet_rows(rows.sparkSession, path) for path in paths)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is tiny on disk, or else measures at most ``MAX_BROADCAST_BYTES`` uncompressed."""
-    if is_tiny(table):
+    """Whether the table is at most ``MAX_BROADCAST_BYTES`` uncompressed, by its row count or by measure."""
+    row_bytes = _BYTES_PER_FIELD * len(table.columns)
+    contents = [total(size) for field in table.schema if (size := _content_bytes(field)) is not None]
+    if not contents and most_rows(table) * row_bytes <= MAX_BROADCAST_BYTES:
         return True
-    parts = [F.count("*") * (_BYTES_PER_FIELD * len(table.columns))]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            parts.append(total(F.octet_length(field.name)))
-        elif isinstance(field.dataType, ArrayType):
-            parts.append(total(F.array_size(field.name)) * _BYTES_PER_FIELD)
-    return sum(table.agg(*parts).first()) <= MAX_BROADCAST_BYTES
+    return sum(table.agg(F.count("*") * row_bytes, *contents).first()) <= MAX_BROADCAST_BYTES
+
+
+def _content_bytes(field: StructField) -> Column | None:
+    """What a value of varying length takes beyond its fixed slot."""
+    match field.dataType:
+        case StringType() | BinaryType():
+            return F.octet_length(field.name)
+        case ArrayType() | MapType():
+            return F.size(field.name) * _BYTES_PER_FIELD + F.octet_length(F.to_json(field.name))
+        case StructType():
+            return F.octet_length(F.to_json(field.name))
+        case _:
+            return None

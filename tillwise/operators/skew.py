@@ -12,8 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizes import is_tiny
+from tillwise.operators.sizes import most_rows
 
+# Fewer rows than one task of a scan reads. A table this small cannot skew a stage, and is not probed.
+FEW_ROWS = 500_000
 MIN_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 PROBED_SHARE = 0.001
@@ -73,7 +75,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[object]:
 
     They are estimated from a probe of the key column. The estimate picks a strategy and never a result.
     """
-    if is_tiny(rows):
+    if most_rows(rows) < FEW_ROWS:
         return []
     least_probed = MIN_HOT_KEY_ROWS * PROBED_SHARE
     probed = rows.select(key).sample(PROBED_SHARE, seed=0)

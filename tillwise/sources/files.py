@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +39,29 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
     context.rename(_path(spark, draft), _path(spark, target), options)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    with closing(_file_system(spark, path).open(_path(spark, path))) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, draft = _file_system(spark, path), _path(spark, f"{path}.{uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, _path(spark, path)):
+        raise FileExistsError(f"{path} could not be put in place; is another job writing there?")
+
+
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of a Parquet file states."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = _path(spark, spark._jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
     folder = f"{str(parent).rstrip('/')}/{prefix}-{uuid4().hex}"
@@ -47,8 +71,8 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
-def _path(spark: SparkSession, path: str) -> JavaObject:
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+def _path(spark: SparkSession, path: str | JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _file_system(spark: SparkSession, path: str) -> JavaObject:
