@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.shops import ShopBuilder, awkward_shop
 from tillwise import build_session
 from tillwise.operators import sizes, skew
-from tillwise.sources.stored import StoredTable
+from tillwise.sources.stored import StoredTable, Version
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -34,6 +34,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,7 +63,7 @@ def shop(tmp_path_factory: pytest.TempPathFactory) -> ShopBuilder:
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths of large ones: no master is broadcast, and frequent keys are hot."""
-    monkeypatch.setattr(sizes, "TINY_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
     monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_KEY_ROWS", 10)
@@ -69,22 +71,36 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
 
 @pytest.fixture
 def stop_before_writing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Call it with a table's name to make one write to that table fail, after ``skip`` successful ones."""
-    write = StoredTable.write
+    """Call it with a table's name to stop one write just before it counts, after ``skip`` whole ones."""
+    commit = StoredTable._commit
 
     def arm(name: str, skip: int = 0) -> None:
         attempts = itertools.count()
 
-        def write_or_stop(table: StoredTable, *args: object) -> DataFrame:
+        def commit_or_stop(table: StoredTable, version: Version) -> None:
             if table.path.endswith(f"/{name}") and next(attempts) == skip:
                 raise InterruptedError("stopped by the test")
-            return write(table, *args)
+            commit(table, version)
 
-        monkeypatch.setattr(StoredTable, "write", write_or_stop)
+        monkeypatch.setattr(StoredTable, "_commit", commit_or_stop)
 
     return arm
 
 
+@pytest.fixture
+def folders_read(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gains the folders behind every read of a stored table."""
+    folders, read = [], StoredTable.read
+
+    def read_and_record(table: StoredTable, *args: object, **options: object) -> DataFrame:
+        rows = read(table, *args, **options)
+        folders.extend({file.rpartition("/")[0] for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", read_and_record)
+    return folders
+
+
 @pytest.fixture
 def logged_figures(caplog: pytest.LogCaptureFixture) -> Callable[[], list[dict]]:
     """Call it to get the figures that jobs have logged during the test."""

@@ -104,14 +104,15 @@ def test_staged_files_keep_their_line_numbers_when_split_over_tasks(spark, tmp_p
     assert [(Path(row.file_name).name, row.line_no, row.line_text) for row in staged] == expected
 
 
-def test_a_stored_table_shows_only_complete_versions(spark, tmp_path):
+def test_a_stored_table_shows_only_complete_versions(spark, tmp_path, stop_before_writing):
     table = StoredTable(spark, str(tmp_path / "numbers"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.write(spark.range(2))
     table.write(table.read().union(spark.range(5, 6)))
-    table.write(spark.range(100))
-    Path(table.versions()[2].removeprefix("file:"), "_SUCCESS").unlink()
+    stop_before_writing("numbers")
+    with pytest.raises(InterruptedError):
+        table.write(spark.range(100))
     with pytest.raises(Exception, match="half way"):
         table.write(spark.range(9).where(F.assert_true(F.col("id") < 4, "half way").isNull()))
     assert_same_rows(table.read(), [(0,), (1,), (5,)])
@@ -122,7 +123,24 @@ def test_a_numbered_version_is_written_at_most_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.write(spark.range(1), version=7)
     assert_same_rows(table.write(spark.range(3), version=7), [(0,)])
-    assert table.read_all().count() == 1
+    assert_same_rows(table.append(spark.range(3), version=7), [(0,)])
+    assert table.read().count() == 1
+
+
+def test_parts_are_replaced_emptied_and_merged_on_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.stored.FOLDERS_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path), split_by="part")
+
+    def numbers(*span: int):
+        return spark.range(*span, numPartitions=1).withColumn("part", F.col("id") % 3)
+
+    table.write(numbers(6), stage="first")
+    table.write(numbers(10, 11), parts=[1, 2])
+    for number in (30, 33, 36):
+        table.append(numbers(number, number + 1))
+    assert_same_rows(table.read(), [(0, 0), (3, 0), (10, 1), (30, 0), (33, 0), (36, 0)])
+    assert_same_rows(table.read(before=1, parts=[2, 9]), [(2, 2), (5, 2)])
+    assert list(table.version().parts["0"].values()) == [4] and table.version().notes == {"stage": "first"}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -130,8 +148,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(workspace.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert workspace.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -3,16 +3,18 @@
 import os
 import random
 import time
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_definition, assert_same_rows, select
-from tests.shops import ShopBuilder, awkward_shop, write_rows
+from tests.shops import ShopBuilder, awkward_shop, line, write_rows
 from tillwise import Shop
+from tillwise.catalog import catalog, stream_jobs
 from tillwise.checks import CheckFailed
+from tillwise.sources import files
 from tillwise.sources.schemas import WEB_LOGS, Source
 from tillwise.streaming import engagement, landing, reminders, sales, visits
 from tillwise.streaming.backfill import backfill, follow
@@ -89,7 +91,8 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     Shop(spark, awkward_dir).raw(WEB_LOGS).repartition(6).write.parquet(logs)
     landed = landing.stream_log_landing(spark, Shop(spark, tables={WEB_LOGS.name: logs}), str(out_dir))
     assert_matches_definition(landed, "stream_log_landing", awkward_dir)
-    assert {path.name for path in out_dir.iterdir()} == {"checkpoint", "events"}
+    assert {path.name for path in out_dir.iterdir()} == {"checkpoint", "events", "inputs"}
+    assert not list(out_dir.glob("inputs/**/*.parquet"))
     assert len(list(out_dir.glob("events/*/_SUCCESS"))) == 3
     assert list(out_dir.glob("events/**/event_date=2024-03-10"))
 
@@ -112,6 +115,93 @@ def test_a_growing_folder_is_counted_once_by_backfills_and_by_following(spark, s
     assert job.result().first().views == 3
 
 
+@pytest.mark.parametrize("name", stream_jobs())
+def test_a_rerun_takes_new_files_and_refuses_rewritten_ones(spark, shop, tmp_path, name):
+    def add_day(day: int) -> None:
+        taken = {source: len(rows) for source, rows in shop.rows.items()}
+        shop.order(day, f"2024-03-{day} 10:00:00", line())
+        shop.event(day, f"2024-03-{day} 09:00:00", "purchase")
+        shop.event(day, f"2024-03-{day} 10:00:00", "cart")
+        for source, rows in shop.rows.items():
+            write_rows(shop.folder / f"{source.name}.parquet/{day}.parquet", source, rows[taken[source] :])
+
+    def run():
+        return catalog()[name](spark, shop.folder, str(tmp_path), batches=1)
+
+    add_day(10)
+    run()
+    add_day(20)
+    if name == "stream_settled_active_customers":
+        assert_same_rows(run(), [(date(2024, 3, 10), 1)])
+    else:
+        assert_matches_definition(run(), name, shop.folder)
+    add_day(10)
+    with pytest.raises(CheckFailed, match="10.parquet changed after"):
+        run()
+
+
+def test_a_folder_in_no_order_is_replayed_and_still_takes_new_files(spark, shop, tmp_path):
+    for hour in (12, 9, 13, 11, 8):
+        shop.event(7, f"2024-03-01 {hour:02}:00:00")
+    events, logs = shop.rows[WEB_LOGS], tmp_path / "logs"
+    job = landing.LateLogAudit(Shop(spark, tables={WEB_LOGS.name: logs}), str(tmp_path / "out"))
+    write_rows(logs / "a.parquet", WEB_LOGS, events[1:3])
+    write_rows(logs / "b.parquet", WEB_LOGS, events[:1])
+    assert_same_rows(backfill(job, batches=2), [(date(2024, 3, 1), 2, 1, 0, 3 * 3600)])
+    write_rows(logs / "c.parquet", WEB_LOGS, events[2:])
+    assert_same_rows(backfill(job, batches=1), [(date(2024, 3, 1), 2, 3, 0, 5 * 3600)])
+
+
+@pytest.mark.parametrize("as_frame", [False, True])
+def test_a_single_file_or_dataframe_that_has_grown_is_refused(spark, shop, tmp_path, as_frame):
+    def run():
+        shop.event(7, "2024-03-01 10:00:00")
+        logs = Shop(spark, shop.write()).raw(WEB_LOGS)
+        data = Shop(spark, tables={WEB_LOGS.name: logs}) if as_frame else shop.folder
+        return landing.stream_log_landing(spark, data, str(tmp_path), batches=1)
+
+    assert run().first().events == 1
+    with pytest.raises(CheckFailed, match="changed after"):
+        run()
+
+
+def test_a_large_table_comes_in_more_batches_than_asked_for(spark, shop, tmp_path, monkeypatch):
+    for _ in range(10):
+        shop.event(7, "2024-03-01 10:00:00")
+    size = Path(shop.write(), "web_logs.parquet").stat().st_size
+    monkeypatch.setattr("tillwise.streaming.backfill.MAX_BATCH_BYTES", size / 2)
+    job = landing.LogLanding(Shop(spark, str(shop.folder)), str(tmp_path))
+    assert backfill(job, batches=1).first().events == 10
+    assert job.events.stored.version().number == 1
+
+
+def test_a_batch_lists_and_reads_no_more_as_history_grows(spark, shop, tmp_path, monkeypatch, folders_read):
+    monkeypatch.setattr("tillwise.sources.stored.FOLDERS_PER_MERGE", 2)
+    find, listed, costs = files.find, [], []
+    monkeypatch.setattr(files, "find", lambda *where: listed.extend(found := find(*where)) or found)
+    job = visits.VisitFunnel(Shop(spark), str(tmp_path))
+    days = ["01-10", "02-10", *[f"03-1{day}" for day in range(8)], "01-10"]
+    for batch_id, day in enumerate(days):
+        shop.event(7, f"2024-{day} 10:{batch_id:02}:00")
+        job.store(job.prepare(spark.createDataFrame(shop.rows[WEB_LOGS][-1:], WEB_LOGS.schema)), batch_id)
+        costs.append((len(listed), [folder.rpartition("=")[2] for folder in folders_read]))
+        listed.clear()
+        folders_read.clear()
+    assert max(entries for entries, _ in costs) <= 4 and max(len(months) for _, months in costs) <= 3
+    assert costs[-1] == (2, ["2024-01-01"])
+    assert sorted(row.events for row in job.result().collect()) == [1] * 9 + [2]
+
+
+def test_a_batch_of_lines_reads_only_nearby_headers(spark, shop, tmp_path, monkeypatch, folders_read):
+    monkeypatch.setattr("tillwise.sources.keyed.ROWS_PER_RANGE", 10)
+    for _ in range(50):
+        shop.order(7, "2024-03-04 10:00:00")
+    shop.item(25, line(100))
+    assert sales.stream_four_week_revenue(spark, shop.write(), str(tmp_path)).first().net_revenue == 100
+    assert len(list(tmp_path.glob("order_days/*/key_range=*"))) == 6
+    assert [folder.rpartition("/")[2] for folder in folders_read if "key_range" in folder] == ["key_range=2"]
+
+
 def test_a_file_written_long_ago_still_counts_in_a_partitioned_table(spark, shop, tmp_path):
     logs = tmp_path / "logs"
     partitioned = Shop(spark, tables={WEB_LOGS.name: logs})
@@ -145,6 +235,13 @@ def test_a_late_event_joins_two_visits(spark, shop, tmp_path):
     assert_same_rows(job.result(), [joined])
 
 
+def test_a_late_event_finds_a_visit_that_began_and_ended_on_other_days(spark, shop, tmp_path):
+    job, start = visits.VisitFunnel(Shop(spark), str(tmp_path)), datetime(2024, 1, 30)
+    deliver_events(job, shop, *[(7, str(start + step * timedelta(minutes=30))) for step in range(4 * 48 + 1)])
+    deliver_events(job, shop, (7, "2024-02-01 12:01:00", "cart"))
+    assert_same_rows(job.result(), [(7, start, datetime(2024, 2, 3), 194, True, True, False, False)])
+
+
 def test_a_reminder_falls_due_after_a_day_and_a_late_purchase_cancels_it(spark, shop, tmp_path):
     job = reminders.CartReminders(Shop(spark), str(tmp_path))
     deliver_events(job, shop, (7, "2024-03-01 10:00:00", "cart"), (None, "2024-03-02 10:00:00"))
@@ -160,7 +257,7 @@ def test_only_events_over_an_hour_behind_are_set_aside(spark, shop, tmp_path):
     job = landing.LateLogAudit(Shop(spark), str(tmp_path))
     deliver_events(job, shop, (7, "2024-03-01 10:00:00"))
     deliver_events(job, shop, (7, "2024-03-01 09:00:00"), (7, "2024-03-01 08:59:59", "purchase"))
-    assert_same_rows(job.late_events.read_all().select("log_id", "lag"), [(3, 3601)])
+    assert_same_rows(job.late_events.read().select("log_id", "lag"), [(3, 3601)])
     assert_same_rows(job.result(), [(date(2024, 3, 1), 2, 1, 1, 3601)])
 
 
@@ -172,6 +269,26 @@ def test_a_settled_day_takes_late_events_only_during_its_grace(spark, shop, tmp_
     deliver_events(job, shop, (1, "2024-03-03 00:00:00"))
     deliver_events(job, shop, (3, "2024-03-01 12:00:00"))
     assert_same_rows(job.result(), [(date(2024, 3, 1), 2)])
+    assert_same_rows(job.dropped_events.read().select("log_id", "customer_id"), [(6, 3)])
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_settled_days_and_dropped_events_do_not_depend_on_the_batches(spark, shop, logged_figures, batches):
+    for customer, day in [(1, 1), (None, 2), (2, 1), (None, 3), (3, 1), (4, 2), (1, 4), (5, 2)]:
+        shop.event(customer, f"2024-03-0{day} 12:00:00")
+    shop.rows[WEB_LOGS] *= 2
+    settled = engagement.stream_settled_active_customers(spark, shop.write(), batches=batches, grace_days=1)
+    assert_same_rows(settled, [(date(2024, 3, 1), 2), (date(2024, 3, 2), 1)])
+    assert logged_figures() == [{"dropped_events": 2}]
+
+
+def test_an_unseen_lower_id_is_counted_and_a_repeat_is_not(spark, shop, tmp_path):
+    for time in ("08:00:00", "09:30:00", "10:00:00", "10:00:00"):
+        shop.event(7, f"2024-03-01 {time}")
+    job = landing.LateLogAudit(Shop(spark), str(tmp_path))
+    deliver(job, {WEB_LOGS: shop.rows[WEB_LOGS][2:]})
+    deliver(job, {WEB_LOGS: shop.rows[WEB_LOGS][:3]})
+    assert_same_rows(job.result(), [(date(2024, 3, 1), 3, 1, 0, 7200)])
 
 
 def test_settled_days_match_the_whole_log_if_nothing_outlasts_the_grace(spark, sample_dir):

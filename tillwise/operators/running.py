@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_block(rows: DataFrame, key: str, blocks: int, name: str) -> DataFrame:
+    """Number from 0 about ``blocks`` equally full ranges of a numeric key. The rows are read once for it."""
+    fractions = [step / blocks for step in range(1, blocks)]
+    cuts = fractions and rows.approxQuantile(key, fractions, 0.1 / blocks)
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol=key, outputCol=name)
+    return cutter.transform(rows).withColumn(name, F.col(name).cast("int"))
+
+
 def distinct_with_running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFrame:
     """The distinct rows, each with the greatest ``value`` up to it in the order of their numeric key.
 
     The rows are cut into one block per shuffle partition at fixed quantiles. Each block runs on its own,
     starting from the maximum of the blocks before it, a broadcast table of one row per block. ``rows``
-    is read several times and must not be empty.
+    is read several times.
     """
-    blocks = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = rows.approxQuantile(order_by, [step / blocks for step in range(1, blocks)], 0.1 / blocks)
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    blocked = Bucketizer(splits=splits, inputCol=order_by, outputCol="_block").transform(rows)
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocked = with_block(rows, order_by, blocks, "_block")
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     peaks = blocked.groupBy("_block").agg(F.max(value).alias("_peak"))
     carried = peaks.select("_block", F.max("_peak").over(earlier_blocks).alias("_carried"))

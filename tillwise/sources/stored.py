@@ -1,8 +1,8 @@
-"""Parquet output that can be rerun and interrupted safely."""
+"""Parquet output that can be rerun and interrupted safely, and changed a part at a time."""
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,72 +11,148 @@ from pyspark.sql.types import StructType
 
 from tillwise.sources import files
 
-_COMMITTED_VERSION = re.compile(r"(?P<folder>.*/version=v(?P<number>\d+)_\w+)/_SUCCESS")
-_ALWAYS_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+FOLDERS_PER_MERGE = 8
+
+# For each part of a table, its folders from old to new, each with the number of writes that it holds.
+Parts = dict[str, dict[str, int]]
+Arrange = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table at one moment: its ``parts``, the folder ``written`` last, and what its job has noted."""
+
+    number: int = -1
+    schema: dict | None = None
+    parts: Parts = field(default_factory=dict)
+    written: str | None = None
+    notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered Parquet versions, each of which counts once Spark has marked it ``_SUCCESS``.
+    """Parquet folders, and a small record per numbered version that says which of them make up the table.
+
+    Every write goes to a new folder and counts once its record is in place. A stopped write is never read,
+    readers of the previous version are not disturbed, and a table can be rewritten from itself. Nothing is
+    deleted. A table that is ``split_by`` a date or number, never null, has one part per value; any other is
+    a single part. With a ``schema`` (as DDL) a table that was never written reads as empty.
 
-    Every write goes to a new folder. A stopped write is never read, readers of the previous version are
-    not disturbed, and a table can be rewritten from itself. Nothing is deleted; expire superseded
-    versions with the storage's own retention rules. A partitioned table needs its ``schema`` (as DDL),
-    because it has no files while it is empty.
+    A write with a ``version`` happens at most once: if that version exists already, it stands. ``notes`` are
+    recorded together with a write and carried on to later versions.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
-    partition_by: Sequence[str] = ()
-
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version."""
-        markers = files.find(self.spark, self.path, "version=v*/_SUCCESS")
-        matches = [_COMMITTED_VERSION.fullmatch(marker) for marker in markers]
-        return {int(match["number"]): match["folder"] for match in matches if match}
+    split_by: str | None = None
+
+    def version(self, before: int | None = None) -> Version:
+        """The newest version, or the newest below ``before``, which is found without listing the others."""
+        if before is None:
+            records = reversed(files.find(self.spark, self.path, "_versions/*.json"))
+        else:
+            candidates = map(self._record, reversed(range(before)))
+            records = (record for record in candidates if files.exists(self.spark, record))
+        newest = next(records, None)
+        return Version(**json.loads(files.read_text(self.spark, newest))) if newest else Version()
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.version().number >= 0
 
-    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store the rows as the next version and return them as stored.
-
-        With a ``version`` the write happens at most once: if that version is complete already, it stands.
-        """
-        versions = self.versions()
-        number = max(versions, default=-1) + 1 if version is None else version
-        if number in versions:
-            return self._scan([versions[number]], self.schema or rows.schema)
-        folder = f"{self.path}/version=v{number:08d}_{uuid4().hex[:12]}"
-        rows.write.options(**_ALWAYS_MARK_SUCCESS).partitionBy(*self.partition_by).parquet(folder)
-        return self._scan([folder], self.schema or rows.schema)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest below ``before``: for tables that are replaced as a whole."""
-        return self._scan(self._folders(before)[-1:], self.schema)
+    def read(self, before: int | None = None, parts: Collection[object] | None = None) -> DataFrame:
+        """The newest version, or the newest below ``before``. Given ``parts``, no others are even listed."""
+        version = self.version(before)
+        if version.schema is None and self.schema is None:
+            raise FileNotFoundError(f"{self.path} holds no complete version")
+        names = version.parts if parts is None else sorted({str(part) for part in parts})
+        folders = [folder for name in names for folder in version.parts.get(name, ())]
+        return self._scan(folders, version.schema)
 
     def read_or_write(self, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """The newest version, which is made first if the table has none."""
         return self.read() if self.exists() else self.write(make_rows())
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """All versions together, or all below ``before``: for tables that each version adds to."""
-        return self._scan(self._folders(before), self.schema)
+    def write(
+        self, rows: DataFrame, version: int | None = None, parts: Collection[object] | None = None, **notes
+    ) -> DataFrame:
+        """Replace the table, or only the given ``parts``, by the rows. Returns all the rows as written."""
+
+        def replace_parts(earlier: Parts, added: Parts) -> Parts:
+            if parts is None:
+                return added
+            names = {str(part) for part in parts}
+            kept = {name: folders for name, folders in earlier.items() if name not in names}
+            return kept | {name: folders for name, folders in added.items() if name in names}
 
-    def _folders(self, before: int | None) -> list[str]:
-        versions = sorted(self.versions().items())
-        return [folder for number, folder in versions if before is None or number < before]
+        return self._store(rows, version, replace_parts, notes)
 
-    def _scan(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
-        if schema is None:
-            if not folders:
-                raise FileNotFoundError(f"{self.path} holds no complete version")
-            return self.spark.read.parquet(*folders)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def append(
+        self, rows: DataFrame, version: int | None = None, arrange: Arrange = lambda rows: rows, **notes
+    ) -> DataFrame:
+        """Add the rows, laid out in files by ``arrange``, and return them as written.
+
+        Whenever a part has ``FOLDERS_PER_MERGE`` folders that hold equally many writes, they are merged. The
+        folders to read, and the times that a row is rewritten, grow only with the logarithm of the writes.
+        """
+
+        def add_parts(earlier: Parts, added: Parts) -> Parts:
+            parts = earlier | {name: earlier.get(name, {}) | folders for name, folders in added.items()}
+            while due := {name: folders for name in added if (folders := _due_for_merge(parts[name]))}:
+                old_folders = [folder for folders in due.values() for folder in folders]
+                merged = self._write_folder(arrange(self._scan(old_folders, rows.schema.jsonValue())))
+                for name, folder in self._parts_in(merged).items():
+                    parts[name][folder] = sum(parts[name].pop(old) for old in due[name])
+            return parts
+
+        return self._store(arrange(rows), version, add_parts, notes)
+
+    def note(self, **notes) -> None:
+        """Record notes without changing any rows."""
+        current = self.version()
+        self._commit(replace(current, number=current.number + 1, notes=current.notes | notes))
+
+    def _store(
+        self, rows: DataFrame, number: int | None, combine: Callable[[Parts, Parts], Parts], notes: dict
+    ) -> DataFrame:
+        version = self.version(None if number is None else number + 1)
+        if version.number != number:
+            folder = self._write_folder(rows)
+            parts = combine(version.parts, {name: {path: 1} for name, path in self._parts_in(folder).items()})
+            number = version.number + 1 if number is None else number
+            version = Version(number, rows.schema.jsonValue(), parts, folder, version.notes | notes)
+            self._commit(version)
+        return self._scan([version.written], version.schema)
+
+    def _write_folder(self, rows: DataFrame) -> str:
+        folder = f"write=w{uuid4().hex[:16]}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.split_by)
+        return folder
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        if self.split_by is None:
+            return {"": folder}
+        paths = files.find(self.spark, f"{self.path}/{folder}", f"{self.split_by}=*")
+        names = [path.rpartition("=")[2] for path in paths]
+        return {name: f"{folder}/{self.split_by}={name}" for name in names}
+
+    def _commit(self, version: Version) -> None:
+        files.write_text(self.spark, self._record(version.number), json.dumps(asdict(version)))
+
+    def _record(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _scan(self, folders: list[str], written_schema: dict | None) -> DataFrame:
+        fields = StructType.fromDDL(self.schema) if self.schema else StructType.fromJson(written_schema)
         if not folders:
             return self.spark.range(1).select(
-                *[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+                *[F.lit(None).cast(column.dataType).alias(column.name) for column in fields]
             ).limit(0)
         reader = self.spark.read.schema(fields).option("basePath", self.path)
-        return reader.parquet(*folders).select(fields.fieldNames())
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(fields.fieldNames())
+
+
+def _due_for_merge(folders: dict[str, int]) -> list[str]:
+    newest = list(folders)[-FOLDERS_PER_MERGE:]
+    is_due = len(newest) == FOLDERS_PER_MERGE and len({folders[folder] for folder in newest}) == 1
+    return newest if is_due else []

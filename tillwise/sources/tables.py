@@ -1,6 +1,8 @@
 """Raw tables from Parquet or CSV, always with their declared schema, and reports to CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources import files
@@ -22,9 +24,21 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
 
-def read_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """A raw table from a file or a folder of files; CSV if the path ends in ``.csv``, else Parquet."""
-    rows = _read_csv(spark, path, source) if is_csv(path) else spark.read.schema(source.schema).parquet(path)
+def read_source(
+    spark: SparkSession,
+    path: str,
+    source: Source,
+    only_files: Sequence[str] = (),
+    folders: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """A raw table from a file or a folder of files; CSV if the path ends in ``.csv``, else Parquet.
+
+    ``folders`` gives, for columns that the table may be partitioned by, which of the folders are needed.
+    """
+    paths, parquet = list(only_files) or [path], spark.read.schema(source.schema)
+    rows = _read_csv(spark, paths, source) if is_csv(path) else parquet.parquet(*paths)
+    for name, is_needed in (folders or {}).items():
+        rows = rows.where(is_needed) if name in rows.columns else rows
     return rows.select(source.columns)
 
 
@@ -43,12 +57,12 @@ def write_csv(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     )
 
 
-def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
+def _read_csv(spark: SparkSession, paths: list[str], source: Source) -> DataFrame:
     """A CSV table whose header names the declared columns in order.
 
     Another header or a broken record stops the job; the delivery loaders set broken records aside instead.
     """
     reader = spark.read.schema(", ".join(f"{name} string" for name in source.columns))
-    records = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
-    sound = F.assert_true(F.isnull("fault"), F.concat(F.lit(f"{path}: "), "fault")).isNull()
+    records = reader.csv(paths, header=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
+    sound = F.assert_true(F.isnull("fault"), F.concat(F.lit(f"{source.feed}.csv: "), "fault")).isNull()
     return with_declared_types(records, source).where(sound)

@@ -1,40 +1,46 @@
 """Feeding a streaming job from the shop's tables: with their history, and then with whatever arrives."""
 
 import math
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.checks import check
-from tillwise.functions.bands import edges_below
+from tillwise.operators.running import with_block
 from tillwise.sources import files
 from tillwise.sources.schemas import Source
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import is_csv
-from tillwise.streaming.job import StreamJob, read_stream
+from tillwise.streaming.inputs import InputFiles
+from tillwise.streaming.job import MAX_BATCH_BYTES, StreamJob, read_stream
 
 BATCHES = 3
 
 
 def backfill(job: StreamJob, batches: int = BATCHES) -> DataFrame:
-    """Feed the job its whole source tables in about ``batches`` batches and return its result.
+    """Feed the job all files of its source tables that it has not had yet, and return its result.
 
-    Folders of Parquet files are streamed where they lie, so a later run on the same ``out_dir`` takes just
-    the new files. Any other table, or one that the job needs in arrival order, is copied once into ranges
-    of its key and replayed from there. Either way, a stopped backfill carries on where it was.
+    They come in about ``batches`` batches, or more if one would exceed ``MAX_BATCH_BYTES``. Folders of
+    Parquet files are streamed where they lie. The new files of any other table are copied into ranges of
+    their key and replayed from there, as are those of a folder that the job needs in arrival order but that
+    was not written in it. A stopped backfill carries on where it was. If a file that the job has had was
+    rewritten or removed, the job stops, since its result could no longer match the table.
     """
-    if job.needs_arrival_order or not _reads_folders(job):
+    if _was_replayed(job) or not _can_stream_in_place(job):
         _replay_in_key_order(job, batches)
     else:
-        job.catch_up(*_streams_in_place(job, batches))
+        job.catch_up(*[_stream_new_files(job, source, batches) for source in job.sources])
     return job.result()
 
 
 def follow(job: StreamJob, every: str) -> StreamingQuery:
     """Keep the job running on the folders of the shop's tables, with a batch ``every`` "5 minutes" or so."""
     check(_reads_folders(job), "only folders of Parquet files can be followed")
-    return job.start(*_streams_in_place(job), processingTime=every)
+    check(not _was_replayed(job), f"{job.out_dir} was filled from a copy; the files would count twice")
+    streams = [read_stream(job.shop.spark, job.shop.location(source), source) for source in job.sources]
+    return job.start(*streams, processingTime=every)
 
 
 def _reads_folders(job: StreamJob) -> bool:
@@ -45,39 +51,74 @@ def _reads_folders(job: StreamJob) -> bool:
     )
 
 
-def _streams_in_place(job: StreamJob, batches: int | None = None) -> list[DataFrame]:
-    shop = job.shop
-    was_replayed = files.exists(shop.spark, f"{job.out_dir}/waiting")
-    check(not was_replayed, f"{job.out_dir} was filled from a copy; the original files would count twice")
-    streams = []
-    for source in job.sources:
-        files_per_batch = batches and math.ceil(len(shop.raw(source).inputFiles()) / batches)
-        streams.append(read_stream(shop.spark, shop.location(source), source, files_per_batch))
-    return streams
+def _can_stream_in_place(job: StreamJob) -> bool:
+    if not _reads_folders(job):
+        return False
+    has_begun = files.exists(job.shop.spark, f"{job.out_dir}/checkpoint")
+    return has_begun or not job.needs_arrival_order or all(_lies_in_key_order(job, s) for s in job.sources)
+
+
+def _lies_in_key_order(job: StreamJob, source: Source) -> bool:
+    """Whether later files hold only greater keys. A stream takes files by the time of their last change."""
+    rows = job.shop.spark.read.schema(source.schema).parquet(job.shop.location(source))
+    by_file = rows.groupBy("_metadata.file_modification_time", "_metadata.file_path")
+    spans = sorted(by_file.agg(F.min(source.key).alias("low"), F.max(source.key).alias("high")).collect())
+    return all(earlier[0] < later[0] and earlier.high <= later.low for earlier, later in pairwise(spans))
+
+
+def _taken(job: StreamJob, source: Source) -> StoredTable:
+    """It notes the ``files`` that the job has had, and holds the ``pieces`` of a replay."""
+    return StoredTable(job.shop.spark, f"{job.out_dir}/inputs/{source.name}", split_by="piece")
+
+
+def _was_replayed(job: StreamJob) -> bool:
+    return any("pieces" in _taken(job, source).version().notes for source in job.sources)
+
+
+def _new_files(job: StreamJob, source: Source, batches: int) -> tuple[InputFiles, list[str], int]:
+    """The table's files, those of them that are new, and the number of batches that these need."""
+    inputs, taken = InputFiles.of(job.shop, source), _taken(job, source).version().notes.get("files", {})
+    altered = ", ".join(inputs.altered_since(taken)[:3])
+    check(not altered, f"{altered} changed after {job.out_dir} took it; rows would be missed or count twice")
+    new = inputs.new_since(taken)
+    return inputs, new, max(batches, math.ceil(inputs.bytes_in(new) / MAX_BATCH_BYTES))
+
+
+def _stream_new_files(job: StreamJob, source: Source, batches: int) -> DataFrame:
+    inputs, new, batches = _new_files(job, source, batches)
+    if new:
+        _taken(job, source).note(files=inputs.listing)
+    return read_stream(job.shop.spark, job.shop.location(source), source, math.ceil(len(new) / batches))
 
 
 def _replay_in_key_order(job: StreamJob, batches: int) -> None:
     """Move the pieces into the job's inboxes one at a time, each once the one before it is stored."""
     spark = job.shop.spark
     inboxes = {source: f"{job.out_dir}/inbox/{source.name}" for source in job.sources}
-    waiting = {source: _cut_into_pieces(job, source, batches) for source in job.sources}
+    moves = [
+        [(folder, f"{inbox}/{piece}") for piece, folder in _waiting_pieces(job, source, batches)]
+        for source, inbox in inboxes.items()
+    ]
     query = job.start(*[read_stream(spark, f"{inbox}/*", source) for source, inbox in inboxes.items()])
     try:
-        for piece in range(batches):
-            for source, inbox in inboxes.items():
-                for folder in files.find(spark, waiting[source], f"piece={piece}"):
-                    files.publish(spark, folder, f"{inbox}/{piece}")
+        query.processAllAvailable()
+        for next_moves in zip_longest(*moves):
+            for folder, target in filter(None, next_moves):
+                files.publish(spark, folder, target)
             query.processAllAvailable()
     finally:
         query.stop()
 
 
-def _cut_into_pieces(job: StreamJob, source: Source, count: int) -> str:
-    """The folder that holds the table as ``piece=0``, ``piece=1`` and so on, written on first use."""
-    pieces = StoredTable(job.shop.spark, f"{job.out_dir}/waiting/{source.name}", partition_by=["piece"])
-    if not pieces.exists():
-        rows = job.shop.raw(source)
-        fractions = [step / count for step in range(1, count + 1)]
-        cuts = rows.agg(F.percentile_approx(source.key, fractions, 100 * count)).first()[0] or []
-        pieces.write(rows.withColumn("piece", edges_below(source.key, cuts[:-1])))
-    return pieces.versions()[0]
+def _waiting_pieces(job: StreamJob, source: Source, batches: int) -> list[tuple[int, str]]:
+    """Cut the new files into further pieces, and give the number and folder of all not moved yet."""
+    table = _taken(job, source)
+    inputs, new, batches = _new_files(job, source, batches)
+    if new:
+        first = table.version().notes.get("pieces", 0)
+        blocks = with_block(inputs.read(new), source.key, batches, "piece")
+        pieces = blocks.withColumn("piece", F.col("piece") + first)
+        table.write(pieces, parts=range(first, first + batches), files=inputs.listing, pieces=first + batches)
+    parts = table.version().parts
+    folders = sorted((int(piece), f"{table.path}/{folder}") for piece in parts for folder in parts[piece])
+    return [(piece, folder) for piece, folder in folders if files.exists(job.shop.spark, folder)]

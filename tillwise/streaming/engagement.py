@@ -1,14 +1,16 @@
 """Site activity kept current: daily active customers and product interest scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.checks import check
-from tillwise.functions.clock import SECONDS_PER_DAY
+from tillwise.checks import check, log_figures
+from tillwise.functions.clock import shop_time
 from tillwise.operators.stacking import occurrences
 from tillwise.plans.engagement import InterestScore, daily_active_customers
 from tillwise.shop import Shop, ShopData, with_event_date, without_guests
 from tillwise.sources.schemas import FUNNEL_STAGES
+from tillwise.sources.workspace import cached
+from tillwise.streaming.arrivals import EVENT_SCHEMA, Arrivals
 from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, add_to_totals, replace_rows
@@ -41,8 +43,12 @@ def stream_settled_active_customers(
     """Daily active customers, published once per day when its ``grace_days`` for late events are over.
 
     One row per closed day, for figures that may not change once sent; see :class:`SettledActiveCustomers`.
+    The events that came too late are stored, and their number is logged.
     """
-    return backfill(SettledActiveCustomers(Shop.of(spark, data), out_dir, grace_days), batches)
+    job = SettledActiveCustomers(Shop.of(spark, data), out_dir, grace_days)
+    settled = backfill(job, batches)
+    log_figures("settled active customers", dropped_events=job.dropped_events.read().count())
+    return settled
 
 
 def stream_interest_scores(
@@ -76,35 +82,36 @@ class DailyActiveCustomers(StreamJob):
         return self.counts.read()
 
 
-class SettledActiveCustomers(StreamJob):
+class SettledActiveCustomers(DailyActiveCustomers):
     """For consumers that need a day's count to be final, where :class:`DailyActiveCustomers` revises it.
 
-    A watermark bounds the state to the customers of the open days. The price is that the last days are
-    not out yet, and that an event arriving after its day was published no longer counts.
+    A day closes when the first event arrives that is dated more than ``grace_days`` after it. Its events
+    that arrive later no longer count and are kept in ``dropped_events``. Where batches end changes nothing.
     """
 
-    uses_state_store = True
     needs_arrival_order = True
 
     def __init__(self, shop: Shop, out_dir: str | None = None, grace_days: int = GRACE_DAYS) -> None:
         super().__init__(shop, out_dir)
         self.grace_days = grace_days
-        self.counts = self.table("counts", "event_date date, active_customers bigint")
+        self.arrivals = Arrivals(self)
+        self.dropped_events = self.table("dropped_events", EVENT_SCHEMA)
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        # Watermarks need an instant, so a shop-clock day is stood in for by the same day in UTC.
-        midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * SECONDS_PER_DAY)
-        events = with_event_date(without_guests(logs)).withColumn("midnight", midnight)
-        timed = events.withWatermark("midnight", f"{self.grace_days} days")
-        customer_days = timed.groupBy(F.window("midnight", "1 day"), "event_date", "customer_id").count()
-        return customer_days.select("event_date")
+        return with_event_date(logs)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """All customers of a day leave the state together, in the batch that closes it."""
-        self.counts.write(batch.groupBy("event_date").agg(F.count("*").alias("active_customers")), batch_id)
+        too_late = self._is_closed(F.col("latest"))
+        with cached(self.arrivals.first_sightings(batch, batch_id)) as events:
+            self.dropped_events.append(events.where(too_late).drop("latest"), batch_id)
+            super().store(super().prepare(events.where(~too_late)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read_all()
+        now = self.arrivals.time_after(self.counts.version().number)
+        return self.counts.read().where(self._is_closed(shop_time(now))) if now else self.counts.read()
+
+    def _is_closed(self, clock: Column) -> Column:
+        return F.datediff(clock.cast("date"), "event_date") > self.grace_days
 
 
 class InterestScores(StreamJob):

@@ -10,6 +10,8 @@ from tillwise.sources.schemas import WEB_LOGS, Source
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import cached, scratch_path
 
+MAX_BATCH_BYTES = 64 * 1024**3
+
 # By default Spark silently skips a file that was written over a week before the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -17,10 +19,15 @@ _ANY_FILE_AGE = "36500d"
 def read_stream(
     spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
+    """The Parquet files that arrive in a folder, as a stream with the table's declared schema.
+
+    A batch has at most ``files_per_batch`` files, or without that at most ``MAX_BATCH_BYTES``.
+    """
     reader = spark.readStream.schema(source.schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(folder).select(source.columns)
 
 
@@ -64,8 +71,8 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: str, *partition_by: str) -> StoredTable:
-        return StoredTable(self.shop.spark, f"{self.out_dir}/{name}", schema, partition_by)
+    def table(self, name: str, schema: str, split_by: str | None = None) -> StoredTable:
+        return StoredTable(self.shop.spark, f"{self.out_dir}/{name}", schema, split_by)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.uses_state_store:

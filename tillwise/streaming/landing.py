@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.clock import elapsed_seconds, shop_time
-from tillwise.operators.running import distinct_with_running_max
+from tillwise.functions.clock import elapsed_seconds
 from tillwise.shop import Shop, ShopData, with_event_date
-from tillwise.sources.schemas import WEB_LOGS
 from tillwise.sources.workspace import cached
+from tillwise.streaming.arrivals import EVENT_SCHEMA, Arrivals
 from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable
 
 ALLOWED_LAG_SECONDS = 3600
 
-_EVENT_SCHEMA = f"{WEB_LOGS.ddl}, event_date date"
-
 
 def stream_log_landing(
     spark: SparkSession, data: ShopData, out_dir: str | None = None, batches: int = BATCHES
@@ -46,7 +43,7 @@ class LogLanding(StreamJob):
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.events = DatedTable(self.table("events", _EVENT_SCHEMA, "event_date"), "event_date")
+        self.events = DatedTable(self.table("events", EVENT_SCHEMA, "event_date"), "event_date")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return with_event_date(logs)
@@ -67,9 +64,7 @@ class LogLanding(StreamJob):
 class LateLogAudit(StreamJob):
     """Measures each event's lag behind the latest event that arrived before it; ``late_events`` has the late.
 
-    Spark's watermark moves only between batches, so what it calls late depends on where batches end. This
-    lag does not. It relies on ``log_id`` rising with first arrival: an id at or below the greatest one
-    seen is a redelivery, so that id and the latest time are all that must be remembered.
+    The lag does not depend on where batches end; see :mod:`tillwise.streaming.arrivals`.
     """
 
     needs_arrival_order = True
@@ -79,36 +74,28 @@ class LateLogAudit(StreamJob):
     ) -> None:
         super().__init__(shop, out_dir)
         self.allowed_lag = allowed_lag
-        self.late_events = self.table("late_events", f"{_EVENT_SCHEMA}, lag decimal(18,6)")
+        self.arrivals = Arrivals(self)
+        self.late_events = self.table("late_events", f"{EVENT_SCHEMA}, lag decimal(18,6)")
         self.days = self.table(
             "days",
             """event_date date, on_time_events bigint, late_events bigint, late_purchases bigint,
-            max_lag_seconds bigint, last_log_id bigint, latest_time timestamp_ntz""",
+            max_lag_seconds bigint""",
         )
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return with_event_date(logs)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier_days = self.days.read(before=batch_id)
-        last_log_id, latest_time = earlier_days.agg(F.max("last_log_id"), F.max("latest_time")).first()
-        latest = F.col("latest")
-        if last_log_id is not None:
-            batch = batch.where(F.col("log_id") > last_log_id)
-            latest = F.greatest(latest, shop_time(latest_time))
-        if batch.isEmpty():
-            return
-        events = distinct_with_running_max(batch, "event_time", order_by="log_id", name="latest")
-        lagged = events.withColumn("lag", elapsed_seconds("event_time", latest)).drop("latest")
+        events = self.arrivals.first_sightings(batch, batch_id)
+        lagged = events.withColumn("lag", elapsed_seconds("event_time", "latest")).drop("latest")
         with cached(self._tally(lagged)) as tally:
-            self.late_events.write(tally.dropna(subset=["late_event"]).select("late_event.*"), batch_id)
-            days = tally.drop("late_event").unionByName(earlier_days).groupBy("event_date")
+            self.late_events.append(tally.dropna(subset=["late_event"]).select("late_event.*"), batch_id)
+            days = tally.drop("late_event").unionByName(self.days.read(before=batch_id)).groupBy("event_date")
             sums = [F.sum(name).alias(name) for name in ("on_time_events", "late_events", "late_purchases")]
-            peaks = [F.max(name).alias(name) for name in ("max_lag_seconds", "last_log_id", "latest_time")]
-            self.days.write(days.agg(*sums, *peaks), batch_id)
+            self.days.write(days.agg(*sums, F.max("max_lag_seconds").alias("max_lag_seconds")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("last_log_id", "latest_time")
+        return self.days.read()
 
     def _tally(self, lagged: DataFrame) -> DataFrame:
         """Each late event on a row of its own, and all other events of a day summed into one."""
@@ -119,6 +106,4 @@ class LateLogAudit(StreamJob):
             F.count_if(is_late).alias("late_events"),
             F.count_if(is_late & (F.col("event_type") == "purchase")).alias("late_purchases"),
             F.floor(F.max("lag")).cast("long").alias("max_lag_seconds"),
-            F.max("log_id").alias("last_log_id"),
-            F.max("event_time").alias("latest_time"),
         )

@@ -7,13 +7,15 @@ from tillwise.functions.clock import week_of
 from tillwise.functions.columns import total
 from tillwise.functions.money import MONEY, doubles
 from tillwise.functions.ratios import ratio
-from tillwise.ledger import dated_headers, has_price
-from tillwise.operators.joins import having_key
+from tillwise.ledger import dated_headers, has_price, priced_lines
+from tillwise.operators.skew import split_by_key
 from tillwise.operators.stacking import stack
 from tillwise.shop import Shop, ShopData, without_guests
+from tillwise.sources.keyed import KeyedTable
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS, WEB_LOGS
 from tillwise.sources.workspace import cached
 from tillwise.streaming.backfill import BATCHES, backfill
+from tillwise.streaming.inputs import InputFiles
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sinks import DatedTable, add_to_totals, dates_in, replace_rows
 
@@ -43,7 +45,11 @@ def stream_order_log_match(
 
 
 class FourWeekRevenue(StreamJob):
-    """Joins arriving lines to the shop's order headers and adds each new net line to its four windows."""
+    """Joins arriving lines to the shop's order headers and adds each new net line to its four windows.
+
+    The days of the net orders are kept in ranges of ``order_id``, of which a batch reads those that its
+    lines touch. A line counts only if its header is there by the time that it arrives.
+    """
 
     sources = (ORDER_ITEMS,)
 
@@ -51,17 +57,16 @@ class FourWeekRevenue(StreamJob):
         super().__init__(shop, out_dir)
         lines = self.table("lines", f"order_item_id bigint, line_amount {MONEY}, day date")
         self.lines = DatedTable(lines, "day")
+        self.order_days = KeyedTable(shop.spark, f"{self.out_dir}/order_days", "order_id")
         self.windows = self.table("windows", f"window_start date, lines bigint, net_revenue {MONEY}")
 
     def prepare(self, items: DataFrame) -> DataFrame:
         return items.where(has_price())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the batch's own headers are cleaned, so the order table is scanned but not deduplicated.
-        headers = having_key(self.shop.raw(ORDERS), batch, "order_id")
-        lines = self.shop.with_sales(headers, batch).lines(net=True)
-        dated = lines.select("order_item_id", "line_amount", F.to_date("order_time").alias("day"))
-        with cached(dated):
+        self._take_new_headers()
+        lines = split_by_key(batch, "order_id").transform(priced_lines).join(self.order_days.read_near(batch))
+        with cached(lines.select("order_item_id", "line_amount", "day")) as dated:
             unseen = self.lines.append_unseen(dated, ["order_item_id"], batch_id)
         weeks = unseen.groupBy(week_of("day").alias("week")).agg(
             F.count("*").alias("lines"), F.sum("line_amount").alias("net_revenue")
@@ -79,6 +84,21 @@ class FourWeekRevenue(StreamJob):
             ratio("net_revenue", F.lit(WINDOW_WEEKS)).alias("weekly_average"),
         )
 
+    def _take_new_headers(self) -> None:
+        """Add the order files that have come since the last batch; start over if one was rewritten."""
+
+        def net_days(orders: DataFrame) -> DataFrame:
+            headers = dated_headers(orders, self.shop.period).where("is_net")
+            return headers.select("order_id", F.to_date("order_time").alias("day")).distinct()
+
+        inputs = InputFiles.of(self.shop, ORDERS)
+        taken = self.order_days.stored.version().notes.get("files")
+        if taken is None or inputs.altered_since(taken):
+            orders = self.shop.raw(ORDERS)
+            self.order_days.create(net_days(orders), sized_like=orders, files=inputs.listing)
+        elif new := inputs.new_since(taken):
+            self.order_days.append(net_days(inputs.read(new)), files=inputs.listing)
+
 
 class OrderLogMatch(StreamJob):
     """Files orders and purchase sightings together by day, and recounts the days that a batch adds to.

@@ -18,55 +18,57 @@ from tillwise.sources.stored import StoredTable
 
 
 class DatedTable:
-    """An append-only table in monthly folders, sorted by the date column ``day``.
+    """An append-only table that is read by the date column ``day``.
 
-    Reading some dates skips the other months' folders and the other dates' row groups.
+    Unless the stored table is split by that column, it is split by month and sorted by day, so that reading
+    some dates skips the other months' folders and the other dates' row groups.
     """
 
     def __init__(self, table: StoredTable, day: str) -> None:
-        self.stored = replace(
-            table, schema=f"{table.schema}, month date", partition_by=("month", *table.partition_by)
-        )
+        self.by_month = table.split_by != day
+        monthly = replace(table, schema=f"{table.schema}, month date", split_by="month")
+        self.stored = monthly if self.by_month else table
         self.day = day
 
     def read(self) -> DataFrame:
-        return self.stored.read_all().drop("month")
+        return self.stored.read().drop("month")
 
     def on(self, days: Collection[date], before: int) -> DataFrame:
         """What the batches below ``before`` added on the given days."""
-        months = {day.replace(day=1) for day in days}
-        rows = self.stored.read_all(before).where(F.col("month").isin(months))
-        return rows.where(F.col(self.day).isin(set(days))).drop("month")
-
-    def since(self, day: date, before: int) -> DataFrame:
-        """What the batches below ``before`` added on or after the day."""
-        rows = self.stored.read_all(before).where(F.col("month") >= day.replace(day=1))
-        return rows.where(F.col(self.day) >= day).drop("month")
+        parts = {day.replace(day=1) for day in days} if self.by_month else days
+        return self.stored.read(before, parts).where(F.col(self.day).isin(set(days))).drop("month")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        # Few files per date; unlike repartition, the hint spreads a very large date over many tasks.
-        filed = rows.hint("rebalance", self.day).withColumn("month", month_of(self.day))
-        return self.stored.write(filed.sortWithinPartitions("month", self.day), batch_id).drop("month")
+        filed = rows.withColumn("month", month_of(self.day)) if self.by_month else rows
+        return self.stored.append(filed, batch_id, self._arrange).drop("month")
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Append the rows whose keys are new, once each, and return them.
+    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """The rows whose keys no earlier batch added, once each.
 
         Keys must not be null, and rows with equal keys must be copies, so that they share a date. Earlier
         rows are read only on the batch's dates and within the range of its first key.
         """
-        unseen = rows.dropDuplicates(list(keys))
-        if batch_id > 0:
-            spans = rows.groupBy(self.day).agg(F.min(keys[0]).alias("low"), F.max(keys[0]).alias("high"))
-            days, low, high = spans.agg(F.collect_list(self.day), F.min("low"), F.max("high")).first()
-            seen = self.on(days, before=batch_id).where(F.col(keys[0]).between(low, high))
-            unseen = unseen.join(seen, list(keys), "left_anti").select(rows.columns)
-        return self.append(unseen, batch_id)
+        distinct = rows.dropDuplicates(list(keys))
+        if batch_id == 0:
+            return distinct
+        spans = rows.groupBy(self.day).agg(F.min(keys[0]).alias("low"), F.max(keys[0]).alias("high"))
+        days, low, high = spans.agg(F.collect_list(self.day), F.min("low"), F.max("high")).first()
+        seen = self.on(days, before=batch_id).where(F.col(keys[0]).between(low, high))
+        return distinct.join(seen, list(keys), "left_anti").select(rows.columns)
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Append the :meth:`unseen` rows and return them."""
+        return self.append(self.unseen(rows, keys, batch_id), batch_id)
 
     def append_changes(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
         """Log what turns ``before`` into ``after``: ``change`` 1 adds a row and -1 retracts one."""
         signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
         self.append(_net_changes(signed), batch_id)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Few files per date; unlike repartition, the hint spreads a very large date over many tasks."""
+        return rows.hint("rebalance", self.day).sortWithinPartitions(self.stored.split_by, self.day)
+
 
 def standing_rows(changes: DataFrame) -> DataFrame:
     """The rows of a change log that were added and not retracted since."""

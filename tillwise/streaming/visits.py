@@ -9,14 +9,14 @@ from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.workspace import cached
 from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.job import StreamJob
-from tillwise.streaming.sinks import DatedTable, standing_rows
+from tillwise.streaming.sinks import DatedTable, dates_in, standing_rows
 
 MAX_SILENCE_MINUTES = 30
 STAGE_FLAGS = {"viewed": "view", "carted": "cart", "purchased": "purchase"}
 
 _MAX_SILENCE = timedelta(minutes=MAX_SILENCE_MINUTES)
 _CHANGE_SCHEMA = """customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint,
-    viewed boolean, carted boolean, purchased boolean, end_date date, change bigint"""
+    viewed boolean, carted boolean, purchased boolean, day date, change bigint"""
 
 
 def stream_visit_funnel(
@@ -34,12 +34,13 @@ class VisitFunnel(StreamJob):
 
     ``session_window`` would drop events behind its watermark and sort all events of a customer in one
     task. Here events are first reduced to one span per customer and half hour, so even the busiest
-    customer brings at most 48 rows per day to the step that joins spans into visits.
+    customer brings at most 48 rows per day to the step that joins spans into visits. A visit is filed under
+    each day that it covers, so a batch reads only the days within half an hour of its own events.
     """
 
     def __init__(self, shop: Shop, out_dir: str | None = None) -> None:
         super().__init__(shop, out_dir)
-        self.changes = DatedTable(self.table("visit_changes", _CHANGE_SCHEMA), "end_date")
+        self.changes = DatedTable(self.table("visit_changes", _CHANGE_SCHEMA), "day")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         return without_guests(logs).select(
@@ -52,20 +53,27 @@ class VisitFunnel(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_merged(batch, _half_hour(F.col("visit_start")))) as spans:
-            first_start = spans.agg(F.min("visit_start")).first()[0]
-            if first_start is None:
-                return
-            in_reach = self.changes.since((first_start - _MAX_SILENCE).date(), before=batch_id)
-            before = standing_rows(in_reach.join(spans, "customer_id", "left_semi"))
-            joined = _join_spans(spans.unionByName(before.drop("end_date")))
-            after = joined.withColumn("end_date", F.to_date("visit_end"))
-            self.changes.append_changes(before, after, batch_id)
+            reach = _days_between(F.col("visit_start") - _MAX_SILENCE, F.col("visit_end") + _MAX_SILENCE)
+            in_reach = self.changes.on(dates_in(spans.select(reach.alias("day")), "day"), before=batch_id)
+            before = standing_rows(in_reach.join(spans, "customer_id", "left_semi")).drop("day").distinct()
+            after = _join_spans(spans.unionByName(before))
+            self.changes.append_changes(_on_each_day(before), _on_each_day(after), batch_id)
 
     def result(self) -> DataFrame:
-        visits = standing_rows(self.changes.read()).drop("end_date")
+        on_first_day = self.changes.read().where(F.col("day") == F.col("visit_start").cast("date"))
+        visits = standing_rows(on_first_day).drop("day")
         return visits.withColumn("direct_purchase", F.col("purchased") & ~F.col("carted"))
 
 
+def _days_between(start: Column, end: Column) -> Column:
+    """Generator: one row for each date from that of ``start`` to that of ``end``."""
+    return F.explode(F.sequence(start.cast("date"), end.cast("date")))
+
+
+def _on_each_day(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("day", _days_between(F.col("visit_start"), F.col("visit_end")))
+
+
 def _half_hour(time: Column) -> Column:
     """A slot of the clock that is short enough for all its events to belong to one visit."""
     minute = F.unix_date(time.cast("date")).cast("long") * 24 * 60 + F.hour(time) * 60 + F.minute(time)
