@@ -2,8 +2,10 @@
 
 import csv
 import re
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +16,13 @@ from tillwise import Period, Shop
 from tillwise.checks import CheckFailed
 from tillwise.definitions import sql_definitions
 from tillwise.jobs import closing, loaders, review, upserts
-from tillwise.jobs.ledger_build import StoredLedger, build_ledger
+from tillwise.jobs.ledger_build import StoredLedger, build_ledger, revenue_ledger_build
 from tillwise.jobs.monthly_report import monthly_marketing_report
 from tillwise.jobs.profiles import customer_profile_mart
+from tillwise.plans import segments
 from tillwise.plans.co_purchase import category_pair_lift
 from tillwise.plans.cohorts import cohort_retention_matrix
+from tillwise.plans.demand import weekly_revenue_trend
 from tillwise.plans.lifetime_value import cohort_ltv_curve
 from tillwise.sources.schemas import CUSTOMERS, EXPORT_LINES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwise.sources.stored import StoredTable
@@ -40,6 +44,19 @@ def test_a_rerun_after_a_stop_stores_each_line_once(spark, awkward_dir, tmp_path
     assert_matches_definition(ledger.losses.read(), "ledger_loss_report", awkward_dir)
 
 
+@pytest.mark.parametrize("dataset", ["awkward_dir", "empty_dir"])
+def test_a_build_that_lacks_its_losses_is_redone_also_with_hot_orders(
+    spark, request, tmp_path, stop_before_writing, as_if_large, dataset
+):
+    ledger, shop = StoredLedger(spark, str(tmp_path)), Shop(spark, request.getfixturevalue(dataset))
+    stop_before_writing("cleaning_losses")
+    with pytest.raises(InterruptedError):
+        ledger.build_once(shop)
+    ledger.build_once(shop)
+    assert_same_rows(ledger.lines.read(), shop.lines(net=False))
+    assert_matches_definition(ledger.losses.read(), "ledger_loss_report", shop.data_dir)
+
+
 def test_a_stored_ledger_serves_any_months_within_it_without_the_raw_sales(spark, awkward_dir, tmp_path):
     ledger = StoredLedger(spark, str(tmp_path))
     ledger.build(Shop(spark, awkward_dir))
@@ -98,6 +115,70 @@ def test_a_restated_ledger_equals_a_rebuild_even_after_a_stop(spark, shop, tmp_p
     assert_matches_definition(moves, "revenue_restatement", shop.folder)
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_deliveries_add_up_in_any_order_and_after_a_stop(spark, shop, tmp_path, stop_before_writing, order):
+    shop.order(7, "2024-01-05 10:00:00", line(100))
+    shop.order(7, "2024-02-05 10:00:00", line(5))
+    shop.deliver(ORDER_ITEMS, "8,1,1,1,20,0", "9,1,1,1,999,0")
+    shop.deliver(ORDER_ITEMS, "9,1,1,1,3,0")
+    lines = Shop(spark, shop.write()).raw(EXPORT_LINES)
+    deliveries = [lines.where("line_id <= 3"), lines.where("line_id > 3")]
+    first, second = (Shop(spark, str(shop.folder), {EXPORT_LINES.name: deliveries[n]}) for n in order)
+    stop_before_writing("ledger", skip=1 if order[0] else 9)
+    with pytest.raises(InterruptedError) if order[0] else nullcontext():
+        closing.revenue_restatement(spark, first, str(tmp_path))
+    moves = closing.revenue_restatement(spark, second, str(tmp_path))
+    assert_same_rows(moves, [(date(2024, 1, 1), 100.0, 123.0, 1, 1), (date(2024, 2, 1), 5.0, 5.0, 1, 1)])
+    assert len(list(tmp_path.glob("ledger/*/month=2024-02-01"))) == 1
+
+
+def test_a_restatement_starts_from_the_latest_build_and_keeps_earlier_deliveries(spark, shop, tmp_path):
+    def restated() -> tuple:
+        return closing.revenue_restatement(spark, shop.write(), str(tmp_path)).first()[1:3]
+
+    for price in (100, 900):
+        shop.order(7, "2024-01-05 10:00:00", line(price))
+        revenue_ledger_build(spark, shop.write(), str(tmp_path))
+    assert restated() == (1000, 1000)
+    shop.deliver(ORDER_ITEMS, "8,1,1,1,20,0")
+    assert restated() == (1000, 1020)
+    shop.rows[EXPORT_LINES].clear()
+    revenue_ledger_build(spark, shop.write(), str(tmp_path))
+    assert restated() == (1000, 1020)
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [(closing.csv_revenue_close, "net_revenue"), (closing.revenue_restatement, "revenue_after")],
+)
+def test_delivered_amounts_are_exact_whatever_their_digits(spark, shop, tmp_path, job, column):
+    amounts = {
+        "1,100000,0.125": 87_500,
+        "3,0.001,0.3333": 0.0020001,
+        "1,8801234567890123,0": 8_801_234_567_890_123,
+        "2,1000,0.30000000000000004": 1400,
+        f"1,3.{'0' * 50},0.{'3' * 50}": 2,
+    }
+    shop.deliver(ORDERS, *[f"{month},7,2024-0{month}-05 10:00:00,web," for month in range(1, 7)])
+    records = [*amounts, f"1,1{'0' * 400},0"]
+    shop.deliver(ORDER_ITEMS, *[f"{month},{month},1,{rest}" for month, rest in enumerate(records, start=1)])
+    months = job(spark, shop.write(), str(tmp_path)).orderBy("month").collect()
+    assert [row[column] for row in months] == list(amounts.values())
+    rejected = StoredTable(spark, str(tmp_path / "quarantine/order_items")).read()
+    assert_same_rows(rejected.select("line_no", "fault"), [(7, "amount out of range")])
+
+
+def test_a_delivery_of_one_order_rewrites_one_range(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.keyed.ROWS_PER_RANGE", 10)
+    for _ in range(49):
+        shop.order(7, "2024-01-05 10:00:00")
+    shop.deliver(ORDERS, "25,7,2024-01-05 10:00:00,web,returned")
+    merged = upserts.order_export_upsert(spark, shop.write(), str(tmp_path))
+    assert_matches_definition(merged, "order_export_upsert", shop.folder)
+    written = sorted(path.name[-1] for path in tmp_path.glob("shop_orders/*/key_range=*"))
+    assert written == ["0", "1", "2", "2", "3", "4"]
+
+
 @pytest.mark.parametrize("job", [upserts.order_export_upsert, upserts.product_export_upsert])
 def test_deliveries_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path, job):
     lines = Shop(spark, awkward_dir).raw(EXPORT_LINES)
@@ -120,6 +201,7 @@ def test_loaded_rejected_and_header_lines_add_up(spark, awkward_dir, tmp_path):
     rejected = StoredTable(spark, str(tmp_path / "quarantine/web_logs")).read()
     feed = Shop(spark, awkward_dir).raw(EXPORT_LINES).where("feed = 'web_logs'")
     assert loaded.count() and rejected.count()
+    assert_same_rows(StoredTable(spark, str(tmp_path / "web_logs")).read().select(loaded.columns), loaded)
     assert loaded.count() + rejected.count() + feed.where("line_no = 1").count() == feed.count()
 
 
@@ -187,3 +269,15 @@ def test_a_stopped_review_makes_only_what_is_missing(spark, awkward_dir, tmp_pat
     for report in reports:
         if report.__name__ in defined:
             assert_matches_definition(saved.table(report).read(), report.__name__, awkward_dir)
+
+    weeks = saved.table(weekly_revenue_trend)
+    weeks.write(weeks.read().withColumn("net_revenue", F.col("net_revenue") + 1))
+    with pytest.raises(CheckFailed, match="disagree.*weekly_revenue_trend"):
+        review.half_year_review_run(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_review_scores_the_customers_once_for_all_reports(spark, awkward_dir, monkeypatch):
+    score_buyers = Mock(wraps=segments.score_buyers)
+    monkeypatch.setattr(segments, "score_buyers", score_buyers)
+    review.half_year_review_run(spark, awkward_dir, topics="segments")
+    assert score_buyers.call_count == 1

@@ -6,7 +6,10 @@ import pytest
 
 from tests.compare import plan_of
 from tillwise import Shop
+from tillwise.jobs.monthly_report import monthly_marketing_metrics
+from tillwise.ledger import ledger_with_losses
 from tillwise.plans import churn, engagement, revenue
+from tillwise.sources.schemas import ORDER_ITEMS, ORDERS, WEB_LOGS
 
 
 @pytest.fixture
@@ -35,6 +38,24 @@ def test_packing_baskets_and_counting_losses_shuffle_each_table_once(spark, samp
     assert before_the_final_sum == 2
 
 
+@pytest.mark.usefixtures("without_automatic_broadcast")
+def test_the_ledger_and_its_losses_take_one_shuffle_of_each_table_together(spark, sample_dir):
+    shop = Shop(spark, sample_dir)
+    lines, _ = ledger_with_losses(shop.raw(ORDERS), shop.raw(ORDER_ITEMS), shop.period)
+    assert shuffles(plan_of(lines)) == 2
+
+
+def test_a_month_reads_only_its_own_folders_of_a_log_split_by_date(spark, shop, tmp_path):
+    events = {"05-31 23:59:59": "view", "06-01 00:00:00": "view", "06-30 23:59:59": "purchase"}
+    for time, kind in events.items():
+        shop.event(7, f"2024-{time}", kind, session=int(time[:2]))
+    Shop(spark, shop.write()).events().write.parquet(str(tmp_path / "logs"), partitionBy="event_date")
+    split = Shop(spark, str(shop.folder), {WEB_LOGS.name: tmp_path / "logs"})
+    june = monthly_marketing_metrics(spark, split, "2024-06")
+    assert re.search(r"PartitionFilters: .*>= 2024-06-01.*< 2024-07-01", plan_of(june))
+    assert june.first().funnel_rate == 1
+
+
 def test_period_status_and_price_filters_reach_the_files(spark, sample_dir):
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(Shop(spark, sample_dir).lines(net=True))))
     for condition in ("LessThan(order_datetime,2024-07-01)", "In(status", "IsNotNull(unit_price)"):

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import ColumnOrName, column, total
 
 MONEY = "decimal(38,4)"
+# For amounts from delivered text, which is not bound to two places.
+FINE_MONEY = "decimal(38,10)"
 
+_LARGEST_AMOUNT = 1e24
 _PARTS_PER_WON = 10_000
 _PART = 1 / Decimal(_PARTS_PER_WON)
 
@@ -34,6 +37,29 @@ def amount(quantity: ColumnOrName, price: ColumnOrName, discount: ColumnOrName |
     return (parts * _PART).cast(MONEY)
 
 
+def written_amount(quantity: Column, price: Column, discount: Column) -> Column:
+    """``quantity * price * (1 - discount)`` as ``FINE_MONEY``, for a price and a discount given as text.
+
+    Their digits are multiplied as whole numbers and the point is put in afterwards, so the number of places
+    does not matter. Only a product of over 38 digits is worked out in doubles. Null if the amount is so large
+    that sums of it would not fit.
+    """
+
+    def places(number: Column) -> Column:
+        return F.length(F.regexp_extract(number, r"\.(.*)", 1))
+
+    def whole(digits: Column) -> Column:
+        return F.replace(digits, F.lit(".")).try_cast("decimal(38,0)")
+
+    one = whole(F.concat(F.lit("1"), F.repeat(F.lit("0"), places(discount))))
+    product = F.try_multiply(F.try_multiply(whole(price), F.try_subtract(one, whole(discount))), quantity)
+    exponent = -(places(price) + places(discount))
+    in_decimals = F.concat(product.cast("string"), F.lit("E"), exponent.cast("string"))
+    in_doubles = quantity * price.try_cast("double") * (1 - discount.try_cast("double"))
+    fitting = F.coalesce(in_decimals.try_cast(FINE_MONEY), in_doubles.try_cast(FINE_MONEY))
+    return F.when(F.abs(in_doubles) < _LARGEST_AMOUNT, fitting)
+
+
 def total_value(quantity: ColumnOrName, unit: Column) -> Column:
     """Aggregate: the sum of ``quantity`` times a :func:`unit_value`, as exact money; 0 if there is none.
 

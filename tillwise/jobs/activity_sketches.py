@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.clock import shop_time
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import scratch_path
@@ -27,13 +26,13 @@ def approx_active_customers(
     on is read: for a daily run, name the earliest day that can still have gained late events.
     """
     table = StoredTable(spark, f"{out_dir or scratch_path(spark, 'activity')}/daily_customer_sketches")
-    events = Shop.of(spark, data).events()
+    shop = Shop.of(spark, data)
     if since and table.exists():
         first_day = date.fromisoformat(since)
         kept = table.read().where(F.col("event_date") < first_day)
-        sketches = kept.unionByName(daily_sketches(events.where(F.col("event_time") >= shop_time(first_day))))
+        sketches = kept.unionByName(daily_sketches(shop.events(start=first_day)))
     else:
-        sketches = daily_sketches(events)
+        sketches = daily_sketches(shop.events())
     return rolling_active_customers(table.write(sketches))
 
 

@@ -1,17 +1,19 @@
 """Closing the books from delivered files, and restating them when late records arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total
 from tillwise.jobs.ledger_build import StoredLedger
-from tillwise.ledger import orders_in, summed_amount
+from tillwise.ledger import as_stored
 from tillwise.operators.joins import having_key, lacking_key
 from tillwise.operators.reshape import as_rows
-from tillwise.operators.stacking import stack_tagged
+from tillwise.operators.stacking import stack, stack_tagged
 from tillwise.plans.revenue import reconcile_months
 from tillwise.shop import Shop, ShopData
-from tillwise.sources.deliveries import Delivery, read_feed
+from tillwise.sources.deliveries import Delivery, read_feed, read_order_lines
 from tillwise.sources.schemas import EXPORT_LINES, ORDER_ITEMS, ORDERS
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import materialize, scratch_path
@@ -21,8 +23,9 @@ def csv_revenue_close(spark: SparkSession, data: ShopData, out_dir: str | None =
     """From delivered order and line files to a stored ledger and its monthly reconciliation.
 
     One row per month with sales, for closing the books when the files are all there is. Broken lines go to
-    quarantine, and of several versions of a record the last one counts. The rows lost on intake and in
-    cleaning are stored beside the ledger.
+    quarantine, and of several versions of a record the last one counts. Amounts are worked out from the
+    numbers as written, with all their places. The rows lost on intake and in cleaning are stored beside the
+    ledger.
     """
     shop = Shop.of(spark, data)
     out_dir = out_dir or scratch_path(spark, "close")
@@ -32,60 +35,84 @@ def csv_revenue_close(spark: SparkSession, data: ShopData, out_dir: str | None =
 
     orders, items = (delivery.latest() for delivery in deliveries)
     ledger = StoredLedger(spark, out_dir).build(shop.with_sales(orders, items))
-    months = reconcile_months(orders_in(ledger)).drop("gross_orders", "mean_line_amount")
+    order_totals = ledger.groupBy("order_id", "month", "is_net").agg(
+        F.count("*").alias("lines"), F.sum("line_amount").alias("amount")
+    )
+    months = reconcile_months(order_totals).drop("gross_orders", "mean_line_amount")
     return StoredTable(spark, f"{out_dir}/reconciliation").write(months)
 
 
 def revenue_restatement(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """Apply late orders, late lines and corrections to a stored ledger, and show how net revenue moves.
 
-    One row per month, with net revenue and orders as booked and as restated. The ledger's first version
-    stays as booked. Every run derives the next version from that one and all deliveries so far, so no
-    change can be applied twice.
+    One row per month, with net revenue and orders as booked and as restated. Booked is the ledger as it was
+    last built from the raw tables. Delivered records are kept under ``out_dir``, so deliveries add up, in
+    any order and each once, also across a rebuild. Only the months that new records touch are written again.
     """
     shop = Shop.of(spark, data)
     out_dir = out_dir or scratch_path(spark, "restatement")
     ledger = StoredLedger(spark, out_dir)
     ledger.build_once(shop)
-    booked = ledger.lines.read(before=1)
-    orders, items = (materialize(delivery.latest()) for delivery in _sales_deliveries(shop, out_dir))
-    restated = ledger.lines.write(restate_ledger(shop, booked, orders, items))
-
-    states = {"before": booked, "after": restated}
-    net_orders = (
-        stack_tagged(states, "state")
-        .where("is_net")
-        .groupBy("state", "month", "order_id")
-        .agg(summed_amount().alias("amount"))
-    )
-    slices = {state: F.col("state") == state for state in states}
-    return net_orders.groupBy("month").agg(
-        *[total("amount", chosen).cast("double").alias(f"revenue_{name}") for name, chosen in slices.items()],
-        *[F.count_if(chosen).alias(f"orders_{name}") for name, chosen in slices.items()],
+    notes = ledger.lines.version().notes
+
+    corrected, pending, applied = [], [], {}
+    for delivery in _sales_deliveries(shop, out_dir):
+        source = delivery.source
+        winners, applied[source.feed] = _all_delivered(delivery, out_dir)
+        corrected.append(stack([lacking_key(shop.raw(source), winners, source.key), winners]))
+        pending.append(winners.where(F.col("delivery") > notes["applied"].get(source.feed, -1)))
+    lines, months = restate_months(shop.with_sales(*corrected), ledger.lines.read(), *pending)
+    ledger.lines.write(lines, parts=months, applied=applied)
+
+    versions = {"before": notes["built"], "after": ledger.lines.version().number}
+    totals = stack_tagged({state: ledger.net_totals(number) for state, number in versions.items()}, "state")
+    slices = {state: F.col("state") == state for state in versions}
+    return totals.groupBy("month").agg(
+        *[total("revenue", rows).cast("double").alias(f"revenue_{state}") for state, rows in slices.items()],
+        *[total("orders", rows).alias(f"orders_{state}") for state, rows in slices.items()],
     )
 
 
-def restate_ledger(shop: Shop, ledger: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The ledger as a full rebuild would give it, once ``orders`` and ``items`` replace or join the shop's.
+def restate_months(
+    shop: Shop, ledger: DataFrame, orders: DataFrame, items: DataFrame
+) -> tuple[DataFrame, list[date]]:
+    """The ledger's lines as a full rebuild gives them in the months that changed, and those months.
 
-    Only the lines that these records touch are cleaned again. They are taken from the raw tables, since
-    a corrected header can bring in lines that the ledger had left out.
+    The shop's raw tables already hold the changed ``orders`` and ``items``. Only the lines that these touch
+    are cleaned again. They are taken from the raw tables, since a corrected header can bring in lines that
+    the ledger had left out.
     """
-    under_new_header = having_key(shop.raw(ORDER_ITEMS), orders, "order_id")
-    touched_items = materialize(lacking_key(under_new_header, items, "order_item_id").unionByName(items))
-    booked_headers = having_key(shop.raw(ORDERS), touched_items, "order_id")
-    headers = lacking_key(booked_headers, orders, "order_id").unionByName(orders)
-    touched = shop.with_sales(headers, touched_items).lines(net=False)
-    return touched.unionByName(lacking_key(lacking_key(ledger, orders, "order_id"), items, "order_item_id"))
+    touched_items = materialize(stack([having_key(shop.raw(ORDER_ITEMS), orders, "order_id"), items]))
+    headers = having_key(shop.raw(ORDERS), touched_items, "order_id")
+    cleaned = materialize(as_stored(shop.with_sales(headers, touched_items).lines(net=False)))
+    outdated = [having_key(ledger, orders, "order_id"), having_key(ledger, items, "order_item_id")]
+    months = [row.month for row in stack([cleaned, *outdated]).select("month").distinct().collect()]
+    others = lacking_key(ledger.where(F.col("month").isin(months)), orders, "order_id")
+    return cleaned.unionByName(lacking_key(others, items, "order_item_id")), months
 
 
 def _sales_deliveries(shop: Shop, out_dir: str) -> list[Delivery]:
-    deliveries = [read_feed(shop.raw(EXPORT_LINES), source) for source in (ORDERS, ORDER_ITEMS)]
+    deliveries = [read_feed(shop.raw(EXPORT_LINES), ORDERS), read_order_lines(shop.raw(EXPORT_LINES))]
     for delivery in deliveries:
         delivery.quarantine(out_dir)
     return deliveries
 
 
+def _all_delivered(delivery: Delivery, out_dir: str) -> tuple[DataFrame, int]:
+    """Keep the new records, and give this delivery's number.
+
+    With it come the last versions of all records so far, each with the number of the ``delivery`` that
+    first brought it.
+    """
+    table = StoredTable(delivery.lines.sparkSession, f"{out_dir}/delivered/{delivery.source.feed}")
+    number = table.version().number + 1
+    records = delivery.accepted().drop("file_name")
+    unseen = records.subtract(table.read().drop("delivery")) if number else records
+    table.append(unseen.withColumn("delivery", F.lit(number)))
+    last = F.max(F.struct(*records.columns, "delivery")).alias("last")
+    return materialize(table.read().groupBy(delivery.source.key).agg(last).select("last.*")), number
+
+
 def _intake_losses(delivery: Delivery) -> DataFrame:
     accepted_id = F.when(F.isnull("fault"), F.col(delivery.source.key))
     accepted, distinct = F.count(accepted_id), F.count_distinct(accepted_id)

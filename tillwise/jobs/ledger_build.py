@@ -1,18 +1,23 @@
 """Building the stored sales ledger, and running reports on it instead of on the raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.checks import check
-from tillwise.ledger import LEDGER_SCHEMA
-from tillwise.operators.reshape import grid
+from tillwise.functions.money import FINE_MONEY
+from tillwise.ledger import LEDGER_SCHEMA, LOSS_SCHEMA, ledger_with_losses
+from tillwise.operators.reshape import as_rows, grid
 from tillwise.period import FIRST_HALF_2024, Period
-from tillwise.plans.revenue import ledger_loss_report
 from tillwise.shop import LedgerShop, Shop, ShopData
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import scratch_path
 
+_TOTALS_SCHEMA = f"month date, revenue {FINE_MONEY}, orders bigint"
+
 
 def revenue_ledger_build(spark: SparkSession, data: ShopData, out_dir: str | None = None) -> DataFrame:
     """Build and store the cleaned sales ledger, and return its lines as stored.
@@ -41,30 +46,55 @@ def build_ledger(
 
 
 class StoredLedger:
-    """One period's ledger under a folder, split by month, beside the account of what cleaning lost."""
+    """One period's ledger under a folder, split by month, beside the account of what cleaning lost.
+
+    Each version of ``lines`` notes which version was last ``built`` from the raw tables, and which
+    deliveries have been ``applied`` since.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self.lines = StoredTable(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, partition_by=["month"])
-        self.losses = StoredTable(spark, f"{out_dir}/cleaning_losses")
-        self._period = StoredTable(spark, f"{out_dir}/ledger_period", "start date, end date")
+        self.lines = StoredTable(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, split_by="month")
+        self.losses = StoredTable(spark, f"{out_dir}/cleaning_losses", LOSS_SCHEMA)
+        self._period = StoredTable(spark, f"{out_dir}/ledger_period")
+        self._totals = StoredTable(spark, f"{out_dir}/net_totals", _TOTALS_SCHEMA)
 
     def period(self) -> Period | None:
         """The months that the ledger is kept for; None before its first build."""
-        return Period(*self._period.read().first()) if self._period.exists() else None
+        days = self._period.version().notes.get("period")
+        return days and Period(*map(date.fromisoformat, days))
 
     def build(self, shop: Shop) -> DataFrame:
-        """Replace the ledger. It is written last, so a stored ledger always has its losses recorded."""
+        """Replace the ledger and its losses, from one pass over the raw tables."""
         self._keep_for(shop)
-        self.losses.write(ledger_loss_report(shop.spark, shop))
-        return self.lines.write(shop.lines(net=False))
+        number = self.lines.version().number + 1
+        lines, losses = ledger_with_losses(shop.raw(ORDERS), shop.raw(ORDER_ITEMS), shop.period)
+        stored = self.lines.write(lines, built=number, applied={})
+        steps = grid(shop.spark).select(as_rows(*[step.asDict() for step in losses.get["steps"]]))
+        self.losses.write(steps.to(StructType.fromDDL(LOSS_SCHEMA)), number)
+        return stored
 
     def build_once(self, shop: Shop) -> None:
-        """Build the ledger unless an earlier run completed it."""
-        if self.lines.exists():
+        """Build the ledger unless an earlier run completed both it and its losses."""
+        if self.lines.version().notes.get("built") == self.losses.version().number:
             self._keep_for(shop)
         else:
             self.build(shop)
 
+    def net_totals(self, number: int) -> DataFrame:
+        """Net ``revenue`` and ``orders`` per month in a version of the ledger.
+
+        They are stored, and only the months that changed since the last stored ones are summed.
+        """
+        known = self._totals.version(before=number + 1).number
+        earlier, later = (self.lines.version(before=version + 1).parts for version in (known, number))
+        changed = [month for month in {*earlier, *later} if earlier.get(month) != later.get(month)]
+        lines = self.lines.read(before=number + 1, parts=changed).where("is_net")
+        summed = lines.groupBy("month").agg(
+            F.sum("line_amount").alias("revenue"), F.count_distinct("order_id").alias("orders")
+        )
+        unchanged = self._totals.read(before=number + 1).where(~F.col("month").cast("string").isin(changed))
+        return self._totals.write(unchanged.unionByName(summed), number)
+
     def net_lines(self) -> DataFrame:
         """The stored lines without those of canceled and returned orders."""
         return self.lines.read().where("is_net")
@@ -81,4 +111,4 @@ class StoredLedger:
         period = self.period()
         check(period in (None, shop.period), f"{self.lines.path} holds {period}, not {shop.period}")
         if period is None:
-            self._period.write(grid(shop.spark, start=[shop.period.start], end=[shop.period.end]))
+            self._period.note(period=[shop.period.start.isoformat(), shop.period.end.isoformat()])

@@ -19,9 +19,15 @@ def web_log_csv_load(spark: SparkSession, data: ShopData, out_dir: str | None =
     place, text and fault, so that its sender can correct it.
     """
     out_dir = out_dir or scratch_path(spark, "web-logs")
-    delivery = read_feed(Shop.of(spark, data).raw(EXPORT_LINES), WEB_LOGS)
+    table = StoredTable(spark, f"{out_dir}/{WEB_LOGS.name}", split_by="faults")
+
+    def store(lines: DataFrame) -> DataFrame:
+        """The feed is written once. The folder of the lines without a fault becomes the table."""
+        return table.write(lines.withColumn("faults", F.isnotnull("fault").cast("int")), parts=[0])
+
+    delivery = read_feed(Shop.of(spark, data).raw(EXPORT_LINES), WEB_LOGS, store)
     delivery.quarantine(out_dir)
-    return StoredTable(spark, f"{out_dir}/{WEB_LOGS.name}").write(delivery.accepted())
+    return delivery.accepted()
 
 
 def customer_export_union(spark: SparkSession, data: ShopData) -> DataFrame:

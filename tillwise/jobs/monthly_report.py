@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.checks import check
-from tillwise.functions.clock import month_label, month_of, shop_time
+from tillwise.functions.clock import month_label, month_of
 from tillwise.functions.columns import total
 from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio
@@ -86,8 +86,7 @@ def _sales_metrics(shop: Shop, span: Period) -> DataFrame:
 
 def _funnel_rates(shop: Shop, span: Period) -> DataFrame:
     stages = ("view", "purchase")
-    in_span = (F.col("event_time") >= shop_time(span.start)) & (F.col("event_time") < shop_time(span.end))
-    events = shop.events().where(in_span & F.col("event_type").isin(*stages))
+    events = shop.events(span.start, span.end).where(F.col("event_type").isin(*stages))
     sessions = events.groupBy(month_of("event_time").alias("month"), "session_id").agg(
         *[reached(stage).alias(stage) for stage in stages]
     )

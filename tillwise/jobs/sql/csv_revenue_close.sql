@@ -1,7 +1,7 @@
 WITH closed AS (
     SELECT order_id, try_cast(order_datetime AS TIMESTAMP) AS order_time,
         coalesce(status NOT IN ('canceled', 'returned'), true) AS is_net,
-        quantity * unit_price::DECIMAL(24, 2) * (1 - discount::DECIMAL(6, 2)) AS amount
+        quantity * unit_price::DECIMAL(24, 5) * (1 - discount::DECIMAL(9, 5)) AS amount
     FROM latest_items
     JOIN latest_orders USING (order_id)
     WHERE unit_price IS NOT NULL AND strftime(order_time, '%Y-%m-%d %H:%M:%S') = order_datetime

@@ -1,6 +1,6 @@
 WITH restated AS (
     SELECT order_id, try_cast(order_datetime AS TIMESTAMP) AS order_time,
-        quantity * unit_price::DECIMAL(24, 2) * (1 - discount::DECIMAL(6, 2)) AS amount
+        quantity * unit_price::DECIMAL(24, 5) * (1 - discount::DECIMAL(9, 5)) AS amount
     FROM (FROM latest_items UNION FROM order_items ANTI JOIN latest_items USING (order_item_id))
     JOIN (FROM latest_orders UNION FROM shop_orders ANTI JOIN latest_orders USING (order_id)) USING (order_id)
     WHERE unit_price IS NOT NULL AND strftime(order_time, '%Y-%m-%d %H:%M:%S') = order_datetime

@@ -1,7 +1,8 @@
 """Merging deliveries into stored tables.
 
 Each stored row remembers the ``line_id`` that it came from, and the greatest one wins. So merging the same
-files again, or in another order, gives the same table.
+files again, or in another order, gives the same table. Only the key ranges that a delivery touches are read
+and written again.
 """
 
 from collections.abc import Callable
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.joins import having_key, lacking_key
 from tillwise.shop import Shop, ShopData, clean_products
 from tillwise.sources.deliveries import read_feed
+from tillwise.sources.keyed import KeyedTable
 from tillwise.sources.schemas import EXPORT_LINES, ORDERS, PRODUCTS, Source
-from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import scratch_path
 
 
@@ -47,8 +48,7 @@ def start_table(raw: DataFrame, source: Source) -> DataFrame:
 def merge_records(stored: DataFrame, records: DataFrame, source: Source) -> DataFrame:
     """Let each record replace the whole stored row of its key, unless that came from a later line.
 
-    A row of the starting table is kept as ``original`` when it is first replaced. Rows without a record
-    pass through unshuffled whenever the delivered keys are few enough to broadcast.
+    A row of the starting table is kept as ``original`` when it is first replaced.
     """
     versions = having_key(stored, records, source.key).unionByName(records, allowMissingColumns=True)
     original = F.when(F.isnull("line_id"), F.struct(*source.columns)).otherwise(F.col("original"))
@@ -61,11 +61,14 @@ def merge_records(stored: DataFrame, records: DataFrame, source: Source) -> Data
 
 
 def _upsert(shop: Shop, source: Source, derive: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
-    table = StoredTable(shop.spark, f"{out_dir}/{source.name}")
-    stored = table.read_or_write(lambda: derive(start_table(shop.raw(source), source)))
+    table = KeyedTable(shop.spark, f"{out_dir}/{source.name}", source.key)
+    if not table.stored.exists():
+        table.create(derive(start_table(shop.raw(source), source)), sized_like=shop.raw(source))
     delivery = read_feed(shop.raw(EXPORT_LINES), source)
     delivery.quarantine(out_dir)
-    return table.write(derive(merge_records(stored, delivery.accepted(), source)))
+    records = delivery.accepted()
+    table.update(records, lambda stored: derive(merge_records(stored, records, source)))
+    return table.read()
 
 
 def _with_change(orders: DataFrame) -> DataFrame:

@@ -4,15 +4,14 @@ A header is kept if it has a valid time within the period, and a line if it has
 Copies count once. A sale is *net* unless its order is canceled or returned.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.clock import month_of
 from tillwise.functions.columns import is_true, total
-from tillwise.functions.money import MONEY, amount, hundredths, total_value, unit_value
+from tillwise.functions.money import FINE_MONEY, amount, hundredths, total_value, unit_value
 from tillwise.functions.ratios import ratio
 from tillwise.functions.text import parse_time
-from tillwise.operators.reshape import as_rows
 from tillwise.operators.skew import split_by_key
 from tillwise.period import Period
 from tillwise.sources.schemas import REVERSED_STATUSES
@@ -30,10 +29,11 @@ LEDGER_TYPES = {
     "quantity": "int",
     "unit_price": "double",
     "discount": "double",
-    "line_amount": MONEY,
+    "line_amount": FINE_MONEY,
     "is_net": "boolean",
 }
 LEDGER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LEDGER_TYPES.items())
+LOSS_SCHEMA = "step_no int, step string, rows_before bigint, rows_lost bigint"
 
 
 def has_net_status() -> Column:
@@ -58,16 +58,14 @@ def summed_margin() -> Column:
 
 def dated_headers(raw_orders: DataFrame, period: Period) -> DataFrame:
     """The headers with a valid time within the period. Copies are still there."""
-    order_time = F.col("order_datetime").try_cast("timestamp_ntz")
-    derived = {"order_time": order_time, "month": month_of(order_time), "is_net": has_net_status()}
-    return raw_orders.where(_dated_within(period)).withColumns(derived).select(HEADER_COLUMNS)
+    return raw_orders.where(_dated_within(period)).withColumns(_header_fields()).select(HEADER_COLUMNS)
 
 
 def priced_lines(raw_items: DataFrame) -> DataFrame:
     """The distinct lines that have a price, with their exact ``line_amount``."""
     # order_id follows from the line's id. As a key, it lets a partitioning by order serve this step too.
     distinct = raw_items.where(has_price()).dropDuplicates(["order_id", "order_item_id"])
-    return distinct.withColumn("line_amount", amount("quantity", "unit_price", "discount"))
+    return _with_amount(distinct)
 
 
 def order_totals(lines: DataFrame, *split_by: str) -> DataFrame:
@@ -113,20 +111,81 @@ def cleaning_losses(raw_orders: DataFrame, raw_items: DataFrame, period: Period)
 
     ``outside_period`` looks at all distinct orders again, so it includes those lost to ``bad_datetime``.
     """
+    return order_census(raw_orders, raw_items, period).select(F.inline(_loss_counts()))
+
+
+def ledger_with_losses(
+    raw_orders: DataFrame, raw_items: DataFrame, period: Period
+) -> tuple[DataFrame, Observation]:
+    """The ledger, and an observer that has the :func:`cleaning_losses` as ``steps`` once it is written.
+
+    Both come from one shuffle of each raw table: rows are flagged instead of dropped, counted in the tasks
+    that write them, and only then filtered. Those tasks count once each, however often they are run.
+    """
+    flags = {"undated": parse_time("order_datetime").isNull(), "kept": is_true(_dated_within(period))}
+    flagged = raw_orders.withColumns({**_header_fields(), **flags}).select(*HEADER_COLUMNS, *flags)
+    headers = _without_copies(flagged, ["order_id"], "header_rows")
+    lines = split_by_key(raw_items, "order_id").transform(
+        lambda items: _without_copies(items, ["order_id", "order_item_id"], "line_rows")
+    )
+    # A header counts with its first line. That of a hot order finds no ordinary line and counts on its own.
+    is_later = F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id")) > 1
+    joined = lines.transform(
+        lambda rows: rows.withColumn("is_later", is_later).join(headers, "order_id", "full"),
+        lambda rows: rows.withColumn("is_later", F.lit(True)).join(
+            F.broadcast(headers.where(lines.is_hot)), "order_id", "left"
+        ),
+    )
+    counted = {
+        "header_rows": F.when(~is_true("is_later"), F.col("header_rows")),
+        "undated": ~is_true("is_later") & F.col("undated"),
+        "lines": F.isnotnull("line_rows").cast("int"),
+        "unpriced": (F.isnotnull("line_rows") & ~has_price()).cast("int"),
+    }
+    losses = Observation()
+    observed = joined.rows().withColumns(counted).observe(losses, _loss_counts().alias("steps"))
+    return as_stored(_with_amount(observed.where(F.col("kept") & has_price()))), losses
+
+
+def as_stored(lines: DataFrame) -> DataFrame:
+    """Ledger lines in the columns and types of a stored ledger."""
+    return lines.select(*[F.col(name).cast(kind) for name, kind in LEDGER_TYPES.items()])
+
+
+def _header_fields() -> dict[str, Column]:
+    order_time = F.col("order_datetime").try_cast("timestamp_ntz")
+    return {"order_time": order_time, "month": month_of(order_time), "is_net": has_net_status()}
+
+
+def _with_amount(lines: DataFrame) -> DataFrame:
+    """Add ``line_amount``, except to delivered lines that bring their own."""
+    line_amount = amount("quantity", "unit_price", "discount")
+    if "line_amount" in lines.columns:
+        line_amount = F.coalesce("line_amount", line_amount.cast(FINE_MONEY))
+    return lines.withColumn("line_amount", line_amount)
+
+
+def _without_copies(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
+    values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(F.count("*").alias(count), *values)
+
+
+def _loss_counts() -> Column:
+    """Aggregate over rows with the counts of :func:`order_census`: one entry per cleaning step."""
     kept, orders = is_true("kept"), F.count("header_rows")
     steps = {
         "order_repeats": (total("header_rows"), total("header_rows") - orders),
         "item_repeats": (total("line_rows"), total("line_rows") - total("lines")),
         "bad_datetime": (orders, F.count_if("undated")),
-        "outside_period": (orders, orders - F.count_if(kept)),
+        "outside_period": (orders, orders - F.count(F.when(kept, F.col("header_rows")))),
         "no_kept_order": (total("lines"), total("lines", ~kept)),
         "null_unit_price": (total("lines", kept), total("unpriced", kept)),
     }
-    rows = [
-        {"step_no": number, "step": step, "rows_before": before, "rows_lost": lost}
-        for number, (step, (before, lost)) in enumerate(steps.items(), start=1)
+    entries = [
+        F.struct(F.lit(number), F.lit(step), *counts).cast(f"struct<{LOSS_SCHEMA}>")
+        for number, (step, counts) in enumerate(steps.items(), start=1)
     ]
-    return order_census(raw_orders, raw_items, period).select(as_rows(*rows))
+    return F.array(*entries)
 
 
 def _order_measures(lines: DataFrame) -> list[Column]:

@@ -79,7 +79,7 @@ def _known_outcomes(shop: Shop) -> DataFrame:
 def _evidence(shop: Shop, start: date, cutoff: date) -> DataFrame:
     """Per customer with a net order from ``start`` up to ``cutoff``: features, and the outcome after."""
     orders = without_guests(shop.headers(net=True)).where(F.col("month") >= start)
-    events = without_guests(shop.events()).where(F.col("event_time") >= shop_time(start))
+    events = without_guests(shop.events(start))
     never_seen = dict.fromkeys(SITE_FEATURES, 0) | {"days_unseen": (cutoff - start).days}
     evidence = _order_history(orders, cutoff).join(_site_history(events, cutoff), "customer_id", "left")
     return evidence.fillna(never_seen)

@@ -1,10 +1,11 @@
 """One shop's data for one reporting period: the raw tables and the cleaned views that reports share."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import ledger
@@ -68,9 +69,25 @@ class Shop:
         location = self.location(source)
         return location if isinstance(location, DataFrame) else read_source(self.spark, location, source)
 
-    def events(self) -> DataFrame:
-        """The web log, copies included, with each row's ``event_date``."""
-        return with_event_date(self.raw(WEB_LOGS))
+    def events(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The web log, copies included, with each row's ``event_date``; from ``start`` and before ``end``.
+
+        Of a log in folders by ``event_date``, only the folders of those dates are read.
+        """
+
+        def within(value: str, moment: Callable[[date], Column]) -> Column:
+            from_start = F.col(value) >= moment(start) if start else F.lit(True)
+            return from_start & (F.col(value) < moment(end)) if end else from_start
+
+        logs = self.location(WEB_LOGS)
+        if not isinstance(logs, DataFrame):
+            folders = {"event_date": within("event_date", F.lit)}
+            logs = read_source(self.spark, logs, WEB_LOGS, folders=folders)
+        return with_event_date(logs.where(within("event_time", shop_time)))
+
+    def shared(self, compute: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """``compute(shop, *arguments)``: a table that several reports start from. A review makes it once."""
+        return compute(self, *arguments)
 
     def customers(self) -> DataFrame:
         """One row per registered customer, with ``age`` and a standard ``gender``."""

@@ -1,17 +1,19 @@
 """CSV deliveries, read line by line so that every broken line can be set aside with its place and text."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import written_amount
+from tillwise.functions.text import parse_integer
 from tillwise.operators.aggregates import latest_versions
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_position
 from tillwise.operators.stacking import stack
 from tillwise.sources.records import with_declared_types
-from tillwise.sources.schemas import Source
+from tillwise.sources.schemas import ORDER_ITEMS, Source
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import BYTE_ORDER_MARK
 from tillwise.sources.workspace import materialize
@@ -27,14 +29,15 @@ class Delivery:
 
     source: Source
     lines: DataFrame
+    derived: tuple[str, ...] = ()
 
     def accepted(self) -> DataFrame:
         """Every accepted record, repeats included, with its ``line_id`` and ``file_name``."""
-        return self.lines.where(F.isnull("fault")).select("line_id", "file_name", *self.source.columns)
+        return self.lines.where(F.isnull("fault")).select("line_id", "file_name", *self._values)
 
     def latest(self) -> DataFrame:
         """The last delivered version of each record, in the columns of the table that the feed is for."""
-        return latest_versions(self.accepted(), self.source.key, "line_id").select(self.source.columns)
+        return latest_versions(self.accepted(), self.source.key, "line_id").select(self._values)
 
     def rejected(self) -> DataFrame:
         """Every other record line, with its place, its text and its ``fault``."""
@@ -47,18 +50,34 @@ class Delivery:
         rejected = self.rejected()
         return table.write(rejected.unionByName(table.read()).distinct() if table.exists() else rejected)
 
+    @property
+    def _values(self) -> list[str]:
+        return [*self.source.columns, *self.derived]
+
+
+def read_feed(
+    export_lines: DataFrame, source: Source, store: Callable[[DataFrame], DataFrame] = materialize
+) -> Delivery:
+    """Parse a feed whose records have exactly the table's columns, in order, and ``store`` the outcome."""
+    judged = _judged(_fields_in_order(export_lines, source), source)
+    return Delivery(source, store(_without_accepted_text(judged)))
 
-def read_feed(export_lines: DataFrame, source: Source) -> Delivery:
-    """Parse a feed whose records have exactly the table's columns, in order."""
-    places = {name: F.lit(place) for place, name in enumerate(source.columns, start=1)}
-    return _parse(record_lines(export_lines, source), source, F.lit(len(places)), places)
+
+def read_order_lines(export_lines: DataFrame) -> Delivery:
+    """The feed of order lines with each one's ``line_amount``, worked out from the numbers as written."""
+    amount = written_amount(parse_integer("quantity", "int"), F.col("unit_price"), F.col("discount"))
+    fields = _fields_in_order(export_lines, ORDER_ITEMS).withColumn("line_amount", amount)
+    too_large = F.when(F.isnotnull("unit_price") & F.isnull("line_amount"), "amount out of range")
+    judged = _judged(fields, ORDER_ITEMS).withColumn("fault", F.coalesce("fault", too_large))
+    return Delivery(ORDER_ITEMS, materialize(_without_accepted_text(judged)), ("line_amount",))
 
 
 def read_feed_by_header(export_lines: DataFrame, source: Source) -> Delivery:
     """Parse a feed in which each file's own header says which columns it has, and in what order."""
     layouts = materialize(file_layouts(export_lines, source))
     lines = lookup(record_lines(export_lines, source), layouts, "file_name")
-    return _parse(lines, source, F.col("width"), {name: F.col(name) for name in source.columns})
+    fields = _fields(lines, F.col("width"), {name: F.col(name) for name in source.columns})
+    return Delivery(source, materialize(_without_accepted_text(_judged(fields, source))))
 
 
 def file_layouts(export_lines: DataFrame, source: Source) -> DataFrame:
@@ -102,18 +121,31 @@ def record_lines(export_lines: DataFrame, source: Source) -> DataFrame:
     return export_lines.where((F.col("feed") == source.feed) & (F.col("line_no") > 1))
 
 
-def _parse(lines: DataFrame, source: Source, width: Column, places: Mapping[str, Column]) -> Delivery:
-    origin = ["line_id", "file_name", "line_no"]
+def _fields_in_order(export_lines: DataFrame, source: Source) -> DataFrame:
+    places = {name: F.lit(place) for place, name in enumerate(source.columns, start=1)}
+    return _fields(record_lines(export_lines, source), F.lit(len(places)), places)
+
+
+def _fields(lines: DataFrame, width: Column, places: Mapping[str, Column]) -> DataFrame:
+    """Each line with its fields as text, and a ``shape_fault`` if it has too few or too many."""
     shape_fault = F.when(width.isNull(), "no header").when(F.size("fields") != width, "wrong field count")
-    fields = lines.withColumn("fields", _split(F.col("line_text"))).select(
-        *origin,
+    return lines.withColumn("fields", _split(F.col("line_text"))).select(
+        "line_id",
+        "file_name",
+        "line_no",
         "line_text",
         shape_fault.alias("shape_fault"),
         *[_unquoted(F.get("fields", place - 1)).alias(name) for name, place in places.items()],
     )
-    judged = with_declared_types(fields, source).withColumn("fault", F.coalesce("shape_fault", "fault"))
-    kept_text = F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text")
-    return Delivery(source, materialize(judged.select(*origin, kept_text, "fault", *source.columns)))
+
+
+def _judged(fields: DataFrame, source: Source) -> DataFrame:
+    typed = with_declared_types(fields, source)
+    return typed.withColumn("fault", F.coalesce("shape_fault", "fault")).drop("shape_fault")
+
+
+def _without_accepted_text(judged: DataFrame) -> DataFrame:
+    return judged.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
 
 
 def _split(line: Column) -> Column:
