@@ -52,6 +52,26 @@ def test_frequent_pairs_count_large_baskets_in_full(spark, mixed_sizes, min_bask
     assert_same_rows(baskets.frequent_pairs(min_baskets, min_percent), expected)
 
 
+@pytest.mark.parametrize(("min_baskets", "min_percent"), [(2, 15), (3, 30)])
+def test_confident_pairs_need_the_share_of_only_one_item(spark, mixed_sizes, min_baskets, min_percent):
+    singles = count_sets(mixed_sizes, 1)
+    expected = [
+        (a, b, count, singles[a,], singles[b,])
+        for (a, b), count in count_sets(mixed_sizes, 2).items()
+        if count >= min_baskets and 100 * count >= (min(singles[a,], singles[b,]) + 5) * min_percent
+    ]
+    assert_same_rows(as_baskets(spark, mixed_sizes).confident_pairs(min_baskets, min_percent, 5), expected)
+
+
+def test_large_baskets_are_not_expanded_for_items_that_mostly_sell_alone(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.baskets.tiled_pairs", lambda *_: pytest.fail("pairs were listed"))
+    large = spark.range(20 * 200).select(-1 - F.col("id") % 20, F.floor(F.col("id") / 20))
+    alone = spark.range(200 * 200).select("id", F.col("id") % 200)
+    together = spark.range(3 * 2).select(-100 - F.col("id") % 3, F.floor(F.col("id") / 3))
+    baskets = Baskets(packed(large.union(alone).union(together)), "basket")
+    assert_same_rows(baskets.confident_pairs(min_baskets=3, min_percent=10), [(0, 1, 23, 223, 223)])
+
+
 def test_frequent_sets_of_every_size_are_found(spark, mixed_sizes):
     contents = mixed_sizes + [{1, 7, 20, 21, 33}] * 6
     counts = sum((count_sets(contents, size) for size in range(2, 8)), Counter())

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, select
 from tests.shops import line
 from tillwise import Period, Shop
-from tillwise.models.churn import churn_outlook, churn_prediction
-from tillwise.models.early_value import early_ltv_prediction, new_customer_ltv_forecast
+from tillwise.models.churn import churn_outlook, churn_prediction, churn_prediction_quality
+from tillwise.models.early_value import (
+    early_ltv_prediction,
+    early_ltv_prediction_quality,
+    new_customer_ltv_forecast,
+)
 from tillwise.models.propensity import discount_propensity_balance, discount_propensity_effect
-from tillwise.models.recommendations import next_product_offers, product_recommendations
+from tillwise.models.recommendations import (
+    next_product_offers,
+    product_recommendation_quality,
+    product_recommendations,
+)
 from tillwise.models.value_clusters import customer_cluster_profile, customer_value_clusters
 from tillwise.sources.schemas import ORDERS, WEB_LOGS
 
@@ -44,6 +52,7 @@ def test_churn_prediction_beats_its_baselines(spark, sample_dir, logged_figures)
         "flat_rate_squared_error": ((test.churned - flat_rate) ** 2).mean(),
     }
     assert logged_figures() == [pytest.approx(measures)]
+    assert churn_prediction_quality(spark, sample_dir).first().asDict() == pytest.approx(measures)
     assert measures["auc"] > measures["recency_auc"]
     assert measures["squared_error"] < measures["flat_rate_squared_error"]
 
@@ -89,7 +98,9 @@ def test_early_value_prediction_beats_its_baseline(spark, sample_dir, logged_fig
     later = customers.margin_90d - customers.margin_30d
     error = (customers.margin_90d - customers.predicted_margin_90d)[customers.is_test].abs().mean()
     baseline = (later[customers.is_test] - later[~customers.is_test].mean()).abs().mean()
-    assert list(logged_figures()[0].values()) == pytest.approx([customers.is_test.sum(), error, baseline])
+    measures = pytest.approx([customers.is_test.sum(), error, baseline])
+    assert list(logged_figures()[0].values()) == measures
+    assert list(early_ltv_prediction_quality(spark, sample_dir).first()) == measures
     assert error < 0.8 * baseline
 
 
@@ -215,6 +226,7 @@ def test_offers_run_out_with_the_range_and_ignore_the_last_month(spark, shop, lo
         shop.order(customer, "2024-06-01 00:00:00", line(product=2), line(product=3))
     assert_same_rows(product_recommendations(spark, shop.write()), [(2, 1, 2)])
     assert logged_figures() == [{"returning_customers": 2, "hit_rate": 0.5, "baseline_hit_rate": 0.5}]
+    assert_same_rows(product_recommendation_quality(spark, shop.folder), [(2, 0.5, 0.5)])
 
 
 def test_next_offers_are_the_tested_ones_of_a_period_that_is_a_month_longer(spark, awkward_dir):

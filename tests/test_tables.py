@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillwise.checks import CheckFailed, guarded
+from tillwise.checks import guarded
 from tillwise.functions.demographics import AGE_GROUPS
 from tillwise.operators import balancing
 from tillwise.operators.reshape import fill_combinations
@@ -62,7 +62,7 @@ def test_a_guard_fails_the_action_even_if_its_columns_are_not_read(spark):
 
 
 def test_raking_reaches_the_target_mix_of_every_trait(cells):
-    raked = balancing.rake(cells, ["age", "city"], "sample", "target", passes=30).toPandas()
+    raked = balancing.rake(cells, "age", "city", "sample", "target", passes=30).toPandas()
     raked["weighted"] = raked["sample"] * raked["weight"]
     for trait in ("age", "city"):
         sums = raked.groupby(trait)[["weighted", "target"]].sum()
@@ -70,15 +70,25 @@ def test_raking_reaches_the_target_mix_of_every_trait(cells):
         assert list(shares["weighted"]) == pytest.approx(list(shares["target"]))
 
 
-def test_too_many_cells_stop_the_fit_instead_of_being_cut_off(cells, monkeypatch):
-    monkeypatch.setattr(balancing, "MAX_CELLS", 3)
-    with pytest.raises(CheckFailed):
-        balancing.balancing_propensity(cells, ["age", "city"], "sample", "target")
+def test_a_trait_with_very_many_levels_is_balanced_like_any_other(spark):
+    number = F.col("id")
+    counts = [number % 2, F.floor(number / 2), 1 + number % 7 + 5 * (number % 2), 1 + number % 5]
+    cells = spark.range(220_000).select(counts).toDF("age", "city", "treated", "untreated")
+    fitted = balancing.balancing_propensity(cells, ["age"], "city", "treated", "untreated").toPandas()
+    fitted["treated"] /= fitted["propensity"]
+    fitted["untreated"] /= 1 - fitted["propensity"]
+    for trait in ("age", "city"):
+        sums = fitted.groupby(trait).sum()
+        assert (sums["treated"] / sums["untreated"]).between(0.999, 1.001).all()
 
 
-def test_raking_gives_the_same_weights_when_the_cells_stay_in_spark(spark, cells, monkeypatch):
+def test_raking_equals_rescaling_cell_by_cell_also_where_a_level_is_unmatched(spark, cells):
     unmatched = [("young", "east", 4, 0), ("old", "west", 0, 9), ("child", "north", 3, 0)]
     cells = cells.union(spark.createDataFrame(unmatched, cells.schema))
-    expected = balancing.rake(cells, ["age", "city"], "sample", "target", passes=3)
-    monkeypatch.setattr(balancing, "MAX_CELLS", 3)
-    assert_same_rows(balancing.rake(cells, ["age", "city"], "sample", "target", passes=3), expected)
+    expected = cells.toPandas().assign(weight=1.0)
+    for trait in ["age", "city"] * 3:
+        counts = expected["target"], expected["sample"] * expected["weight"]
+        wanted, current = (part.groupby(expected[trait]).transform("sum") / part.sum() for part in counts)
+        expected["weight"] *= (wanted / current).where(current > 0, 0)
+    raked = balancing.rake(cells, "age", "city", "sample", "target", passes=3)
+    assert_same_rows(raked, expected.itertuples(index=False))

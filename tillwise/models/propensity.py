@@ -50,7 +50,8 @@ def _weighted_customers(shop: Shop) -> DataFrame:
     cells = customers.groupBy(*TRAITS).agg(
         F.count_if(discounted).alias("treated"), F.count_if(~discounted).alias("untreated")
     )
-    fitted = customers.join(balancing_propensity(cells, TRAITS, "treated", "untreated"), list(TRAITS))
+    balanced = balancing_propensity(cells, ["month", "size"], "channel", "treated", "untreated")
+    fitted = customers.join(materialize(balanced), list(TRAITS))
     return fitted.withColumn("weight", 1 / F.when(discounted, propensity).otherwise(1 - propensity))
 
 

@@ -25,7 +25,7 @@ from tillwise.sources.workspace import materialize
 
 OFFERS = 10
 MIN_SHARED_ORDERS = 3
-MIN_CONFIDENCE = 0.03
+MIN_CONFIDENCE_PERCENT = 3
 # Imaginary orders added to each product's own, so that chance pairings of rare products weigh little.
 SMOOTHING_ORDERS = 20
 
@@ -106,7 +106,7 @@ class Recommender:
     def _partners(self, orders: Baskets) -> DataFrame:
         """Per product, the ``partners`` found in its orders more often than in others, with that ``boost``.
 
-        A product has at most (mean size of its orders / ``MIN_CONFIDENCE``) partners.
+        A product has at most (100 × mean size of its orders / ``MIN_CONFIDENCE_PERCENT``) partners.
         """
         directions = [
             {
@@ -118,8 +118,9 @@ class Recommender:
             for own, other in ("ab", "ba")
         ]
         boost = (F.col("confidence") - F.col("usual")).cast(_BOOST)
-        rules = orders.frequent_pairs(MIN_SHARED_ORDERS).select(as_rows(*directions))
-        strong = rules.where((F.col("confidence") >= MIN_CONFIDENCE) & (boost > 0))
+        pairs = orders.confident_pairs(MIN_SHARED_ORDERS, MIN_CONFIDENCE_PERCENT, SMOOTHING_ORDERS)
+        rules = pairs.select(as_rows(*directions))
+        strong = rules.where((F.col("confidence") >= MIN_CONFIDENCE_PERCENT / 100) & (boost > 0))
         anchors = strong.join(self._popularity, "product_id").groupBy(F.col("anchor").alias("product_id"))
         return materialize(anchors.agg(F.collect_list(_nominee(F.col("rank"), boost)).alias("partners")))
 

@@ -1,119 +1,141 @@
 """Weights that balance a table of counts on several traits at once.
 
-Spark reduces the rows to one count per combination of traits, a *cell*. The weights are fitted on the
-cells, whose number depends on the traits' levels and not on the rows.
+Spark reduces the rows to one count per combination of traits, a *cell*, and each pass scans the cells once.
+A weight is a product of one factor per trait level. One trait, ``many``, may have any number of levels: given
+the factors of the others, the factor of each of its levels follows from that level's own few cells. So only
+the factors of the traits with ``few`` levels pass from one scan to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.checks import CheckFailed
-from tillwise.functions.columns import total, translate
+from tillwise.functions.columns import total
 from tillwise.functions.ratios import ratio
 from tillwise.sources.workspace import materialize
 
-MAX_CELLS = 200_000
+MAX_BALANCING_PASSES = 25
+# Balancing ends once no level's weighted totals differ by more than this share of all rows.
+BALANCE_TOLERANCE = 1e-4
 
-_BALANCING_PASSES = 500
+_STEPS_PER_PASS = 20
 # A trace of a row on both sides of every cell keeps the odds finite where only one side occurs.
 _PSEUDO_COUNT = 1e-3
 _MIN_PROPENSITY = 1e-9
 
+_Number = TypeVar("_Number", float, Column)
 
-class TooManyCells(CheckFailed):
-    """The traits have more than ``MAX_CELLS`` combinations."""
 
+class _Cells:
+    """Stored cells. Each knows its *stratum*, its levels of ``few``, and the counts of its ``siblings``."""
 
-class CountTable:
-    """At most ``MAX_CELLS`` cells, with their counts as NumPy arrays."""
+    def __init__(self, cells: DataFrame, few: Sequence[str], many: str, counts: Sequence[str]) -> None:
+        self._columns = cells.columns
+        placed = cells.withColumn("stratum", F.to_json(F.struct(*few)))
+        siblings = F.collect_list(F.struct("stratum", *counts)).over(Window.partitionBy(many))
+        self._rows = materialize(placed.withColumn("siblings", F.sort_array(siblings)))
+        strata = self._rows.select("stratum", *few).distinct().collect()
+        self.strata = {row[0]: row[1:] for row in sorted(strata)}
 
-    def __init__(self, cells: DataFrame, traits: Sequence[str]) -> None:
-        self._spark = cells.sparkSession
-        self._cells = cells.orderBy(*traits).limit(MAX_CELLS + 1).toArrow()
-        if len(self._cells) > MAX_CELLS:
-            raise TooManyCells(f"more than {MAX_CELLS} combinations of {', '.join(traits)}")
-        self._levels = {trait: np.unique(self._cells[trait], return_inverse=True)[1] for trait in traits}
+    def sums(self, **values: Column) -> dict[str, dict[str, float]]:
+        """For each name, the value's sum in each stratum."""
+        totals = [total(value).alias(name) for name, value in values.items()]
+        rows = self._rows.groupBy("stratum").agg(*totals)
+        summed = sorted(rows.collect())
+        return {name: {row.stratum: row[name] for row in summed} for name in values}
 
-    def counts(self, name: str) -> np.ndarray:
-        return self._cells[name].to_numpy().astype(float)
+    def with_column(self, name: str, value: Column) -> DataFrame:
+        return self._rows.select(*self._columns, value.alias(name))
 
-    def level_totals(self, trait: str, values: np.ndarray) -> np.ndarray:
-        """For each cell, the sum of ``values`` over all cells that share its level of the trait."""
-        levels = self._levels[trait]
-        return np.bincount(levels, values)[levels]
 
-    def with_column(self, name: str, values: np.ndarray) -> DataFrame:
-        """The cells as a DataFrame again, with a fitted value for each."""
-        return self._spark.createDataFrame(self._cells.append_column(name, pa.array(values, pa.float64())))
-
-
-def rake(cells: DataFrame, traits: Sequence[str], sample: str, target: str, passes: int) -> DataFrame:
+def rake(cells: DataFrame, few: str, many: str, sample: str, target: str, passes: int) -> DataFrame:
     """Add the ``weight`` per row that gives the ``sample`` counts the ``target`` counts' mix of two traits.
 
-    Iterative proportional fitting: every pass rescales the levels of one trait after the other. A level
-    that cannot be matched gets weight 0. The first trait must have few levels; the second may be free text.
+    Iterative proportional fitting: every pass rescales the levels of ``few`` and then those of ``many``. A
+    level that cannot be matched gets weight 0.
     """
-    try:
-        table = CountTable(cells, traits)
-    except TooManyCells:
-        return _rake_in_spark(cells, *traits, sample, target, passes)
-    rows, wanted = table.counts(sample), table.counts(target)
-    weights = np.ones_like(rows)
-    for trait in list(traits) * passes:
-        weighted = rows * weights
-        wanted_share = _quotient(table.level_totals(trait, wanted), wanted.sum())
-        current_share = _quotient(table.level_totals(trait, weighted), weighted.sum())
-        weights *= _quotient(wanted_share, current_share)
-    return table.with_column("weight", weights)
-
-
-def balancing_propensity(cells: DataFrame, traits: Sequence[str], treated: str, untreated: str) -> DataFrame:
-    """Add each cell's ``propensity`` to be treated, strictly between 0 and 1, for traits with few levels.
+    table = _Cells(cells, [few], many, [sample, target])
+    factors, weight = dict.fromkeys(table.strata, 1.0), F.lit(1.0)
+    for _ in range(passes):
+        wanted, current = table.sums(wanted=F.col(target), current=weight * F.col(sample)).values()
+        all_wanted, all_current = sum(wanted.values()), sum(current.values())
+        scale = _quotient(all_current, all_wanted)
+        steps = {level: _quotient(wanted[level] * scale, current[level]) for level in factors}
+        factors = {level: factors[level] * steps[level] for level in factors}
+        mass = sum(current[level] * steps[level] for level in factors)
+        held = _over_siblings(lambda cell: cell[sample] * _factor(factors, cell["stratum"]))
+        due = _over_siblings(lambda cell: cell[target]) * _quotient(mass, all_wanted)
+        weight = _factor(factors, F.col("stratum")) * F.zeroifnull(ratio(due, held))
+    return table.with_column("weight", weight)
+
+
+def balancing_propensity(
+    cells: DataFrame, few: Sequence[str], many: str, treated: str, untreated: str
+) -> DataFrame:
+    """Add each cell's ``propensity`` to be treated, strictly between 0 and 1.
 
     The odds are a product of one factor per trait level, as in logistic regression. But the factors are
     chosen so that inverse-propensity weights give both sides the same total on every level (Imai and
     Ratkovic, "Covariate balancing propensity score", 2014). For one level that is a quadratic equation.
     """
-    table = CountTable(cells, traits)
-    yes, no = table.counts(treated) + _PSEUDO_COUNT, table.counts(untreated) + _PSEUDO_COUNT
-    odds = np.ones_like(yes)
-    for trait in list(traits) * _BALANCING_PASSES:
-        surplus = table.level_totals(trait, yes - no)
-        added_to_yes = table.level_totals(trait, yes / odds)
-        added_to_no = table.level_totals(trait, no * odds)
-        odds *= (surplus + np.sqrt(surplus**2 + 4 * added_to_yes * added_to_no)) / (2 * added_to_no)
-    return table.with_column("propensity", np.clip(odds / (1 + odds), _MIN_PROPENSITY, 1 - _MIN_PROPENSITY))
-
-
-def _rake_in_spark(cells: DataFrame, few: str, many: str, sample: str, target: str, passes: int) -> DataFrame:
-    """:func:`rake` for any number of cells, at one scan of them per pass.
-
-    Given one factor per level of the trait ``few``, the factor of a level of ``many`` follows from that
-    level's own counts. So only those few factors pass from one scan to the next.
-    """
-    siblings = Window.partitionBy(many)
-    counts = F.map_from_entries(F.collect_list(F.struct(few, sample)).over(siblings))
-    stored = materialize(cells.withColumns({"_counts": counts, "_wanted": F.sum(target).over(siblings)}))
-    levels = [row[few] for row in stored.select(few).distinct().collect()]
-
-    def level_totals(value: Column) -> np.ndarray:
-        return np.array(stored.agg(*[total(value, F.col(few) == level) for level in levels]).first(), float)
-
-    wanted, factors, weight = level_totals(F.col(target)), np.ones(len(levels)), F.lit(1.0)
-    for _ in range(passes):
-        current = level_totals(weight * F.col(sample))
-        step = _quotient(_quotient(wanted, wanted.sum()), _quotient(current, current.sum()))
-        factors = factors * step
-        by_level = dict(zip(levels, factors.tolist()))
-        held = sum(F.zeroifnull(F.col("_counts")[level]) * factor for level, factor in by_level.items())
-        due = ratio("_wanted", F.lit(float(wanted.sum()))) * float(current @ step)
-        weight = translate(few, by_level) * F.zeroifnull(ratio(due, held))
-    return stored.select(*cells.columns, weight.alias("weight"))
-
-
-def _quotient(numerator: np.ndarray, denominator: np.ndarray | float) -> np.ndarray:
-    return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator != 0)
+    padded = {"yes": F.col(treated) + _PSEUDO_COUNT, "no": F.col(untreated) + _PSEUDO_COUNT}
+    table = _Cells(cells.withColumns(padded), few, many, list(padded))
+    factors, yes, no = dict.fromkeys(table.strata, 1.0), F.col("yes"), F.col("no")
+    for _ in range(MAX_BALANCING_PASSES):
+        odds = _factor(factors, F.col("stratum")) * _balancing_step(
+            _over_siblings(lambda cell: cell["yes"] - cell["no"]),
+            _over_siblings(lambda cell: cell["yes"] / _factor(factors, cell["stratum"])),
+            _over_siblings(lambda cell: cell["no"] * _factor(factors, cell["stratum"])),
+        )
+        sums = table.sums(rows=yes + no, surplus=yes - no, added_to_yes=yes / odds, added_to_no=no * odds)
+        allowed = BALANCE_TOLERANCE * sum(sums.pop("rows").values())
+        steps, imbalance = _balance_levels(table.strata, **sums)
+        if imbalance <= allowed:
+            break
+        factors = {stratum: factors[stratum] * steps[stratum] for stratum in factors}
+    propensity = F.greatest(F.least(odds / (1 + odds), F.lit(1 - _MIN_PROPENSITY)), F.lit(_MIN_PROPENSITY))
+    return table.with_column("propensity", propensity).drop(*padded)
+
+
+def _balance_levels(
+    strata: dict[str, tuple],
+    surplus: dict[str, float],
+    added_to_yes: dict[str, float],
+    added_to_no: dict[str, float],
+) -> tuple[dict[str, float], float]:
+    """The factors on each stratum's odds that balance all levels, and the worst imbalance without them."""
+    levels: dict[tuple, list[str]] = {}
+    for stratum, values in strata.items():
+        for level in enumerate(values):
+            levels.setdefault(level, []).append(stratum)
+    steps = dict.fromkeys(strata, 1.0)
+    for members in [*levels.values()] * _STEPS_PER_PASS:
+        step = _balancing_step(
+            sum(surplus[stratum] for stratum in members),
+            sum(added_to_yes[stratum] / steps[stratum] for stratum in members),
+            sum(added_to_no[stratum] * steps[stratum] for stratum in members),
+        )
+        steps |= {stratum: steps[stratum] * step for stratum in members}
+    gaps = {stratum: surplus[stratum] + added_to_yes[stratum] - added_to_no[stratum] for stratum in strata}
+    return steps, max((abs(sum(map(gaps.get, members))) for members in levels.values()), default=0.0)
+
+
+def _balancing_step(surplus: _Number, added_to_yes: _Number, added_to_no: _Number) -> _Number:
+    """The factor x on a level's odds for which ``surplus + added_to_yes / x = added_to_no * x``."""
+    return (surplus + (surplus**2 + 4 * added_to_yes * added_to_no) ** 0.5) / (2 * added_to_no)
+
+
+def _factor(factors: dict[str, float], stratum: Column) -> Column:
+    entries = F.create_map(*[F.lit(part) for entry in factors.items() for part in entry])
+    return F.try_element_at(entries.cast("map<string, double>"), stratum)
+
+
+def _over_siblings(value: Callable[[Column], Column]) -> Column:
+    """The sum of a value over the cells that share the row's level of ``many``."""
+    return F.aggregate("siblings", F.lit(0.0), lambda so_far, cell: so_far + value(cell))
+
+
+def _quotient(numerator: float, denominator: float) -> float:
+    return numerator / denominator if denominator else 0.0

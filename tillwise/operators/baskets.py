@@ -6,11 +6,11 @@ shuffles only partial sums, never the baskets themselves.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import having_key, lookup
-from tillwise.operators.pairs import PAIR, is_bulk, listed_pairs, looked_up_pairs, tiled_pairs
+from tillwise.operators.pairs import PAIR, PairNeed, is_bulk, listed_pairs, looked_up_pairs, tiled_pairs
 from tillwise.operators.ranking import top_rows
 from tillwise.operators.skew import KeySplit
 from tillwise.operators.stacking import stack
@@ -69,14 +69,14 @@ class Baskets:
         Gives ``item_a < item_b``, their ``baskets``, and the items' own ``baskets_a`` and ``baskets_b``.
         A pair is never more frequent than its items, so pairs of rarer items are not counted at all.
         """
-        need = F.greatest(F.lit(min_baskets), F.ceil(F.col("baskets") * min_percent / 100))
-        items = self.items.where(F.col("baskets") >= min_baskets).withColumn("need", need)
-        pairs = self._pair_counts(items)
-        for end in ("a", "b"):
-            own = items.select(*[F.col(name).alias(f"{name}_{end}") for name in ("item", "baskets", "need")])
-            pairs = pairs.join(own, f"item_{end}")
-        frequent = pairs.where(F.col("baskets") >= F.greatest("need_a", "need_b"))
-        return frequent.select(*PAIR, "baskets", "baskets_a", "baskets_b")
+        return self._pairs(min_baskets, F.col("baskets") * min_percent / 100, F.greatest)
+
+    def confident_pairs(self, min_baskets: int, min_percent: int, extra_baskets: int = 0) -> DataFrame:
+        """Like :meth:`frequent_pairs`, but ``min_percent`` of either item's baskets is enough.
+
+        For rules that may hold in one direction only. ``extra_baskets`` are added to every item's own.
+        """
+        return self._pairs(min_baskets, (F.col("baskets") + extra_baskets) * min_percent / 100, F.least)
 
     def top_pairs(self, count: int) -> DataFrame:
         """The ``count`` most frequent pairs with their ``position``; ties go to the smaller items.
@@ -114,16 +114,29 @@ class Baskets:
     def _large_holdings(self) -> DataFrame:
         return materialize(self._rows.where("large").select("basket", F.explode("items").alias("item")))
 
-    def _pair_counts(self, items: DataFrame) -> DataFrame:
-        """Counts that are exact for every pair that reaches the ``need`` of both its items."""
+    def _pairs(self, min_baskets: int, own_need: Column, pair_need: PairNeed) -> DataFrame:
+        need = F.greatest(F.lit(min_baskets), F.ceil(own_need))
+        items = self.items.where(F.col("baskets") >= min_baskets).withColumn("need", need)
+        pairs = self._pair_counts(items, pair_need)
+        for end in ("a", "b"):
+            own = items.select(*[F.col(name).alias(f"{name}_{end}") for name in ("item", "baskets", "need")])
+            pairs = pairs.join(own, f"item_{end}")
+        frequent = pairs.where(F.col("baskets") >= pair_need(F.col("need_a"), F.col("need_b")))
+        return frequent.select(*PAIR, "baskets", "baskets_a", "baskets_b")
+
+    def _pair_counts(self, items: DataFrame, pair_need: PairNeed) -> DataFrame:
+        """Counts that are exact for every pair that reaches its threshold."""
         small_counts = listed_pairs(self._small, items)
-        any_large, any_bulk = items.agg(F.bool_or(F.col("in_large") > 0), F.bool_or(is_bulk())).first()
+        in_large, need = F.col("in_large"), F.col("need")
+        bulk_need = F.when(is_bulk(), need)
+        any_large, least_bulk_need = items.agg(F.bool_or(in_large > 0), F.min(bulk_need)).first()
         if not any_large:
             return small_counts
         small_counts = materialize(small_counts)
-        parts = [small_counts, looked_up_pairs(small_counts, self._large_holdings, items)]
-        if any_bulk:
-            parts.append(tiled_pairs(having_key(self._large_holdings, items.where(is_bulk()), "item")))
+        parts = [small_counts, looked_up_pairs(small_counts, self._large_holdings, items, pair_need)]
+        if least_bulk_need is not None:
+            hopeful = items.where(in_large >= pair_need(need, F.lit(least_bulk_need)))
+            parts.append(tiled_pairs(self._large_holdings, hopeful, pair_need))
         return stack(parts).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
 
     def _smallest_pairs(self, count: int) -> DataFrame:

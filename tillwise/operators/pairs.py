@@ -5,23 +5,29 @@ therefore listed only in small baskets, which is linear in the input. Large bask
 
 * A pair seen in small baskets is looked up in the large ones, if they could lift it to its threshold.
 * A pair never seen there can only qualify if each of its items is in enough large baskets alone. Just
-  those *bulk* items are paired within large baskets, in tiles that are spread over the cluster.
+  those *bulk* pairs are listed within large baskets, in tiles that are spread over the cluster.
 
+Each item has a ``need``, and a pair's threshold is the greater or the lesser need of its two items.
 Counts are rows of ``item_a < item_b`` with their number of ``baskets``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import having_key
+from tillwise.operators.joins import having_key, lookup
 from tillwise.operators.skew import spread
 
 TILE_ITEMS = 128
 PAIR = ["item_a", "item_b"]
 
+# F.greatest or F.least.
+PairNeed = Callable[[Column, Column], Column]
+
 
 def is_bulk() -> Column:
-    """Whether the large baskets alone hold an item as often as its pairs ``need``."""
+    """Whether the large baskets alone hold an item as often as it needs. Every bulk pair has such an item."""
     return F.col("in_large") >= F.col("need")
 
 
@@ -35,40 +41,50 @@ def listed_pairs(small_baskets: DataFrame, items: DataFrame) -> DataFrame:
     return _counted(having_key(pairs, items, "item").withColumnRenamed("item", "item_b"))
 
 
-def looked_up_pairs(small_counts: DataFrame, holdings: DataFrame, items: DataFrame) -> DataFrame:
-    """Large-basket counts of the promising pairs in ``small_counts``, except those of two bulk items.
+def looked_up_pairs(
+    small_counts: DataFrame, holdings: DataFrame, items: DataFrame, pair_need: PairNeed
+) -> DataFrame:
+    """Large-basket counts of the promising pairs in ``small_counts``, except the bulk pairs.
 
     ``holdings`` has a row per large ``basket`` and ``item``. ``items`` gives each item's ``need`` and how
     often it is ``in_large`` baskets. A pair is probed from the item that is in fewer of them.
     """
-    described = items.where(F.col("in_large") > 0).select(
-        "item", F.struct("in_large", "item", "need", is_bulk().alias("bulk"))
-    )
+    described = items.where(F.col("in_large") > 0).select("item", F.struct("in_large", "item", "need"))
     candidates = small_counts
     for end in ("a", "b"):
         candidates = candidates.join(described.toDF(f"item_{end}", end), f"item_{end}")
     rarer, commoner = F.least("a", "b"), F.greatest("a", "b")
-    within_reach = F.col("baskets") + rarer["in_large"] >= F.greatest("a.need", "b.need")
-    probes = candidates.where(within_reach & ~(F.col("a.bulk") & F.col("b.bulk"))).select(
+    lacking = pair_need(F.col("a.need"), F.col("b.need")) - rarer["in_large"]
+    probes = candidates.where(lacking.between(1, F.col("baskets"))).select(
         *PAIR, rarer["item"].alias("item"), commoner["item"].alias("partner")
     )
     with_partner = holdings.withColumnRenamed("item", "partner")
     return _counted(probes.join(holdings, "item").join(with_partner, ["basket", "partner"], "left_semi"))
 
 
-def tiled_pairs(holdings: DataFrame) -> DataFrame:
-    """Pair counts of baskets cut into runs of sorted items, where every two runs form a tile."""
-    place = F.row_number().over(Window.partitionBy("basket").orderBy("item")) - 1
-    numbered = holdings.withColumn("run", F.floor(place / TILE_ITEMS))
-    runs = numbered.groupBy("basket", "run").agg(F.collect_list("item").alias("items"))
-    later_runs = runs.withColumnsRenamed({"run": "later_run", "items": "later_items"})
-    tiles = runs.join(later_runs, "basket").where(F.col("run") <= F.col("later_run"))
+def tiled_pairs(holdings: DataFrame, items: DataFrame, pair_need: PairNeed) -> DataFrame:
+    """Large-basket counts of the bulk pairs among ``items``.
+
+    A basket's items are sorted by need and cut into runs. The bulk items of one run and the items of the
+    same or a later run form a tile.
+    """
+    place = F.row_number().over(Window.partitionBy("basket").orderBy("need", "item")) - 1
+    numbered = lookup(holdings, items, "item", "inner").withColumn("run", F.floor(place / TILE_ITEMS))
+    member = F.struct("need", "item", "in_large")
+    runs = numbered.groupBy("basket", "run").agg(
+        F.collect_list(F.when(is_bulk(), member)).alias("firsts"), F.collect_list(member).alias("seconds")
+    )
+    first_runs = runs.where(F.size("firsts") > 0).drop("seconds")
+    later_runs = runs.drop("firsts").withColumnRenamed("run", "later_run")
+    tiles = first_runs.join(later_runs, "basket").where(F.col("run") <= F.col("later_run"))
     pairs = (
         spread(tiles, "basket", "run", "later_run")
-        .withColumn("item_a", F.explode("items"))
-        .withColumn("item_b", F.explode("later_items"))
+        .withColumn("a", F.explode("firsts"))
+        .withColumn("b", F.explode("seconds"))
+        .where(F.col("a") < F.col("b"))
+        .where(F.least("a.in_large", "b.in_large") >= pair_need(F.col("a.need"), F.col("b.need")))
     )
-    return _counted(pairs.where(F.col("item_a") < F.col("item_b")))
+    return _counted(pairs.select(F.least("a.item", "b.item"), F.greatest("a.item", "b.item")).toDF(*PAIR))
 
 
 def _counted(pairs: DataFrame) -> DataFrame:

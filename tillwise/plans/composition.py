@@ -69,14 +69,14 @@ def channel_raked_aov(spark: SparkSession, data: ShopData, passes: int = RAKING_
             total("revenue", in_app).cast("double").alias("app_revenue"),
         )
     )
-    raked = rake(cells, traits, "app_orders", "web_orders", passes).where(F.col("app_orders") > 0)
-    revenue, orders = (report_total(F.col("weight") * F.col(name)) for name in ("app_revenue", "app_orders"))
+    raked = rake(cells, *traits, "app_orders", "web_orders", passes).where(F.col("app_orders") > 0)
+    revenue, orders = (F.sum(F.col("weight") * F.col(name)) for name in ("app_revenue", "app_orders"))
     return raked.select(
         *traits,
         "app_orders",
         "weight",
         ratio("app_revenue", "app_orders").alias("aov"),
-        ratio(revenue, orders).alias("raked_aov"),
+        F.lit(raked.agg(ratio(revenue, orders)).first()[0]).cast("double").alias("raked_aov"),
     )
 
 
