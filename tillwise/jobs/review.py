@@ -1,9 +1,10 @@
 """The review of a period: the standard reports by topic, from one shared ledger, resumable after a stop."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.checks import LOG, check
 from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.jobs.monthly_report import monthly_marketing_metrics
+from tillwise.jobs.side_figures import review_side_figures, side_figures
 from tillwise.operators.reshape import as_rows, grid
 from tillwise.plans import (
     channels,
@@ -34,9 +36,9 @@ from tillwise.plans import (
     segments,
     tracking,
 )
-from tillwise.shop import Report, Shop, ShopData
+from tillwise.shop import LedgerShop, Report, Shop, ShopData
 from tillwise.sources.stored import StoredTable
-from tillwise.sources.workspace import scratch_path
+from tillwise.sources.workspace import materialize, scratch_path
 
 CONCURRENT_REPORTS = 6
 TOPICS: dict[str, tuple[Report, ...]] = {
@@ -45,6 +47,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         quality.source_quality_checks,
         quality.customer_join_audit,
         quality.customer_master_coverage,
+        review_side_figures,
     ),
     "revenue": (
         revenue.monthly_revenue_reconciliation,
@@ -137,6 +140,21 @@ def half_year_review_run(
     return Review(Shop.of(spark, data), out_dir or scratch_path(spark, "review")).run(*topics)
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class _SharingShop(LedgerShop):
+    """A shop that makes each shared table once, also when several reports ask for it at the same time."""
+
+    made: dict[Hashable, DataFrame] = field(default_factory=dict)
+    locks: dict[Hashable, Lock] = field(default_factory=dict)
+
+    def shared(self, compute: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        key = (compute, self.period, *arguments)
+        with self.locks.setdefault(key, Lock()):
+            if key not in self.made:
+                self.made[key] = materialize(compute(self, *arguments))
+        return self.made[key]
+
+
 class Review:
     """One review in a folder: the shared ledger, and a table ``reports/<topic>/<report>`` per report."""
 
@@ -178,12 +196,15 @@ class Review:
         """The shop served from the review's own ledger and order totals, which are made on first use."""
         self.ledger.build_once(self.shop)
         shop = self.ledger.serve(self.shop)
-        totals = StoredTable(shop.spark, f"{self.out_dir}/order_totals")
-        return replace(shop, totals=totals.read_or_write(lambda: shop.orders(net=False, with_margin=True)))
+        table = StoredTable(shop.spark, f"{self.out_dir}/order_totals")
+        totals = table.read_or_write(lambda: shop.orders(net=False, with_margin=True))
+        return _SharingShop(**(vars(shop) | {"totals": totals}))
 
     def _result(self, shop: Shop, report: Report) -> DataFrame:
-        """The report's rows. The cleaning losses were already counted when the ledger was built."""
-        return self.ledger.losses.read() if report is revenue.ledger_loss_report else report(shop.spark, shop)
+        """The report's rows, unsaved. The cleaning losses were already counted when the ledger was built."""
+        if report is revenue.ledger_loss_report:
+            return self.ledger.losses.read()
+        return side_figures(shop) if report is review_side_figures else report(shop.spark, shop)
 
     def _save(self, shop: Shop, topic: str, report: Report) -> dict[str, object]:
         table = self.table(report)

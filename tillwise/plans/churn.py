@@ -12,8 +12,8 @@ from tillwise.functions.clock import elapsed_days, shop_time
 from tillwise.functions.columns import is_true, total
 from tillwise.functions.money import doubles
 from tillwise.functions.ratios import ratio
-from tillwise.operators.percentiles import histogram, percentile, percentile_edges
-from tillwise.operators.ranking import rank_measures
+from tillwise.operators.percentiles import histogram, percentile
+from tillwise.operators.ranking import with_position
 from tillwise.operators.reshape import as_rows, fill_grid
 from tillwise.plans.timeline import order_days
 from tillwise.shop import Shop, ShopData, without_guests
@@ -23,6 +23,7 @@ FIXED_THRESHOLDS = (60, 90, 120)
 TOO_RECENT_DAYS = 30
 RECENCY_CUTOFF_DAYS = 45
 HIGH_RISK_SCORE = 4
+RISK_POINTS = ("recency_points", "frequency_points", "visit_points")
 
 
 def churn_threshold_sensitivity(
@@ -113,8 +114,22 @@ def churn_risk_scorecard(
     to two points each for a recent order, frequent orders and a visit to the site since the start of the
     last month. High value is spend of at least the median.
     """
-    scorecard = _scorecard(Shop.of(spark, data), recency_cutoff)
-    return scorecard.withColumn("spend", F.col("spend").cast("double"))
+    scorecard = Shop.of(spark, data).shared(_scorecard, recency_cutoff)
+    return scorecard.withColumn("spend", F.col("spend").cast("double")).drop(*RISK_POINTS)
+
+
+def churn_priority_list(
+    spark: SparkSession, data: ShopData, recency_cutoff: int = RECENCY_CUTOFF_DAYS
+) -> DataFrame:
+    """The valuable customers at high risk, ranked by spend, with the points behind each risk score.
+
+    One row per priority customer of :func:`churn_risk_scorecard`: whom to call first, and why. An order
+    within ``recency_cutoff`` days gives one point, and one within half of that two. Ties go by id.
+    """
+    chosen = materialize(Shop.of(spark, data).shared(_scorecard, recency_cutoff).where("priority"))
+    return with_position(chosen, [F.desc("spend"), "customer_id"]).select(
+        "position", "customer_id", "recency", "frequency", *doubles("spend"), *RISK_POINTS, "risk_score"
+    )
 
 
 def churn_priority_loss(
@@ -126,7 +141,7 @@ def churn_priority_loss(
     high risk up to twelve months, which is the most that keeping them can be worth.
     """
     shop = Shop.of(spark, data)
-    scorecard = _scorecard(shop, recency_cutoff)
+    scorecard = shop.shared(_scorecard, recency_cutoff)
     groups = scorecard.groupBy("high_risk", "high_value").agg(
         F.count("*").alias("customers"), F.sum("spend").alias("spend")
     )
@@ -145,21 +160,22 @@ def _scorecard(shop: Shop, recency_cutoff: int) -> DataFrame:
     buyers = materialize(
         shop.buyers().select("customer_id", "recency", "frequency", F.col("monetary").alias("spend"))
     )
-    percents = [33, 50, 66]
-    edges = percentile_edges(rank_measures(buyers, "customer_id", ["frequency", "spend"]), percents)
-    occasional, _, frequent = edges.get("frequency", [None] * len(percents))
-    _, median_spend, _ = edges.get("spend", [None] * len(percents))
+    frequencies = histogram(buyers, "frequency", F.lit(1))
+    occasional, frequent = frequencies.agg(percentile("frequency", 33), percentile("frequency", 66)).first()
+    by_spend = with_position(buyers.select("spend", "customer_id"), ["spend", "customer_id"])
+    median_spend = by_spend.agg(percentile("spend", 50)).first()[0]
 
-    recent_events = shop.events().where(F.col("event_time") >= shop_time(shop.period.last_month))
+    recent_events = shop.events(start=shop.period.last_month)
     visitors = recent_events.select("customer_id").distinct().withColumn("visited", F.lit(True))
     customers = buyers.join(visitors, "customer_id", "left").withColumn("visited", is_true("visited"))
-    one_point_each = [
-        F.col("recency") <= recency_cutoff,
-        F.col("recency") <= recency_cutoff / 2,
-        F.col("frequency") >= occasional,
-        F.col("frequency") >= frequent,
+    recency, frequency, visited = F.col("recency"), F.col("frequency"), F.col("visited")
+    two_signs_each = [
+        (recency <= recency_cutoff, recency <= recency_cutoff / 2),
+        (frequency >= occasional, frequency >= frequent),
+        (visited, visited),
     ]
-    risk = 6 - sum(sign.cast("int") for sign in one_point_each) - 2 * F.col("visited").cast("int")
+    points = [first.cast("int") + second.cast("int") for first, second in two_signs_each]
+    risk = 6 - sum(points)
     high_risk, high_value = risk >= HIGH_RISK_SCORE, F.col("spend") >= median_spend
     return customers.withColumns(
         {
@@ -167,6 +183,7 @@ def _scorecard(shop: Shop, recency_cutoff: int) -> DataFrame:
             "high_risk": high_risk,
             "high_value": high_value,
             "priority": high_risk & high_value,
+            **dict(zip(RISK_POINTS, points)),
         }
     )
 

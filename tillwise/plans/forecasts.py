@@ -1,14 +1,18 @@
 """Revenue forecasts for the month that follows the period."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.clock import month_of
+from tillwise.functions.clock import elapsed_months, month_of
 from tillwise.functions.columns import is_true, total
 from tillwise.functions.ratios import comparable_ratio, ratio
 from tillwise.ledger import summed_amount
 from tillwise.operators.reshape import fill_axis, fill_grid, report_total
 from tillwise.operators.stacking import stack_tagged
+from tillwise.period import add_months, parse_month
 from tillwise.shop import Shop, ShopData
 from tillwise.sources.workspace import materialize
 
@@ -27,11 +31,7 @@ def revenue_forecast_backtest(spark: SparkSession, data: ShopData) -> DataFrame:
     """
     shop = Shop.of(spark, data)
     next_month, held_out = shop.period.end, shop.period.last_month
-    orders = shop.orders(net=True)
-    daily = orders.groupBy(_order_day()).agg(F.sum("amount").alias("revenue"))
-    history = materialize(fill_axis(daily, [], "day", F.sequence(F.min("day"), F.max("day"))).fillna(0))
-    actual = F.lit(history.agg(total("revenue", F.col("day") >= held_out).cast("double")).first()[0])
-
+    history = _daily_revenue(shop)
     targets = history.withColumn("target", F.explode(F.lit([next_month, held_out])))
     evidence = targets.where(F.col("day") < F.col("target"))
     methods = {"growth": _growth_estimates(evidence), "weekday": _weekday_estimates(evidence)}
@@ -42,9 +42,7 @@ def revenue_forecast_backtest(spark: SparkSession, data: ShopData) -> DataFrame:
         .pivot("use", ["forecast", "backtest"])
         .agg(F.max("estimate"))
     )
-    tested = fill_grid(estimates, [], method=methods).withColumns(
-        {"actual_june": actual, "backtest_error": ratio(F.abs(F.col("backtest") - actual), actual)}
-    )
+    tested = _with_error(fill_grid(estimates, [], method=methods), history, held_out)
 
     def of_method(method: str, name: str) -> Column:
         return report_total(F.when(F.col("method") == method, F.col(name)))
@@ -61,6 +59,38 @@ def revenue_forecast_backtest(spark: SparkSession, data: ShopData) -> DataFrame:
     )
 
 
+def weekday_forecast_windows(
+    spark: SparkSession,
+    data: ShopData,
+    window_months: int | Sequence[int] | None = None,
+    target_month: str | None = None,
+) -> DataFrame:
+    """A month's net revenue from weekday means over training windows of several lengths, each backtested.
+
+    One row per window: the ``window_months`` calendar months right before the target, by default from one to
+    all of the period. A short window follows a trend and a long one evens out chance. ``target_month``
+    (``yyyy-MM``) defaults to the month after the period. The backtest predicts the month before the target,
+    whose revenue is ``actual_june``. A window that lacks a weekday gives no prediction.
+    """
+    shop = Shop.of(spark, data)
+    windows = [window_months] if isinstance(window_months, int) else window_months
+    windows = sorted(set(windows or range(1, len(shop.period.months) + 1)))
+    target = parse_month(target_month) if target_month else shop.period.end
+    held_out = add_months(target, -1)
+    history = _daily_revenue(shop)
+
+    targets = history.withColumn("target", F.explode(F.lit([target, held_out])))
+    days = targets.withColumn("window_months", F.explode(F.lit(windows)))
+    evidence = days.where(elapsed_months("day", "target").between(1, F.col("window_months")))
+    is_forecast = F.col("target") == target
+    estimates = _weekday_estimates(evidence, "window_months").groupBy("window_months").agg(
+        total("days", is_forecast).cast("int").alias("training_days"),
+        F.max(F.when(is_forecast, F.col("estimate"))).alias("forecast"),
+        F.max(F.when(~is_forecast, F.col("estimate"))).alias("backtest"),
+    )
+    return _with_error(fill_grid(estimates, ["training_days"], window_months=windows), history, held_out)
+
+
 def category_revenue_forecast(spark: SparkSession, data: ShopData) -> DataFrame:
     """Each category's revenue on every day of next month, from a linear trend and a weekday pattern.
 
@@ -91,8 +121,23 @@ def category_revenue_forecast(spark: SparkSession, data: ShopData) -> DataFrame:
     )
 
 
+def _daily_revenue(shop: Shop) -> DataFrame:
+    """Net ``revenue`` on every ``day`` from the first to the last with a sale."""
+    daily = shop.orders(net=True).groupBy(_order_day()).agg(F.sum("amount").alias("revenue"))
+    return materialize(fill_axis(daily, [], "day", F.sequence(F.min("day"), F.max("day"))).fillna(0))
+
+
+def _with_error(estimates: DataFrame, history: DataFrame, held_out: date) -> DataFrame:
+    actual = F.lit(history.agg(total("revenue", month_of("day") == held_out).cast("double")).first()[0])
+    error = ratio(F.abs(F.col("backtest") - actual), actual)
+    return estimates.withColumns({"actual_june": actual, "backtest_error": error})
+
+
 def _growth_estimates(evidence: DataFrame) -> DataFrame:
-    """Per target: the last month times the mean recent growth, null if any of that is undefined."""
+    """Per target: the last month times the mean recent growth.
+
+    A change from 0 to 0 is left out of the mean. Any other change from 0 makes the estimate null.
+    """
     month = month_of("day").alias("month")
     monthly = evidence.groupBy("target", month).agg(F.sum("revenue").alias("revenue"))
     newest_first = Window.partitionBy("target").orderBy(F.desc("month"))
@@ -101,16 +146,19 @@ def _growth_estimates(evidence: DataFrame) -> DataFrame:
     )
     recent = steps.where((F.col("age") < GROWTH_MONTHS) & F.col("previous").isNotNull())
     estimate = F.max_by("revenue", "month").cast("double") * F.avg(comparable_ratio("revenue", "previous"))
-    return recent.groupBy("target").agg(F.when(F.every(F.col("previous") != 0), estimate).alias("estimate"))
+    is_defined = F.every((F.col("previous") != 0) | (F.col("revenue") == 0))
+    return recent.groupBy("target").agg(F.when(is_defined, estimate).alias("estimate"))
 
 
-def _weekday_estimates(evidence: DataFrame) -> DataFrame:
+def _weekday_estimates(evidence: DataFrame, *within: str) -> DataFrame:
     """Per target: its days summed at their weekday's mean, null unless all weekdays were seen."""
-    means = evidence.groupBy("target", F.weekday("day").alias("weekday")).agg(
-        ratio(F.sum("revenue"), F.count("*")).alias("mean")
+    means = evidence.groupBy("target", *within, F.weekday("day").alias("weekday")).agg(
+        F.count("*").alias("days"), ratio(F.sum("revenue"), F.count("*")).alias("mean")
     )
     estimate = F.sum(F.col("mean") * F.size(_days_on_weekday(F.col("target"))))
-    return means.groupBy("target").agg(F.when(F.count("*") == 7, estimate).alias("estimate"))
+    return means.groupBy("target", *within).agg(
+        F.sum("days").alias("days"), F.when(F.count("*") == 7, estimate).alias("estimate")
+    )
 
 
 def _days_on_weekday(month: Column) -> Column:

@@ -92,7 +92,7 @@ def customer_join_audit(spark: SparkSession, data: ShopData) -> DataFrame:
     shop = Shop.of(spark, data)
     masters = {"raw": shop.raw(CUSTOMERS), "deduplicated": shop.customers()}
     copies = occurrences(**{name: master.select("customer_id") for name, master in masters.items()})
-    orders = order_census(shop.raw(ORDERS), shop.raw(ORDER_ITEMS), shop.period)
+    orders = shop.shared(_census)
     lines = orders.dropna(subset=["header_rows"]).groupBy("customer_id").agg(F.sum("lines").alias("lines"))
     rows = [
         {
@@ -115,12 +115,16 @@ def customer_join_audit(spark: SparkSession, data: ShopData) -> DataFrame:
     return guarded(audit, keeps_row_count, "the deduplicated customer master still multiplies rows")
 
 
-def _sales_findings(shop: Shop) -> DataFrame:
-    """The findings for order headers and lines. Counts are rolled up to orders, then to customers."""
+def _census(shop: Shop) -> DataFrame:
+    """The census of orders, with the number of each one's lines for ``unlisted`` products."""
     listed = shop.raw(PRODUCTS).select("product_id", F.lit(True).alias("listed"))
     items = lookup(shop.raw(ORDER_ITEMS), listed, "product_id")
-    census = order_census(shop.raw(ORDERS), items, shop.period, unlisted=F.isnull("listed"))
-    buyers = census.groupBy("customer_id").agg(
+    return order_census(shop.raw(ORDERS), items, shop.period, unlisted=F.isnull("listed"))
+
+
+def _sales_findings(shop: Shop) -> DataFrame:
+    """The findings for order headers and lines. Counts are rolled up to orders, then to customers."""
+    buyers = shop.shared(_census).groupBy("customer_id").agg(
         *[F.sum(name).alias(name) for name in ("header_rows", "line_rows", "lines", "unpriced", "unlisted")],
         F.count("header_rows").alias("orders"),
         F.count_if("undated").alias("undated"),

@@ -11,8 +11,8 @@ recent AS (
     GROUP BY target
 ),
 estimates AS (
-    SELECT 'growth' AS method, target, m[1] * CASE WHEN len(m) = 2 THEN m[1] / nullif(m[2], 0)
-        ELSE (m[1] / nullif(m[2], 0) + m[2] / nullif(m[3], 0)) / 2 END AS estimate
+    SELECT 'growth' AS method, target, CASE WHEN (m[2] = 0 AND m[1] != 0) OR (m[3] = 0 AND m[2] != 0) THEN NULL
+        ELSE m[1] * list_avg([m[1] / nullif(m[2], 0), m[2] / nullif(m[3], 0)]) END AS estimate
     FROM recent
     UNION ALL
     SELECT 'weekday', target, CASE WHEN count(mean) = count(*) THEN sum(mean) END
