@@ -9,11 +9,14 @@ those that differ get different identifiers. That is the only time text crosses
 small, evenly spread pieces, after each task has dropped its own repeats.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.documents import row_key, take_rows, whole_text
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import having_key, lookup
 from tillwise.sources.workspace import materialize
 
 WORDS_PER_CHUNK = 128
@@ -60,23 +63,19 @@ def chunk_recipes(docs: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> Da
     """Each row's ``doc_id``, ``row_key``, ``text_sha256`` and ``recipe``: identifiers joined by spaces.
 
     An identifier is the chunk's hash. If different chunks share that hash, it is followed by the chunk's
-    place among them. Texts are cut again for each use instead of being stored a second time.
+    place among them. Only texts with such a chunk are cut a second time.
     """
     normalised = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ")
     texts = docs.select("doc_id", row_key().alias("row_key"), normalised.alias("text"))
     chunks = split_chunks(F.col("text"), words_per_chunk)
+    hashed, clashes = _hashes_and_clashes(texts.withColumn("chunks", chunks))
+    if clashes.isEmpty():
+        return _with_recipe(hashed, place_at=lambda position: F.lit(None))
 
-    def identifier(chunk: Column, position: Column) -> Column:
-        place = F.try_element_at("places", position)
-        return F.concat_ws("-", F.hex(_chunk_hash(chunk)), place.cast("string"))
-
-    places = _places_among_clashes(texts.select("row_key", F.posexplode(chunks).alias("position", "chunk")))
-    return lookup(texts, places, "row_key").select(
-        "doc_id",
-        "row_key",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.array_join(F.transform(chunks, identifier), " ").alias("recipe"),
-    )
+    holders = having_key(hashed.select("row_key", F.explode("hashes").alias("hash")), clashes, "hash")
+    recut = having_key(texts, materialize(holders), "row_key").select("row_key", F.posexplode(chunks))
+    places = materialize(_places_among_rivals(recut.toDF("row_key", "position", "chunk"), clashes))
+    return _with_recipe(lookup(hashed, places, "row_key"), place_at=partial(F.try_element_at, "places"))
 
 
 def split_chunks(normalised: Column, words_per_chunk: int) -> Column:
@@ -98,12 +97,33 @@ def _chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _places_among_clashes(chunks: DataFrame) -> DataFrame:
-    """For rows with chunks whose hash is ambiguous: a map from chunk position to place among the rivals."""
-    hashed = chunks.withColumn("hash", _chunk_hash(F.col("chunk")))
-    by_hash = hashed.groupBy("hash").agg(F.collect_set("chunk").alias("rivals"))
-    clashes = materialize(by_hash.where(F.size("rivals") > 1))
-    ambiguous = hashed.limit(0) if clashes.isEmpty() else hashed
+def _hashes_and_clashes(chunked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with their chunks' ``hashes``, and each ``hash`` that has several chunks as ``rivals``.
+
+    So that texts are cut only once for both, each gives an entry for itself and one for every chunk, and
+    all go through one aggregation.
+    """
+    hashes, digest = F.transform("chunks", _chunk_hash), F.sha2("text", 256)
+    document = F.struct("doc_id", "row_key", digest.alias("text_sha256"), hashes.alias("hashes"))
+    entries = chunked.select(F.inline(F.arrays_zip(F.array(document), F.array_prepend("chunks", None))))
+    by_hash = entries.toDF("document", "chunk").groupBy("document", _chunk_hash(F.col("chunk")).alias("hash"))
+    merged = by_hash.agg(F.count("*").cast("int").alias("rows"), F.collect_set("chunk").alias("rivals"))
+    stored = materialize(merged.where(F.size("rivals") != 1))
+    documents = stored.where(F.isnotnull("document")).select(F.inline(F.array_repeat("document", "rows")))
+    return documents, stored.where(F.isnull("document")).select("hash", "rivals")
+
+
+def _places_among_rivals(chunks: DataFrame, clashes: DataFrame) -> DataFrame:
+    """Per row, a map from the position of each ambiguous chunk to its place among its rivals."""
+    ambiguous = lookup(chunks.withColumn("hash", _chunk_hash(F.col("chunk"))), clashes, "hash", "inner")
     place = F.array_position(F.sort_array("rivals"), F.col("chunk"))
-    places = F.map_from_entries(F.collect_set(F.struct("position", place))).alias("places")
-    return materialize(lookup(ambiguous, clashes, "hash", "inner").groupBy("row_key").agg(places))
+    places = F.map_from_entries(F.collect_set(F.struct("position", place)))
+    return ambiguous.groupBy("row_key").agg(places.alias("places"))
+
+
+def _with_recipe(hashed: DataFrame, place_at: Callable[[Column], Column]) -> DataFrame:
+    def identifier(chunk_hash: Column, position: Column) -> Column:
+        return F.concat_ws("-", F.hex(chunk_hash), place_at(position).cast("string"))
+
+    recipe = F.array_join(F.transform("hashes", identifier), " ")
+    return hashed.select("doc_id", "row_key", "text_sha256", recipe.alias("recipe"))
