@@ -24,8 +24,13 @@ def row_key(*more: ColumnOrName) -> Column:
 
 
 def hash_sample(rows: DataFrame, size: int, *by: ColumnOrName) -> DataFrame:
-    """At most ``size`` rows to fit a model on. The choice looks random and depends only on ``by``."""
-    return rows.orderBy(F.xxhash64(*by)).limit(size)
+    """At most ``size`` rows to fit a model on. The choice looks random and depends only on ``by``.
+
+    They are the rows with the lowest hashes. Those far above the expected cut are dropped where they lie,
+    so that the task which makes the choice does not get ``size`` rows from every partition.
+    """
+    share, lot = (2 * size + 100) / max(rows.count(), 1), F.xxhash64(*by)
+    return rows.where(lot / float(2**64) + 0.5 <= share).orderBy(lot).limit(size)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
