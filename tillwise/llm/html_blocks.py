@@ -31,6 +31,7 @@ IMPLIED_ENDS = {
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # Far beyond Unicode, and possibly too long for Python to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -120,6 +121,9 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """A tag or comment that never ends is dropped. The base class would retry it in quadratic time."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
 

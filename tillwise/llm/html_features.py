@@ -19,15 +19,18 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 MAIN_NAMES = frozenset("content main".split())
 # Phrases typical of short texts around an article.
 FURNITURE_PHRASES = re.compile(
-    r"©|\b(?:advert|all rights|comments?\b|cookie|copyright|log in|newsletter|posted by|privacy|read more"
-    r"|related|reply|says:|share\b|sign (?:in|up)|sponsored|subscribe|wrote:)"
+    r"\b(?:advert|comments?\b|cookie|log in|newsletter|posted by|privacy|read more|related|reply|says:"
+    r"|share\b|sign (?:in|up)|sponsored|subscribe|wrote:)"
 )
+RIGHTS_NOTICE = re.compile(r"©|^copyright|all rights reserved")
 # How a block lies to the one before: in the same parent element, one level further off, or more.
 SIBLING, COUSIN, APART = STEPS = range(3)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LANDMARK_TAGS = FURNITURE_TAGS | {"article", "main"}
 _TELLING_ANCESTORS = _LANDMARK_TAGS | {"blockquote", "dl", "figure", "li", "section", "table"}
+# Lengths in characters.
+_SENTENCE = 50
 _SHORT_TEXT = 200
 
 
@@ -64,26 +67,24 @@ def describe(page: Page, use_marks: bool = True) -> Chain:
         parent = element.parent or element
         order = "at" if block is headline else "after" if order == "at" else order
         zone, place = f"zone={own.zone}/{best_zone}", places[element]
-        words = min((block.text.count(" ") + 1).bit_length(), 7)
         links = -(-3 * block.link_chars // len(block.text))
-        share = 4 * prose[parent] // max(prose[page.elements[0]], 1)
-        has_phrase = len(block.text) < _SHORT_TEXT and bool(FURNITURE_PHRASES.search(block.text.lower()))
+        wording = _text_features(block.text)
         features.append(
             [
                 f"zone={own.zone}",
                 zone,
+                f"{zone} away={place.startswith('..')} alone={len(page.blocks) == 1}",
                 *own.features,
                 f"tag={own.tag}",
                 f"parent={ancestry[parent].tag}",
+                f"parent_share={4 * prose[parent] // max(prose[page.elements[0]], 1)}",
                 f"place={place}",
                 f"place={place} tag={own.tag}",
                 f"place={place} headline={order}",
-                f"parent_share={share}",
-                f"words={words}",
                 f"links={links}",
                 f"links={links} {zone}",
-                f"ends_sentence={block.text[-1] in '.!?。'}",
-                f"phrase={has_phrase}",
+                *wording,
+                *[f"{feature} {zone}" for feature in wording],
             ]
         )
     elements = [block.element for block in page.blocks]
@@ -97,6 +98,16 @@ def marked_main_blocks(page: Page) -> list[Block]:
     return in_article or [block for block in page.blocks if ancestry[block.element].zone == "main"]
 
 
+def _text_features(text: str) -> list[str]:
+    short = text.lower() if len(text) < _SHORT_TEXT else ""
+    return [
+        f"words={min((text.count(' ') + 1).bit_length(), 7)}",
+        f"ends_sentence={text[-1] in '.!?。'}",
+        f"phrase={bool(FURNITURE_PHRASES.search(short))}",
+        f"rights={bool(RIGHTS_NOTICE.search(short))}",
+    ]
+
+
 def _ancestries(page: Page, use_marks: bool) -> dict[Element, _Ancestry]:
     marks = _marks(page) if use_marks else {}
     ancestry = {page.elements[0]: _Ancestry("root")}
@@ -154,14 +165,24 @@ def _prose_by_element(page: Page, blocks: list[Block]) -> Counter[Element]:
 
 
 def _home(blocks: list[Block]) -> Element | None:
-    """The element whose children hold the most text outside links; grandchildren count half."""
+    """The element whose children hold the most text outside links; grandchildren count half.
+
+    One that holds the first sentence after a top-level heading is favoured, or a long thread of comments
+    would outweigh a short article.
+    """
     weights: Counter[Element] = Counter()
+    leading, follows_heading = set(), False
     for block in blocks:
-        parent = block.element.parent or block.element
-        weights[parent] += 2 * (len(block.text) - block.link_chars)
+        parent, prose = block.element.parent or block.element, len(block.text) - block.link_chars
+        weights[parent] += 2 * prose
         if parent.parent:
-            weights[parent.parent] += len(block.text) - block.link_chars
-    return max(weights, key=weights.get, default=None)
+            weights[parent.parent] += prose
+        if block.element.tag == "h1":
+            follows_heading = True
+        elif follows_heading and prose >= _SENTENCE:
+            leading.add(parent)
+            follows_heading = False
+    return max(weights, key=lambda element: weights[element] * (3 if element in leading else 1), default=None)
 
 
 def _places(page: Page, home: Element | None) -> dict[Element, str]:
