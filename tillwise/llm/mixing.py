@@ -75,7 +75,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def rotating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat ``pattern`` over the sources in code point order, with the null source last."""
-    sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    names = docs.select(F.col("source").cast("string")).distinct()
+    sources = with_position(names, [F.asc_nulls_last("source")])
     place = ((F.col("position") - 1) % len(pattern)).cast("int")
     return sources.select("source", F.get(F.lit(list(pattern)), place).alias("weight"))
 
