@@ -108,9 +108,9 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and describe what reads back from that.
 
     A digest cannot be computed in parts, so this report, unlike the formatter, joins up the segments of a
-    conversation.
+    conversation. It brings them together from the start, which spares a second shuffle.
     """
-    segments = format_conversations(text_messages(conversations))
+    segments = format_conversations(text_messages(conversations.repartition("conv_id")))
     formatted = F.col("formatted")
     loss = text_under_loss(formatted, F.col("loss_spans")).alias("loss")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", formatted, loss)))
