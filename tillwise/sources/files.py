@@ -4,7 +4,7 @@ import re
 from contextlib import closing
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -55,10 +55,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The number of rows that the footer of a Parquet file states."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    path = _path(spark, spark._jvm.java.net.URI(uri))
-    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
+    settings = spark._jsc.hadoopConfiguration()
+    path = _path(spark, _java(spark, "java.net.URI")(uri))
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = _java(spark, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
         return reader.getRecordCount()
 
 
@@ -71,8 +72,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    """A class by its full name, in one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _path(spark: SparkSession, path: str | JavaObject) -> JavaObject:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _java(spark, "org.apache.hadoop.fs.Path")(path)
 
 
 def _file_system(spark: SparkSession, path: str) -> JavaObject:
