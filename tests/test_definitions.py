@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_definition
+from tests.side_by_side import run_cases
 from tillwise import Shop
 from tillwise.catalog import catalog
 from tillwise.definitions import sql_definitions
@@ -10,11 +11,20 @@ from tillwise.definitions import sql_definitions
 REPORTS = catalog()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample_dir": sample_dir, "awkward_dir": awkward_dir, "empty_dir": empty_dir}
+
+    def compare(dataset: str, name: str) -> None:
+        assert_matches_definition(REPORTS[name](spark, folders[dataset]), name, folders[dataset])
+
+    return run_cases(request, spark, compare)
+
+
 @pytest.mark.parametrize("name", sql_definitions())
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_report_matches_its_definition(spark, request, dataset, name):
-    folder = request.getfixturevalue(dataset)
-    assert_matches_definition(REPORTS[name](spark, folder), name, folder)
+def test_report_matches_its_definition(request, comparisons, dataset, name):
+    comparisons[request.node.nodeid].result()
 
 
 @pytest.mark.parametrize(
@@ -39,6 +49,7 @@ def test_report_matches_its_definition(spark, request, dataset, name):
         "source_quality_checks",
         "stream_cart_reminders",
         "stream_four_week_revenue",
+        "web_log_identity_stitching",
     ],
 )
 def test_hot_key_handling_changes_no_result(spark, awkward_dir, as_if_large, name):
