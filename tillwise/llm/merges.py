@@ -9,6 +9,7 @@ mostly words, and each distinct segment of a batch is merged once.
 """
 
 import heapq
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -124,7 +125,7 @@ class MergeTable:
     def _merge_by_heap(self, symbols: list[int]) -> list[int]:
         """Work off one long agenda. Entries that a merge has overtaken are skipped when they come up."""
         end = len(symbols)
-        following, preceding = list(range(1, end + 2)), list(range(-1, end))
+        following, preceding = array("i", range(1, end + 2)), array("i", range(-1, end))
         agenda = []
 
         def piece_at(left: int) -> int:
@@ -134,13 +135,13 @@ class MergeTable:
 
         def propose(left: int) -> None:
             if (piece := piece_at(left)) != _NO_PIECE:
-                heapq.heappush(agenda, (int(self._ranks[piece]), left, piece))
+                heapq.heappush(agenda, int(self._ranks[piece]) << 32 | left)
 
         for left in range(end):
             propose(left)
         while agenda:
-            _, left, piece = heapq.heappop(agenda)
-            if piece_at(left) == piece:
+            rank, left = divmod(heapq.heappop(agenda), 2**32)
+            if self._ranks[piece := piece_at(left)] == rank:
                 right = following[left]
                 symbols[left], symbols[right] = piece, _NO_PIECE
                 following[left] = following[right]
