@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.llm.documents import whole_text
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 Compute = Callable[[pa.Array], Mapping[str, ArrayLike]]
 
@@ -30,6 +30,8 @@ def map_texts(rows: DataFrame, compute: Compute, schema: str, slice_bytes: int =
     fields = to_arrow_schema(added)
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With a pool of its own, Arrow would keep the memory that it frees from NumPy and from later tasks.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for part in slices(batch, pc.binary_length(batch["text"]), slice_bytes):
                 computed = compute(part["text"].cast(pa.string()))
@@ -37,6 +39,7 @@ def map_texts(rows: DataFrame, compute: Compute, schema: str, slice_bytes: int =
                 for field in fields:
                     result = result.append_column(field, pa.array(computed[field.name], field.type))
                 yield result
+            pa.default_memory_pool().release_unused()
 
     return prepared.mapInArrow(compute_batches, StructType([*rows.drop("text").schema, *added]))
 

@@ -14,9 +14,6 @@ from tillwise.llm.merges import MergeTable
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The more text a slice holds, the more of its words are repeats that need no merging.
-_SLICE_BYTES = 4 * 1024 * 1024
-
 
 class Tokenizer:
     """A merge-type SentencePiece model. It is read once and travels with the tasks that use it.
@@ -66,7 +63,7 @@ def encode_texts(
         return {"ids": ids, "decoded": tokenizer.decode(ids) if with_decoded else []}
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return map_texts(docs.select("doc_id", "text"), encode, schema, _SLICE_BYTES)
+    return map_texts(docs.select("doc_id", "text"), encode, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
