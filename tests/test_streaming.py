@@ -15,7 +15,7 @@ from tillwise import Shop
 from tillwise.catalog import catalog, stream_jobs
 from tillwise.checks import CheckFailed
 from tillwise.sources import files
-from tillwise.sources.schemas import WEB_LOGS, Source
+from tillwise.sources.schemas import ORDER_ITEMS, ORDERS, WEB_LOGS, Source
 from tillwise.streaming import engagement, landing, reminders, sales, visits
 from tillwise.streaming.backfill import backfill, follow
 from tillwise.streaming.job import StreamJob, read_stream
@@ -202,6 +202,21 @@ def test_a_batch_of_lines_reads_only_nearby_headers(spark, shop, tmp_path, monke
     assert [folder.rpartition("/")[2] for folder in folders_read if "key_range" in folder] == ["key_range=2"]
 
 
+def test_a_line_that_comes_before_its_header_counts_once_that_is_there(spark, shop, tmp_path):
+    def revenue_after(source: Source, name: str, row: tuple) -> set[float]:
+        write_rows(shop.folder / f"{source.name}.parquet/{name}.parquet", source, [row])
+        windows = sales.stream_four_week_revenue(spark, shop.folder, str(tmp_path))
+        return {window.net_revenue for window in windows.collect()}
+
+    header, early_line = (2, 7, "2024-03-04 10:00:00", "web", None), (1, 2, *line(100))
+    write_rows(shop.folder / "shop_orders.parquet/a.parquet", ORDERS, [])
+    assert revenue_after(ORDER_ITEMS, "a", early_line) == set()
+    assert revenue_after(ORDERS, "b", header) == {100}
+    assert revenue_after(ORDER_ITEMS, "b", early_line) == {100}
+    with pytest.raises(CheckFailed, match="b.parquet changed after"):
+        revenue_after(ORDERS, "b", (*header[:4], "returned"))
+
+
 def test_a_file_written_long_ago_still_counts_in_a_partitioned_table(spark, shop, tmp_path):
     logs = tmp_path / "logs"
     partitioned = Shop(spark, tables={WEB_LOGS.name: logs})

@@ -61,6 +61,11 @@ def dated_headers(raw_orders: DataFrame, period: Period) -> DataFrame:
     return raw_orders.where(_dated_within(period)).withColumns(_header_fields()).select(HEADER_COLUMNS)
 
 
+def day_of_net_sale(period: Period) -> Column:
+    """The date of a raw header that is a net sale of the period, and null for any other."""
+    return F.when(_dated_within(period) & has_net_status(), F.to_date(parse_time("order_datetime")))
+
+
 def priced_lines(raw_items: DataFrame) -> DataFrame:
     """The distinct lines that have a price, with their exact ``line_amount``."""
     # order_id follows from the line's id. As a key, it lets a partitioning by order serve this step too.

@@ -77,10 +77,8 @@ def _was_replayed(job: StreamJob) -> bool:
 
 def _new_files(job: StreamJob, source: Source, batches: int) -> tuple[InputFiles, list[str], int]:
     """The table's files, those of them that are new, and the number of batches that these need."""
-    inputs, taken = InputFiles.of(job.shop, source), _taken(job, source).version().notes.get("files", {})
-    altered = ", ".join(inputs.altered_since(taken)[:3])
-    check(not altered, f"{altered} changed after {job.out_dir} took it; rows would be missed or count twice")
-    new = inputs.new_since(taken)
+    inputs = InputFiles.of(job.shop, source)
+    new = inputs.new_since(_taken(job, source))
     return inputs, new, max(batches, math.ceil(inputs.bytes_in(new) / MAX_BATCH_BYTES))
 
 

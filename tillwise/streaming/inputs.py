@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.checks import check
 from tillwise.shop import Shop
 from tillwise.sources.schemas import Source
+from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import read_source
 
 _BYTES_PER_ROW = 32
@@ -34,11 +36,11 @@ class InputFiles:
             stamps = entries.select("path", "length", F.unix_millis("modificationTime"))
         return cls(shop, source, {path: stamp for path, *stamp in stamps.collect()})
 
-    def altered_since(self, taken: Listing) -> list[str]:
-        """The files of an earlier listing that were rewritten or removed."""
-        return sorted(path for path, stamp in taken.items() if self.listing.get(path) != stamp)
-
-    def new_since(self, taken: Listing) -> list[str]:
+    def new_since(self, taker: StoredTable) -> list[str]:
+        """The files that a table has not noted as its ``files``. Stops if a noted one changed or is gone."""
+        taken = taker.version().notes.get("files", {})
+        altered = next((path for path, stamp in taken.items() if self.listing.get(path) != stamp), None)
+        check(not altered, f"{altered} changed after {taker.path} took it; rows would be lost or count twice")
         return sorted(self.listing.keys() - taken.keys())
 
     def bytes_in(self, paths: list[str]) -> int:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.clock import week_of
 from tillwise.functions.columns import total
-from tillwise.functions.money import MONEY, doubles
+from tillwise.functions.money import MONEY
 from tillwise.functions.ratios import ratio
-from tillwise.ledger import dated_headers, has_price, priced_lines
+from tillwise.ledger import dated_headers, day_of_net_sale, has_price, priced_lines
+from tillwise.operators.joins import having_key
 from tillwise.operators.skew import split_by_key
 from tillwise.operators.stacking import stack
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.keyed import KeyedTable
 from tillwise.sources.schemas import ORDER_ITEMS, ORDERS, WEB_LOGS
-from tillwise.sources.workspace import cached
+from tillwise.sources.workspace import cached, materialize
 from tillwise.streaming.backfill import BATCHES, backfill
 from tillwise.streaming.inputs import InputFiles
 from tillwise.streaming.job import StreamJob
@@ -21,6 +22,7 @@ from tillwise.streaming.sinks import DatedTable, add_to_totals, dates_in, replac
 
 WINDOW_WEEKS = 4
 
+_LINE = ("order_item_id", "line_amount")
 _SIGHTING_SCHEMA = "customer_id bigint, order_date date, logged boolean, order_id bigint"
 
 
@@ -47,8 +49,8 @@ def stream_order_log_match(
 class FourWeekRevenue(StreamJob):
     """Joins arriving lines to the shop's order headers and adds each new net line to its four windows.
 
-    The days of the net orders are kept in ranges of ``order_id``, of which a batch reads those that its
-    lines touch. A line counts only if its header is there by the time that it arrives.
+    Each order's day is kept in ranges of ``order_id``, of which a batch reads those that its lines touch. A
+    line without a header is ``parked``, and is part of the result as soon as its header is there.
     """
 
     sources = (ORDER_ITEMS,)
@@ -57,6 +59,7 @@ class FourWeekRevenue(StreamJob):
         super().__init__(shop, out_dir)
         lines = self.table("lines", f"order_item_id bigint, line_amount {MONEY}, day date")
         self.lines = DatedTable(lines, "day")
+        self.parked = self.table("parked", f"order_item_id bigint, line_amount {MONEY}, order_id bigint")
         self.order_days = KeyedTable(shop.spark, f"{self.out_dir}/order_days", "order_id")
         self.windows = self.table("windows", f"window_start date, lines bigint, net_revenue {MONEY}")
 
@@ -65,39 +68,47 @@ class FourWeekRevenue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._take_new_headers()
-        lines = split_by_key(batch, "order_id").transform(priced_lines).join(self.order_days.read_near(batch))
-        with cached(lines.select("order_item_id", "line_amount", "day")) as dated:
-            unseen = self.lines.append_unseen(dated, ["order_item_id"], batch_id)
-        weeks = unseen.groupBy(week_of("day").alias("week")).agg(
-            F.count("*").alias("lines"), F.sum("line_amount").alias("net_revenue")
-        )
-        starts = F.array(*[F.date_sub("week", 7 * weeks_back) for weeks_back in range(WINDOW_WEEKS)])
-        gains = weeks.select(F.explode(starts).alias("window_start"), "lines", "net_revenue")
-        add_to_totals(self.windows, gains, "window_start", batch_id)
+        headers = self.order_days.read_near(batch).withColumn("has_header", F.lit(True))
+        joined = split_by_key(batch, "order_id").transform(priced_lines).join(headers, "left")
+        with cached(joined.select(*_LINE, "order_id", "day", "has_header")) as lines:
+            self.parked.append(lines.where(F.isnull("has_header")).select(*_LINE, "order_id"), batch_id)
+            net_lines = lines.select(*_LINE, "day").dropna()
+            unseen = self.lines.append_unseen(net_lines, ["order_item_id"], batch_id)
+        add_to_totals(self.windows, _window_gains(unseen), "window_start", batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read().select(
-            "window_start",
+        self._order_files()
+        windows = self.windows.read().unionByName(_window_gains(self._unparked())).groupBy("window_start")
+        return windows.agg(
             F.date_add("window_start", 7 * WINDOW_WEEKS - 1).alias("window_end"),
-            "lines",
-            *doubles("net_revenue"),
-            ratio("net_revenue", F.lit(WINDOW_WEEKS)).alias("weekly_average"),
+            F.sum("lines").alias("lines"),
+            F.sum("net_revenue").cast("double").alias("net_revenue"),
+            ratio(F.sum("net_revenue"), F.lit(WINDOW_WEEKS)).alias("weekly_average"),
         )
 
-    def _take_new_headers(self) -> None:
-        """Add the order files that have come since the last batch; start over if one was rewritten."""
+    def _unparked(self) -> DataFrame:
+        """The parked lines that are net sales by now, unless a repeat of theirs has been counted."""
+        next_batch = self.windows.version().number + 1
+        parked = self.parked.read(before=next_batch)
+        days = self._days(having_key(self.shop.raw(ORDERS), parked, "order_id")).dropna().distinct()
+        dated = materialize(parked.join(days, "order_id").select(*_LINE, "day"))
+        return self.lines.unseen(dated, ["order_item_id"], next_batch)
 
-        def net_days(orders: DataFrame) -> DataFrame:
-            headers = dated_headers(orders, self.shop.period).where("is_net")
-            return headers.select("order_id", F.to_date("order_time").alias("day")).distinct()
+    def _take_new_headers(self) -> None:
+        inputs, new = self._order_files()
+        if not self.order_days.stored.exists():
+            orders = self.shop.raw(ORDERS)
+            self.order_days.create(self._days(orders).distinct(), sized_like=orders, files=inputs.listing)
+        elif new:
+            self.order_days.append(self._days(inputs.read(new)).distinct(), files=inputs.listing)
 
+    def _order_files(self) -> tuple[InputFiles, list[str]]:
+        """The files of the order table and the new ones among them. Stops if a known one has changed."""
         inputs = InputFiles.of(self.shop, ORDERS)
-        taken = self.order_days.stored.version().notes.get("files")
-        if taken is None or inputs.altered_since(taken):
-            orders = self.shop.raw(ORDERS)
-            self.order_days.create(net_days(orders), sized_like=orders, files=inputs.listing)
-        elif new := inputs.new_since(taken):
-            self.order_days.append(net_days(inputs.read(new)), files=inputs.listing)
+        return inputs, inputs.new_since(self.order_days.stored)
+
+    def _days(self, orders: DataFrame) -> DataFrame:
+        return orders.select("order_id", day_of_net_sale(self.shop.period).alias("day"))
 
 
 class OrderLogMatch(StreamJob):
@@ -144,3 +155,12 @@ class OrderLogMatch(StreamJob):
                 "match_rate": ratio("matched_orders", "orders"),
             }
         )
+
+
+def _window_gains(lines: DataFrame) -> DataFrame:
+    """What the lines add to each of the windows that their week lies in."""
+    weeks = lines.groupBy(week_of("day").alias("week")).agg(
+        F.count("*").alias("lines"), F.sum("line_amount").alias("net_revenue")
+    )
+    starts = F.array(*[F.date_sub("week", 7 * weeks_back) for weeks_back in range(WINDOW_WEEKS)])
+    return weeks.select(F.explode(starts).alias("window_start"), "lines", "net_revenue")
