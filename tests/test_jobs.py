@@ -142,6 +142,8 @@ def test_a_restatement_starts_from_the_latest_build_and_keeps_earlier_deliveries
     assert restated() == (1000, 1000)
     shop.deliver(ORDER_ITEMS, "8,1,1,1,20,0")
     assert restated() == (1000, 1020)
+    served = StoredLedger(spark, str(tmp_path)).serve(Shop(spark))
+    assert weekly_revenue_trend(spark, served).first().net_revenue == 1020
     shop.rows[EXPORT_LINES].clear()
     revenue_ledger_build(spark, shop.write(), str(tmp_path))
     assert restated() == (1000, 1020)
@@ -166,6 +168,9 @@ def test_delivered_amounts_are_exact_whatever_their_digits(spark, shop, tmp_path
     assert [row[column] for row in months] == list(amounts.values())
     rejected = StoredTable(spark, str(tmp_path / "quarantine/order_items")).read()
     assert_same_rows(rejected.select("line_no", "fault"), [(7, "amount out of range")])
+    january = Shop(spark, period=Period.of_month(date(2024, 1, 1)))
+    with pytest.raises(Exception, match="over two decimal places"):
+        weekly_revenue_trend(spark, StoredLedger(spark, str(tmp_path)).serve(january)).collect()
 
 
 def test_a_delivery_of_one_order_rewrites_one_range(spark, shop, tmp_path, monkeypatch):

@@ -26,6 +26,11 @@ def hundredths(value: ColumnOrName) -> Column:
     return F.rint(column(value) * 100).cast("long")
 
 
+def has_two_places(value: ColumnOrName) -> Column:
+    """Whether :func:`hundredths` loses nothing of the value."""
+    return F.rint(column(value) * 100) / 100 == column(value)
+
+
 def unit_value(price: ColumnOrName, discount: ColumnOrName | None = None) -> Column:
     """``price * (1 - discount)`` as a whole number of ten-thousandths."""
     return hundredths(price) * (100 if discount is None else 100 - hundredths(discount))

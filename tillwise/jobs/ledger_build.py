@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.checks import check
-from tillwise.functions.money import FINE_MONEY
+from tillwise.checks import check, guarded
+from tillwise.functions.money import FINE_MONEY, has_two_places
 from tillwise.ledger import LEDGER_SCHEMA, LOSS_SCHEMA, ledger_with_losses
 from tillwise.operators.reshape import as_rows, grid
 from tillwise.period import FIRST_HALF_2024, Period
@@ -48,8 +48,8 @@ def build_ledger(
 class StoredLedger:
     """One period's ledger under a folder, split by month, beside the account of what cleaning lost.
 
-    Each version of ``lines`` notes which version was last ``built`` from the raw tables, and which
-    deliveries have been ``applied`` since.
+    Each version of ``lines`` notes which version was last ``built`` whole, whether that was ``from_text``,
+    and which deliveries have been ``applied`` since.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
@@ -67,8 +67,9 @@ class StoredLedger:
         """Replace the ledger and its losses, from one pass over the raw tables."""
         self._keep_for(shop)
         number = self.lines.version().number + 1
-        lines, losses = ledger_with_losses(shop.raw(ORDERS), shop.raw(ORDER_ITEMS), shop.period)
-        stored = self.lines.write(lines, built=number, applied={})
+        items = shop.raw(ORDER_ITEMS)
+        lines, losses = ledger_with_losses(shop.raw(ORDERS), items, shop.period)
+        stored = self.lines.write(lines, built=number, applied={}, from_text="line_amount" in items.columns)
         steps = grid(shop.spark).select(as_rows(*[step.asDict() for step in losses.get["steps"]]))
         self.losses.write(steps.to(StructType.fromDDL(LOSS_SCHEMA)), number)
         return stored
@@ -100,11 +101,18 @@ class StoredLedger:
         return self.lines.read().where("is_net")
 
     def serve(self, shop: Shop) -> LedgerShop:
-        """The shop with its sales read from this ledger, which must cover the shop's period."""
+        """The shop with its sales read from this ledger, which must cover the shop's period.
+
+        Reports work in hundredths, and stop at a delivered line with more places instead of rounding it.
+        """
         check(self.lines.exists(), f"{self.lines.path} holds no complete ledger")
         period = self.period()
         check(period.covers(shop.period), f"{self.lines.path} holds {period}, not {shop.period}")
-        return shop.with_ledger(self.lines.read())
+        lines, notes = self.lines.read(), self.lines.version().notes
+        if notes["from_text"] or notes["applied"]:
+            is_plain = has_two_places("unit_price") & has_two_places("discount")
+            lines = guarded(lines, is_plain, f"{self.lines.path} has a line with over two decimal places")
+        return shop.with_ledger(lines)
 
     def _keep_for(self, shop: Shop) -> None:
         """Record the shop's period, or stop if the folder is in use for another one."""
