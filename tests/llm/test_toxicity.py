@@ -59,16 +59,15 @@ def test_numbers_punctuation_and_nearly_all_unknown_words_are_left_as_they_are(m
     assert changed.total() < 0.003 * 20_000
 
 
-@pytest.mark.parametrize("span", ["5n0ll1g", "k a l e", "t1-$e!", "baaa*", "11"])
-def test_viterbi_finds_the_cheapest_of_all_paths(model, monkeypatch, span):
+@pytest.mark.parametrize("span", ["5n0ll1g", "k a l e", "t1-$e!", "baaa*", "11", "*1*|*", "q1x0жж"])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     def cost(path) -> float:
         words = [f" {word} " for word in re.findall(r"[^\W\d_]+", "".join(reading for reading, _ in path))]
         ngrams = [word[:end][-deobfuscation.ORDER :] for word in words for end in range(2, len(word) + 1)]
         return sum(channel for _, channel in path) + sum(map(model.spelling.cost, ngrams))
 
-    monkeypatch.setattr(deobfuscation, "_BEAM", 10_000)
     costs = [("".join(reading for reading, _ in path), cost(path)) for path in product(*lattice(span))]
-    found = best_path(lattice(span), model.spelling.cost)
+    found = best_path(lattice(span), model.spelling.step)
     lowest = min(value for _, value in costs)
     assert min(value for text, value in costs if text == found) == pytest.approx(lowest)
 
