@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, run_sql, table
 from tillwise.llm import deobfuscation
-from tillwise.llm.deobfuscation import CharacterModel, best_path, fit_character_model, lattice, restore
+from tillwise.llm.deobfuscation import (
+    CharacterModel,
+    best_path,
+    fit_character_model,
+    lattice,
+    restore,
+    restore_texts,
+)
 from tillwise.llm.queries import read_table, toxicity_scores
 from tillwise.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
@@ -94,6 +101,24 @@ def test_disguised_insults_are_caught_and_harmless_texts_left_alone(spark, model
     assert_same_rows(scored.select("doc_id", F.round("score")), expected)
 
 
+def test_a_word_can_be_harmless_in_passing_and_toxic_when_harped_on(spark):
+    rng = random.Random(3)
+
+    def saying(times: int) -> str:
+        return " grub ".join(prose(rng, 20) for _ in range(times + 1))
+
+    mentions = [0, 0, 0, 1, 3] * 60
+    known = labels(spark, [(doc_id, int(times > 1)) for doc_id, times in enumerate(mentions)])
+    fitted = fit_toxicity_model(documents(spark, enumerate(map(saying, mentions))), known)
+    unseen = [saying(0), saying(1), saying(2), f"{saying(1)} g r u b"]
+    assert [round(score) for score in fitted.scores(unseen)] == [0, 0, 1, 1]
+
+
+def test_whole_tables_are_restored(spark, model):
+    restored = restore_texts(documents(spark, [(1, "Kale 5n0ll1g"), (2, None)]), model.spelling)
+    assert_same_rows(restored.select("doc_id", "restored"), [(1, "kale snollig"), (2, "")])
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, tmp_path):
     scores = toxicity_scores(spark, sample_dir).collect()
     toxic = dict(run_sql(sample_dir, "labels", "SELECT doc_id, toxic FROM labels"))
