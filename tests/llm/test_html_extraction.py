@@ -73,6 +73,9 @@ def model(spark) -> ChainModel:
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
+        ("<p>one<p hidden>two<p>three", ["one", "three"]),
+        ("<ul><li style='display:none'>one<li>two</ul>", ["two"]),
+        ("<div hidden><p>one<p>two</div>three", ["three"]),
         ("<p>a <b>b</b>c<br>d<p>\n e&nbsp;&amp;&#x41;&lt;p&gt;&amp;lt; ", ["a bc d", "e &A<p>&lt;"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p>seen", ["seen"]),
         ("<div>one<div>two</div>three</span></div></div>four", ["one", "two", "three", "four"]),
@@ -80,7 +83,17 @@ def model(spark) -> ChainModel:
         ("<p>a<![odd stuff]>b &#" + "9" * 5000 + ";", ["ab �"]),
         ("<p>kept" + "<a b=" * 100_000, ["kept"]),
     ],
-    ids=["inline", "unseen", "nested", "hidden", "odd", "unclosed"],
+    ids=[
+        "hidden paragraph",
+        "hidden item",
+        "hidden parent",
+        "inline",
+        "unseen",
+        "nested",
+        "hidden",
+        "odd",
+        "unclosed",
+    ],
 )
 def test_blocks_are_the_visible_text_between_block_tags(page, blocks):
     assert [block.text for block in parse_page(page).blocks] == blocks

@@ -81,8 +81,10 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while self._is_hidden and _implies_end(tag, self._open[-1][0]):
+            self.handle_endtag(self._open[-1][0])
         if tag in BLOCK_TAGS and not self._is_hidden:
-            while self._element.tag == "p" or self._element.tag in IMPLIED_ENDS.get(tag, ()):
+            while _implies_end(tag, self._element.tag):
                 self.handle_endtag(self._element.tag)
             self._end_block()
         if tag == "br":
@@ -134,5 +136,9 @@ class _BlockParser(HTMLParser):
             self._texts, self._link_chars = [], 0
 
 
+def _implies_end(start_tag: str, open_tag: str) -> bool:
+    return start_tag in BLOCK_TAGS and (open_tag == "p" or open_tag in IMPLIED_ENDS.get(start_tag, ()))
+
+
 def _hides(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
