@@ -22,6 +22,7 @@ from tillwise.llm.deobfuscation import (
 )
 from tillwise.llm.queries import read_table, toxicity_scores
 from tillwise.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from tillwise.operators import sizes
 
 INSULTS = ["snollig", "clotbrain", "twazzle"]
 DISGUISES = {
@@ -114,6 +115,28 @@ def test_a_word_can_be_harmless_in_passing_and_toxic_when_harped_on(spark):
     assert [round(score) for score in fitted.scores(unseen)] == [0, 0, 1, 1]
 
 
+def test_every_labelled_text_counts_however_many_there_are(spark):
+    """Each of 400 toxic texts has a word of its own, so a text that is left out is a cue that is missing."""
+    spelt = F.concat(F.lit("q"), F.translate(F.col("id").cast("string"), "0123456789", "bcdfghjklm"))
+    text = F.regexp_replace(spelt, "(.)", "$1a")
+    rows = spark.range(120_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    rows = rows.withColumn("toxic", (F.col("doc_id") % 300 == 0).cast("int"))
+    fitted = fit_toxicity_model(rows.drop("toxic"), rows.drop("text"))
+    assert {f" {row.text} " for row in rows.where("toxic = 1").collect()} <= fitted.chances.keys()
+
+
+def test_cue_sets_too_large_to_fetch_give_the_same_model(spark, monkeypatch):
+    rng = random.Random(4)
+    endings = [" ".join(rng.sample(INSULTS, i % 3)) * (i % 4 == 0) for i in range(200)]
+    docs = documents(spark, enumerate(f"{prose(rng, 40)} {ending}" for ending in endings))
+    known = labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)])
+    fetched = fit_toxicity_model(docs, known)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    spread_out = fit_toxicity_model(docs, known)
+    assert fetched.chances and spread_out.chances == pytest.approx(fetched.chances, rel=1e-9)
+    assert spread_out.leak == pytest.approx(fetched.leak, rel=1e-9)
+
+
 def test_whole_tables_are_restored(spark, model):
     restored = restore_texts(documents(spark, [(1, "Kale 5n0ll1g"), (2, None)]), model.spelling)
     assert_same_rows(restored.select("doc_id", "restored"), [(1, "kale snollig"), (2, "")])

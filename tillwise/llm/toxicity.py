@@ -10,23 +10,26 @@ import heapq
 import math
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import total
 from tillwise.llm.batches import map_texts
 from tillwise.llm.deobfuscation import SLICE_BYTES, CharacterModel, fit_character_model, restore
-from tillwise.llm.documents import hash_sample, row_key
+from tillwise.llm.documents import row_key
 from tillwise.operators.joins import having_key, lookup
+from tillwise.operators.sizes import fits_broadcast
 from tillwise.sources.workspace import materialize
 
-MAX_EXAMPLES = 50_000
 MAX_CUES = 5_000
 STEM_LETTERS = 5
 AGAIN = "+"
@@ -77,17 +80,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), score, "score double", SLICE_BYTES)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
-) -> ToxicityModel:
-    """Learn spelling and at most ``max_cues`` cues from the texts of at most ``max_examples`` labelled ids.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, *, max_cues: int = MAX_CUES) -> ToxicityModel:
+    """Learn spelling and the ``max_cues`` strongest cues from the texts of all labelled ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. A null is no label, and of several labels for one id the
     highest holds. Without labels of both kinds there are no cues, and all texts get the same score.
     """
     stated = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
-    sample = materialize(hash_sample(stated, max_examples, "doc_id"))
-    labelled = lookup(docs.select("doc_id", "text"), sample, "doc_id", "inner")
+    labelled = lookup(docs.select("doc_id", "text"), materialize(stated), "doc_id", "inner")
     spelling = fit_character_model(labelled)
     examples = _distinct_examples(labelled, spelling)
     texts, toxic_texts = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
@@ -96,10 +96,8 @@ def fit_toxicity_model(
 
     occurrences = examples.select("row_key", "is_toxic", F.explode("cues").alias("cue"))
     cues = materialize(_strongest_cues(occurrences, toxic_texts / texts, max_cues))
-    in_toxic = having_key(occurrences.where("is_toxic"), cues, "cue")
-    cue_lists = in_toxic.groupBy("row_key").agg(F.sort_array(F.collect_set("cue")).alias("cues"))
-    toxic_cues = cue_lists.toArrow().sort_by("row_key")["cues"].combine_chunks()
-    chances, leak = _fit_noisy_or(cues.toArrow().sort_by("cue"), toxic_cues, texts, toxic_texts)
+    toxic_sets = materialize(_cue_sets(occurrences.where("is_toxic"), cues))
+    chances, leak = _fit_noisy_or(cues.toArrow().sort_by("number"), toxic_sets, texts, toxic_texts)
     return ToxicityModel(spelling, chances, leak)
 
 
@@ -156,24 +154,60 @@ def _strongest_cues(occurrences: DataFrame, toxic_share: float, max_cues: int) -
     evidence = log_ratio(toxic, toxic_share) + log_ratio(texts - toxic, 1 - toxic_share)
     candidates = counts.where(toxic > texts * toxic_share).withColumn("evidence", evidence)
     strong = candidates.where(F.col("evidence") >= _LEAST_EVIDENCE)
-    return strong.orderBy(F.desc("evidence"), "cue").limit(max_cues)
+    strongest = strong.orderBy(F.desc("evidence"), "cue").limit(max_cues)
+    return strongest.withColumn("number", F.row_number().over(Window.orderBy("cue")) - 1)
+
+
+def _cue_sets(occurrences: DataFrame, cues: DataFrame) -> DataFrame:
+    """Each set of cues that some text has, as their sorted ``numbers``, and how many ``texts`` have it."""
+    found = lookup(occurrences, cues.select("cue", "number"), "cue", "inner")
+    per_text = found.groupBy("row_key").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    return per_text.groupBy("numbers").agg(F.count("*").alias("texts"))
 
 
 def _fit_noisy_or(
-    cues: pa.Table, toxic_cues: pa.ListArray, texts: int, toxic_texts: int
+    cues: pa.Table, toxic_sets: DataFrame, texts: int, toxic_texts: int
 ) -> tuple[dict[str, float], float]:
     """The cues' chances and the leak, by expectation-maximisation.
 
     Each toxic text shares its blame among its cues, so a word that merely keeps bad company loses its
     chance. Harmless texts enter only by their numbers. Every cue has one imagined text as its prior.
+
+    Each step is a Spark job over the counted cue sets of the toxic texts, unless those measure small enough
+    to broadcast and so can be fetched once.
     """
     seen, toxic, evidence = (cues[name].to_numpy() for name in ("texts", "toxic", "evidence"))
-    owners = pc.list_parent_indices(toxic_cues).to_numpy()
-    found = pc.index_in(toxic_cues.flatten(), cues["cue"].combine_chunks()).to_numpy()
+    without_cues = toxic_texts - toxic_sets.agg(total("texts")).first()[0]
+    if fits_broadcast(toxic_sets):
+        blame = partial(_blame, toxic_sets.orderBy("numbers").toArrow())
+    else:
+        blame = partial(_blame_in_tasks, toxic_sets)
     chances, leak = toxic / (seen + 1), toxic_texts / texts / 2
     prior = chances**2 / (1 + np.exp(_EVEN_EVIDENCE - evidence))
     for _ in range(_EM_ITERATIONS):
-        scores = 1 - (1 - leak) * np.exp(np.bincount(owners, np.log1p(-chances)[found], toxic_texts))
-        chances = (chances * np.bincount(found, 1 / scores[owners], len(cues)) + prior) / (seen + 1)
-        leak = (leak * np.sum(1 / scores) + 0.5) / (texts + 1)
+        blamed = blame(chances, leak)
+        chances, leak = (blamed[:-1] + prior) / (seen + 1), (blamed[-1] + without_cues + 0.5) / (texts + 1)
     return dict(zip(cues["cue"].to_pylist(), chances.tolist())), float(leak)
+
+
+def _blame(sets: pa.Table, chances: np.ndarray, leak: float) -> np.ndarray:
+    """How many of the texts each cue is expected to have made toxic, followed by the same for the leak."""
+    owners = pc.list_parent_indices(sets["numbers"].combine_chunks()).to_numpy()
+    found = pc.list_flatten(sets["numbers"]).to_numpy()
+    scores = 1 - (1 - leak) * np.exp(np.bincount(owners, np.log1p(-chances)[found], len(sets)))
+    weights = sets["texts"].to_numpy() / scores
+    return np.append(chances * np.bincount(found, weights[owners], len(chances)), leak * weights.sum())
+
+
+def _blame_in_tasks(sets: DataFrame, chances: np.ndarray, leak: float) -> np.ndarray:
+    """:func:`_blame` over a table of any size. Only one sum per cue comes back."""
+
+    def blame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blamed = np.zeros(len(chances) + 1)
+        for batch in batches:
+            blamed += _blame(pa.table(batch), chances, leak)
+        yield pa.record_batch({"number": np.arange(len(blamed)), "blame": blamed})
+
+    parts = sets.mapInArrow(blame_batches, "number long, blame double")
+    sums = parts.groupBy("number").agg(F.sum("blame").alias("blame")).toArrow()
+    return np.bincount(sums["number"].to_numpy(), sums["blame"].to_numpy(), len(chances) + 1)
