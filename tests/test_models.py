@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, select
 from tests.shops import line
 from tillwise import Period, Shop
+from tillwise.jobs.ledger_build import revenue_ledger_build
 from tillwise.models.churn import churn_outlook, churn_prediction, churn_prediction_quality
 from tillwise.models.early_value import (
     early_ltv_prediction,
@@ -240,3 +241,16 @@ def test_a_partner_of_an_owned_product_is_offered_before_a_bestseller(spark, sho
         shop.order(customer, "2024-06-30 10:00:00", *[line(product=product) for product in products])
     offers = next_product_offers(spark, shop.write(), offers=1)
     assert_same_rows(offers.where("customer_id < 2"), [(0, 1, 3), (1, 1, 10)])
+
+
+@pytest.fixture(scope="module")
+def after_a_ledger_build(spark, awkward_dir) -> None:
+    """The build observes its losses, and from then on the session cannot be serialised."""
+    revenue_ledger_build(spark, awkward_dir)
+
+
+@pytest.mark.usefixtures("after_a_ledger_build")
+def test_churn_is_predicted_in_a_session_that_has_built_a_ledger(spark, awkward_dir):
+    training = by_customer(churn_prediction(spark, awkward_dir).where("NOT is_test"))
+    assert training.churn_probability.nunique() > 1
+    assert training.churn_probability.mean() == pytest.approx(training.churned.mean(), abs=1e-3)

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +61,17 @@ def _scored_customers(shop: Shop) -> DataFrame:
 
 def _with_probability(customers: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``churn_probability``. Unless training shows both outcomes, it is the same for everyone."""
-    features = feature_vector(*[F.log1p(name) for name in ORDER_FEATURES + SITE_FEATURES])
+    logs = [F.log1p(name) for name in ORDER_FEATURES + SITE_FEATURES]
+    features = feature_vector(*logs)
     examples = training.select(features.alias("features"), F.col("churned").cast("double").alias("label"))
     churn_rate = examples.agg(F.avg("label")).first()[0]
     if churn_rate in (None, 0, 1):
         return customers.withColumn("churn_probability", F.lit(0.5 if churn_rate is None else churn_rate))
     model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
-    scored = model.transform(customers.withColumn("features", features))
-    return scored.withColumn("churn_probability", vector_to_array("probability")[1])
+    # model.transform would send the training summary to the tasks, and with it the session, which cannot be
+    # serialised once it has run an Observation, as building a ledger does.
+    log_odds = sum(log * weight for log, weight in zip(logs, model.coefficients.toArray().tolist()))
+    return customers.withColumn("churn_probability", 1 / (1 + F.exp(-(log_odds + model.intercept))))
 
 
 def _known_outcomes(shop: Shop) -> DataFrame:
