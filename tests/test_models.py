@@ -254,3 +254,9 @@ def test_churn_is_predicted_in_a_session_that_has_built_a_ledger(spark, awkward_
     training = by_customer(churn_prediction(spark, awkward_dir).where("NOT is_test"))
     assert training.churn_probability.nunique() > 1
     assert training.churn_probability.mean() == pytest.approx(training.churned.mean(), abs=1e-3)
+
+
+@pytest.mark.usefixtures("after_a_ledger_build")
+def test_churn_quality_is_measured_in_a_session_that_has_built_a_ledger(spark, sample_dir):
+    measures = churn_prediction_quality(spark, sample_dir).first()
+    assert measures.auc > 0.5 and measures.squared_error < measures.flat_rate_squared_error
