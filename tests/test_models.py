@@ -260,3 +260,9 @@ def test_churn_is_predicted_in_a_session_that_has_built_a_ledger(spark, awkward_
 def test_churn_quality_is_measured_in_a_session_that_has_built_a_ledger(spark, sample_dir):
     measures = churn_prediction_quality(spark, sample_dir).first()
     assert measures.auc > 0.5 and measures.squared_error < measures.flat_rate_squared_error
+
+
+@pytest.mark.usefixtures("after_a_ledger_build")
+def test_the_churn_outlook_is_made_in_a_session_that_has_built_a_ledger(spark, awkward_dir):
+    chances = by_customer(churn_outlook(spark, awkward_dir)).churn_probability
+    assert chances.nunique() > 1 and chances.between(0, 1, inclusive="neither").all()
