@@ -62,6 +62,8 @@ def test_more_tasks_take_no_more_shuffles(spark, awkward_dir, view, tables):
         "customer_profile_mart",
         "revenue_ledger_build",
         "revenue_restatement",
+        "ledger_loss_report",
+        "source_quality_checks",
     ],
 )
 def test_lines_are_cleaned_in_enough_tasks(spark, request, awkward_dir, most_tasks, name, with_hot_keys):
@@ -70,3 +72,17 @@ def test_lines_are_cleaned_in_enough_tasks(spark, request, awkward_dir, most_tas
     assert_matches_definition(catalog()[name](spark, awkward_dir), name, awkward_dir)
     lines = Shop(spark, awkward_dir).raw(ORDER_ITEMS).dropna(subset=["unit_price"]).count()
     assert most_tasks() >= math.ceil(lines / ROWS_PER_TASK)
+
+
+def test_the_review_counts_repeated_log_rows_in_enough_tasks(spark, shop, most_tasks):
+    for session in range(30 * ROWS_PER_TASK):
+        shop.event(7, "2024-06-01 00:00:00", "view", session=session)
+    catalog()["half_year_review_run"](spark, shop.write(), topics="data_quality")
+    assert most_tasks() >= 30
+
+
+def test_a_finished_ledger_is_summed_by_order_and_category_in_small_tasks(spark, awkward_dir):
+    shop = Shop(spark, awkward_dir)
+    parts = shop.cleaned_once().order_categories(net=False)
+    assert_same_rows(parts, shop.order_categories(net=False).select(parts.columns))
+    assert largest_partition(parts) < ROWS_PER_TASK

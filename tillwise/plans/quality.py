@@ -10,6 +10,7 @@ from tillwise.functions.text import parse_date, trimmed
 from tillwise.ledger import order_census
 from tillwise.operators.joins import lookup
 from tillwise.operators.reshape import as_rows
+from tillwise.operators.skew import split_by_key
 from tillwise.operators.stacking import occurrences, stack
 from tillwise.shop import Shop, ShopData, without_guests
 from tillwise.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_LOGS, Source
@@ -149,8 +150,9 @@ def _sales_findings(shop: Shop) -> DataFrame:
 
 def _row_findings(shop: Shop, source: Source, rule: str, broken: Column) -> DataFrame:
     """The findings for a table's repeats and for one rule about its single rows."""
-    rows = shop.raw(source)
-    keys = rows.groupBy(source.key).agg(F.count("*").alias("copies"), F.bool_or(broken).alias("broken"))
+    rows = split_by_key(shop.raw(source).select(source.key, broken.alias("broken")), source.key)
+    measures = F.count("*").alias("copies"), F.bool_or("broken").alias("broken")
+    keys = rows.transform(lambda part: part.groupBy(source.key).agg(*measures)).rows()
     findings = as_rows(
         _finding(source, "repeated_row", total("copies"), total("copies") - F.count("*")),
         _finding(source, rule, F.count("*"), F.count_if("broken")),
