@@ -66,6 +66,7 @@ def test_more_tasks_take_no_more_shuffles(spark, awkward_dir, view, tables):
         "source_quality_checks",
         "category_portfolio_matrix",
         "second_purchase_conversion",
+        "net_sales_lines",
     ],
 )
 def test_lines_are_cleaned_in_enough_tasks(spark, request, awkward_dir, most_tasks, name, with_hot_keys):
