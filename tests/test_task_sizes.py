@@ -91,3 +91,10 @@ def test_a_finished_ledger_is_summed_by_order_and_category_in_small_tasks(spark,
     parts = shop.cleaned_once().order_categories(net=False)
     assert_same_rows(parts, shop.order_categories(net=False).select(parts.columns))
     assert largest_partition(parts) < ROWS_PER_TASK
+
+
+def test_a_probed_log_gets_just_the_tasks_that_it_needs(spark, shop, as_if_large, most_tasks):
+    for session in range(30 * ROWS_PER_TASK):
+        shop.event(7, "2024-06-01 00:00:00", "view", session=session)
+    catalog()["source_quality_checks"](spark, shop.write()).collect()
+    assert 30 <= most_tasks() < 60
