@@ -69,6 +69,7 @@ def test_more_tasks_take_no_more_shuffles(spark, awkward_dir, view, tables):
         "net_sales_lines",
         "customer_sales_lines",
         "membership_tier_history",
+        "order_amount_bands",
     ],
 )
 def test_lines_are_cleaned_in_enough_tasks(spark, request, awkward_dir, most_tasks, name, with_hot_keys):
