@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_definition, assert_same_rows, plan_of
+from tests.shops import line
 from tests.test_plans import shuffles
 from tillwise import Shop
 from tillwise.catalog import catalog
+from tillwise.jobs.closing import restate_months
+from tillwise.ledger import as_stored
 from tillwise.operators import joins, skew
-from tillwise.sources.schemas import ORDER_ITEMS
+from tillwise.sources.schemas import ORDER_ITEMS, ORDERS
+from tillwise.sources.workspace import materialize
 
 ROWS_PER_TASK = 100
 
@@ -99,3 +103,16 @@ def test_a_probed_log_gets_just_the_tasks_that_it_needs(spark, shop, as_if_large
         shop.event(7, "2024-06-01 00:00:00", "view", session=session)
     catalog()["source_quality_checks"](spark, shop.write()).collect()
     assert 30 <= most_tasks() < 60
+
+
+@pytest.mark.parametrize("count", [1_000, 2_000])
+def test_a_restated_month_is_written_in_small_tasks(spark, shop, count):
+    for customer in range(count):
+        shop.order(customer, "2024-01-01 10:00:00", line())
+    sales = Shop(spark, shop.write())
+    ledger = materialize(as_stored(sales.lines(net=False)).coalesce(1))
+    orders = sales.raw(ORDERS).orderBy("order_id").limit(1)
+    items = sales.raw(ORDER_ITEMS).orderBy(F.desc("order_item_id")).limit(1)
+    lines, _ = restate_months(sales, ledger, orders, items)
+    assert_same_rows(lines, ledger)
+    assert largest_partition(lines) < 1.5 * ROWS_PER_TASK

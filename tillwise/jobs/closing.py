@@ -10,6 +10,7 @@ from tillwise.jobs.ledger_build import StoredLedger
 from tillwise.ledger import as_stored
 from tillwise.operators.joins import having_key, lacking_key
 from tillwise.operators.reshape import as_rows
+from tillwise.operators.skew import split_by_key
 from tillwise.operators.stacking import stack, stack_tagged
 from tillwise.plans.revenue import reconcile_months
 from tillwise.shop import Shop, ShopData
@@ -87,7 +88,9 @@ def restate_months(
     cleaned = materialize(as_stored(shop.with_sales(headers, touched_items).lines(net=False)))
     outdated = [having_key(ledger, orders, "order_id"), having_key(ledger, items, "order_item_id")]
     months = [row.month for row in stack([cleaned, *outdated]).select("month").distinct().collect()]
-    others = lacking_key(ledger.where(F.col("month").isin(months)), orders, "order_id")
+    # A task that writes the ledger sorts its lines by month, and a task of a scan can hold millions of them.
+    booked = split_by_key(ledger.where(F.col("month").isin(months)), "order_id")
+    others = booked.join_distinct(orders.select("order_id"), "left_anti")
     return cleaned.unionByName(lacking_key(others, items, "order_item_id")), months
 
 
